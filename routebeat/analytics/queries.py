@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebeat.analytics import connectivity, network, profiles, report, routes, stops, trends, weather
+from routebeat.analytics import classes, connectivity, network, profiles, report, routes, stops, trends, weather
 from routebeat.models import Warehouse
 from routebeat.models.supply import ROUTE
 from routebeat.period import DEFAULT_WINDOW, Period
@@ -68,6 +68,13 @@ def route_hourly_supply(spark: SparkSession, data_dir: str, window: Period = DEF
     )
 
 
+def route_service_classes(
+    spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW, n_classes: int = 5
+) -> DataFrame:
+    """The routes of all feeds grouped into classes, from frequent trunk lines to sparse night lines."""
+    return classes.service_classes(Warehouse.from_folder(spark, data_dir, window).mart_supply_route, n_classes)
+
+
 def supply_by_mode(spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> DataFrame:
     """Monthly departures of all feeds by mode of transport, with each mode's share."""
     warehouse = Warehouse.from_folder(spark, data_dir, window)

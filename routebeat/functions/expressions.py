@@ -14,8 +14,10 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
-def literal(value: str | int | date | Sequence) -> str:
+def literal(value: str | int | date | Sequence | None) -> str:
     """A text, a whole number, a date or a list of them as a SQL constant."""
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     if isinstance(value, date):

@@ -11,6 +11,10 @@ from routebeat.models.supply import ROUTE, RUN
 from routebeat.operators.joins import lookup_join
 
 DAY_WEATHER = ("precipitacao_total_mm", "temperatura_media_c", "choveu")
+ROUTE_MART_SCHEMA = (
+    "feed_id bigint, route_id string, dias_operados bigint, media_viagens_dia double, media_viagens_dia_util double, "
+    "media_viagens_fim_semana double, headway_med_min double, total_viagens_periodo bigint"
+)
 
 
 def daily_mean(value: str, condition: str = "true") -> str:

@@ -20,6 +20,10 @@ TRIP = ("feed_id", "trip_id")
 ROUTE = ("feed_id", "route_id")
 RUN = ("first_date", "n_days")
 
+FACT_SCHEMA = (
+    "feed_id bigint, route_id string, data date, viagem_dia_sk string, iso_dia_semana int, n_viagens bigint, "
+    "headway_med_min double, paradas_por_viagem_med double, n_padroes bigint"
+)
 SUPPLY_WEIGHTS = ("partidas_dia", "headway_med_secs * partidas_dia AS headway_weight")
 
 

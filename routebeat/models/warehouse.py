@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from routebeat.models import calendars, dimensions, marts, staging, supply
+from routebeat.operators.joins import lookup_join
 from routebeat.period import DEFAULT_WINDOW, Period
 from routebeat.sinks.tables import MONTH, table_path
 from routebeat.sources import population
@@ -63,6 +64,16 @@ class Warehouse:
         self.runs = self.keep("detailed_runs").detailed_runs
         return self
 
+    def restricted_to(self, feeds: DataFrame) -> Warehouse:
+        """This warehouse with the stops, routes and supply of some feeds only, given by their `feed_id`."""
+        part = Warehouse(self.raw, self.window)
+        for model, row_id in {"stg_stops": "stop_id", "stg_routes": "route_id", "detailed_runs": "route_id"}.items():
+            setattr(part, model, lookup_join(getattr(self, model), feeds, ["feed_id"], "left_semi", spread_by=row_id))
+        part.runs = part.detailed_runs
+        for name in SHARED_TABLES:
+            setattr(part, name, getattr(self, name))
+        return part
+
     @cached_property
     def feeds(self) -> DataFrame:
         return self.raw("feeds")

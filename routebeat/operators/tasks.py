@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -59,3 +60,8 @@ def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent steps at once; return their results in the same order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -13,6 +13,10 @@ def _as_date(value: date | str | None, role: str) -> date:
         raise ValueError(f"The period's {role} must be a date such as 2025-06-01, not {value!r}") from None
 
 
+def _next_month(day: date) -> date:
+    return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from `start` to `end`, both included. Either end may be given as ISO text."""
@@ -31,6 +35,13 @@ class Period:
         """The period of a report filter, which applies only when both of its ends are given."""
         return None if start is None or end is None else cls(start, end)
 
+    @classmethod
+    def required(cls, period: Period | None) -> Period:
+        """The period of a job that can't do without one."""
+        if not isinstance(period, cls):
+            raise ValueError(f"A period with a start and an end is required, not {period!r}")
+        return period
+
     @property
     def n_days(self) -> int:
         return (self.end - self.start).days + 1
@@ -49,10 +60,13 @@ class Period:
         """The period cut at the ends of calendar months."""
         months, start = [], self.start
         while start <= self.end:
-            following = (start.replace(day=1) + timedelta(days=31)).replace(day=1)
-            months.append(Period(start, min(self.end, following - timedelta(days=1))))
-            start = following
+            months.append(Period(start, min(self.end, _next_month(start) - timedelta(days=1))))
+            start = _next_month(start)
         return months
 
+    def rolled(self) -> Period:
+        """The period without its first calendar month, and with the one that follows its last."""
+        return Period(_next_month(self.start), _next_month(_next_month(self.end)) - timedelta(days=1))
+
 
 DEFAULT_WINDOW = Period(date(2025, 6, 1), date(2026, 5, 31))

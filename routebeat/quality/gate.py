@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from routebeat.functions import named
+from routebeat.functions import literal, named
 from routebeat.models import Warehouse
 from routebeat.models.dimensions import STATION_DAY
 from routebeat.models.marts import with_station
@@ -109,8 +109,8 @@ def context_checks(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def feed_report(warehouse: Warehouse) -> DataFrame:
-    """Every feed's failures by kind of check, and whether it has none at all.
+def feed_findings(warehouse: Warehouse) -> DataFrame:
+    """Every feed's failures by kind of check and `subject`: the table, the link or the station checked.
 
     Keys and required values of all six tables are counted together, in one scan and one narrow shuffle.
     """
@@ -126,25 +126,32 @@ def feed_report(warehouse: Warehouse) -> DataFrame:
     timetable = (
         rows.groupBy("feed_id", "table_no", "row_key")
         .agg(*named(n_rows="count(*)", nulls="sum(nulls)"))
-        .groupBy("feed_id")
-        .agg(*named(unique="count_if(row_key IS NOT NULL AND n_rows > 1)", not_null="sum(nulls)"))
-    )
-    links = broken_links(warehouse).groupBy("feed_id").agg(*named(relationships="sum(n_rows)"))
-    stations = _key_health(warehouse.stg_weather, "estacao", "clima_sk").selectExpr(
-        "origin AS estacao", "null_keys + repeated_keys AS weather"
-    )
-    weather = lookup_join(warehouse.feeds, stations, ["estacao"]).select("feed_id", "weather")
-    failures = {kind: f"coalesce(`{kind}`, 0)" for kind in CHECK_KINDS}
-    pairs = ", ".join(f"'{kind}', {count}" for kind, count in failures.items())
-    return (
-        timetable.join(links, "feed_id", "left")
-        .join(weather, "feed_id", "left")
+        .groupBy("feed_id", "table_no")
+        .agg(*named(repeated="count_if(row_key IS NOT NULL AND n_rows > 1)", nulls="sum(nulls)"))
         .selectExpr(
             "feed_id",
-            f"stack({len(CHECK_KINDS)}, {pairs}) AS (check_kind, failures)",
-            f"{' + '.join(failures.values())} = 0 AS feed_passed",
+            f"{literal(list(REQUIRED_VALUES))}[table_no] AS subject",
+            "stack(2, 'unique', repeated, 'not_null', nulls) AS (check_kind, failures)",
         )
     )
+    links = broken_links(warehouse).groupBy("feed_id", *named(subject="check_name", check_kind="'relationships'"))
+    stations = _key_health(warehouse.stg_weather, "estacao", "clima_sk").withColumnRenamed("origin", "estacao")
+    weather = lookup_join(warehouse.feeds, stations, ["estacao"]).selectExpr(
+        "feed_id", "estacao AS subject", "'weather' AS check_kind", "null_keys + repeated_keys AS failures"
+    )
+    return union_all([timetable, links.agg(*named(failures="sum(n_rows)")), weather])
+
+
+def feed_report(findings: DataFrame) -> DataFrame:
+    """Four rows for each feed that has a timetable: its failures by kind, and whether it has none at all."""
+    totals = {kind: f"sum(if(check_kind = '{kind}', failures, 0))" for kind in CHECK_KINDS}
+    pairs = ", ".join(f"'{kind}', `{kind}`" for kind in CHECK_KINDS)
+    return (
+        findings.groupBy("feed_id")
+        .agg(*named(**totals, feed_passed="sum(failures) = 0", has_timetable="bool_or(check_kind = 'unique')"))
+        .where("has_timetable")
+        .selectExpr("feed_id", f"stack({len(CHECK_KINDS)}, {pairs}) AS (check_kind, failures)", "feed_passed")
+    )
 
 
 @dataclass(frozen=True)
@@ -165,5 +172,6 @@ class GateResult:
 
 
 def run_gate(warehouse: Warehouse, folder: str) -> GateResult:
-    """Run all checks on all feeds and write the table `dq_report`."""
-    return GateResult(write_table(feed_report(warehouse), folder, "dq_report"))
+    """Run all checks on all feeds; write what they found to `dq_findings` and the totals to `dq_report`."""
+    findings = write_table(feed_findings(warehouse), folder, "dq_findings")
+    return GateResult(write_table(feed_report(findings), folder, "dq_report"))

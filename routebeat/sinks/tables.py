@@ -1,4 +1,4 @@
-"""Tables that each run replaces as a whole."""
+"""Parquet tables inside a folder, each called `<name>.parquet`, and their entries in the catalog."""
 
 from __future__ import annotations
 
@@ -15,13 +15,18 @@ TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 MONTH = "month_start"
 
 
+def checked_name(name: str) -> str:
+    """The name itself, if it is safe both in SQL and as part of a path."""
+    if not TABLE_NAME.fullmatch(name):
+        raise ValueError(f"Invalid table name {name!r}: use ASCII letters, digits and '_', no digit first")
+    return name
+
+
 def table_path(folder: str, name: str) -> str:
-    """Where a table lies. The name is checked, so that a write can't land outside its own sub-folder."""
+    """Where a table lies. A write only ever touches this sub-folder, never the rest of `folder`."""
     if not folder:
         raise ValueError(f"Table {name!r} needs a folder")
-    if not TABLE_NAME.fullmatch(name):
-        raise ValueError(f"Invalid table name {name!r}: use ASCII letters, digits and '_', no digit first")
-    return f"{folder}/{name}"
+    return f"{folder}/{checked_name(name)}.parquet"
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +55,13 @@ def write_monthly_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return write_table(with_month(rows), folder, name, [MONTH]).drop(MONTH)
 
 
-def replace_catalog_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Create or replace the table `name` of the current database, with its files inside `folder`."""
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=table_path(folder, name))
-    return rows.sparkSession.table(name)
+def append_rows(rows: DataFrame, folder: str, name: str) -> None:
+    """Add rows to a log table."""
+    rows.write.mode("append").parquet(table_path(folder, name))
+
+
+def register_table(stored: DataFrame, path: str, name: str) -> DataFrame:
+    """Create or replace the table `name` of the current database over rows already `stored` at `path`."""
+    spark = stored.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS `{checked_name(name)}`")
+    return spark.catalog.createTable(name, path=path, source="parquet", schema=stored.schema)

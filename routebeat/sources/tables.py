@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from routebeat.sinks.tables import table_path
 from routebeat.sources.schemas import TABLE_SCHEMAS
 
-
-def input_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+FILES_PER_BATCH = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of the files that land in it."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern for files and folders alike.
-    return reader.parquet(input_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+
+
+def local_table(spark: SparkSession, schema: str, rows: Sequence[Mapping] = ()) -> DataFrame:
+    """A few rows that this process holds, such as a run's record, or none at all."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns).coalesce(1)
