@@ -11,10 +11,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebeat.demand import baselines, features, registry, scenarios, training
+from routebeat.demand import baselines, features, scenarios, training
 from routebeat.demand.boosting import DEFAULT_TREES, TreeSettings
 from routebeat.demand.features import CUT_DATE, TARGET
-from routebeat.demand.registry import SavedModel
+from routebeat.demand.training import obtain_model
 from routebeat.models import Warehouse
 from routebeat.models.supply import ROUTE
 from routebeat.period import DEFAULT_WINDOW, Period
@@ -29,16 +29,6 @@ def _reused_warehouse(spark: SparkSession, data_dir: str, window: Period) -> War
     return Warehouse.from_folder(spark, data_dir, window).keep("runs", "dim_weather")
 
 
-def obtain_model(
-    warehouse: Warehouse, model_dir: str | None, output_dir: str | None, settings: TreeSettings
-) -> SavedModel | None:
-    """The model saved in `model_dir`, or else a new one; None if there is nothing to train on."""
-    spark = warehouse.runs.sparkSession
-    if model_dir:
-        return registry.load_model(spark, model_dir)
-    return training.train_boosted(features.labelled_days(warehouse), output_dir or new_folder(spark, "model"), settings)
-
-
 def demand_features(spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> DataFrame:
     """Supply, calendar and weather of every route and day, with defaults for missing weather."""
     return features.route_day_features(Warehouse.from_folder(spark, data_dir, window))
@@ -111,11 +101,11 @@ def boosted_predictions(
     """Predict every day after its training cut with the saved and reloaded boosted model."""
     warehouse = _reused_warehouse(spark, data_dir, window)
     model = obtain_model(warehouse, model_dir, output_dir, settings)
-    labelled = features.labelled_days(warehouse)
     if model is None:
-        predicted = labelled.limit(0).selectExpr("*", "double(NULL) AS prediction")
+        predicted = features.labelled_days(warehouse).limit(0).selectExpr("*", "double(NULL) AS prediction")
     else:
-        predicted = model.predict(features.split(labelled, model.metadata["cut_date"])[1])
+        _, valid = features.split(features.labelled_days(warehouse, model.metadata["seed"]), model.metadata["cut_date"])
+        predicted = model.predict(valid)
     return predicted.select(*ROUTE, "data", TARGET, "prediction")
 
 

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebeat.demand import baselines, boosting, registry
 from routebeat.demand.boosting import DEFAULT_TREES, TreeSettings
-from routebeat.demand.features import CUT_DATE, FEATURES, TARGET, split
+from routebeat.demand.features import CUT_DATE, FEATURES, TARGET, labelled_days, split
 from routebeat.demand.registry import SavedModel
 from routebeat.demand.scores import ERRORS
 from routebeat.functions import literal, named
+from routebeat.models import Warehouse
 from routebeat.operators.tasks import map_concurrently
 from routebeat.sources.tables import local_table
+from routebeat.workspace import new_folder
 
 COMPARISON_SCHEMA = "model string, n_train bigint, n_valid bigint, mae double, rmse double, is_best boolean"
 IMPORTANCE_SCHEMA = "feature string, feature_no int, importance double"
@@ -59,6 +61,16 @@ def train_boosted(
     return registry.publish_model(spark, pipeline, folder, {**run, **description})
 
 
+def obtain_model(
+    warehouse: Warehouse, model_dir: str | None, output_dir: str | None, settings: TreeSettings
+) -> SavedModel | None:
+    """The model saved in `model_dir`, or else one newly trained into `output_dir`; None without training days."""
+    spark = warehouse.feeds.sparkSession
+    if model_dir:
+        return registry.load_model(spark, model_dir)
+    return train_boosted(labelled_days(warehouse, settings.seed), output_dir or new_folder(spark, "model"), settings)
+
+
 def train_and_compare(
     labelled: DataFrame, folder: str, settings: TreeSettings = DEFAULT_TREES, cut_date: date = CUT_DATE
 ) -> tuple[SavedModel | None, DataFrame]:

@@ -2,17 +2,25 @@
 
 Each package keeps its statements in `sql/<name>.sql`. They are written for clarity rather than speed, for the
 default window and periods, and over views named like the input tables. A first line `-- uses: a, b` names the
-statements that one builds on.
+statements that one builds on, and `as_number`, `as_integer` and `as_date` read a text cell.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
 USES = "-- uses:"
 
+_NUMBER = r"try_cast(regexp_extract(CELL, '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *$', 1) AS double)"
+CELL_READERS = {
+    "number": f"if(isfinite({_NUMBER}), {_NUMBER}, NULL)",
+    "integer": f"try_cast(round({_NUMBER}) AS int)",
+    "date": "if(regexp_full_match(CELL, '[0-9]{8}') AND CELL >= '0001', try_strptime(CELL, '%Y%m%d')::date, NULL)",
+}
+
 
 @functools.cache
 def _texts() -> dict[str, str]:
@@ -33,4 +41,5 @@ def _with_dependencies(name: str) -> dict[str, list[str]]:
 def statement(name: str) -> str:
     """One self-contained `SELECT`, with everything that it builds on as common table expressions."""
     steps = TopologicalSorter(_with_dependencies(name)).static_order()
-    return "WITH " + ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in steps) + f"\nSELECT * FROM {name}"
+    text = "WITH " + ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in steps) + f"\nSELECT * FROM {name}"
+    return re.sub(r"\bas_(\w+)\((.+?)\)", lambda call: CELL_READERS[call[1]].replace("CELL", call[2]), text)
