@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -154,13 +155,17 @@ def feed_report(findings: DataFrame) -> DataFrame:
     )
 
 
+class GateFailed(RuntimeError):
+    """At least one feed fails a check."""
+
+
 @dataclass(frozen=True)
 class GateResult:
     """The stored report of a quality gate."""
 
     report: DataFrame
 
-    @property
+    @cached_property
     def passed(self) -> bool:
         """Whether every feed passed every check."""
         return self.report.where("NOT feed_passed").isEmpty()

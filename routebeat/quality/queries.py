@@ -36,14 +36,21 @@ def dq_context_checks(spark: SparkSession, data_dir: str, window: Period = DEFAU
 
 
 def dq_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = DEFAULT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: Period = DEFAULT_WINDOW,
+    strict: bool = False,
 ) -> DataFrame:
     """Write each feed's failures by kind of check, and whether it may be published.
 
-    The overall outcome is logged; `gate.run_gate` returns it to callers that act on it.
+    The overall outcome is logged. With `strict`, a single failure raises `GateFailed` once the report is written.
     """
-    result = gate.run_gate(Warehouse.from_folder(spark, data_dir, window), output_dir or new_folder(spark, "quality"))
+    folder = output_dir or new_folder(spark, "quality")
+    result = gate.run_gate(Warehouse.from_folder(spark, data_dir, window), folder)
     logger.info("Quality gate %s", "passed" if result.passed else "failed")
+    if strict and not result.passed:
+        raise gate.GateFailed(f"Some feeds fail their data checks; see the table dq_findings in {folder}")
     return result.report
 
 

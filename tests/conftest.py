@@ -2,13 +2,18 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from routebeat.demand.boosting import TreeSettings
+from routebeat.demand.queries import train_demand_model
 from routebeat.session import build_session
 from tests.support import dirty
 from tests.support.tables import write_inputs
 
+FEW_TREES = TreeSettings(n_trees=15, learning_rate=0.3)
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -66,3 +71,11 @@ def data_dir(request, tmp_path_factory):
     if kind == "empty":
         return request.getfixturevalue("empty_dir")
     return str(request.getfixturevalue("data_root") / request.param)
+
+
+@pytest.fixture(scope="session")
+def trained(spark, sample_dir, tmp_path_factory):
+    """The `folder` of a model trained on the sample, and the rows of its `comparison` with the baseline."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    comparison = train_demand_model(spark, sample_dir, folder, settings=FEW_TREES).collect()
+    return SimpleNamespace(folder=folder, comparison=comparison)
