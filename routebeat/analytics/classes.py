@@ -21,9 +21,9 @@ MAX_STARTS = 10
 
 def _fit_classes(points: DataFrame, n_classes: int, seed: int) -> KMeansModel:
     """k-means, started again from distinct random points if a class ends up empty."""
+    k_means = KMeans(k=n_classes, maxIter=50, tol=0.01, weightCol="count")
     for start in range(MAX_STARTS):
-        mode = "random" if start else "k-means||"
-        model = KMeans(k=n_classes, initMode=mode, maxIter=50, tol=0.01, seed=seed + start, weightCol="count").fit(points)
+        model = k_means.setInitMode("random" if start else "k-means||").setSeed(seed + start).fit(points)
         if len(model.clusterCenters()) == n_classes and all(model.summary.clusterSizes):
             break
     return model

@@ -8,12 +8,12 @@ from routebeat.analytics.stops import STOP, passages
 from routebeat.functions import named
 from routebeat.models.supply import TRIP
 from routebeat.operators import graphs
-from routebeat.operators.joins import SizeSplit, lookup_join
+from routebeat.operators.joins import lookup_join, split_by_size
 from routebeat.operators.ordering import over, with_next
 from routebeat.workspace import materialize
 
-# A network with up to this many rows, some 100 MB, is solved inside one task; larger ones by joins.
-MAX_TASK_ROWS = 2_000_000
+# A network or trip with up to this many rows, some 50 MB, is handled inside one task; larger ones by joins.
+MAX_TASK_ROWS = 1_000_000
 
 
 def _calls(stop_times: DataFrame, *more: str) -> DataFrame:
@@ -26,8 +26,7 @@ def _as_stops(nodes: DataFrame) -> DataFrame:
 
 def components(stop_times: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Each stop's part of the network, named for its smallest stop, with its size and whether it is the largest."""
-    calls = _calls(stop_times)
-    labels = materialize(graphs.connected_components(calls, SizeSplit(calls, "graph", max_task_rows)))
+    labels = materialize(graphs.connected_components(_calls(stop_times), max_task_rows))
     sizes = labels.groupBy("graph", "component").agg(*named(component_size="count(*)"))
     mains = sizes.groupBy("graph").agg(*named(main="min_by(component, struct(-component_size, component))"))
     described = lookup_join(sizes, mains, ["graph"], spread_by="component")
@@ -41,13 +40,13 @@ def boardings_from_hub(stop_times: DataFrame, trips: DataFrame, max_task_rows: i
     stops = passages(stop_times)
     hubs = stops.groupBy("feed_id").agg(*named(hub_stop_id="min_by(stop_id, struct(-n_passagens, stop_id))"))
     routes = trips.select(*TRIP, "route_id").dropna().distinct()
-    served = lookup_join(stop_times, routes, TRIP).select(*STOP, "route_id").dropna().distinct()
+    served = lookup_join(stop_times, routes, TRIP, spread_by="stop_id").select(*STOP, "route_id").dropna().distinct()
     members = materialize(
         lookup_join(served, hubs, ["feed_id"], spread_by="stop_id").selectExpr(
             "feed_id AS graph", "route_id AS link", "stop_id AS node", "stop_id = hub_stop_id AS is_origin"
         )
     )
-    reached = _as_stops(graphs.link_distances(members, SizeSplit(members, "graph", max_task_rows)))
+    reached = _as_stops(graphs.link_distances(members, max_task_rows))
     return lookup_join(stops.join(reached, list(STOP), "left"), hubs, ["feed_id"], spread_by="stop_id").selectExpr(
         *STOP, "hub_stop_id", "if(stop_id = hub_stop_id, 0, distance) AS boardings"
     )
@@ -57,14 +56,14 @@ def importance(
     stop_times: DataFrame, damping: float = 0.85, iterations: int = 20, max_task_rows: int = MAX_TASK_ROWS
 ) -> DataFrame:
     """Each stop's PageRank in its feed, where every hop of a trip to its next stop adds 1 to that edge."""
-    calls = _calls(stop_times, "stop_sequence")
-    split = SizeSplit(stop_times.selectExpr("feed_id AS graph"), "graph", max_task_rows)
     order = ["stop_sequence", "node"]
     # A repeated call is followed by itself, and a hop that stays at its stop is no edge.
-    hops = split.apply(
-        calls,
+    hops = split_by_size(
+        _calls(stop_times, "stop_sequence"),
+        graphs.LINK,
+        max_task_rows,
         lambda small: small.selectExpr("*", f"lead(node) {over(graphs.LINK, order)} AS following"),
         lambda large: with_next(large.distinct(), graphs.LINK, order, "node", "following"),
     )
     edges = hops.groupBy(*graphs.NODE, *named(target="nullif(following, node)")).agg(*named(weight="count(*)"))
-    return _as_stops(graphs.page_rank(edges, split, damping, iterations))
+    return _as_stops(graphs.page_rank(edges, damping, iterations, max_task_rows))

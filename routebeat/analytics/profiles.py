@@ -25,7 +25,8 @@ def network_size_estimates(stop_times: DataFrame) -> DataFrame:
     feeds = stop_times.groupBy("feed_id").agg(
         *named(n_rows="count(*)", **{name: sketch(ids) for name, ids in counted.items()})
     )
-    overall = feeds.agg(*named(n_rows="coalesce(sum(n_rows), 0)", **{name: f"hll_union_agg({name})" for name in counted}))
+    unions = {name: f"hll_union_agg({name})" for name in counted}
+    overall = feeds.agg(*named(n_rows="coalesce(sum(n_rows), 0)", **unions))
     estimates = (f"coalesce(hll_sketch_estimate({name}), 0) AS {name}" for name in counted)
     return union_all([feeds, overall]).selectExpr("feed_id", "n_rows", *estimates)
 

@@ -14,7 +14,9 @@ totals AS (
     JOIN window_hours USING (feed_id, trip_id)
     GROUP BY ALL
 ),
-days AS (SELECT feed_id, route_id, iso_dia_semana > 5 AS fim_de_semana, count(*) AS n_dias FROM fct_route_day GROUP BY ALL)
+days AS (
+    SELECT feed_id, route_id, iso_dia_semana > 5 AS fim_de_semana, count(*) AS n_dias FROM fct_route_day GROUP BY ALL
+)
 SELECT feed_id, route_id, fim_de_semana, hora, n_dias, departures / n_dias AS partidas_media
 FROM totals
 JOIN days USING (feed_id, route_id, fim_de_semana)

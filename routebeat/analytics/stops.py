@@ -72,7 +72,7 @@ def service_level(stop_times: DataFrame, patterns: DataFrame, service_days: Data
         .agg(*named(departures=f"sum({in_window})", is_running=f"round(max({in_window}), 6) > 0"))
     )
     served = (
-        lookup_join(stop_times.where("stop_id IS NOT NULL"), trips, TRIP)
+        lookup_join(stop_times.where("stop_id IS NOT NULL"), trips, TRIP, spread_by="stop_id")
         .groupBy(*STOP, "route_id")
         .agg(*named(departures="sum(departures)", is_running="bool_or(is_running)"))
         .groupBy(*STOP)

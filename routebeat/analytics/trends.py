@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from routebeat.analytics.routes import ROUTE_NAME, routes_by_name
-from routebeat.functions import named, rounded
+from routebeat.functions import literal, named, rounded
 from routebeat.models.marts import DAY_WEATHER
 from routebeat.models.supply import ROUTE
 from routebeat.operators.joins import lookup_join
@@ -32,6 +32,12 @@ def series(daily_mart: DataFrame, route_days: DataFrame, dim_route: DataFrame) -
     return union_all([of_routes, of_networks])
 
 
+def route_series(route_days: DataFrame, feed_id: int, route_id: str, period: Period | None = None) -> DataFrame:
+    """One route's departures and headway in order of date. On a stored fact, the filters reach the scan."""
+    of_route = within(route_days, period).where(f"feed_id = {literal(feed_id)} AND route_id = {literal(route_id)}")
+    return of_route.select("data", "n_viagens", "headway_med_min").orderBy("data")
+
+
 def half_period_change(days: DataFrame, keys: Sequence[str], supply: str) -> DataFrame:
     """Mean supply and headway of each daily series, and their change from its first half to its second.
 

@@ -27,10 +27,11 @@ def predict_route_means(means: DataFrame, rows: DataFrame) -> DataFrame:
     """Add `prediction`, the route's mean in training. A new route gets the overall mean and `used_fallback`."""
     overall = means.selectExpr("sum(label_sum) / sum(n_rows)").scalar()
     lookup = means.selectExpr("feed_id", f"{ROUTE_KEY} AS route", "label_sum / n_rows AS route_mean")
+    predicted = named(prediction="coalesce(route_mean, overall_mean)", used_fallback="route_mean IS NULL")
     return (
         lookup_join(rows.selectExpr("*", f"{ROUTE_KEY} AS route"), lookup, ["feed_id", "route"], "left")
         .withColumn("overall_mean", overall)
-        .select(*rows.columns, *named(prediction="coalesce(route_mean, overall_mean)", used_fallback="isnull(route_mean)"))
+        .select(*rows.columns, *predicted)
     )
 
 

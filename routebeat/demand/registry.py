@@ -1,7 +1,8 @@
 """Saved models and the log of training runs, kept together in one folder.
 
     <folder>/models/<run_id>/pipeline    the Spark ML pipeline
-    <folder>/models/<run_id>/metadata    one line of JSON, written last
+    <folder>/models/<run_id>/metadata    one line of JSON
+    <folder>/models/<run_id>/_published  an empty file, written last
     <folder>/model_runs.parquet          one row per run and model
 
 Every run saves under a new id. A run that stops halfway therefore never damages the model in use.
@@ -62,6 +63,10 @@ def _model_path(folder: str, run_id: str) -> str:
     return f"{folder}/models/{run_id}"
 
 
+def _read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:
+    return spark.read.schema(METADATA_SCHEMA).json(f"{path}/metadata").first().asDict()
+
+
 def save_pipeline(pipeline: PipelineModel, folder: str, run_id: str) -> PipelineModel:
     """Save a pipeline and load it back, so that what is evaluated next is what will be served."""
     path = f"{_model_path(folder, run_id)}/pipeline"
@@ -74,7 +79,7 @@ def publish_model(spark: SparkSession, pipeline: PipelineModel, folder: str, met
     path = _model_path(folder, metadata["run_id"])
     local_table(spark, METADATA_SCHEMA, [metadata]).write.json(f"{path}/metadata")
     files.create_marker(spark, f"{path}/_published")
-    return SavedModel(path, pipeline, metadata)
+    return SavedModel(path, pipeline, _read_metadata(spark, path))
 
 
 def _current_path(spark: SparkSession, folder: str) -> str | None:
@@ -92,8 +97,7 @@ def load_model(spark: SparkSession, folder: str) -> SavedModel:
     path = _current_path(spark, folder)
     if path is None:
         raise ModelNotFound(f"There is no saved demand model in {folder}; train one into that folder first")
-    metadata = spark.read.schema(METADATA_SCHEMA).json(f"{path}/metadata").first().asDict()
-    return SavedModel(path, PipelineModel.load(f"{path}/pipeline"), metadata)
+    return SavedModel(path, PipelineModel.load(f"{path}/pipeline"), _read_metadata(spark, path))
 
 
 def log_run(spark: SparkSession, folder: str, record: Mapping[str, Any]) -> None:

@@ -87,7 +87,8 @@ def train_and_compare(
     baseline = {**boosted, "model": "baseline", **_score_route_means(*split(labelled, cut_date))}
     registry.log_run(spark, folder, baseline)
     best = min(boosted, baseline, key=lambda run: run["rmse"])
-    return model, local_table(spark, COMPARISON_SCHEMA, [{**run, "is_best": run is best} for run in (baseline, boosted)])
+    rows = [{**run, "is_best": run is best} for run in (baseline, boosted)]
+    return model, local_table(spark, COMPARISON_SCHEMA, rows)
 
 
 def importance_table(spark: SparkSession, model: SavedModel | None) -> DataFrame:

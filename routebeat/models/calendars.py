@@ -25,12 +25,10 @@ def calendar_spans(calendar: DataFrame, window: Period) -> DataFrame:
     """One span per staged calendar row that reaches into the window, cut to the window."""
     start, end = literal(window.start), literal(window.end)
     flags = ", ".join(f"if({weekday} = 1, 1L, 0L)" for weekday in WEEKDAYS)
-    return calendar.where(f"start_date <= end_date AND start_date <= {end} AND end_date >= {start}").selectExpr(
-        *SERVICE,
-        f"greatest(start_date, {start}) AS first_day",
-        f"least(end_date, {end}) AS last_day",
-        f"array({flags}) AS weekly",
-    )
+    span = f"struct(greatest(start_date, {start}), least(end_date, {end}), array({flags}))"
+    in_window = f"start_date <= end_date AND start_date <= {end} AND end_date >= {start}"
+    # A filter would be pushed below the typing and parse both dates several times over; a generator isn't.
+    return calendar.selectExpr(*SERVICE, f"inline(if({in_window}, array({span}), NULL)) AS ({', '.join(SPAN)})")
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -65,6 +65,11 @@ def int_route_day(spark: SparkSession, data_dir: str, window: Period = DEFAULT_W
     return Warehouse.from_folder(spark, data_dir, window).int_route_day
 
 
+def int_weather_day(spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> DataFrame:
+    """Each station's readings summed up by day."""
+    return Warehouse.from_folder(spark, data_dir, window).int_weather_day
+
+
 def dim_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop dimension, with coordinates."""
     return Warehouse.from_folder(spark, data_dir).dim_stop

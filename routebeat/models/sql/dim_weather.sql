@@ -1,7 +1,2 @@
--- uses: timed_readings
-SELECT
-    estacao, data, sum(precipitacao_mm) AS precipitacao_total_mm, avg(temperatura_c) AS temperatura_media_c,
-    min(temperatura_c) AS temperatura_min_c, max(temperatura_c) AS temperatura_max_c,
-    count(*) AS horas_observadas, sum(precipitacao_mm) > 0 AS choveu
-FROM timed_readings
-GROUP BY estacao, data
+-- uses: int_weather_day
+SELECT *, precipitacao_total_mm > 0 AS choveu FROM int_weather_day

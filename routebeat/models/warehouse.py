@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from routebeat.models import calendars, dimensions, marts, staging, supply
 from routebeat.operators.joins import lookup_join
 from routebeat.period import DEFAULT_WINDOW, Period
+from routebeat.sinks import files
 from routebeat.sinks.tables import MONTH, table_path
 from routebeat.sources import population
+from routebeat.sources.schemas import TIMETABLE_COLUMNS
 from routebeat.sources.tables import read_table
 from routebeat.workspace import materialize
 
+STAGING_MODELS = (*(f"stg_{table}" for table in TIMETABLE_COLUMNS), "stg_weather", "stg_population")
+INTERMEDIATE_MODELS = ("pattern_supply", "service_dates", "int_route_day", "int_weather_day")
+# What a build publishes: tables that hold the passing feeds only, and tables that are written whole.
 FEED_TABLES = ("dim_stop", "dim_route", "fct_route_day", "mart_supply_daily", "mart_supply_route")
-SHARED_TABLES = ("dim_time", "dim_weather", "dim_population")
+SHARED_TABLES = ("dim_time", "dim_weather", "dim_population", "feeds")
 
 
 class Warehouse:
@@ -26,13 +31,18 @@ class Warehouse:
     to a model, as `keep` does, makes the models that are first used afterwards build on the assigned rows.
     """
 
+    models = (*STAGING_MODELS, *INTERMEDIATE_MODELS, *FEED_TABLES, *SHARED_TABLES)
+
     def __init__(self, raw: Callable[[str], DataFrame], window: Period = DEFAULT_WINDOW):
         self.raw = raw
         self.window = window
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> Warehouse:
-        """The models over the input tables of a data folder."""
+        """The models over a data folder's input tables or, if it has none, over what a build published there."""
+        has_inputs = files.exists(spark, table_path(data_dir, "gtfs_trips"))
+        if not has_inputs and files.exists(spark, table_path(data_dir, "fct_route_day")):
+            return PublishedWarehouse(lambda name: spark.read.parquet(table_path(data_dir, name)), window)
         return cls(partial(read_table, spark, data_dir), window)
 
     @classmethod
@@ -43,15 +53,10 @@ class Warehouse:
             warehouse.raw_population = tables["population"]
         return warehouse
 
-    def published(self, spark: SparkSession, folder: str) -> Warehouse:
-        """This warehouse with its dimensions, fact and marts read from where a build has written them."""
-        stored = Warehouse(self.raw, self.window)
-        for name in (*FEED_TABLES, *SHARED_TABLES):
-            rows = spark.read.schema(getattr(self, name).schema).parquet(table_path(folder, name))
-            setattr(stored, name, rows.drop(MONTH))
-        stored.runs = supply.fact_as_runs(stored.fct_route_day)
-        stored.route_days = stored.fct_route_day
-        return stored
+    def create_views(self, models: Iterable[str] | None = None) -> None:
+        """Offer the models, by default all of them, to `spark.sql` as temporary views of the same names."""
+        for model in models or self.models:
+            getattr(self, model).createOrReplaceTempView(model)
 
     def keep(self, *models: str) -> Warehouse:
         """Compute models once, in the given order, because several results are going to build on them."""
@@ -195,3 +200,39 @@ class Warehouse:
     @cached_property
     def mart_supply_route(self) -> DataFrame:
         return marts.supply_route(self.runs)
+
+
+def _stored(name: str) -> cached_property:
+    def read(warehouse: Warehouse) -> DataFrame:
+        rows = warehouse.raw(name)
+        if MONTH in rows.columns:
+            rows = rows.where(Period(warehouse.window.start.replace(day=1), warehouse.window.end).holds(MONTH))
+        return rows.where(warehouse.window.holds()).drop(MONTH) if "data" in rows.columns else rows
+
+    return cached_property(read)
+
+
+class PublishedWarehouse(Warehouse):
+    """The tables that a build has written, cut to the window. Reports on these recompute no supply."""
+
+    models = (*FEED_TABLES, *SHARED_TABLES)
+
+    dim_time = _stored("dim_time")
+    dim_route = _stored("dim_route")
+    dim_stop = _stored("dim_stop")
+    dim_weather = _stored("dim_weather")
+    dim_population = _stored("dim_population")
+    fct_route_day = _stored("fct_route_day")
+    route_days = _stored("fct_route_day")
+    mart_supply_daily = _stored("mart_supply_daily")
+    network_days = _stored("mart_supply_daily")
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return supply.fact_as_runs(self.fct_route_day)
+
+    @cached_property
+    def mart_supply_route(self) -> DataFrame:
+        """The stored mart, unless the window leaves out some of the days that it sums up."""
+        is_whole = self.raw("dim_time").where(f"NOT {self.window.holds()}").isEmpty()
+        return self.raw("mart_supply_route") if is_whole else marts.supply_route(self.runs)

@@ -1,15 +1,16 @@
 """Graph measures over many separate graphs, told apart by the column `graph`.
 
 Nearly all networks are small, and iterating over them with joins would spend its time on scheduling. So each
-measure has two exact forms and a `SizeSplit` picks one per graph: graphs counted to be small are solved side by
-side, each inside a task, and the others by joins and aggregations that never gather a graph or a node's
-neighbours in one place. The iterative forms store each step in the shared folder.
+measure has two exact forms. Graphs counted to have at most `max_task_rows` rows are solved side by side, each
+inside a task, and the others by joins and aggregations that never gather a graph or a node's neighbours in one
+place. The iterative forms store each step in the shared folder.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections import deque
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from routebeat.functions import named
-from routebeat.operators.joins import SizeSplit, lookup_join
+from routebeat.operators.joins import Step, lookup_join, split_by_size
 from routebeat.operators.unions import union_all
 from routebeat.sinks.tables import write_table
 from routebeat.workspace import materialize, new_folder
@@ -37,6 +38,10 @@ def _node_table(key: tuple[pa.Scalar], nodes: pa.Array, **measures) -> pa.Table:
     return pa.table({"graph": pa.repeat(key[0], len(nodes)), "node": nodes, **measures})
 
 
+def _per_graph(solve: Callable[[tuple, pa.Table], pa.Table], measures: str) -> Step:
+    return lambda rows: rows.groupBy("graph").applyInArrow(solve, f"graph bigint, node string, {measures}")
+
+
 def _components_in_task(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
     """Union-find over whole arrays. Nodes are numbered before links, so a root is its set's smallest node."""
     nodes, node_no = _encode(members["node"])
@@ -62,7 +67,7 @@ def _components_by_joins(members: DataFrame) -> DataFrame:
     MapReduce and Beyond", 2014). An edge always leads from `node` to a smaller `other`.
     """
     anchors = members.groupBy(*LINK).agg(*named(other="min(node)"))
-    edges = lookup_join(members, anchors, LINK).select(*NODE, "other")
+    edges = lookup_join(members, anchors, LINK, spread_by="node").select(*NODE, "other")
     while True:
         edges = materialize(edges.where("node != other").distinct())
         both_ways = edges.selectExpr("graph", "stack(2, node, other, other, node) AS (node, other)")
@@ -76,15 +81,13 @@ def _components_by_joins(members: DataFrame) -> DataFrame:
     return nodes.join(edges, NODE, "left").selectExpr(*NODE, "coalesce(other, node) AS component")
 
 
-def connected_components(members: DataFrame, split: SizeSplit) -> DataFrame:
+def connected_components(members: DataFrame, max_task_rows: int) -> DataFrame:
     """Each node with `component`, the smallest node that it is connected to.
 
     `members` has the columns graph, link and node, none of them null; a link connects all its nodes.
     """
-    schema = "graph bigint, node string, component string"
-    return split.apply(
-        members, lambda small: small.groupBy("graph").applyInArrow(_components_in_task, schema), _components_by_joins
-    )
+    in_tasks = _per_graph(_components_in_task, "component string")
+    return split_by_size(members, ["graph"], max_task_rows, in_tasks, _components_by_joins)
 
 
 def _adjacency(sources: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
@@ -125,18 +128,16 @@ def _distances_by_joins(members: DataFrame) -> DataFrame:
         found = reached.join(union_all(recent), NODE, "left_anti")
 
 
-def link_distances(members: DataFrame, split: SizeSplit) -> DataFrame:
+def link_distances(members: DataFrame, max_task_rows: int) -> DataFrame:
     """Each node that an origin can reach, with `distance`: the least number of links on the way.
 
     `members` has distinct rows of graph, link, node and is_origin, none of them null.
     """
-    schema = "graph bigint, node string, distance int"
-    return split.apply(
-        members, lambda small: small.groupBy("graph").applyInArrow(_distances_in_task, schema), _distances_by_joins
-    )
+    in_tasks = _per_graph(_distances_in_task, "distance int")
+    return split_by_size(members, ["graph"], max_task_rows, in_tasks, _distances_by_joins)
 
 
-def _page_rank_in_tasks(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
+def _page_rank_in_tasks(damping: float, iterations: int) -> Step:
     def rank(key: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
         nodes = pc.unique(graph["node"])
         moves = graph.filter(pc.is_valid(graph["target"]))
@@ -150,11 +151,10 @@ def _page_rank_in_tasks(edges: DataFrame, damping: float, iterations: int) -> Da
             score = evenly + damping * np.bincount(target, score[source] * share, len(nodes))
         return _node_table(key, nodes, out_weight=out_weight, score=score)
 
-    return edges.groupBy("graph").applyInArrow(rank, "graph bigint, node string, out_weight bigint, score double")
+    return _per_graph(rank, "out_weight bigint, score double")
 
 
 def _page_rank_by_joins(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
-    edges = materialize(edges)
     moves = edges.where("target IS NOT NULL")
     nodes = edges.groupBy(*NODE).agg(*named(out_weight="sum(if(target IS NULL, 0, weight))"))
     start = nodes.groupBy("graph").agg(*named(score="1 / count(*)"))
@@ -174,11 +174,12 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, iterations: int) -> Da
     return scores
 
 
-def page_rank(edges: DataFrame, split: SizeSplit, damping: float, iterations: int) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float, iterations: int, max_task_rows: int) -> DataFrame:
     """Each node's `out_weight` and weighted PageRank `score`; a node without edges sends to all nodes evenly.
 
     `edges` has the columns graph, node, target and weight. Every node must occur in `node`, if need be in a row
     whose target is null.
     """
-    settings = {"damping": damping, "iterations": iterations}
-    return split.apply(edges, partial(_page_rank_in_tasks, **settings), partial(_page_rank_by_joins, **settings))
+    by_joins = partial(_page_rank_by_joins, damping=damping, iterations=iterations)
+    in_tasks = _page_rank_in_tasks(damping, iterations)
+    return split_by_size(materialize(edges), ["graph"], max_task_rows, in_tasks, by_joins)

@@ -31,18 +31,11 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-class SizeSplit:
-    """Tells the groups that fit in one task from those that don't, by counting their rows."""
-
-    def __init__(self, rows: DataFrame, key: str, max_task_rows: int):
-        self.key = key
-        oversized = rows.groupBy(key).count().where(f"count > {max_task_rows}").select(key)
-        self.oversized = None if oversized.isEmpty() else materialize(oversized)
-
-    def apply(self, rows: DataFrame, small: Step, large: Step) -> DataFrame:
-        """Run `small` on the groups that fit and its fully distributed equivalent `large` on the rest."""
-        if self.oversized is None:
-            return small(rows)
-        fitting = lookup_join(rows, self.oversized, [self.key], "left_anti")
-        oversized = lookup_join(rows, self.oversized, [self.key], "left_semi")
-        return small(fitting).unionByName(large(oversized))
+def split_by_size(rows: DataFrame, group: Sequence[str], max_task_rows: int, small: Step, large: Step) -> DataFrame:
+    """Run `small` on the groups counted to fit in one task, and its fully distributed equal `large` on the rest."""
+    oversized = rows.groupBy(*group).count().where(f"count > {max_task_rows}").select(*group)
+    if oversized.isEmpty():
+        return small(rows)
+    oversized = materialize(oversized)
+    fitting, others = (lookup_join(rows, oversized, group, how) for how in ("left_anti", "left_semi"))
+    return small(fitting).unionByName(large(others))

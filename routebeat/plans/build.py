@@ -29,8 +29,9 @@ class Build:
         """Each feed's verdict, its rows in each stored table and its departures; all 0 if it was held back."""
         measures = {table: [f"1 AS {count}"] for table, count in ROW_COUNTS.items()}
         measures["fct_route_day"].append("n_viagens")
-        rows = union_all([self.verdicts, *(self.tables[name].selectExpr("feed_id", *measures[name]) for name in measures)])
-        return rows.groupBy("feed_id").agg(
+        rows = (self.tables[name].selectExpr("feed_id", *columns) for name, columns in measures.items())
+        feeds = union_all([self.verdicts, *rows]).groupBy("feed_id")
+        return feeds.agg(
             *named(
                 n_failures="max(n_failures)",
                 published="max(published)",

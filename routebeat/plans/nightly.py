@@ -94,7 +94,7 @@ def run_nightly(
     _, valid = features.split(labelled, cut_date)
     predicted = model.predict(valid) if model else valid.selectExpr("*", "double(NULL) AS prediction")
     raw_counts = write_table(ingestion.origin_counts(raw.tables), folder, "raw_counts")
-    summary = write_table(_feed_summary(raw.chosen, built, predicted), folder, "feed_summary")
+    summary = write_table(_feed_summary(raw.editions, built, predicted), folder, "feed_summary")
     logger.info("Raw rows: %s", {row.table_name: row.n_rows for row in raw_counts.collect()})
     logger.info("Model: %s", model.path if model else "none, as no published feed has training days")
     return NightlyRun(raw_counts, summary, model)

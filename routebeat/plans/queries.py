@@ -1,11 +1,12 @@
 """The jobs that write and maintain tables, over the input tables of a data folder.
 
-Each writes inside `output_dir`, or inside a new part of the shared folder if none is given, and returns a
-report. Running one again with the same `output_dir` is safe, also after it was stopped halfway.
+Each writes inside `output_dir` and returns a report. Running one again with the same `output_dir` is safe, also
+after it was stopped halfway. Without an `output_dir`, the tables last only until the application ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,10 @@ def _downloads(spark: SparkSession, data_dir: str, landing_dir: str | None) -> d
     return {name: read_table(spark, data_dir, name) for name in DOWNLOAD_TABLES}
 
 
+def _timetables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict[str, DataFrame]:
+    return {f"gtfs_{table}": read_table(spark, data_dir, f"gtfs_{table}") for table in tables}
+
+
 def ingest_timetable_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds_dir: str | None = None
 ) -> DataFrame:
@@ -42,7 +47,7 @@ def ingest_timetable_feeds(
     """
     archives = read_table(spark, data_dir, "feed_archives")
     if feeds_dir:
-        archives = archives.unionByName(landing.feed_archives(spark, feeds_dir))
+        archives = union_all([archives, landing.feed_archives(spark, feeds_dir)])
     return ingestion.edition_sizes(ingestion.ingest_timetables(archives, output_dir or new_folder(spark, "raw")))
 
 
@@ -110,8 +115,8 @@ def merge_feed_updates(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_dir or new_folder(spark, "merged")
     store, archives = editions.timetable_store(spark, folder), read_table(spark, data_dir, "feed_archives")
     current = {
-        name: read_table(spark, data_dir, name).selectExpr("*", "cast(NULL AS map<string, string>) AS extra_columns")
-        for name in timetables.RAW_SCHEMAS
+        name: rows.selectExpr("*", "cast(NULL AS map<string, string>) AS extra_columns")
+        for name, rows in _timetables(spark, data_dir, timetables.TABLES).items()
     }
     checks, _ = run_concurrently(
         spark, lambda: ingestion.validate_archives(archives, folder), lambda: editions.fill_once(store, lambda: current)
@@ -126,12 +131,16 @@ def refresh_changed_feeds(
     """Store the fact and the route mart, recompute only the feeds that have a new edition, and return the mart."""
     folder = output_dir or new_folder(spark, "refreshed")
     store, archives = editions.supply_store(spark, folder), read_table(spark, data_dir, "feed_archives")
+
+    def supply_of(raw: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+        return editions.supply_tables(Warehouse.from_tables(raw, window))
+
     checks, _ = run_concurrently(
         spark,
         lambda: ingestion.validate_archives(archives, folder),
-        lambda: editions.fill_once(store, lambda: editions.supply_tables(Warehouse.from_folder(spark, data_dir, window))),
+        lambda: editions.fill_once(store, lambda: supply_of(_timetables(spark, data_dir, editions.SUPPLY_INPUTS))),
     )
-    editions.apply_editions(store, archives, checks, lambda raw: editions.supply_tables(Warehouse.from_tables(raw, window)))
+    editions.apply_editions(store, archives, checks, supply_of, editions.SUPPLY_INPUTS)
     mart = lookup_join(store.read("mart_supply_route"), store.read(editions.EDITIONS), ["feed_id"], "left")
     figures = ("dias_operados", "media_viagens_dia", "headway_med_min", "total_viagens_periodo")
     return mart.select(*ROUTE, "archive_id", *figures)

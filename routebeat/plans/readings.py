@@ -10,7 +10,8 @@ from routebeat.sinks.loads import IncrementalTables
 
 READINGS = "weather_readings"
 READING_SCHEMA = (
-    "estacao string, data date, hora_utc string, received_at timestamp_ntz, precipitacao_mm double, temperatura_c double"
+    "estacao string, data date, hora_utc string, received_at timestamp_ntz, "
+    "precipitacao_mm double, temperatura_c double"
 )
 READING_KEY = ("estacao", "data", "hora_utc")
 HAS_KEY = "(hora_utc IS NOT NULL AND estacao != '')"

@@ -49,14 +49,16 @@ def move_report(store: IncrementalTables) -> DataFrame:
         .groupBy("feed_id", MONTH)
         .agg(
             *named(
-                rows_before="count(was_stored)", rows_after="count(n_viagens)", total_viagens="coalesce(sum(n_viagens), 0)"
+                rows_before="count(was_stored)",
+                rows_after="count(n_viagens)",
+                total_viagens="coalesce(sum(n_viagens), 0)",
             )
         )
         .selectExpr(
             "feed_id",
             f"year({MONTH}) AS ano",
             f"month({MONTH}) AS mes",
-            "CASE 0 WHEN rows_before THEN 'added' WHEN rows_after THEN 'removed' ELSE 'kept' END AS change_type",
+            "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed' ELSE 'kept' END AS change_type",
             "rows_before",
             "rows_after",
             "total_viagens",

@@ -16,6 +16,7 @@ from routebeat.operators.joins import lookup_join
 from routebeat.operators.unions import union_all
 from routebeat.sinks.tables import write_table
 from routebeat.sources.schemas import TIMETABLE_COLUMNS
+from routebeat.workspace import materialize
 
 # The staged columns that must have a value.
 REQUIRED_VALUES = {
@@ -31,7 +32,11 @@ CHECK_KINDS = ("unique", "not_null", "relationships", "weather")
 
 
 def repeated_keys(warehouse: Warehouse) -> DataFrame:
-    """The keys that several rows of a feed share, with how many of these rows differ from each other."""
+    """The keys that several rows of a feed share, with how many of these rows differ from each other.
+
+    A first pass shuffles only a hash of each key. The few rows whose hash repeats are then compared in full.
+    """
+    key = ["feed_id", "table_name", "key_value"]
     rows = union_all(
         warehouse.raw(f"gtfs_{table}").selectExpr(
             "feed_id",
@@ -40,10 +45,16 @@ def repeated_keys(warehouse: Warehouse) -> DataFrame:
             f"array({', '.join(columns)}) AS cells",
         )
         for table, columns in TIMETABLE_COLUMNS.items()
+    ).selectExpr("*", f"xxhash64({', '.join(key)}) AS key_hash")
+    suspects = materialize(rows.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    return (
+        lookup_join(rows, suspects, ["key_hash"], "left_semi")
+        .groupBy(*key, "cells")
+        .count()
+        .groupBy(*key)
+        .agg(*named(n_rows="sum(count)", n_versions="count(*)"))
+        .where("n_rows > 1 AND key_value IS NOT NULL")
     )
-    key = ["feed_id", "table_name", "key_value"]
-    versions = rows.where("key_value IS NOT NULL").groupBy(*key, "cells").count()
-    return versions.groupBy(*key).agg(*named(n_rows="sum(count)", n_versions="count(*)")).where("n_rows > 1")
 
 
 def missing_values(warehouse: Warehouse) -> DataFrame:
@@ -54,7 +65,10 @@ def missing_values(warehouse: Warehouse) -> DataFrame:
         counts = getattr(warehouse, f"stg_{table}").groupBy("feed_id").agg(*named(n_rows="count(*)", **nulls))
         pairs = ", ".join(f"'{column}', {column}" for column in columns)
         return counts.selectExpr(
-            "feed_id", f"'{table}' AS table_name", f"stack({len(columns)}, {pairs}) AS (column_name, failures)", "n_rows"
+            "feed_id",
+            f"'{table}' AS table_name",
+            f"stack({len(columns)}, {pairs}) AS (column_name, failures)",
+            "n_rows",
         )
 
     return union_all(count_nulls(*check) for check in REQUIRED_VALUES.items()).where("failures > 0")

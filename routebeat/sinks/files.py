@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +12,14 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path. The catalog would take a relative one to lie in its own folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
@@ -27,3 +36,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if the file is already there."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, False).close()
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name inside `parent`. It is removed, with its contents, when the application ends."""
+    path = f"{parent}/routebeat-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

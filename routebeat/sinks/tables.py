@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from routebeat.operators.tasks import map_concurrently
+from routebeat.sinks import files
 
 TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
@@ -64,4 +65,4 @@ def register_table(stored: DataFrame, path: str, name: str) -> DataFrame:
     """Create or replace the table `name` of the current database over rows already `stored` at `path`."""
     spark = stored.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS `{checked_name(name)}`")
-    return spark.catalog.createTable(name, path=path, source="parquet", schema=stored.schema)
+    return spark.catalog.createTable(name, path=files.qualified(spark, path), source="parquet", schema=stored.schema)

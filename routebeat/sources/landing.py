@@ -10,13 +10,10 @@ A file's time of modification stands for its time of download, and a hash of its
 
 from __future__ import annotations
 
-import io
-import zipfile
-
 from pyspark.sql import DataFrame, SparkSession
 
-from routebeat.functions import named
-from routebeat.operators.tasks import expand_rows
+from routebeat.functions import literal, named
+from routebeat.operators.unions import union_all
 from routebeat.sources.timetables import TABLES
 
 
@@ -33,31 +30,25 @@ def _landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
 
 
-def _pack(members: list[dict]) -> list[tuple[bytes]]:
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for member in members:
-            archive.writestr(zipfile.ZipInfo(member["file_name"]), member["content"])
-    return [(packed.getvalue(),)]
+def _loose_editions(spark: SparkSession, folder: str) -> DataFrame:
+    """Six rows for each sub-folder of loose files, all with one id and time; an absent file has no content."""
+    files = _landed_files(spark, folder, "{" + ",".join(TABLES) + "}.txt")
+    return (
+        files.groupBy("parent")
+        .agg(*named(file_id="min(file_id)", fetched_at="max(fetched_at)"))
+        .selectExpr("*", f"explode({literal(TABLES)}) AS loose_table")
+        .selectExpr("*", "concat(loose_table, '.txt') AS file_name")
+        .join(files.select("parent", "file_name", "content"), ["parent", "file_name"], "left")
+    )
 
 
 def feed_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Zipped and unpacked feeds alike. A folder's six files are packed, so both pass the same validation."""
-    zipped = _landed_files(spark, f"{folder}/*", "*.[zZ][iI][pP]").drop("file_name")
-    folders = (
-        _landed_files(spark, f"{folder}/*", "{" + ",".join(TABLES) + "}.txt")
-        .groupBy("parent")
-        .agg(
-            *named(
-                file_id="min(file_id)",
-                fetched_at="max(fetched_at)",
-                members="collect_list(struct(file_name, content))",
-            )
-        )
-    )
-    archives = zipped.unionByName(expand_rows(folders, ["members"], _pack, "content binary", batch_rows=1))
+    """Zipped and unpacked feeds alike, so that both pass the same validation."""
+    zipped = _landed_files(spark, f"{folder}/*", "*.[zZ][iI][pP]")
     feed_id = "coalesce(try_cast(parent AS bigint), raise_error(concat('Not a feed id: folder ', parent)))"
-    return archives.selectExpr("file_id AS archive_id", f"{feed_id} AS feed_id", "fetched_at", "content")
+    return union_all([zipped, _loose_editions(spark, f"{folder}/*")]).selectExpr(
+        "file_id AS archive_id", f"{feed_id} AS feed_id", "fetched_at", "content", "loose_table"
+    )
 
 
 def weather_files(spark: SparkSession, folder: str) -> DataFrame:

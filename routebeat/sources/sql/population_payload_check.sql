@@ -4,8 +4,9 @@ WITH judged AS (
         *,
         CASE
             WHEN json_type(CASE WHEN json_valid(body) THEN body END) IS DISTINCT FROM 'ARRAY' THEN 'unreadable'
-            WHEN payload_id IN (SELECT payload_id FROM payload_elements WHERE json_type(element) IS DISTINCT FROM 'OBJECT')
-                THEN 'unreadable'
+            WHEN payload_id IN (
+                SELECT payload_id FROM payload_elements WHERE json_type(element) IS DISTINCT FROM 'OBJECT'
+            ) THEN 'unreadable'
             WHEN payload_id IN (SELECT payload_id FROM payload_towns) THEN 'ok'
             ELSE 'no_rows'
         END AS status

@@ -39,7 +39,7 @@ def keep_newest_editions(archives: DataFrame, folder: str) -> DataFrame:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         checks = materialize(timetables.check_archives(batch))
         log.load({CHECKS: checks}, batch_id)
-        editions.apply_editions(store, batch, checks, load_no=batch_id)
+        editions.apply_editions(store, batch, checks)
 
     catch_up(folder, archives=archives.writeStream.foreachBatch(ingest))
     verdicts = log.read(CHECKS).groupBy("feed_id", "archive_id").agg(*named(refused="bool_or(status != 'ok')"))
@@ -65,8 +65,8 @@ def append_readings(downloads: DataFrame, folder: str, window: Period) -> DataFr
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(weather.station_files(batch))
-        rows = {"weather_hours": weather.readings(parsed, window), "refused_weather_files": weather.refused_files(parsed)}
-        store.load(rows, batch_id)
+        readings, refused = weather.readings(parsed, window), weather.refused_files(parsed)
+        store.load({"weather_hours": readings, "refused_weather_files": refused}, batch_id)
 
     catch_up(folder, weather_files=downloads.writeStream.foreachBatch(ingest))
     return store.read("weather_hours")

@@ -103,6 +103,8 @@ def stream_scenario_scoring(
     """
     folder = output_dir or new_folder(spark, "stream")
     warehouse = Warehouse.from_folder(spark, data_dir, window).keep("runs")
-    model = obtain_model(warehouse, model_dir or (folder if registry.has_model(spark, folder) else None), folder, settings)
+    if not model_dir and registry.has_model(spark, folder):
+        model_dir = folder
+    model = obtain_model(warehouse, model_dir, folder, settings)
     arriving = stream_table(spark, data_dir, "demand_scenarios", files_per_batch)
     return requests.answer_requests(arriving, materialize(scenarios.named_routes(warehouse)), model, folder)

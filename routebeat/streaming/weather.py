@@ -41,7 +41,8 @@ def keep_corrected_days(readings: DataFrame, folder: str) -> DataFrame:
 
     A batch recomputes only the days that it touches, from their standing readings and its own.
     """
-    store = IncrementalTables(readings.sparkSession, folder, {READINGS: READING_SCHEMA, DAYS: DAY_SCHEMA}, STATION_DAY, DAYS)
+    schemas = {READINGS: READING_SCHEMA, DAYS: DAY_SCHEMA}
+    store = IncrementalTables(readings.sparkSession, folder, schemas, STATION_DAY, DAYS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         hours = materialize(standing(batch))
@@ -94,7 +95,9 @@ def keep_supply_weather(readings: DataFrame, warehouse: Warehouse, folder: str)
 
     totals = readings.groupBy(*STATION_DAY).agg(
         *named(
-            n_readings="count(*)", precipitacao_total_mm="sum(precipitacao_mm)", temperatura_media_c="avg(temperatura_c)"
+            n_readings="count(*)",
+            precipitacao_total_mm="sum(precipitacao_mm)",
+            temperatura_media_c="avg(temperatura_c)",
         )
     )
     catch_up(folder, readings=upserting(totals, store, affected_rows, FIRST_LOAD + 1))

@@ -6,23 +6,20 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routebeat.sinks import files
 from routebeat.sinks.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-@functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="routebeat-", ignore_cleanup_errors=True)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it then gets a temporary folder for the life of the process.
+    Only a local session may leave it unset; it then uses the machine's folder for temporary files.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -30,12 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _local_folder().name
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+@functools.cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return files.create_temporary_folder(spark, shared)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the session's own part of the shared folder, which lasts until the application ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -50,5 +52,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, keeping their partitions and the order within each."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+        context.setCheckpointDir(new_folder(rows.sparkSession, "checkpoints"))
     return rows.checkpoint()

@@ -89,7 +89,8 @@ def merged_tables(data_dir):
 
 
 def _plain(text):
-    return "".join(part for part in unicodedata.normalize("NFKD", text) if not unicodedata.combining(part)).upper().strip()
+    parts = unicodedata.normalize("NFKD", text)
+    return "".join(part for part in parts if not unicodedata.combining(part)).upper().strip()
 
 
 def _describe_station_file(content):
@@ -130,8 +131,12 @@ def station_files(data_dir):
         contents = {"": download["content"]}
         if download["file_name"].lower().endswith(".zip"):
             members = unzip(download["content"])
-            contents = {"": None} if members is None else {k: v for k, v in members.items() if k.lower().endswith(".csv")}
-        found += [{**download, **unknown, "member": name, **_describe_station_file(content)} for name, content in contents.items()]
+            tables = {name: content for name, content in (members or {}).items() if name.lower().endswith(".csv")}
+            contents = {"": None} if members is None else tables
+        found += [
+            {**download, **unknown, "member": name, **_describe_station_file(content)}
+            for name, content in contents.items()
+        ]
     return found
 
 

@@ -12,10 +12,40 @@ from datetime import date, datetime, timedelta
 from routebeat.sources.schemas import OPTIONAL_COLUMNS, TIMETABLE_COLUMNS
 from tests.support.tables import csv_text, zip_bytes
 
-NAMES = ["Centro", "centro", " Centro", "Sé", "Sé", 'a "b", c\nd', "back\\slash", "\U0001f68c", "ｚ", "9", "10"]
-INTEGERS = ["1.0", " 1", "01", "+1", "0.5", "-0.5", "1e0", "2", "-1", "3a", "١", "1\t", "1d", "4294967297", "", None]
+NAMES = ["Centro", "centro", " Centro", "Sé", "Se\u0301", 'a "b", c\nd', "back\\slash", "\U0001f68c", "\uff5a", "9", "10"]
+INTEGERS = [
+    "1.0",
+    " 1",
+    "01",
+    "+1",
+    "0.5",
+    "-0.5",
+    "1e0",
+    "2",
+    "-1",
+    "3a",
+    "\u0661",
+    "1\t",
+    "1d",
+    "4294967297",
+    "1e400",
+    "",
+    None,
+]
 DATES = ["20260231", "2025-06-01", " 20250601", "00000101", "00010101", "99991231", "15821010", "20260601", None]
-CLOCKS = ["5:00:00", "05:00", "25:30:00", "49:00:00", "-1:30:00", "6:0:0:0", "06:60:61", " 7:00:00.4", "a:b:c", "", None]
+CLOCKS = [
+    "5:00:00",
+    "05:00",
+    "25:30:00",
+    "49:00:00",
+    "-1:30:00",
+    "6:0:0:0",
+    "06:60:61",
+    " 7:00:00.4",
+    "a:b:c",
+    "",
+    None,
+]
 HEADWAYS = ["0", "-300", "600.5", "6e2", "often", "1", "99999999999", None]
 DEGREES = ["0", " -11.405 ", "-11.4049996", "-23,5", "NaN", "Infinity", "1e400", "95", ".5", "5.", "0x10", "1f", None]
 PERIODS = [
@@ -58,7 +88,11 @@ def _timetable(pick, dirt):
     trips = [f"T{no}" for no in range(32)]
     tables = {
         "stops": [
-            (name_of(stop), cell(stop, [*NAMES, None]), *(cell(f"{pick.uniform(-11.42, -11.39):.6f}", DEGREES) for _ in "xy"))
+            (
+                name_of(stop),
+                cell(stop, [*NAMES, None]),
+                *(cell(f"{pick.uniform(-11.42, -11.39):.6f}", DEGREES) for _ in "xy"),
+            )
             for stop in stops
         ],
         "routes": [
@@ -66,12 +100,20 @@ def _timetable(pick, dirt):
             for route in routes
         ],
         "trips": [
-            (name_of(pick.choice(routes)), name_of(pick.choice(services)), name_of(trip), None, cell("0", INTEGERS), None)
+            (
+                name_of(pick.choice(routes)),
+                name_of(pick.choice(services)),
+                name_of(trip),
+                None,
+                cell("0", INTEGERS),
+                None,
+            )
             for trip in trips
         ],
         "stop_times": [call for trip in trips for call in calls(trip)],
         "calendar": [
-            (name_of(service), *week(), *(cell(end, DATES) for end in period)) for service, period in zip(services, PERIODS)
+            (name_of(service), *week(), *(cell(end, DATES) for end in period))
+            for service, period in zip(services, PERIODS)
         ],
         "frequencies": [row for trip in trips[3:] for row in window(trip)],
     }
@@ -82,13 +124,18 @@ def _edition_files(pick, timetable):
     """The tables as one publisher writes them."""
     files = {}
     for table, rows in timetable.items():
-        header = [column for column in TIMETABLE_COLUMNS[table] if column not in OPTIONAL_COLUMNS or pick.random() < 0.8]
+        header = [
+            column for column in TIMETABLE_COLUMNS[table] if column not in OPTIONAL_COLUMNS or pick.random() < 0.8
+        ]
         header = pick.sample([*header, "stop_desc"], len(header) + 1)
         records = [{"stop_desc": pick.choice(NAMES), **dict(zip(TIMETABLE_COLUMNS[table], row))} for row in rows]
         cells = [[record[column] for column in header] for record in records]
         cells = [row[:-1] if row[-1] is None else row for row in cells]
-        dialect = {"quoting": pick.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), "lineterminator": pick.choice(["\n", "\r\n"])}
-        files[f"{table}.txt"] = pick.choice(["", "﻿"]) + csv_text(header, cells, **dialect) + pick.choice(["", "\n\n"])
+        dialect = {
+            "quoting": pick.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
+            "lineterminator": pick.choice(["\n", "\r\n"]),
+        }
+        files[f"{table}.txt"] = pick.choice(["", "\ufeff"]) + csv_text(header, cells, **dialect) + pick.choice(["", "\n\n"])
     return files
 
 
@@ -136,7 +183,9 @@ def _readings(pick):
             rain, warmth = pick.choice([0.0, 0.0, 0.0, 0.2, 14.6]), round(pick.uniform(8, 33), 1)
             rows.append((day, hour, "A1", "SP", rain, warmth, closing - timedelta(hours=5)))
             for _ in range(pick.randrange(4)):
-                measures = [pick.choice([value, value + 1, None, float("nan"), float("-inf")]) for value in (rain, warmth)]
+                measures = [
+                    pick.choice([value, value + 1, None, float("nan"), float("-inf")]) for value in (rain, warmth)
+                ]
                 arrival = closing + timedelta(microseconds=pick.choice([-1, 0, 10**12]))
                 rows.append((day, pick.choice([hour, hour, None]), pick.choice(STATIONS[2:]), "RJ", *measures, arrival))
     return [*rows, (date(2024, 1, 1), "0000 UTC", "OLD", "SP", 0.0, 20.0, datetime(2024, 1, 1))]
@@ -163,13 +212,18 @@ def _station_file(pick, station):
     for _ in range(25):
         cells = [pick.choice(["0000 UTC", "0300 UTC", ""] if "UTC" in column else values) for column in columns]
         lines.append(";".join([pick.choice(days), *cells, "surplus"][: pick.choice([1, 3, 5, 5, 6])]))
-    text = pick.choice(["\n", "\r\n", "\r"]).join([*preamble, ";".join([pick.choice(["Data", " DATA"]), *columns]), *lines])
+    text = pick.choice(["\n", "\r\n", "\r"]).join(
+        [*preamble, ";".join([pick.choice(["Data", " DATA"]), *columns]), *lines]
+    )
     return text.encode(pick.choice(["utf-8", "latin-1"]))
 
 
 def _weather_files(pick):
     def year():
-        members = {f"2025/X_{station}_{no}.{pick.choice(['csv', 'CSV'])}": station for no, station in enumerate(STATIONS[1:] * 2)}
+        members = {
+            f"2025/X_{station}_{no}.{pick.choice(['csv', 'CSV'])}": station
+            for no, station in enumerate(STATIONS[1:] * 2)
+        }
         return zip_bytes({"A12.txt": "", **{name: _station_file(pick, station) for name, station in members.items()}})
 
     days = (date(2025, 6, 1) + timedelta(days=no) for no in range(365))
@@ -196,13 +250,30 @@ def _payloads(pick):
     def answer():
         values = ["1200", " 35 ", "+7", "-4", "0", "...", "-", "X", "", "12.345", "1e3", str(2**63), None]
         towns = [
-            {"NN": "Município", "D1C": pick.choice(["1", "2", "3", "03", None]), "D1N": pick.choice([*NAMES, None]), "V": value}
+            {
+                "NN": "Município",
+                "D1C": pick.choice(["1", "2", "3", "03", None]),
+                "D1N": pick.choice([*NAMES, None]),
+                "V": value,
+            }
             for value in values
         ]
         elements = [{"V": "Valor"}, *towns, {"d1c": "1", "v": "5", "MN": "Pessoas"}, {}]
         return json.dumps(elements, indent=pick.choice([None, 1]), ensure_ascii=pick.random() < 0.5)
 
-    broken = [None, "", "Error", "null", '{"V": "1"}', "[]", "[{}]", "[{}, 1]", "[{}, null]", "[{}, [{}]]", "[{}, {}] x"]
+    broken = [
+        None,
+        "",
+        "Error",
+        "null",
+        '{"V": "1"}',
+        "[]",
+        "[{}]",
+        "[{}, 1]",
+        "[{}, null]",
+        "[{}, [{}]]",
+        "[{}, {}] x",
+    ]
     broken += ["[{}, {'V': '1'}]", "[{}, {}],[]", answer()[:-5]]
     answers = [("SP", 2, answer()), ("SP", 1, answer()), ("RJ", 1, answer()), ("RJ", 1, answer())]
     answers += [(pick.choice(["SP", "AC"]), 3, body) for body in broken]

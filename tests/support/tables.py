@@ -75,8 +75,8 @@ def run_sql(text, data_dir, **replaced):
     """DuckDB's result over a data folder, in which the rows of some tables may be replaced."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
-            rows = arrow_table(name, replaced[name]) if name in replaced else pq.read_table(f"{data_dir}/{name}.parquet")
-            connection.register(name, rows)
+            path = f"{data_dir}/{name}.parquet"
+            connection.register(name, arrow_table(name, replaced[name]) if name in replaced else pq.read_table(path))
         return connection.sql(text).to_arrow_table()
 
 

@@ -19,7 +19,8 @@ from tests.support.tables import assert_rows, read_rows, stated
 
 def test_only_feeds_that_pass_are_published(spark, data_dir, tmp_path):
     verdicts = {row.feed_id: row.published for row in queries.build_warehouse(spark, data_dir, str(tmp_path)).collect()}
-    for name in (*FEED_TABLES, *SHARED_TABLES):
+    assert_rows(read_table(spark, str(tmp_path), "feeds"), read_rows(data_dir, "feeds"))
+    for name in {*FEED_TABLES, *SHARED_TABLES} - {"feeds"}:
         expected = [row for row in stated(name, data_dir) if name in SHARED_TABLES or verdicts[row["feed_id"]]]
         assert_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet").drop(MONTH), expected)
     explained = {row["feed_id"] for row in read_rows(tmp_path, "dq_findings") if row["failures"]}
@@ -45,7 +46,12 @@ def test_nightly_run_builds_and_trains_on_what_it_ingested(spark, data_dir, tmp_
     valid = Counter(row["feed_id"] for row in fact if row["data"] >= CUT_DATE)
     no_rows = {"n_failures": 0, "published": True, "n_fact_rows": 0, "total_viagens": 0}
     expected = [
-        {**archive, **built.get(feed, no_rows), "n_rainy_days": rainy[feed] * (feed in published), "n_valid": valid[feed]}
+        {
+            **archive,
+            **built.get(feed, no_rows),
+            "n_rainy_days": rainy[feed] * (feed in published),
+            "n_valid": valid[feed],
+        }
         for feed, archive in by_hand.editions(data_dir).items()
     ]
 
@@ -61,7 +67,11 @@ def test_nightly_run_builds_and_trains_on_what_it_ingested(spark, data_dir, tmp_
 @pytest.fixture
 def run_with_failures(spark, empty_dir, tmp_path, monkeypatch):
     """Run the night with stages that fail a given number of times; `attempts` collects the stages tried."""
-    stages = {"ingestion": (ingestion, "ingest_all"), "build": (build, "build"), "training": (training, "train_and_compare")}
+    stages = {
+        "ingestion": (ingestion, "ingest_all"),
+        "build": (build, "build"),
+        "training": (training, "train_and_compare"),
+    }
 
     def run(attempts, **n_failures):
         def unreliable(stage, step):
@@ -77,7 +87,9 @@ def run_with_failures(spark, empty_dir, tmp_path, monkeypatch):
             monkeypatch.setattr(module, name, unreliable(stage, getattr(module, name)))
         downloads = {name: read_table(spark, empty_dir, name) for name in queries.DOWNLOAD_TABLES}
         no_waits = {stage: [0] * len(waits) for stage, waits in nightly.RETRY_WAITS.items()}
-        return nightly.run_nightly(downloads, read_table(spark, empty_dir, "feeds"), str(tmp_path), retry_waits=no_waits)
+        return nightly.run_nightly(
+            downloads, read_table(spark, empty_dir, "feeds"), str(tmp_path), retry_waits=no_waits
+        )
 
     return run
 

@@ -87,9 +87,9 @@ def test_importance(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def uneven_dir(tmp_path_factory):
-    """A tiny feed, and a larger one with a long chain, a hub, a lone stop and rows without ids."""
+    """A tiny feed, and a larger one with a long chain, a long trip, a hub, a lone stop and rows without ids."""
     chain = [f"S{no:02}" for no in random.Random(3).sample(range(40), 40)]
-    trips = [*itertools.pairwise(chain), ("lone",), ("x", "y", "x"), ("y", "z"), *(("hub", end) for end in "abcx")]
+    trips = [*itertools.pairwise(chain), ("lone",), "xyxxzyxzzyxz", *(("hub", end) for end in "abcx")]
     calls = [(1, f"T{no}", None, None, stop, str(at)) for no, trip in enumerate(trips) for at, stop in enumerate(trip)]
     calls += [calls[0], (1, None, None, None, "nowhere", "1"), (1, "T0", None, None, None, "9")]
     calls += [(2, "T0", None, None, stop, str(at)) for at, stop in enumerate("ab")]

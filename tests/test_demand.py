@@ -95,7 +95,9 @@ def test_scenarios_are_answered_close_to_their_true_demand(spark, trained, sampl
     requests = {row["scenario_id"]: row for row in stated("scenario_features", sample_dir)}
     answers = queries.score_demand_scenarios(spark, sample_dir, model_dir=trained.folder).collect()
     assert sorted(answer.scenario_id for answer in answers) == sorted(requests)
-    assert all((answer.demanda is None) == (answer.route_id is None) and answer.target_is_simulated for answer in answers)
+    assert all(
+        (answer.demanda is None) == (answer.route_id is None) and answer.target_is_simulated for answer in answers
+    )
     busy = [answer for answer in answers if answer.n_viagens >= 20]
     assert statistics.median(abs(row.demanda / noiseless_demand(requests[row.scenario_id]) - 1) for row in busy) < 0.15
 
@@ -110,7 +112,10 @@ def test_rain_raises_predicted_demand(spark, trained, sample_dir):
 
 def test_neither_later_days_nor_row_order_influence_the_fit(labelled):
     spoilt = labelled.selectExpr(f"* EXCEPT ({TARGET})", f"if(data < '{CUT_DATE}', {TARGET}, 1e6) AS {TARGET}")
-    fits = [boosting.fit_trees(features.split(rows)[0], TreeSettings(n_trees=2)) for rows in (labelled, spoilt.repartition(7))]
+    fits = [
+        boosting.fit_trees(features.split(rows)[0], TreeSettings(n_trees=2))
+        for rows in (labelled, spoilt.repartition(7))
+    ]
     first, second = (fit.pipeline.stages[1].toDebugString.partition("\n")[2] for fit in fits)
     assert first == second
 
@@ -135,7 +140,9 @@ def test_line_is_the_least_squares_fit(spark, data_dir):
 
 def test_line_copes_with_constant_and_repeated_features(spark):
     columns = ["id", "3", "6", "0", "id % 2 * 5D", "20.1D", "id % 2"]
-    rows = spark.range(20).selectExpr(*columns, "7 + 2D * id + id % 2", "'train'").toDF(*FEATURES, TARGET, "dataset_split")
+    rows = spark.range(20).selectExpr(
+        *columns, "7 + 2D * id + id % 2", "'train'"
+    ).toDF(*FEATURES, TARGET, "dataset_split")
     assert_rows(baselines.line_errors(rows), [("train", 20, 0.0, 0.0, 26.5)])
     assert_rows(baselines.line_errors(rows.where("n_viagens = 0")), [("train", 1, 0.0, 0.0, 7.0)])
 

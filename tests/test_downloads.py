@@ -48,7 +48,8 @@ def test_station_files_are_found_in_the_zips(spark, data_dir, tmp_path):
             if names := [name for name in members or {} if station in name and name.lower().endswith(".csv")]:
                 expected.append((download["file_id"], station, names[0], *fingerprint(members[names[0]]), len(names)))
     assert_rows(queries.extract_station_files(spark, data_dir, str(tmp_path)), expected)
-    assert {row["estacao"] for row in read_rows(tmp_path, "missing_stations")} == stations - {row[1] for row in expected}
+    missing = {row["estacao"] for row in read_rows(tmp_path, "missing_stations")}
+    assert missing == stations - {row[1] for row in expected}
 
 
 def test_weather_file_headers(spark, data_dir):

@@ -17,7 +17,7 @@ def test_the_suite_declares_68_checks_on_20_models():
 
 def test_every_check_counts_like_brute_force(spark, data_dir):
     names = {check.model for check in MODEL_CHECKS}
-    models = {name: stated({"int_weather_day": "dim_weather"}.get(name, name), data_dir) for name in names}
+    models = {name: stated(name, data_dir) for name in names}
     stations = {feed["feed_id"]: feed["estacao"] for feed in read_rows(data_dir, "feeds")}
     for row in models["fct_route_day"]:
         row["estacao"] = stations.get(row["feed_id"])

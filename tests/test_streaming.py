@@ -50,8 +50,12 @@ def test_feed_archives(spark, replay, data_dir, tmp_path):
     for archive in by_hand.archives(data_dir):
         by_feed[archive["feed_id"]].append(archive["valid"])
     counted = ("routes", "trips", "stop_times", "frequencies")
-    stored = {feed: (it["archive_id"], *(len(it["tables"][table][2]) for table in counted)) for feed, it in newest.items()}
-    expected = [(feed, len(valid), valid.count(False), *stored.get(feed, [None] * 5)) for feed, valid in by_feed.items()]
+    stored = {
+        feed: (it["archive_id"], *(len(it["tables"][table][2]) for table in counted)) for feed, it in newest.items()
+    }
+    expected = [
+        (feed, len(valid), valid.count(False), *stored.get(feed, [None] * 5)) for feed, valid in by_feed.items()
+    ]
     assert_rows(replay(queries.stream_feed_archives, "feed_archives"), expected)
     stop_times = editions.timetable_store(spark, f"{tmp_path}/out").read("gtfs_stop_times").drop("extra_columns")
     assert_rows(stop_times, by_hand.edition_tables(data_dir)["gtfs_stop_times"])
@@ -64,9 +68,12 @@ def test_weather_files(replay, data_dir):
     expected = []
     for key, rows in groups.items():
         days, rain, warmth = (
-            [row[column] for row in rows if row[column] is not None] for column in ("data", "precipitacao_mm", "temperatura_c")
+            [row[column] for row in rows if row[column] is not None]
+            for column in ("data", "precipitacao_mm", "temperatura_c")
+        )
+        expected.append(
+            (*key, len(rows), min(days), max(days), sum(rain) if rain else None, fmean(warmth) if warmth else None)
         )
-        expected.append((*key, len(rows), min(days), max(days), sum(rain) if rain else None, fmean(warmth) if warmth else None))
     assert_rows(replay(queries.stream_weather_files, "weather_files"), expected)
 
 

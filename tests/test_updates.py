@@ -33,7 +33,7 @@ def expected_merge(data_dir):
     for feed, name in itertools.product(stored | updated, after):
         old, new = before[name][feed], after[name][feed]
         change = "kept" if feed not in updated else "replaced" if feed in stored else "added"
-        yield feed, name.removeprefix("gtfs_"), change, old.total(), new.total(), (new - old).total(), (old - new).total()
+        yield feed, name.removeprefix("gtfs_"), change, *(rows.total() for rows in (old, new, new - old, old - new))
 
 
 def test_merging_replaces_updated_feeds_and_merging_again_changes_nothing(spark, data_dir, tmp_path):

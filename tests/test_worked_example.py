@@ -35,14 +35,22 @@ def town(tmp_path_factory):
             (1, "n1", "23:30:00", "25:30:00", "3600"),
         ],
         gtfs_stops=[(1, "S1", "Square", "-23", "-46"), (1, "S2", "Park", "-24", "-47"), (1, "S3", "Unplaced")],
-        gtfs_stop_times=[(1, "a1", None, None, "S1", "1"), (1, "a1", None, None, "S2", "2"), (1, "n1", None, None, "S1", "1")],
-        weather_hours=[(date(2025, 6, day), "1200 UTC", "W", "SP", mm, 20.0, datetime(2025, 7, 1)) for day, mm in rain.items()],
+        gtfs_stop_times=[
+            (1, "a1", None, None, "S1", "1"),
+            (1, "a1", None, None, "S2", "2"),
+            (1, "n1", None, None, "S1", "1"),
+        ],
+        weather_hours=[
+            (date(2025, 6, day), "1200 UTC", "W", "SP", mm, 20.0, datetime(2025, 7, 1)) for day, mm in rain.items()
+        ],
     )
 
 
 def test_departures_and_headway_of_each_pattern(spark, town):
     found = models.pattern_supply(spark, town).select("trip_id", "n_paradas", "partidas_dia", "headway_med_secs")
-    assert_rows(found, [("a1", 2, 9.0, 900.0), ("a2", 0, 3.0, 1200.0), ("untimed", 0, 0.0, None), ("n1", 1, 2.0, 3600.0)])
+    assert_rows(
+        found, [("a1", 2, 9.0, 900.0), ("a2", 0, 3.0, 1200.0), ("untimed", 0, 0.0, None), ("n1", 1, 2.0, 3600.0)]
+    )
 
 
 def test_best_and_worst_route(spark, town):
@@ -82,7 +90,9 @@ def test_the_map_leaves_out_stops_without_coordinates(spark, town):
 
 def test_change_between_the_halves_of_a_period(spark):
     series = {"rising": [10, 10, 20, 20], "falling": [20, 20, 10, 10], "odd": [1, 2, 4], "single": [5]}
-    rows = [(name, date(2025, 6, day), value, 1.0) for name in series for day, value in enumerate(series[name], start=1)]
+    rows = [
+        (name, date(2025, 6, day), value, 1.0) for name in series for day, value in enumerate(series[name], start=1)
+    ]
     days = spark.createDataFrame(rows, "name string, data date, supply int, headway_med_min double")
     found = trends.half_period_change(days, ["name"], "supply").select("name", "oferta_recente", "oferta_delta")
     assert_rows(found, [("rising", 20.0, 10.0), ("falling", 10.0, -10.0), ("odd", 3.0, 2.0), ("single", 5.0, 0.0)])
