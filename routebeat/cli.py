@@ -8,9 +8,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from routebeat.demand.boosting import TreeSettings
-from routebeat.jobs import all_jobs
-from routebeat.period import Period
+from routebeat.jobs import Job, all_jobs
+from routebeat.models import Warehouse
+from routebeat.period import DEFAULT_WINDOW, Period
 from routebeat.session import build_session
 from routebeat.sinks.tables import write_table
 
@@ -43,20 +46,32 @@ OPTIONS = {
     "n_classes": {"type": int, "help": "number of classes"},
     "min_share": {"type": float, "help": "least share of all passages"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
+    "query": {"help": "the SQL text"},
     "strict": {"action": "store_true", "help": "end with an error unless every feed passes"},
 }
 
 
+def sql(spark: SparkSession, data_dir: str, query: str, window: Period = DEFAULT_WINDOW) -> DataFrame:
+    """Run a Spark SQL query, in which each model of the warehouse is a view of its name."""
+    Warehouse.from_folder(spark, data_dir, window).create_views()
+    return spark.sql(query)
+
+
+def _commands() -> dict[str, Job]:
+    return {**all_jobs(), "sql": sql}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A sub-command for every job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="routebeat", description="Build and query a warehouse of transit supply.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in _commands().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("data_dir", help="folder of the input tables")
-        for parameter in list(inspect.signature(job).parameters)[2:]:
-            command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[parameter])
+        for option, parameter in list(inspect.signature(job).parameters.items())[2:]:
+            flag, required = f"--{option.replace('_', '-')}", parameter.default is parameter.empty
+            command.add_argument(flag, required=required, default=argparse.SUPPRESS, **OPTIONS[option])
         command.add_argument("--save", metavar="DIR", help=f"write the whole result to DIR/{name}.parquet")
         command.add_argument("--local-cores", type=int, metavar="N", help="run on this machine with N cores")
     return parser
@@ -68,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("routebeat").setLevel(logging.INFO)
     name, save_dir = options.pop("job"), options.pop("save")
-    result = all_jobs()[name](build_session(options.pop("local_cores")), **options)
+    result = _commands()[name](build_session(options.pop("local_cores")), **options)
     if save_dir:
         write_table(result, save_dir, name)
     else:

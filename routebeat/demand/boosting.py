@@ -23,7 +23,7 @@ from routebeat.workspace import checkpoint, materialize
 
 # The resolution of the continuous features. A step of each moves demand by less than the label's own noise.
 SIGNIFICANT_BITS = {"n_viagens": 6, "precipitacao_total_mm": 2, "temperatura_media_c": 4}
-CELLS_PER_TASK = 25_000
+CELLS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)

@@ -53,7 +53,11 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 def write_monthly_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a dated table with one partition per month, so that a filter on `data` skips whole files."""
-    return write_table(with_month(rows), folder, name, [MONTH]).drop(MONTH)
+    stored = write_table(with_month(rows), folder, name, [MONTH])
+    if not any(entry.startswith(MONTH) for entry in files.list_names(rows.sparkSession, table_path(folder, name))):
+        # Without rows there is no partition, and so no file from which a reader could learn the columns.
+        stored = write_table(with_month(rows).limit(0), folder, name)
+    return stored.drop(MONTH)
 
 
 def append_rows(rows: DataFrame, folder: str, name: str) -> None:

@@ -12,7 +12,19 @@ from datetime import date, datetime, timedelta
 from routebeat.sources.schemas import OPTIONAL_COLUMNS, TIMETABLE_COLUMNS
 from tests.support.tables import csv_text, zip_bytes
 
-NAMES = ["Centro", "centro", " Centro", "Sé", "Se\u0301", 'a "b", c\nd', "back\\slash", "\U0001f68c", "\uff5a", "9", "10"]
+NAMES = [
+    "Centro",
+    "centro",
+    " Centro",
+    "Sé",
+    "Se\u0301",
+    'a "b", c\nd',
+    "back\\slash",
+    "\U0001f68c",
+    "\uff5a",
+    "9",
+    "10",
+]
 INTEGERS = [
     "1.0",
     " 1",
@@ -135,7 +147,9 @@ def _edition_files(pick, timetable):
             "quoting": pick.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
             "lineterminator": pick.choice(["\n", "\r\n"]),
         }
-        files[f"{table}.txt"] = pick.choice(["", "\ufeff"]) + csv_text(header, cells, **dialect) + pick.choice(["", "\n\n"])
+        files[f"{table}.txt"] = pick.choice(["", "\ufeff"]) + csv_text(
+            header, cells, **dialect
+        ) + pick.choice(["", "\n\n"])
     return files
 
 

@@ -23,8 +23,8 @@ def test_a_job_takes_its_options_and_saves_its_result(shared_session, sample_dir
 
 
 def test_a_result_is_shown_unless_it_is_saved(shared_session, sample_dir, capsys):
-    cli.main(["dim_route", sample_dir])
-    assert "route_short_name" in capsys.readouterr().out
+    cli.main(["sql", sample_dir, "--query", "SELECT count(*) FROM dim_time"])
+    assert "365" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("window", ["2025-06-01", "2025-06-01..June", "2026-01-01..2025-01-01"])
