@@ -114,7 +114,7 @@ def daily_series(
 ) -> DataFrame:
     """The daily supply of a period, for each whole network and for each route name."""
     warehouse = Warehouse.from_folder(spark, data_dir, window.narrowed_to(period))
-    return trends.within(trends.series(warehouse.mart_supply_daily, warehouse.route_days, warehouse.dim_route), period)
+    return trends.within(trends.series(warehouse.mart_supply_daily, warehouse.runs, warehouse.dim_route), period)
 
 
 def network_period_trend(

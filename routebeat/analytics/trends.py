@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from routebeat.analytics.routes import ROUTE_NAME, routes_by_name
 from routebeat.functions import literal, named, rounded
+from routebeat.models.calendars import runs_to_days
 from routebeat.models.marts import DAY_WEATHER
 from routebeat.models.supply import ROUTE
 from routebeat.operators.joins import lookup_join
@@ -21,9 +22,9 @@ def within(rows: DataFrame, period: Period | None) -> DataFrame:
     return rows if period is None else rows.where(period.holds())
 
 
-def series(daily_mart: DataFrame, route_days: DataFrame, dim_route: DataFrame) -> DataFrame:
+def series(daily_mart: DataFrame, runs: DataFrame, dim_route: DataFrame) -> DataFrame:
     """The daily supply behind each route name and, with a null name and the weather, of each whole network."""
-    of_routes = lookup_join(routes_by_name(dim_route), route_days, ROUTE).selectExpr(
+    of_routes = runs_to_days(lookup_join(routes_by_name(dim_route), runs, ROUTE)).selectExpr(
         *ROUTE_NAME, "data", "n_viagens AS viagens", "headway_med_min"
     )
     of_networks = daily_mart.selectExpr(

@@ -74,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(flag, required=required, default=argparse.SUPPRESS, **OPTIONS[option])
         command.add_argument("--save", metavar="DIR", help=f"write the whole result to DIR/{name}.parquet")
         command.add_argument("--local-cores", type=int, metavar="N", help="run on this machine with N cores")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -83,7 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("routebeat").setLevel(logging.INFO)
     name, save_dir = options.pop("job"), options.pop("save")
-    result = _commands()[name](build_session(options.pop("local_cores")), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = _commands()[name](build_session(options.pop("local_cores"), settings), **options)
     if save_dir:
         write_table(result, save_dir, name)
     else:

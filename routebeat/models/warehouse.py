@@ -21,7 +21,7 @@ STAGING_MODELS = (*(f"stg_{table}" for table in TIMETABLE_COLUMNS), "stg_weather
 INTERMEDIATE_MODELS = ("pattern_supply", "service_dates", "int_route_day", "int_weather_day")
 # What a build publishes: tables that hold the passing feeds only, and tables that are written whole.
 FEED_TABLES = ("dim_stop", "dim_route", "fct_route_day", "mart_supply_daily", "mart_supply_route")
-SHARED_TABLES = ("dim_time", "dim_weather", "dim_population", "feeds")
+SHARED_TABLES = ("dim_time", "dim_weather", "dim_population", "dim_feed")
 
 
 class Warehouse:
@@ -169,6 +169,10 @@ class Warehouse:
     def int_weather_day(self) -> DataFrame:
         return dimensions.weather_days(self.stg_weather)
 
+    @cached_property
+    def dim_feed(self) -> DataFrame:
+        return self.feeds
+
     @cached_property
     def dim_time(self) -> DataFrame:
         return dimensions.time(self.calendar_spans, self.window)
@@ -217,6 +221,7 @@ class PublishedWarehouse(Warehouse):
 
     models = (*FEED_TABLES, *SHARED_TABLES)
 
+    feeds = _stored("dim_feed")
     dim_time = _stored("dim_time")
     dim_route = _stored("dim_route")
     dim_stop = _stored("dim_stop")

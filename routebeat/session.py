@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Timetables compress to a few bytes per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # With an open file for each month, a task writes its part of the fact without sorting it first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The jobs share most of their stages, far more than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

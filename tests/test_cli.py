@@ -9,7 +9,7 @@ from tests.support.tables import read_rows
 
 @pytest.fixture
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda local_cores: spark)
+    monkeypatch.setattr(cli, "build_session", lambda local_cores, settings: spark)
 
 
 def test_help_lists_every_job():

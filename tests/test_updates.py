@@ -74,7 +74,7 @@ def test_rolling_the_window_writes_one_month_and_equals_a_fresh_build(spark, sam
         queries.roll_fact_window(spark, sample_dir, str(tmp_path))
     store = rolling.fact_store(spark, str(tmp_path))
     assert store.live_loads() == [0, 1]
-    assert [path.name for path in tmp_path.glob("fct_route_day.parquet/load_no=1/month*")] == [f"{MONTH}=2026-06-01"]
+    assert [path.name for path in tmp_path.glob("fct_route_day.loads/load_no=1/month*")] == [f"{MONTH}=2026-06-01"]
     fresh = Warehouse.from_folder(spark, sample_dir, DEFAULT_WINDOW.rolled()).fct_route_day
     assert_rows(store.read(rolling.FACT).drop(MONTH), fresh.collect())
 
