@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from routebeat.analytics import route_sets
 from routebeat.analytics.stops import STOP, passages
 from routebeat.functions import named
 from routebeat.models.supply import TRIP
 from routebeat.operators import graphs
 from routebeat.operators.joins import lookup_join, split_by_size
 from routebeat.operators.ordering import over, with_next
+from routebeat.operators.unions import union_all
 from routebeat.workspace import materialize
 
 # A network or trip with up to this many rows, some 50 MB, is handled inside one task; larger ones by joins.
@@ -39,13 +41,14 @@ def boardings_from_hub(stop_times: DataFrame, trips: DataFrame, max_task_rows: i
     """How many routes a rider boards to get from the feed's busiest stop to each stop; null if none lead there."""
     stops = passages(stop_times)
     hubs = stops.groupBy("feed_id").agg(*named(hub_stop_id="min_by(stop_id, struct(-n_passagens, stop_id))"))
-    routes = trips.select(*TRIP, "route_id").dropna().distinct()
-    served = lookup_join(stop_times, routes, TRIP, spread_by="stop_id").select(*STOP, "route_id").dropna().distinct()
-    members = materialize(
-        lookup_join(served, hubs, ["feed_id"], spread_by="stop_id").selectExpr(
-            "feed_id AS graph", "route_id AS link", "stop_id AS node", "stop_id = hub_stop_id AS is_origin"
-        )
+    trip_routes = trips.select(*TRIP, "route_id").dropna().distinct()
+    sets = route_sets.name_sets(trip_routes)
+    served = lookup_join(stop_times, sets, TRIP, spread_by="stop_id").select(*STOP, "route_set").dropna().distinct()
+    nodes = lookup_join(served, hubs, ["feed_id"], spread_by="stop_id").selectExpr(
+        "feed_id AS graph", "route_set AS part", "stop_id AS node", "stop_id = hub_stop_id AS is_origin"
     )
+    links = route_sets.members(trip_routes, sets).toDF("graph", "part", "link")
+    members = materialize(union_all([nodes, links]))
     reached = _as_stops(graphs.link_distances(members, max_task_rows))
     return lookup_join(stops.join(reached, list(STOP), "left"), hubs, ["feed_id"], spread_by="stop_id").selectExpr(
         *STOP, "hub_stop_id", "if(stop_id = hub_stop_id, 0, distance) AS boardings"

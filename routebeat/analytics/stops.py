@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from routebeat.analytics import route_sets
 from routebeat.functions import named, rounded
 from routebeat.models.calendars import SERVICE
 from routebeat.models.supply import TRIP
@@ -65,26 +66,19 @@ def heat_grid(dim_stop: DataFrame, stop_times: DataFrame) -> DataFrame:
 
 def service_level(stop_times: DataFrame, patterns: DataFrame, service_days: DataFrame, window: Period) -> DataFrame:
     """How many departures call at each stop on an average day of the window, and of how many routes."""
-    in_window = "partidas_dia * (working_days + weekend_days)"
-    trips = (
+    trip_routes = materialize(
         lookup_join(patterns, service_days, SERVICE, spread_by="trip_id")
-        .groupBy(*TRIP, "route_id")
-        .agg(*named(departures=f"sum({in_window})", is_running=f"round(max({in_window}), 6) > 0"))
+        .selectExpr("*", "partidas_dia * (working_days + weekend_days) AS departures")
+        .groupBy(*TRIP, *named(route_id="if(round(departures, 6) > 0, route_id, NULL)"))
+        .agg(*named(of_route="sum(departures)"))
     )
-    served = (
-        lookup_join(stop_times.where("stop_id IS NOT NULL"), trips, TRIP, spread_by="stop_id")
-        .groupBy(*STOP, "route_id")
-        .agg(*named(departures="sum(departures)", is_running="bool_or(is_running)"))
-        .groupBy(*STOP)
-        .agg(*named(departures="sum(departures)", routes="count(if(is_running, route_id, NULL))"))
-    )
-    return (
-        passages(stop_times)
-        .join(served, list(STOP), "left")
-        .selectExpr(
-            *STOP,
-            "n_passagens",
-            "coalesce(routes, 0) AS n_linhas",
-            f"{rounded(f'coalesce(departures, 0D) / {window.n_days}', 2)} AS partidas_por_dia",
-        )
+    trips = route_sets.name_sets(trip_routes, departures="sum(of_route)")
+    served = materialize(
+        lookup_join(stop_times.where("stop_id IS NOT NULL"), trips, TRIP, "left", spread_by="stop_id")
+        .groupBy(*STOP, "route_set", "n_routes")
+        .agg(*named(n_passagens="count(*)", departures="sum(departures)"))
     )
+    per_day = rounded(f"coalesce(sum(departures), 0D) / {window.n_days}", 2)
+    totals = served.groupBy(*STOP).agg(*named(n_passagens="sum(n_passagens)", partidas_por_dia=per_day))
+    routes = route_sets.count_routes(served, route_sets.members(trip_routes, trips))
+    return totals.join(routes, list(STOP)).select(*STOP, "n_passagens", "n_linhas", "partidas_por_dia")

@@ -9,7 +9,6 @@ place. The iterative forms store each step in the shared folder.
 from __future__ import annotations
 
 import itertools
-from collections import deque
 from collections.abc import Callable
 from functools import partial
 
@@ -26,6 +25,7 @@ from routebeat.workspace import materialize, new_folder
 
 NODE = ["graph", "node"]
 LINK = ["graph", "link"]
+ACROSS_A_LINK = (("node", "part"), ("part", "link"), ("link", "part"), ("part", "node"))
 
 
 def _encode(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
@@ -90,27 +90,24 @@ def connected_components(members: DataFrame, max_task_rows: int) -> DataFrame:
     return split_by_size(members, ["graph"], max_task_rows, in_tasks, _components_by_joins)
 
 
-def _adjacency(sources: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
-    return np.split(targets[np.argsort(sources)], np.cumsum(np.bincount(sources))[:-1])
+def _neighbours(members: pa.Table, source: str, target: str) -> dict[str, list[str]]:
+    grouped = members.select([source, target]).drop_null().group_by(source, use_threads=False)
+    lists = grouped.aggregate([(target, "list")]).to_pydict()
+    return dict(zip(lists[source], lists[f"{target}_list"]))
 
 
 def _distances_in_task(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
-    """A breadth-first search that enters each link once."""
-    nodes, node_no = _encode(members["node"])
-    links, link_no = _encode(members["link"])
-    links_of, nodes_of = _adjacency(node_no, link_no), _adjacency(link_no, node_no)
-    distance, entered = np.full(len(nodes), -1, np.int32), np.zeros(len(links), bool)
-    origins = np.unique(node_no[members["is_origin"].to_numpy()])
-    distance[origins] = 0
-    waiting = deque(origins)
-    while waiting:
-        node = waiting.popleft()
-        for link in links_of[node][~entered[links_of[node]]]:
-            entered[link] = True
-            reached = nodes_of[link][distance[nodes_of[link]] < 0]
-            distance[reached] = distance[node] + 1
-            waiting.extend(reached)
-    return _node_table(key, nodes, distance=distance).filter(distance >= 0)
+    """A breadth-first search in which every hop is taken once."""
+    hops = [_neighbours(members, source, target) for source, target in ACROSS_A_LINK]
+    distances, level = {}, set(members.filter(members["is_origin"])["node"].to_pylist())
+    for distance in itertools.count():
+        if not level:
+            break
+        distances.update(dict.fromkeys(level, distance))
+        for hop in hops:
+            level = {target for source in level for target in hop.pop(source, ())}
+        level = {node for node in level if node not in distances}
+    return _node_table(key, pa.array(list(distances), pa.string()), distance=pa.array(distances.values(), pa.int32()))
 
 
 def _distances_by_joins(members: DataFrame) -> DataFrame:
@@ -123,15 +120,18 @@ def _distances_by_joins(members: DataFrame) -> DataFrame:
         if level.isEmpty():
             return members.sparkSession.read.schema(level.schema).parquet(f"{folder}/level_*")
         recent = [*recent[-1:], level]
-        entered = lookup_join(members, level, NODE, "left_semi").select(*LINK).distinct()
-        reached = lookup_join(members, entered, LINK, "left_semi").select(*NODE).distinct()
+        reached = level
+        for source, target in ACROSS_A_LINK:
+            hop = members.select("graph", source, target).dropna()
+            reached = lookup_join(hop, reached, ["graph", source], "left_semi").select("graph", target).distinct()
         found = reached.join(union_all(recent), NODE, "left_anti")
 
 
 def link_distances(members: DataFrame, max_task_rows: int) -> DataFrame:
     """Each node that an origin can reach, with `distance`: the least number of links on the way.
 
-    `members` has distinct rows of graph, link, node and is_origin, none of them null.
+    A link connects all nodes of all its parts. A row of `members` has graph and part, and either a `link` that
+    the part belongs to, or a `node` that it holds together with `is_origin`.
     """
     in_tasks = _per_graph(_distances_in_task, "distance int")
     return split_by_size(members, ["graph"], max_task_rows, in_tasks, _distances_by_joins)

@@ -94,6 +94,7 @@ def uneven_dir(tmp_path_factory):
     calls += [calls[0], (1, None, None, None, "nowhere", "1"), (1, "T0", None, None, None, "9")]
     calls += [(2, "T0", None, None, stop, str(at)) for at, stop in enumerate("ab")]
     listed = [(feed, f"R{no}", "C", f"T{no}") for feed in (1, 2) for no in range(len(trips))]
+    listed += [(1, "shared", "C", f"T{no}") for no in (39, 40)]
     return write_inputs(tmp_path_factory.mktemp("uneven"), gtfs_stop_times=calls, gtfs_trips=listed)
 
 
@@ -111,3 +112,22 @@ def test_boardings_of_a_feed_too_large_for_a_task(spark, uneven_dir):
 def test_importance_of_a_feed_too_large_for_a_task(spark, uneven_dir):
     stop_times = Warehouse.from_folder(spark, uneven_dir).stg_stop_times
     assert_rows(connectivity.importance(stop_times, iterations=3, max_task_rows=10), expected_importance(uneven_dir, 3))
+
+
+@pytest.fixture(scope="module")
+def tangled_dir(tmp_path_factory):
+    """Trip ids that are listed under many routes, with overlapping sets of routes and of stops."""
+    pick = random.Random(4)
+    trips = [f"T{no}" for no in range(12)]
+    return write_inputs(
+        tmp_path_factory.mktemp("tangled"),
+        gtfs_calendar=[(1, "C", *"1111111", "20250101", "20261231")],
+        gtfs_frequencies=[(1, trip, "06:00:00", "07:00:00", "600") for trip in trips[1:]],
+        gtfs_trips=[(1, f"R{pick.randrange(60)}", "C", trip) for trip in trips for _ in range(pick.choice([1, 2, 15]))],
+        gtfs_stop_times=[(1, trip, None, None, f"S{pick.randrange(25)}", "1") for trip in trips for _ in range(4)],
+    )
+
+
+def test_trips_listed_under_many_routes(spark, tangled_dir):
+    assert_rows(queries.transfers_from_hub(spark, tangled_dir), expected_boardings(tangled_dir))
+    assert_rows(queries.stop_service_level(spark, tangled_dir), stated("stop_service_level", tangled_dir))
