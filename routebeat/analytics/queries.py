@@ -6,7 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebeat.analytics import classes, connectivity, network, profiles, report, routes, stops, trends, weather
+from routebeat.analytics import (
+    classes,
+    connectivity,
+    hours,
+    markdown,
+    network,
+    profiles,
+    report,
+    routes,
+    stops,
+    trends,
+    weather,
+)
 from routebeat.models import Warehouse
 from routebeat.models.supply import ROUTE
 from routebeat.period import DEFAULT_WINDOW, Period
@@ -63,11 +75,17 @@ def route_service_gaps(spark: SparkSession, data_dir: str, window: Period = DEFA
 def route_hourly_supply(spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> DataFrame:
     """Each route's departures per hour of the day, on working days and at weekends."""
     warehouse = Warehouse.from_folder(spark, data_dir, window)
-    return routes.hourly_supply(
+    return hours.hourly_supply(
         warehouse.stg_trips, warehouse.stg_frequencies, warehouse.service_day_counts, warehouse.runs
     )
 
 
+def route_service_span(spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> DataFrame:
+    """When each route's service starts and ends, and its shortest and longest wait, by kind of day."""
+    warehouse = Warehouse.from_folder(spark, data_dir, window)
+    return hours.service_span(warehouse.stg_trips, warehouse.stg_frequencies, warehouse.service_day_counts)
+
+
 def route_service_classes(
     spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW, n_classes: int = 5
 ) -> DataFrame:
@@ -208,3 +226,11 @@ def insights_report(
     """Write each feed's report figures: size, weekend drop, best and worst routes, and the link to weather."""
     warehouse = Warehouse.from_folder(spark, data_dir, window).keep("runs", "mart_supply_daily")
     return write_table(report.insights(warehouse), output_dir or new_folder(spark, "report"), "insights_report")
+
+
+def insights_markdown(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = DEFAULT_WINDOW
+) -> DataFrame:
+    """Write each feed's report as a page of Markdown for people to read."""
+    warehouse = Warehouse.from_folder(spark, data_dir, window).keep("runs", "mart_supply_daily")
+    return write_table(markdown.pages(warehouse), output_dir or new_folder(spark, "report"), "insights_markdown")

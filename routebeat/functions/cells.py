@@ -32,9 +32,10 @@ def clock_seconds(cell: str) -> str:
     def seconds(pieces: list[str]) -> str:
         return "3600L * {} + 60L * {} + {}".format(*pieces)
 
-    usual = seconds([f"try_cast(substr({cell}, {position}, 2) AS int)" for position in (1, 4, 7)])
+    digits = (f"substring_index({cell}, ':', 1)", f"substr({cell}, -5, 2)", f"substr({cell}, -2)")
+    usual = seconds([f"try_cast({piece} AS int)" for piece in digits])
     lenient = seconds([integer(f"split_part({cell}, ':', {piece})") for piece in (1, 2, 3)])
-    return f"CASE WHEN {matches(cell, '[0-9]{2}:[0-9]{2}:[0-9]{2}')} THEN {usual} ELSE {lenient} END"
+    return f"CASE WHEN {matches(cell, '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')} THEN {usual} ELSE {lenient} END"
 
 
 def compact_date(cell: str) -> str:

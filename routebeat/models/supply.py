@@ -63,6 +63,7 @@ def _sum_by_run(spans: DataFrame) -> DataFrame:
     measures = [column for column in spans.columns if column not in (*ROUTE, *SPAN)]
     whole_route = over(ROUTE)
     cuts = f"array_union(collect_set(first_day) {whole_route}, collect_set(date_add(last_day, 1)) {whole_route})"
+    cuts_in_span = "sequence(int(array_position(cuts, first_day)), int(array_position(cuts, last_day + 1)) - 1)"
     # However many trips a route has, only its distinct spans meet in a task. The explicit width keeps
     # adaptive execution from merging partitions that look small before they are written out by date.
     pieces = (
@@ -70,9 +71,8 @@ def _sum_by_run(spans: DataFrame) -> DataFrame:
         .agg(*named(**{measure: f"sum({measure})" for measure in measures}))
         .repartition(shuffle_width(spans.sparkSession), *ROUTE)
         .selectExpr("*", f"sort_array({cuts}) AS cuts")
-        .selectExpr("*", "posexplode(cuts) AS (cut_no, cut)")
-        .where("cut BETWEEN first_day AND last_day")
-        .selectExpr(*ROUTE, "cut AS first_day", "date_sub(get(cuts, cut_no + 1), 1) AS last_day", "weekly", *measures)
+        .selectExpr("*", f"explode({cuts_in_span}) AS cut_no")
+        .selectExpr(*ROUTE, "cuts[cut_no - 1] AS first_day", "cuts[cut_no] - 1 AS last_day", "weekly", *measures)
     )
     return (
         spans_to_runs(pieces)

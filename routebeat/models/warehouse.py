@@ -232,6 +232,10 @@ class PublishedWarehouse(Warehouse):
     mart_supply_daily = _stored("mart_supply_daily")
     network_days = _stored("mart_supply_daily")
 
+    def keep(self, *models: str) -> Warehouse:
+        """Nothing needs keeping: all models are read from stored tables."""
+        return self
+
     @cached_property
     def runs(self) -> DataFrame:
         return supply.fact_as_runs(self.fct_route_day)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from routebeat.functions import named
+from routebeat.functions import clock_seconds, named
 from routebeat.models.supply import TRIP
 from routebeat.operators.ordering import day_gaps, over
 from routebeat.operators.unions import union_all
@@ -47,6 +47,33 @@ def faulty_frequency_windows(frequencies: DataFrame) -> DataFrame:
     )
 
 
+def faulty_calls(stop_times: DataFrame, stops: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per feed, the calls that name an unlisted stop or trip, have an unreadable time, or leave before they arrive.
+
+    Ids are counted before they are looked up, so no call is shuffled for a join.
+    """
+
+    def unlisted(column: str, listing: DataFrame, name: str) -> DataFrame:
+        key = ["feed_id", column]
+        used = stop_times.where(f"{column} IS NOT NULL").groupBy(*key).agg(*named(**{name: "count(*)"}))
+        return used.join(listing.select(*key).distinct(), key, "left_anti").drop(column)
+
+    unreadable = "arrival_time IS NOT NULL AND arrival IS NULL OR departure_time IS NOT NULL AND departure IS NULL"
+    times = (
+        stop_times.select("*", *named(arrival=clock_seconds("arrival_time"), departure=clock_seconds("departure_time")))
+        .groupBy("feed_id")
+        .agg(
+            *named(
+                n_calls="count(*)", n_unreadable=f"count_if({unreadable})", n_backward="count_if(departure < arrival)"
+            )
+        )
+    )
+    counts = union_all(
+        [times, unlisted("stop_id", stops, "n_unknown_stop"), unlisted("trip_id", trips, "n_unknown_trip")]
+    )
+    return counts.groupBy("feed_id").agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counts.columns[1:]}))
+
+
 def rain_coverage_gaps(weather: DataFrame, readings: DataFrame, feeds: DataFrame, window: Period) -> DataFrame:
     """Each station's runs of days without a rain figure, with the number of feeds that rely on the station.
 

@@ -67,6 +67,12 @@ def frequency_window_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.faulty_frequency_windows(Warehouse.from_folder(spark, data_dir).stg_frequencies)
 
 
+def stop_time_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each feed's calls with an unlisted stop or trip, or with times that can't be right."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    return faults.faulty_calls(warehouse.stg_stop_times, warehouse.stg_stops, warehouse.stg_trips)
+
+
 def weather_coverage_gaps(spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> DataFrame:
     """Find each station's runs of days without a rain figure, and how many feeds they touch."""
     warehouse = Warehouse.from_folder(spark, data_dir, window)

@@ -9,8 +9,9 @@ from datetime import date, datetime
 import pytest
 
 from routebeat import Period
+from routebeat.analytics import markdown, trends
 from routebeat.analytics import queries as analytics
-from routebeat.analytics import trends
+from routebeat.models import Warehouse
 from routebeat.models import queries as models
 from tests.support.tables import assert_rows, write_inputs
 
@@ -96,3 +97,22 @@ def test_change_between_the_halves_of_a_period(spark):
     days = spark.createDataFrame(rows, "name string, data date, supply int, headway_med_min double")
     found = trends.half_period_change(days, ["name"], "supply").select("name", "oferta_recente", "oferta_delta")
     assert_rows(found, [("rising", 20.0, 10.0), ("falling", 10.0, -10.0), ("odd", 3.0, 2.0), ("single", 5.0, 0.0)])
+
+
+def test_the_span_of_service_runs_past_midnight(spark, town):
+    found = analytics.route_service_span(spark, town, WEEK).where("NOT fim_de_semana").drop("feed_id", "fim_de_semana")
+    assert_rows(found, [("A", 21600, 28800, 10.0, 20.0, 2.0), ("N", 84600, 91800, 60.0, 60.0, 2.0)])
+
+
+def test_the_report_as_a_page(spark, town):
+    (report,) = analytics.insights_markdown(spark, town, window=WEEK).collect()
+    assert report.page.startswith("# Planned supply of feed 1, 2025-06-02 to 2025-06-08\n\n## Days of the week\n")
+    assert "| Saturday | 5.0 |\n| Sunday | 2.0 |\n\n## Longest waits\n" in report.page
+    assert "|---|---|---|\n| Night | 2.0 | 60.0 |\n| Avenue | 8.0 | 15.8 |\n\n## Most departures\n" in report.page
+    assert report.page.endswith("| With rain | With temperature |\n|---|---|\n| -0.9941 | n/a |\n")
+
+
+def test_a_routes_name_cannot_break_the_page(spark, town):
+    warehouse = Warehouse.from_folder(spark, town, WEEK)
+    warehouse.dim_route = warehouse.dim_route.replace("Night", "a|b\r\n<c>", "route_short_name")
+    assert r"| a\|b \<c> | 2.0 | 60.0 |" in markdown.pages(warehouse).first().page
