@@ -26,6 +26,11 @@ def _period(text: str) -> Period:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+def _report_period(text: str) -> Period | None:
+    start, _, end = text.partition("..")
+    return Period.optional(start or None, end or None)
+
+
 def _trees(text: str) -> TreeSettings:
     return TreeSettings(n_trees=int(text))
 
@@ -38,7 +43,7 @@ OPTIONS = {
     "model_dir": {"help": "use the model saved in this folder instead of training one"},
     "window": {**PERIOD, "help": "the days that the warehouse covers"},
     "new_window": {**PERIOD, "help": "the days that the fact shall cover afterwards"},
-    "period": {**PERIOD, "help": "the days to report on"},
+    "period": {**PERIOD, "type": _report_period, "help": "the days to report on; all, unless both ends are given"},
     "cut_date": {"type": date.fromisoformat, "help": "first day that is not trained on"},
     "cut_dates": {"type": date.fromisoformat, "nargs": "+", "help": "first day of each month to score"},
     "settings": {"type": _trees, "metavar": "N_TREES", "help": "number of boosted trees"},

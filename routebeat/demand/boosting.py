@@ -21,14 +21,14 @@ from routebeat.functions import named
 from routebeat.session import shuffle_width
 from routebeat.workspace import checkpoint, materialize
 
-# The resolution of the continuous features. A step of each moves demand by less than the label's own noise.
+# The resolution of the continuous features. Rounding to it usually moves demand by 1%; its noise is 5%.
 SIGNIFICANT_BITS = {"n_viagens": 6, "precipitacao_total_mm": 2, "temperatura_media_c": 4}
 CELLS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size of the ensemble. `subsample` is the share of the training data that each tree sees."""
+    """The size of the ensemble. `subsample` is the share of the cells, and so of the rows, that each tree sees."""
 
     n_trees: int = 200
     max_depth: int = 6

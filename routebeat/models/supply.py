@@ -2,7 +2,7 @@
 
 A frequency window stands for `duration / headway` departures on each day that its trip runs. A route's supply
 changes only with the weekday and where one of its calendars starts or ends, so it is computed once per run
-(see `calendars`), some twenty times fewer rows than days. The fact table is these runs written out by date.
+(see `calendars`), far fewer rows than days. The fact table is these runs written out by date.
 """
 
 from __future__ import annotations

@@ -76,8 +76,8 @@ def ingest_all_sources(
 
     The downloads are the files under `landing_dir` if that is given, else the data folder's download tables.
     """
-    downloads = _downloads(spark, data_dir, landing_dir)
-    raw = ingestion.ingest_all(downloads, output_dir or new_folder(spark, "raw"), Period.required(window))
+    window = Period.required(window)
+    raw = ingestion.ingest_all(_downloads(spark, data_dir, landing_dir), output_dir or new_folder(spark, "raw"), window)
     return ingestion.origin_counts(raw.tables)
 
 
@@ -105,9 +105,10 @@ def nightly_refresh(
     settings: TreeSettings = DEFAULT_TREES,
 ) -> DataFrame:
     """Ingest the downloads, build and check the warehouse, train and save the model, and sum up each feed."""
+    window = Period.required(window)
     downloads, feeds = _downloads(spark, data_dir, landing_dir), read_table(spark, data_dir, "feeds")
     folder = output_dir or new_folder(spark, "nightly")
-    return nightly.run_nightly(downloads, feeds, folder, Period.required(window), cut_date, settings).feeds
+    return nightly.run_nightly(downloads, feeds, folder, window, cut_date, settings).feeds
 
 
 def merge_feed_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

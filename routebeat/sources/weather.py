@@ -104,9 +104,11 @@ def readings(files: DataFrame, window: Period) -> DataFrame:
         value = number(f"replace({text}, ',', '.')")
         return f"if(array_contains({literal(MISSING_MEASURES)}, {text}), NULL, {value})"
 
+    # ISO dates sort like text, so lines outside the window are dropped before anything of them is parsed.
     cells = (
         files.selectExpr("*", "explode(if(status = 'ok', lines, NULL)) AS line")
         .selectExpr("*", "split(line, ';') AS fields", "replace(substring_index(line, ';', 1), '/', '-') AS day")
+        .where(f"day BETWEEN '{window.start}' AND '{window.end}'")
         .select("*", *named(rain=stripped(field("rain_column")), temperature=stripped(field("temp_column"))))
     )
     return cells.select(
@@ -115,7 +117,7 @@ def readings(files: DataFrame, window: Period) -> DataFrame:
         "estacao",
         "uf",
         *named(precipitacao_mm=measure("rain"), temperatura_c=measure("temperature"), received_at="fetched_at"),
-    ).where(window.holds())
+    ).where("data IS NOT NULL")
 
 
 def wanted_stations(feeds: DataFrame) -> DataFrame:

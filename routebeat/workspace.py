@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routebeat.session import is_local
 from routebeat.sinks import files
 from routebeat.sinks.tables import write_table
 
@@ -21,11 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset; it then uses the machine's folder for temporary files.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return Path(tempfile.gettempdir()).as_uri()
 

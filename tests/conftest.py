@@ -12,8 +12,6 @@ from routebeat.session import build_session
 from tests.support import dirty
 from tests.support.tables import write_inputs
 
-FEW_TREES = TreeSettings(n_trees=15, learning_rate=0.3)
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -75,7 +73,7 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def trained(spark, sample_dir, tmp_path_factory):
-    """The `folder` of a model trained on the sample, and the rows of its `comparison` with the baseline."""
-    folder = str(tmp_path_factory.mktemp("model"))
-    comparison = train_demand_model(spark, sample_dir, folder, settings=FEW_TREES).collect()
-    return SimpleNamespace(folder=folder, comparison=comparison)
+    """The `folder` and `settings` of a small model trained on the sample, and its `comparison` with the baseline."""
+    folder, settings = str(tmp_path_factory.mktemp("model")), TreeSettings(n_trees=15, learning_rate=0.3)
+    comparison = train_demand_model(spark, sample_dir, folder, settings=settings).collect()
+    return SimpleNamespace(folder=folder, settings=settings, comparison=comparison)

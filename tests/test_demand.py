@@ -11,7 +11,6 @@ from routebeat.demand import baselines, boosting, features, queries, registry
 from routebeat.demand.boosting import DEFAULT_TREES, TreeSettings
 from routebeat.demand.features import CUT_DATE, FEATURES, TARGET
 from routebeat.models import Warehouse
-from tests.conftest import FEW_TREES
 from tests.support.tables import assert_rows, rows_of, stated
 
 
@@ -74,7 +73,7 @@ def test_model_and_runs_are_recorded(spark, trained):
     assert (metadata["target_is_simulated"], metadata["seed"], metadata["cut_date"]) == (True, 42, CUT_DATE)
     runs = {run.model: run for run in registry.read_runs(spark, trained.folder).collect()}
     assert {name: run.rmse for name, run in runs.items()} == {run.model: run.rmse for run in trained.comparison}
-    assert runs["boosted"].parameters["n_trees"] == FEW_TREES.n_trees
+    assert runs["boosted"].parameters["n_trees"] == trained.settings.n_trees
     assert set(runs["boosted"].importances) == set(FEATURES)
 
 

@@ -32,6 +32,7 @@ def test_loads_replace_and_remove_keys_also_across_a_full_load(spark, tmp_path):
             shutil.rmtree(path, ignore_errors=True)
         assert_rows(store.read("items"), [(key, item) for key, items in current.items() for item in items])
     assert store.live_loads() == [3, 4]
+    assert len(store.obsolete_paths()) == 4 and store.read("keys", as_of=0).count() == 3
 
 
 def test_without_an_index_loads_add_up_and_a_repeated_one_is_skipped(spark, tmp_path):
