@@ -56,6 +56,12 @@ def _components_in_task(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
     return _node_table(key, nodes, component=nodes.take(root[: len(nodes)]))
 
 
+def _merge_links(members: DataFrame) -> DataFrame:
+    """Name each link for its smallest node. Links that share it become one, which changes no component."""
+    anchors = members.groupBy(*LINK).agg(*named(anchor="min(node)"))
+    return lookup_join(members, anchors, LINK, spread_by="node").selectExpr(*NODE, "anchor AS link").distinct()
+
+
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
     return lookup_join(edges, edges.groupBy(*NODE).agg(*named(smallest="least(node, min(other))")), NODE)
 
@@ -64,10 +70,10 @@ def _components_by_joins(members: DataFrame) -> DataFrame:
     """Alternate large-star and small-star steps until every component is a star around its smallest node.
 
     The number of steps grows with the logarithm of a chain's length (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014). An edge always leads from `node` to a smaller `other`.
+    MapReduce and Beyond", 2014). Links must be named for their smallest node, so that an edge always leads from
+    `node` to a smaller `other`.
     """
-    anchors = members.groupBy(*LINK).agg(*named(other="min(node)"))
-    edges = lookup_join(members, anchors, LINK, spread_by="node").select(*NODE, "other")
+    edges = members.selectExpr(*NODE, "link AS other")
     while True:
         edges = materialize(edges.where("node != other").distinct())
         both_ways = edges.selectExpr("graph", "stack(2, node, other, other, node) AS (node, other)")
@@ -84,10 +90,16 @@ def _components_by_joins(members: DataFrame) -> DataFrame:
 def connected_components(members: DataFrame, max_task_rows: int) -> DataFrame:
     """Each node with `component`, the smallest node that it is connected to.
 
-    `members` has the columns graph, link and node, none of them null; a link connects all its nodes.
+    `members` has the columns graph, link and node, none of them null; a link connects all its nodes. The links
+    of a large graph mostly repeat each other, so they are merged and the graph is counted again.
     """
     in_tasks = _per_graph(_components_in_task, "component string")
-    return split_by_size(members, ["graph"], max_task_rows, in_tasks, _components_by_joins)
+
+    def after_merging(large: DataFrame) -> DataFrame:
+        merged = materialize(_merge_links(large))
+        return split_by_size(merged, ["graph"], max_task_rows, in_tasks, _components_by_joins)
+
+    return split_by_size(members, ["graph"], max_task_rows, in_tasks, after_merging)
 
 
 def _neighbours(members: pa.Table, source: str, target: str) -> dict[str, list[str]]:
