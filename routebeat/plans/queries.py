@@ -20,7 +20,7 @@ from routebeat.operators.tasks import run_concurrently
 from routebeat.operators.unions import union_all
 from routebeat.period import DEFAULT_WINDOW, Period
 from routebeat.plans import build, editions, ingestion, nightly, readings, rolling
-from routebeat.sinks.tables import write_table
+from routebeat.sinks.tables import table_path, write_table
 from routebeat.sources import landing, timetables
 from routebeat.sources.tables import read_table
 from routebeat.workspace import materialize, new_folder
@@ -35,7 +35,9 @@ def _downloads(spark: SparkSession, data_dir: str, landing_dir: str | None) -> d
 
 
 def _timetables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict[str, DataFrame]:
-    return {f"gtfs_{table}": read_table(spark, data_dir, f"gtfs_{table}") for table in tables}
+    """Raw timetable tables with their `extra_columns`, which are null unless ingestion has written them."""
+    names = [f"gtfs_{table}" for table in tables]
+    return {name: spark.read.schema(timetables.RAW_SCHEMAS[name]).parquet(table_path(data_dir, name)) for name in names}
 
 
 def ingest_timetable_feeds(
@@ -115,10 +117,7 @@ def merge_feed_updates(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store the raw timetable tables, replace each feed that has a new edition, and count the rows that changed."""
     folder = output_dir or new_folder(spark, "merged")
     store, archives = editions.timetable_store(spark, folder), read_table(spark, data_dir, "feed_archives")
-    current = {
-        name: rows.selectExpr("*", "cast(NULL AS map<string, string>) AS extra_columns")
-        for name, rows in _timetables(spark, data_dir, timetables.TABLES).items()
-    }
+    current = _timetables(spark, data_dir, timetables.TABLES)
     checks, _ = run_concurrently(
         spark, lambda: ingestion.validate_archives(archives, folder), lambda: editions.fill_once(store, lambda: current)
     )

@@ -54,6 +54,11 @@ def upsert_report(stored: DataFrame, earlier: DataFrame, downloaded: DataFrame)
             "after.precipitacao_mm",
             "after.temperatura_c",
             "n_versions",
-            f"CASE WHEN before IS NULL THEN 'inserted' WHEN {same} THEN 'kept' ELSE 'updated' END AS change_type",
+            f"""CASE
+                WHEN n_versions = 0 THEN 'kept'
+                WHEN before IS NULL THEN 'inserted'
+                WHEN {same} THEN 'kept'
+                ELSE 'updated'
+            END AS change_type""",
         )
     )

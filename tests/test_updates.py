@@ -3,6 +3,7 @@
 import itertools
 import math
 from collections import Counter, defaultdict
+from datetime import date, datetime
 
 import pytest
 
@@ -12,7 +13,7 @@ from routebeat.plans import editions, queries, rolling
 from routebeat.sinks import files
 from routebeat.sinks.tables import MONTH
 from tests.support import by_hand
-from tests.support.tables import assert_rows, read_rows, stated
+from tests.support.tables import assert_rows, feed_files, land, read_rows, stated, write_inputs, zip_bytes
 
 
 def data_files(folder):
@@ -57,6 +58,16 @@ def test_a_merge_that_stops_halfway_has_replaced_nothing(spark, sample_dir, tmp_
     assert_rows(queries.merge_feed_updates(spark, sample_dir, str(tmp_path)), expected_merge(sample_dir))
 
 
+def test_merging_onto_ingested_tables_keeps_their_extra_columns(spark, tmp_path):
+    edition = {**feed_files(), "stops.txt": "stop_id,stop_name,stop_lat,stop_lon,zone\nS,Park,1,2,north\n"}
+    downloads = write_inputs(tmp_path / "in", feed_archives=[(1, 1, datetime(2026, 5, 1), zip_bytes(edition))])
+    queries.ingest_timetable_feeds(spark, downloads, f"{tmp_path}/raw")
+    land(tmp_path / "raw", "feed_archives", [])
+    queries.merge_feed_updates(spark, f"{tmp_path}/raw", f"{tmp_path}/merged")
+    stops = editions.timetable_store(spark, f"{tmp_path}/merged").read("gtfs_stops")
+    assert_rows(stops.select("extra_columns"), [({"zone": "north"},)])
+
+
 def test_refreshing_changed_feeds_equals_a_full_rebuild(spark, data_dir, tmp_path):
     merged, used = by_hand.merged_tables(data_dir), by_hand.editions(data_dir)
     mart = stated("mart_supply_route", data_dir, **merged)
@@ -101,6 +112,14 @@ def test_upserting_leaves_the_latest_reading_of_each_hour(spark, data_dir, tmp_p
         assert len(read_rows(tmp_path, "unkeyed_readings")) == n_unkeyed
 
 
+def test_a_later_upsert_keeps_the_hours_that_it_doesnt_mention(spark, empty_dir, tmp_path):
+    day = date(2025, 6, 1)
+    first = write_inputs(tmp_path / "in", weather_hours=[(day, "0000 UTC", "A1", "SP", 0.2, 9.0, datetime(2025, 6, 2))])
+    queries.upsert_weather_hours(spark, first, f"{tmp_path}/out")
+    later = queries.upsert_weather_hours(spark, empty_dir, f"{tmp_path}/out")
+    assert_rows(later, [("A1", day, "0000 UTC", 0.2, 9.0, 0, "kept")])
+
+
 def test_route_history(spark, data_dir):
     versions, open_versions, n_editions = [], defaultdict(dict), Counter()
     for archive in (archive for archive in by_hand.archives(data_dir) if archive["valid"]):
