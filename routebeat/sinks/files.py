@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as `DataFrame.inputFiles` names it."""
+    file_system, location = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it doesn't exist."""
     file_system, location = _resolve(spark, folder)
