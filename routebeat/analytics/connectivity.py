@@ -9,14 +9,10 @@ from routebeat.analytics.stops import STOP, passages
 from routebeat.functions import named
 from routebeat.models.supply import TRIP
 from routebeat.operators import graphs
-from routebeat.operators.joins import lookup_join, split_by_size
-from routebeat.operators.ordering import over, with_next
-from routebeat.operators.unions import union_all
+from routebeat.operators.joins import lookup_join
+from routebeat.operators.ordering import with_next
 from routebeat.workspace import materialize
 
-# A network or trip with up to this many rows, some 50 MB, is handled inside one task; larger ones by joins.
-MAX_TASK_ROWS = 1_000_000
-
 
 def _calls(stop_times: DataFrame, *more: str) -> DataFrame:
     return stop_times.selectExpr("feed_id AS graph", "trip_id AS link", "stop_id AS node", *more).dropna()
@@ -26,9 +22,9 @@ def _as_stops(nodes: DataFrame) -> DataFrame:
     return nodes.withColumnsRenamed({"graph": "feed_id", "node": "stop_id"})
 
 
-def components(stop_times: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def components(stop_times: DataFrame) -> DataFrame:
     """Each stop's part of the network, named for its smallest stop, with its size and whether it is the largest."""
-    labels = materialize(graphs.connected_components(_calls(stop_times), max_task_rows))
+    labels = materialize(graphs.link_components(_calls(stop_times)))
     sizes = labels.groupBy("graph", "component").agg(*named(component_size="count(*)"))
     mains = sizes.groupBy("graph").agg(*named(main="min_by(component, struct(-component_size, component))"))
     described = lookup_join(sizes, mains, ["graph"], spread_by="component")
@@ -37,36 +33,26 @@ def components(stop_times: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> Dat
     )
 
 
-def boardings_from_hub(stop_times: DataFrame, trips: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def boardings_from_hub(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """How many routes a rider boards to get from the feed's busiest stop to each stop; null if none lead there."""
-    stops = passages(stop_times)
+    stops = materialize(passages(stop_times))
     hubs = stops.groupBy("feed_id").agg(*named(hub_stop_id="min_by(stop_id, struct(-n_passagens, stop_id))"))
     trip_routes = trips.select(*TRIP, "route_id").dropna().distinct()
     sets = route_sets.name_sets(trip_routes)
     served = lookup_join(stop_times, sets, TRIP, spread_by="stop_id").select(*STOP, "route_set").dropna().distinct()
-    nodes = lookup_join(served, hubs, ["feed_id"], spread_by="stop_id").selectExpr(
-        "feed_id AS graph", "route_set AS part", "stop_id AS node", "stop_id = hub_stop_id AS is_origin"
-    )
-    links = route_sets.members(trip_routes, sets).toDF("graph", "part", "link")
-    members = materialize(union_all([nodes, links]))
-    reached = _as_stops(graphs.link_distances(members, max_task_rows))
+    origins = hubs.toDF(*graphs.NODE)
+    holdings = materialize(served.toDF(*graphs.NODE, "part"))
+    links = materialize(route_sets.members(trip_routes, sets).toDF("graph", "part", "link"))
+    reached = _as_stops(graphs.link_distances(origins, holdings, links))
     return lookup_join(stops.join(reached, list(STOP), "left"), hubs, ["feed_id"], spread_by="stop_id").selectExpr(
         *STOP, "hub_stop_id", "if(stop_id = hub_stop_id, 0, distance) AS boardings"
     )
 
 
-def importance(
-    stop_times: DataFrame, damping: float = 0.85, iterations: int = 20, max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
+def importance(stop_times: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Each stop's PageRank in its feed, where every hop of a trip to its next stop adds 1 to that edge."""
-    order = ["stop_sequence", "node"]
-    # A repeated call is followed by itself, and a hop that stays at its stop is no edge.
-    hops = split_by_size(
-        _calls(stop_times, "stop_sequence"),
-        graphs.LINK,
-        max_task_rows,
-        lambda small: small.selectExpr("*", f"lead(node) {over(graphs.LINK, order)} AS following"),
-        lambda large: with_next(large.distinct(), graphs.LINK, order, "node", "following"),
-    )
+    calls = _calls(stop_times, "stop_sequence").distinct()
+    hops = with_next(calls, graphs.LINK, ["stop_sequence", "node"], "node", "following")
+    # A hop that stays at its stop is no edge.
     edges = hops.groupBy(*graphs.NODE, *named(target="nullif(following, node)")).agg(*named(weight="count(*)"))
-    return _as_stops(graphs.page_rank(edges, damping, iterations, max_task_rows))
+    return _as_stops(graphs.page_rank(edges, damping, iterations))

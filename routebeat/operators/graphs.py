@@ -1,197 +1,122 @@
-"""Graph measures over many separate graphs, told apart by the column `graph`.
+"""Graph measures by joins and aggregations, which never gather a graph or a node's neighbours in one place.
 
-Nearly all networks are small, and iterating over them with joins would spend its time on scheduling. So each
-measure has two exact forms. Graphs counted to have at most `max_task_rows` rows are solved side by side, each
-inside a task, and the others by joins and aggregations that never gather a graph or a node's neighbours in one
-place. The iterative forms store each step in the shared folder.
+A table may hold many separate graphs, told apart by the column `graph`. The iterations store their state in the
+shared folder, so their plans stay short and a lost executor costs one step at most.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from routebeat.functions import named
-from routebeat.operators.joins import Step, lookup_join, split_by_size
+from routebeat.operators.joins import lookup_join
 from routebeat.operators.unions import union_all
-from routebeat.sinks.tables import write_table
-from routebeat.workspace import materialize, new_folder
+from routebeat.workspace import materialize
 
 NODE = ["graph", "node"]
 LINK = ["graph", "link"]
-ACROSS_A_LINK = (("node", "part"), ("part", "link"), ("link", "part"), ("part", "node"))
+STEPS_PER_STORE = 5
 
 
-def _encode(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct ids in ascending order, and each id's place among them."""
-    distinct = pc.unique(ids).sort()
-    return distinct, pc.index_in(ids, distinct).to_numpy()
+def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each node that has an edge to another, with `component`: the smallest node that it is connected to.
 
+    `edges` has the columns node and other, and those `within` that tell graphs apart; none may be null. Large-star
+    and small-star steps alternate until every component is a star around its smallest node, which takes about as
+    many steps as the logarithm of a chain's length (Kiveris et al., "Connected Components in MapReduce and
+    Beyond", 2014).
+    """
+    key = [*within, "node"]
+    while True:
+        ends = edges.where("node != other").selectExpr(*within, "greatest(node, other)", "least(node, other)")
+        downward = materialize(ends.toDF(*key, "other").distinct())
+        both_ways = downward.selectExpr(*within, "stack(2, node, other, other, node) AS (node, other)")
+        shape = named(smallest="least(node, min(other))", is_inner="count(*) > 1 AND min(other) < node")
+        nodes = materialize(both_ways.groupBy(*key).agg(*shape))
+        if nodes.where("is_inner").isEmpty():
+            return nodes.selectExpr(*key, "smallest AS component")
+        upward = downward.toDF(*within, "other", "node")
+        large_star = lookup_join(upward, nodes, key).selectExpr(*within, "other AS node", "smallest AS other")
+        small_star = lookup_join(large_star, large_star.groupBy(*key).agg(*named(smallest="min(other)")), key)
+        edges = small_star.selectExpr(*within, "if(other = smallest, node, other) AS node", "smallest AS other")
+
+
+def link_components(members: DataFrame) -> DataFrame:
+    """Each node with its `component`, from rows of graph, link and node; a link connects all its nodes."""
+    anchors = members.groupBy(*LINK).agg(*named(other="min(node)"))
+    edges = materialize(lookup_join(members, anchors, LINK, spread_by="node").select(*NODE, "other").distinct())
+    labelled = edges.select(*NODE).distinct().join(connected_components(edges, ["graph"]), NODE, "left")
+    return labelled.selectExpr(*NODE, "coalesce(component, node) AS component")
+
+
+def link_distances(origins: DataFrame, holdings: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node that one of the `origins` can reach, with `distance`: the least number of links on the way.
+
+    A link connects all nodes of all its parts. `holdings` has graph, part and node, and `links` graph, link and
+    part; both should be stored. The search is breadth-first. Links go both ways, so of the nodes found before,
+    only those of the last two levels can come up again.
+    """
 
-def _node_table(key: tuple[pa.Scalar], nodes: pa.Array, **measures) -> pa.Table:
-    return pa.table({"graph": pa.repeat(key[0], len(nodes)), "node": nodes, **measures})
-
-
-def _per_graph(solve: Callable[[tuple, pa.Table], pa.Table], measures: str) -> Step:
-    return lambda rows: rows.groupBy("graph").applyInArrow(solve, f"graph bigint, node string, {measures}")
-
-
-def _components_in_task(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
-    """Union-find over whole arrays. Nodes are numbered before links, so a root is its set's smallest node."""
-    nodes, node_no = _encode(members["node"])
-    links, link_no = _encode(members["link"])
-    root = np.arange(len(nodes) + len(links))
-    left, right = node_no, link_no + len(nodes)
-    while not np.array_equal(left, right):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        left, right = root[left], root[right]
-    return _node_table(key, nodes, component=nodes.take(root[: len(nodes)]))
-
-
-def _merge_links(members: DataFrame) -> DataFrame:
-    """Name each link for its smallest node. Links that share it become one, which changes no component."""
-    anchors = members.groupBy(*LINK).agg(*named(anchor="min(node)"))
-    return lookup_join(members, anchors, LINK, spread_by="node").selectExpr(*NODE, "anchor AS link").distinct()
-
+    def across(table: DataFrame, reached: DataFrame, target: str) -> DataFrame:
+        return lookup_join(table, reached, reached.columns, "left_semi").select("graph", target).distinct()
 
-def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return lookup_join(edges, edges.groupBy(*NODE).agg(*named(smallest="least(node, min(other))")), NODE)
+    levels = [materialize(origins.select(*NODE).distinct())]
+    while not levels[-1].isEmpty():
+        parts = across(links, across(links, across(holdings, levels[-1], "part"), "link"), "part")
+        levels.append(materialize(across(holdings, parts, "node").join(union_all(levels[-2:]), NODE, "left_anti")))
+    return union_all(level.selectExpr(*NODE, f"{distance} AS distance") for distance, level in enumerate(levels))
 
 
-def _components_by_joins(members: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star around its smallest node.
+def _walks(nodes: DataFrame, moves: DataFrame, n_steps: int) -> DataFrame:
+    """For each node and `step` from 0, the `flow` that is there if every node starts with 1 and passes it on.
 
-    The number of steps grows with the logarithm of a chain's length (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014). Links must be named for their smallest node, so that an edge always leads from
-    `node` to a smaller `other`.
+    A move passes on the `share` of its node's flow. Each node has a move to itself with the share 0, along which
+    the flows of the steps since the last stored table travel.
     """
-    edges = members.selectExpr(*NODE, "link AS other")
-    while True:
-        edges = materialize(edges.where("node != other").distinct())
-        both_ways = edges.selectExpr("graph", "stack(2, node, other, other, node) AS (node, other)")
-        inner = both_ways.groupBy(*NODE).agg(*named(is_inner="count(*) > 1 AND min(other) < node"))
-        if inner.where("is_inner").isEmpty():
-            break
-        large_star = _with_smallest_neighbour(both_ways).where("other > node")
-        small_star = _with_smallest_neighbour(large_star.selectExpr("graph", "other AS node", "smallest AS other"))
-        edges = small_star.selectExpr("graph", "explode(array(node, other)) AS moved", "smallest").toDF(*NODE, "other")
-    nodes = members.select(*NODE).distinct()
-    return nodes.join(edges, NODE, "left").selectExpr(*NODE, "coalesce(other, node) AS component")
-
-
-def connected_components(members: DataFrame, max_task_rows: int) -> DataFrame:
-    """Each node with `component`, the smallest node that it is connected to.
-
-    `members` has the columns graph, link and node, none of them null; a link connects all its nodes. The links
-    of a large graph mostly repeat each other, so they are merged and the graph is counted again.
-    """
-    in_tasks = _per_graph(_components_in_task, "component string")
-
-    def after_merging(large: DataFrame) -> DataFrame:
-        merged = materialize(_merge_links(large))
-        return split_by_size(merged, ["graph"], max_task_rows, in_tasks, _components_by_joins)
-
-    return split_by_size(members, ["graph"], max_task_rows, in_tasks, after_merging)
-
-
-def _neighbours(members: pa.Table, source: str, target: str) -> dict[str, list[str]]:
-    grouped = members.select([source, target]).drop_null().group_by(source, use_threads=False)
-    lists = grouped.aggregate([(target, "list")]).to_pydict()
-    return dict(zip(lists[source], lists[f"{target}_list"]))
-
-
-def _distances_in_task(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
-    """A breadth-first search in which every hop is taken once."""
-    hops = [_neighbours(members, source, target) for source, target in ACROSS_A_LINK]
-    distances, level = {}, set(members.filter(members["is_origin"])["node"].to_pylist())
-    for distance in itertools.count():
-        if not level:
-            break
-        distances.update(dict.fromkeys(level, distance))
-        for hop in hops:
-            level = {target for source in level for target in hop.pop(source, ())}
-        level = {node for node in level if node not in distances}
-    return _node_table(key, pa.array(list(distances), pa.string()), distance=pa.array(distances.values(), pa.int32()))
-
-
-def _distances_by_joins(members: DataFrame) -> DataFrame:
-    """A breadth-first search level by level. Links go both ways, so only the last two levels can recur."""
-    folder = new_folder(members.sparkSession, "distances")
-    found = members.where("is_origin").select(*NODE).distinct()
-    recent = []
-    for distance in itertools.count():
-        level = write_table(found.selectExpr(*NODE, f"{distance} AS distance"), folder, f"level_{distance}")
-        if level.isEmpty():
-            return members.sparkSession.read.schema(level.schema).parquet(f"{folder}/level_*")
-        recent = [*recent[-1:], level]
-        reached = level
-        for source, target in ACROSS_A_LINK:
-            hop = members.select("graph", source, target).dropna()
-            reached = lookup_join(hop, reached, ["graph", source], "left_semi").select("graph", target).distinct()
-        found = reached.join(union_all(recent), NODE, "left_anti")
-
-
-def link_distances(members: DataFrame, max_task_rows: int) -> DataFrame:
-    """Each node that an origin can reach, with `distance`: the least number of links on the way.
-
-    A link connects all nodes of all its parts. A row of `members` has graph and part, and either a `link` that
-    the part belongs to, or a `node` that it holds together with `is_origin`.
-    """
-    in_tasks = _per_graph(_distances_in_task, "distance int")
-    return split_by_size(members, ["graph"], max_task_rows, in_tasks, _distances_by_joins)
-
-
-def _page_rank_in_tasks(damping: float, iterations: int) -> Step:
-    def rank(key: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
-        nodes = pc.unique(graph["node"])
-        moves = graph.filter(pc.is_valid(graph["target"]))
-        source, target = (pc.index_in(moves[end], nodes).to_numpy() for end in ("node", "target"))
-        weight = moves["weight"].to_numpy()
-        out_weight = np.bincount(source, weight, len(nodes)).astype(np.int64)
-        share = weight / out_weight[source]
-        score = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(iterations):
-            evenly = (1 - damping + damping * score[out_weight == 0].sum()) / len(nodes)
-            score = evenly + damping * np.bincount(target, score[source] * share, len(nodes))
-        return _node_table(key, nodes, out_weight=out_weight, score=score)
-
-    return _per_graph(rank, "out_weight bigint, score double")
-
-
-def _page_rank_by_joins(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
-    moves = edges.where("target IS NOT NULL")
-    nodes = edges.groupBy(*NODE).agg(*named(out_weight="sum(if(target IS NULL, 0, weight))"))
-    start = nodes.groupBy("graph").agg(*named(score="1 / count(*)"))
-    scores = materialize(lookup_join(nodes, start, ["graph"], spread_by="node"))
-    for _ in range(iterations):
-        sent = lookup_join(moves, scores, NODE).selectExpr(
-            "graph", "target AS node", "score * weight / out_weight AS received"
-        )
-        received = (
-            union_all([sent, scores.drop("score")])
-            .groupBy(*NODE)
-            .agg(*named(out_weight="max(out_weight)", received="coalesce(sum(received), 0D)"))
-        )
-        evenly = f"(1 - {damping}D + {damping}D * sum(if(out_weight = 0, score, 0D))) / count(*)"
-        shared = lookup_join(received, scores.groupBy("graph").agg(*named(evenly=evenly)), ["graph"], spread_by="node")
-        scores = materialize(shared.selectExpr(*NODE, "out_weight", f"evenly + {damping}D * received AS score"))
-    return scores
-
-
-def page_rank(edges: DataFrame, damping: float, iterations: int, max_task_rows: int) -> DataFrame:
+    state = nodes.selectExpr(*NODE, "1D AS flow_0")
+    found = [state.selectExpr(*NODE, "0 AS step", "flow_0 AS flow")]
+    for steps in itertools.batched(range(1, n_steps + 1), STEPS_PER_STORE):
+        for step in steps:
+            flows = {f"flow_{past}": f"sum(if(node = target, flow_{past}, 0D))" for past in range(steps[0], step)}
+            flows[f"flow_{step}"] = f"sum(share * flow_{step - 1})"
+            state = lookup_join(moves, state, NODE).groupBy("graph", "target").agg(*named(**flows)).toDF(*NODE, *flows)
+        state = materialize(state)
+        stacked = ", ".join(f"{step}, flow_{step}" for step in steps)
+        found.append(state.selectExpr(*NODE, f"stack({len(steps)}, {stacked}) AS (step, flow)"))
+    return union_all(found)
+
+
+def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Each node's `out_weight` and weighted PageRank `score`; a node without edges sends to all nodes evenly.
 
-    `edges` has the columns graph, node, target and weight. Every node must occur in `node`, if need be in a row
-    whose target is null.
+    `edges` has the columns graph, node, target and weight, and no edge from a node to itself. Every node must occur
+    in `node`, if need be in a row whose target is null.
+
+    An iteration passes the scores along the edges, and then gives every node the same amount, namely what the
+    graph's scores lack to 1. The final score is thus the sum of these even amounts, each passed along as often as
+    iterations followed. So the edges are walked first, at one join per step and with no total per graph in
+    between, and the even amounts are worked out at the end from each step's total flow.
     """
-    by_joins = partial(_page_rank_by_joins, damping=damping, iterations=iterations)
-    in_tasks = _page_rank_in_tasks(damping, iterations)
-    return split_by_size(materialize(edges), ["graph"], max_task_rows, in_tasks, by_joins)
+    edges = materialize(edges)
+    nodes = materialize(edges.groupBy(*NODE).agg(*named(out_weight="sum(if(target IS NULL, 0, weight))")))
+    shares = lookup_join(edges.where("target IS NOT NULL"), nodes, NODE).selectExpr(
+        *NODE, "target", f"{damping}D * weight / out_weight AS share"
+    )
+    walks = _walks(nodes, materialize(shares.union(nodes.selectExpr(*NODE, "node", "0D"))), iterations)
+    # The even amounts, latest first, so that each stands at the number of steps that it has walked.
+    evenly = f"""aggregate(sequence(0, {iterations}), cast(array() AS array<double>), (amounts, _) -> array_prepend(
+        amounts,
+        aggregate(transform(amounts, (amount, at) -> amount * totals[at + 1]), 1D, (rest, held) -> rest - held)
+            / totals[0]))"""
+    graphs = (
+        walks.groupBy("graph", "step")
+        .agg(*named(total="sum(flow)"))
+        .groupBy("graph")
+        .agg(*named(totals="sort_array(collect_list(struct(step, total))).total"))
+        .select("graph", *named(evenly=evenly))
+    )
+    weighted = lookup_join(walks, graphs, ["graph"], spread_by="node")
+    return nodes.join(weighted.groupBy(*NODE).agg(*named(score="sum(flow * evenly[step])")), NODE)

@@ -1,4 +1,4 @@
-"""Both forms of each graph measure, inside a task and by joins, compared with brute force."""
+"""The graph measures, compared with brute force."""
 
 import itertools
 import random
@@ -98,20 +98,17 @@ def uneven_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("uneven"), gtfs_stop_times=calls, gtfs_trips=listed)
 
 
-def test_components_of_a_feed_too_large_for_a_task(spark, uneven_dir):
-    found = connectivity.components(Warehouse.from_folder(spark, uneven_dir).stg_stop_times, max_task_rows=10)
-    assert_rows(found, expected_components(uneven_dir))
+def test_components_along_a_chain(spark, uneven_dir):
+    assert_rows(queries.stop_network_components(spark, uneven_dir), expected_components(uneven_dir))
 
 
-def test_boardings_of_a_feed_too_large_for_a_task(spark, uneven_dir):
-    warehouse = Warehouse.from_folder(spark, uneven_dir)
-    found = connectivity.boardings_from_hub(warehouse.stg_stop_times, warehouse.stg_trips, max_task_rows=10)
-    assert_rows(found, expected_boardings(uneven_dir))
+def test_boardings_around_a_hub(spark, uneven_dir):
+    assert_rows(queries.transfers_from_hub(spark, uneven_dir), expected_boardings(uneven_dir))
 
 
-def test_importance_of_a_feed_too_large_for_a_task(spark, uneven_dir):
+def test_importance_after_iterations_that_end_between_two_stored_tables(spark, uneven_dir):
     stop_times = Warehouse.from_folder(spark, uneven_dir).stg_stop_times
-    assert_rows(connectivity.importance(stop_times, iterations=3, max_task_rows=10), expected_importance(uneven_dir, 3))
+    assert_rows(connectivity.importance(stop_times, iterations=7), expected_importance(uneven_dir, 7))
 
 
 @pytest.fixture(scope="module")
