@@ -93,7 +93,7 @@ def _weighted_medians(points: DataFrame, searches: Sequence[dict]) -> list[dict]
 
 
 def _descend(points: DataFrame, cuts: Sequence[dict]) -> DataFrame:
-    is_upper = """CASE WHEN point[axis] != median THEN point[axis] > median
+    is_upper = """CASE WHEN get(point, axis) != median THEN get(point, axis) > median
         WHEN tie != median_tie THEN tie > median_tie ELSE median_goes_up END"""
     joined = points.join(F.broadcast(local_table(points.sparkSession, CUT_SCHEMA, cuts)), "shard", "left")
     return joined.withColumn("shard", F.expr(f"if({is_upper}, upper_shard, shard)")).select(*points.columns)

@@ -36,13 +36,10 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all({_FOLDED.format("coalesce(text, '')")}, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT * FROM (
-        SELECT doc_id,
-            unnest([array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))])
-                AS shingle
-        FROM worded
-        WHERE len(words) > 0
-    )
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER along, lead(word, 2) OVER along) AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM worded)
+    WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 2, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (

@@ -76,7 +76,7 @@ class Winnowing:
         chosen, width = "sequence(0, size(hashes) - 1)", 1
         while width < self.window:
             shift = min(width, self.window - width)
-            smaller = "(early, late) -> if(hashes[late] <= hashes[early], late, early)"
+            smaller = "(early, late) -> if(get(hashes, late) <= hashes[early], late, early)"
             chosen = _let("best", chosen, f"zip_with(best, slice(best, {shift + 1}, size(best)), {smaller})")
             width += shift
         return f"array_distinct(slice({chosen}, 1, greatest(size(hashes) - {self.window - 1}, 1)))"
