@@ -5,6 +5,7 @@ import io
 import math
 import zipfile
 from collections.abc import Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -25,6 +26,19 @@ ARROW_TYPES = {
 }
 
 
+@contextmanager
+def configured(spark, settings):
+    """The session with other settings for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def arrow_table(name, rows):
     """An input table from tuples in column order, or from dicts in which absent columns are null."""
     schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, TABLE_SCHEMAS[name].split(",")))

@@ -1,25 +1,13 @@
 """The operators for hot keys give what their plain forms give."""
 
 import random
-from contextlib import contextmanager
 
 import pytest
 
 from routebeat.operators.joins import lookup_join
 from routebeat.operators.ordering import over, top_per_group, with_next, with_rank
 from routebeat.operators.unions import union_all
-from tests.support.tables import assert_rows
-
-
-@contextmanager
-def configured(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+from tests.support.tables import assert_rows, configured
 
 
 @pytest.fixture
