@@ -34,9 +34,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def slabs(values: pa.Array, size: int = SLAB_SIZE) -> Iterator[slice]:
-    """Runs of whole values with about `size` bytes or list elements; a longer value is a run of its own or ends one."""
+    """Runs of whole values that are about equally long, and about `size` bytes or list elements."""
     offsets = values.offsets.to_numpy() if pa.types.is_list(values.type) else bytes_of(values)[1]
-    starts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
+    total = int(offsets[-1] - offsets[0])
+    even_size = total // max(1, round(total / size)) + 1
+    starts = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // even_size, prepend=-1))
     return itertools.starmap(slice, itertools.pairwise([*starts.tolist(), len(values)]))
 
 

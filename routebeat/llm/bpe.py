@@ -25,6 +25,7 @@ from routebeat.llm.words import SPLIT_PATTERN, TOKEN_ID, WordCache
 # Pads rows of ids, and is the rank of a pair that forms no token.
 NONE = np.iinfo(np.int32).max
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
+CACHED_WORDS = 300_000
 # The 64-bit golden ratio, by which Fibonacci hashing multiplies.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -141,10 +142,16 @@ class Vocabulary:
         first_pieces = offsets_of(np.fromiter(map(len, split), int))
         return binary_array(ids[order].astype(TOKEN_ID), owners[order].searchsorted(first_pieces))
 
+    def cached_encoder(self, capacity: int = CACHED_WORDS) -> WordCache:
+        """`encode` behind a cache of about so many words."""
+        token_bytes = np.zeros(max(self.ranks.values()) + 1, np.int32)
+        token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
+        return WordCache(self.encode, token_bytes, capacity)
+
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`, which are none for a null or empty text. Bytes that aren't UTF-8 are encoded as U+FFFD."""
-    cache = broadcast_with_code(docs.sparkSession, WordCache(vocabulary.encode))
+    cache = broadcast_with_code(docs.sparkSession, vocabulary.cached_encoder())
 
     def encode(texts: pa.Array) -> pa.Array:
         data, offsets = bytes_of(cache.value(texts))

@@ -1,18 +1,18 @@
 """An adaptive range coder for token ids, in blocks that are checksummed and each start from a blank model.
 
-Coding is sequential within a block, but blocks are independent. So many of them are coded in step, as the lanes
-of NumPy vectors; a block's bytes don't depend on which others were beside it.
+Arithmetic coding is sequential. So a block is cut into stretches, its *lanes*, which are coded in step as the
+elements of NumPy vectors. Each lane has its own coder and context, and all of them teach the block's one model.
 
 A block is, in little-endian order: the CRC-32 of all that follows; the number of ids, their CRC-32 and the length
-of the alphabet, 32 bits each; the alphabet; and the code, in words of 32 bits. The alphabet lists the block's
-distinct ids by their gaps, each a sum of bytes that ends with the first one below 255.
+of the alphabet, 32 bits each; the alphabet, a deflated bitmap of the ids that occur; each lane's number of words,
+in 16 bits; and the lanes' words, of 32 bits.
 """
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -20,14 +20,17 @@ from routebeat.llm.batches import offsets_of
 from routebeat.llm.words import TOKEN_ID
 
 HEADER = "<III"
-MAX_BLOCK_IDS = 1 << 16
+LANE_IDS = 512
+ID_LIMIT = 1 << 21
 
-SCALE_BITS = 24
+# Probabilities are intervals on a scale of this size. Order 0 has a coarser one, which is stretched to fit.
+SCALE_BITS = 28
 SCALE = 1 << SCALE_BITS
-# The coder's interval is 62 bits wide. When it has shrunk below 30, a word of 32 is settled but for a carry.
+ORDER_0_SCALE = 1 << 17
+# A coder's interval is 62 bits wide. When it has shrunk below 30, a word of 32 is settled but for a carry.
 WORD_BITS, LOW_BITS = 32, 30
 
-ORDER_2_SLOTS = 2048
+ORDER_2_SLOTS = 1 << 17
 # A situation is which guesses were right for the last two ids (four bits), and whether they now agree (one).
 SITUATIONS = 32
 # How often each situation is taken to have seen neither guess, the order-1 guess, the order-2 guess and both be right.
@@ -44,181 +47,150 @@ class _Mixer:
 
     Order 0 is the frequencies so far. Orders 1 and 2 each guess the symbol that last followed the same one or two.
     Their weights are how often they have been right in the same situation. Guesses learn at once; frequencies and
-    weights catch up whenever the number of symbols has doubled. The lanes' alphabets are numbered in a row, so
-    that a symbol is its own index into tables that all lanes share.
+    weights catch up whenever the number of steps has doubled.
     """
 
-    def __init__(self, alphabet_sizes: np.ndarray) -> None:
-        lanes = np.arange(len(alphabet_sizes), dtype=np.int32)
-        self._sizes, self.firsts = alphabet_sizes, offsets_of(alphabet_sizes)[:-1].astype(np.int32)
-        self._counts = np.ones(alphabet_sizes.sum(), np.int32)
-        self._outcomes = np.tile(PRIOR_OUTCOMES, len(lanes) * SITUATIONS)
-        self._after_one, self._after_two = self.firsts.repeat(alphabet_sizes), self.firsts.repeat(ORDER_2_SLOTS)
-        self._first_slots, self._first_situations = lanes * ORDER_2_SLOTS, lanes * SITUATIONS
-        self._last = self._last_but_one = self.firsts
-        self._history = np.zeros(len(lanes), np.int32)
-        self._new_symbols, self._new_outcomes, self._n_settled = [], [], 0
-        self._weigh()
-
-    def _weigh(self) -> None:
-        below = self._counts.cumsum(dtype=np.int32) - self._counts
-        self._first_counts, self._symbol_at = below[self.firsts], None
-        self._below = below - self._first_counts.repeat(self._sizes)
-        neither, first, second, both = self._outcomes.reshape(-1, 4).T
-        share = MOST_FOR_GUESSES * SCALE / (neither + first + second + both)
-        weight_1, weight_2 = (share * first).astype(np.int32), (share * (second + both)).astype(np.int32)
-        unit = (SCALE - weight_1 - weight_2) // (self._sizes + self._n_settled).repeat(SITUATIONS)
-        self._weights = np.array([unit, weight_1, weight_2], np.int32)
+    def __init__(self, n_symbols: int, n_lanes: int) -> None:
+        self._counts, self._outcomes = np.ones(n_symbols, np.int64), np.tile(PRIOR_OUTCOMES, SITUATIONS)
+        self._after_one, self._after_two = np.zeros(n_symbols, np.int32), np.zeros(ORDER_2_SLOTS, np.int32)
+        self._context_1 = self._context_2 = np.zeros(n_lanes, np.int64)
+        self._history = np.zeros(n_lanes, np.uint8)
+        self._new_symbols, self._new_outcomes, self._n_steps = [], [], 0
 
     def _catch_up(self) -> None:
-        self._n_settled += len(self._new_symbols)
         for totals, new in ((self._counts, self._new_symbols), (self._outcomes, self._new_outcomes)):
             while new:
-                totals += np.bincount(np.array(new[-1024:]).T.ravel(), minlength=len(totals))
-                del new[-1024:]
-        self._weigh()
+                totals += np.bincount(np.concatenate(new[-16:]), minlength=len(totals))
+                del new[-16:]
+        self._frequencies = (self._counts * ORDER_0_SCALE // self._counts.sum() + 1).astype(np.int32)
+        self._below, self._symbol_at = self._frequencies.cumsum(dtype=np.int32) - self._frequencies, None
+        neither, first, second, both = self._outcomes.reshape(-1, 4).T
+        share = MOST_FOR_GUESSES * SCALE / (neither + first + second + both)
+        weight_1, weight_2 = (share * first).astype(np.int32), (share * (second + both)).astype(np.int32)
+        self._weights = (SCALE - weight_1 - weight_2) // int(self._frequencies.sum()), weight_1, weight_2
 
     def predict(self) -> None:
         """Get ready for the next symbol."""
-        if len(self._new_symbols) >= max(self._n_settled, 32):
+        if self._n_steps.bit_count() <= 1:
             self._catch_up()
-        self._slot_1 = self._last.astype(np.intp)
-        self._slot_2 = (self._first_slots + (self._last_but_one * 1237 + self._last & ORDER_2_SLOTS - 1)).astype(np.intp)
-        self._guess_1, self._guess_2 = self._after_one.take(self._slot_1), self._after_two.take(self._slot_2)
-        self._situation = self._first_situations + self._history + (self._guess_1 == self._guess_2)
-        self._unit, self._weight_1, self._weight_2 = self._weights.take(self._situation, axis=1)
+        self._guess_1, self._guess_2 = self._after_one.take(self._context_1), self._after_two.take(self._context_2)
+        self._situation = self._history + (self._guess_1 == self._guess_2).view(np.uint8)
+        situation = self._situation.astype(np.int64)
+        self._unit, self._weight_1, self._weight_2 = (weights.take(situation) for weights in self._weights)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
-        """The symbols whose intervals hold these points of the scale. A guess's weight lies at its interval's start."""
+        """The symbols whose intervals hold these points of the scale. A guess's weight starts its interval."""
         if self._symbol_at is None:
-            self._symbol_at = np.arange(len(self._counts), dtype=np.int32).repeat(self._counts)
-        in_order = self._guess_1 <= self._guess_2
+            self._symbol_at = np.arange(len(self._counts), dtype=np.int32).repeat(self._frequencies)
+        in_order, zeros = self._guess_1 <= self._guess_2, np.zeros_like(points)
         past_1 = points - self._below.take(self._guess_1) * self._unit - self._weight_2 * ~in_order
         past_2 = points - self._below.take(self._guess_2) * self._unit - self._weight_1 * in_order
-        guessed = np.minimum(np.maximum(past_1, 0), self._weight_1) + np.minimum(np.maximum(past_2, 0), self._weight_2)
-        return self._symbol_at.take(((points - guessed) / self._unit).astype(np.int32) + self._first_counts)
+        points = points - np.minimum(np.maximum(past_1, zeros), self._weight_1)
+        points -= np.minimum(np.maximum(past_2, zeros), self._weight_2)
+        return self._symbol_at.take((points / self._unit).astype(np.int32))
 
     def learn(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take in the symbols that came; return the start and size of their intervals on the scale."""
-        right_1, right_2 = (self._guess_1 == symbols).astype(np.int32), (self._guess_2 == symbols).astype(np.int32)
-        starts = self._below.take(symbols) * self._unit
+        right_1, right_2, wide = self._guess_1 == symbols, self._guess_2 == symbols, symbols.astype(np.int64)
+        starts = self._below.take(wide) * self._unit
         starts += self._weight_1 * (self._guess_1 < symbols) + self._weight_2 * (self._guess_2 < symbols)
-        sizes = self._counts.take(symbols) * self._unit + self._weight_1 * right_1 + self._weight_2 * right_2
-        outcome = right_1 + right_2 + right_2
+        sizes = self._frequencies.take(wide) * self._unit + self._weight_1 * right_1 + self._weight_2 * right_2
+        outcome = right_1.view(np.uint8) + 2 * right_2.view(np.uint8)
         self._new_symbols.append(symbols)
-        self._new_outcomes.append(self._situation * 4 + outcome)
-        self._history = self._history * 4 + outcome + outcome & SITUATIONS - 1
-        self._after_one[self._slot_1] = self._after_two[self._slot_2] = symbols
-        self._last_but_one, self._last = self._last, symbols
+        self._new_outcomes.append(4 * self._situation + outcome)
+        self._history = (4 * self._history + 2 * outcome) & (SITUATIONS - 1)
+        # Where lanes share a context, the last of them is remembered.
+        self._after_one[self._context_1] = self._after_two[self._context_2] = symbols
+        self._context_1, self._context_2 = wide, (self._context_1 * 40_503 + wide) & (ORDER_2_SLOTS - 1)
+        self._n_steps += 1
         return starts, sizes
 
 
-def _ended_lanes(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """For each step, the lanes whose blocks have ended. They code the whole scale, which takes no bits."""
-    step = 0
-    for length in np.unique(lengths).tolist():
-        yield from [np.flatnonzero(lengths <= step)] * (length - step)
-        step = length
+def _encode_lanes(mixer: _Mixer, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From symbols by step and lane, each lane's number of words, and all words."""
+    n_steps, n_lanes = symbols.shape
+    low, width = np.zeros(n_lanes, np.int64), np.full(n_lanes, 1 << (WORD_BITS + LOW_BITS))
+    words, cursor = np.zeros((n_steps + 2) * n_lanes, np.int64), np.arange(n_lanes)
 
+    def settle(lanes: np.ndarray) -> None:
+        lows, at = low[lanes], cursor[lanes]
+        words[at], cursor[lanes] = lows >> LOW_BITS, at + n_lanes
+        low[lanes] = (lows & ((1 << LOW_BITS) - 1)) << WORD_BITS
 
-def _encode_lanes(mixer: _Mixer, symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    lanes = np.arange(len(lengths))
-    low, width = np.zeros(len(lanes), np.int64), np.full(len(lanes), 1 << WORD_BITS + LOW_BITS)
-    owners, words = [], []
-
-    def settle(chosen: np.ndarray) -> None:
-        lows = low[chosen]
-        owners.append(chosen.astype(np.min_scalar_type(len(lanes))))
-        words.append(lows >> LOW_BITS)
-        low[chosen] = (lows & (1 << LOW_BITS) - 1) << WORD_BITS
-
-    for column, ended in zip(symbols.T, _ended_lanes(lengths)):
+    for step in symbols:
         mixer.predict()
-        starts, sizes = mixer.learn(column + mixer.firsts)
-        starts[ended], sizes[ended] = 0, SCALE
+        starts, sizes = mixer.learn(step)
         width >>= SCALE_BITS
         low += width * starts
         width *= sizes
-        (narrow,) = (width < 1 << LOW_BITS).nonzero()
+        narrow = np.flatnonzero(width < (1 << LOW_BITS))
         settle(narrow)
         width[narrow] <<= WORD_BITS
-    settle(lanes)
-    settle(lanes)
-
-    owners = np.concatenate(owners)
-    words = np.concatenate(words)[owners.argsort(kind="stable")]
-    carrying = np.flatnonzero(words >> WORD_BITS)
-    while len(carrying):
-        words[carrying] -= 1 << WORD_BITS
-        words[carrying - 1] += 1
-        carrying = carrying[words[carrying - 1] >> WORD_BITS > 0] - 1
-    return np.split(words.astype("<u4"), np.bincount(owners).cumsum()[:-1])
-
-
-def _decode_lanes(mixer: _Mixer, codes: Sequence[np.ndarray], lengths: np.ndarray) -> np.ndarray:
-    words, spare = np.concatenate(codes).astype(np.int64), WORD_BITS - LOW_BITS
-    cursor = offsets_of([len(code) for code in codes])[:-1] + 1
-    above_low = words[cursor - 1] << LOW_BITS | words[cursor] >> spare
-    words = (words[:-1] & (1 << spare) - 1) << LOW_BITS | words[1:] >> spare
-    width = np.full(len(lengths), 1 << WORD_BITS + LOW_BITS)
-    symbols = np.empty((lengths.max(), len(lengths)), np.uint16)
-    for row, ended in zip(symbols, _ended_lanes(lengths)):
+    for _ in range(2):
+        settle(np.arange(n_lanes))
+
+    n_words = cursor // n_lanes
+    words = words.reshape(-1, n_lanes)[: n_words.max()]
+    for place in range(len(words) - 1, 0, -1):
+        words[place - 1] += words[place] >> WORD_BITS
+    return n_words.astype("<u2"), words.astype("<u4").T[np.arange(len(words)) < n_words[:, None]]
+
+
+def _decode_lanes(mixer: _Mixer, n_words: np.ndarray, words: np.ndarray, n_steps: int) -> np.ndarray:
+    words, spare, cursor = words.astype(np.int64), WORD_BITS - LOW_BITS, offsets_of(n_words)[:-1] + 1
+    above_low = (words[cursor - 1] << LOW_BITS) | (words[cursor] >> spare)
+    words = ((words[:-1] & ((1 << spare) - 1)) << LOW_BITS) | (words[1:] >> spare)
+    width = np.full(len(n_words), 1 << (WORD_BITS + LOW_BITS))
+    symbols = np.empty((n_steps, len(n_words)), np.int32)
+    for step in symbols:
         mixer.predict()
         width >>= SCALE_BITS
-        found = mixer.symbols_at((above_low // width).astype(np.int32))
-        row[:] = found - mixer.firsts
-        starts, sizes = mixer.learn(found)
-        sizes[ended] = SCALE
+        step[:] = mixer.symbols_at((above_low // width).astype(np.int32))
+        starts, sizes = mixer.learn(step)
         above_low -= width * starts
         width *= sizes
-        (narrow,) = (width < 1 << LOW_BITS).nonzero()
+        narrow = np.flatnonzero(width < (1 << LOW_BITS))
         at = cursor[narrow]
-        above_low[narrow], cursor[narrow] = above_low[narrow] << WORD_BITS | words[at], at + 1
+        above_low[narrow], cursor[narrow] = (above_low[narrow] << WORD_BITS) | words[at], at + 1
         width[narrow] <<= WORD_BITS
-    return symbols.T
+    return symbols
+
+
+def _lanes_and_steps(n_ids: int) -> tuple[int, int]:
+    n_lanes = math.ceil(n_ids / LANE_IDS)
+    return n_lanes, math.ceil(n_ids / n_lanes)
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A contiguous transpose, made in strips that fit the cache."""
+    return np.concatenate([strip.T.copy() for strip in np.split(matrix, range(32, len(matrix), 32))], axis=1)
 
 
-def _pack(ids: np.ndarray, alphabet: np.ndarray, code: np.ndarray) -> bytes:
-    full_bytes, rests = np.divmod(np.diff(alphabet, prepend=0), 255)
-    ends = np.cumsum(full_bytes + 1)
-    gaps = np.full(ends[-1], 255, np.uint8)
-    gaps[ends - 1] = rests
-    body = struct.pack(HEADER, len(ids), zlib.crc32(ids), len(gaps)) + gaps.tobytes() + code.tobytes()
+def encode_block(ids: np.ndarray) -> bytes:
+    """Code an array of at least one packed token id. It takes about 30 bytes of memory per id."""
+    if not len(ids) or ids.max() >= ID_LIMIT:
+        raise ValueError(f"A block needs at least one id, and ids must be below {ID_LIMIT}")
+    occurs = np.zeros(ids.max() + 1, bool)
+    occurs[ids] = True
+    n_lanes, n_steps = _lanes_and_steps(len(ids))
+    symbols = np.pad((occurs.cumsum(dtype=np.int32) - 1)[ids], (0, n_lanes * n_steps - len(ids)))
+    n_words, words = _encode_lanes(_Mixer(occurs.sum(), n_lanes), _transposed(symbols.reshape(n_lanes, n_steps)))
+    alphabet = zlib.compress(np.packbits(occurs))
+    body = b"".join([struct.pack(HEADER, len(ids), zlib.crc32(ids), len(alphabet)), alphabet, n_words, words])
     return zlib.crc32(body).to_bytes(4, "little") + body
 
 
-def _unpack(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
-    body, gaps_at = block[4:], struct.calcsize(HEADER)
-    if len(body) < gaps_at or int.from_bytes(block[:4], "little") != zlib.crc32(body):
+def decode_block(block: bytes) -> np.ndarray:
+    """The packed ids of a block. Its bytes are checked before decoding, and the ids after it."""
+    body, header_size = memoryview(block)[4:], struct.calcsize(HEADER)
+    if len(body) < header_size or int.from_bytes(block[:4], "little") != zlib.crc32(body):
         raise CorruptBlock("A block of token ids is damaged")
-    n_ids, checksum, n_gaps = struct.unpack_from(HEADER, body)
-    gaps = np.frombuffer(body, np.uint8, n_gaps, gaps_at)
-    return n_ids, checksum, gaps.cumsum(dtype=TOKEN_ID)[gaps < 255], np.frombuffer(body, "<u4", -1, gaps_at + n_gaps)
-
-
-def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Code some arrays of 1 to 65,536 packed token ids."""
-    lengths = np.array([len(ids) for ids in blocks])
-    if not 0 < lengths.min() <= lengths.max() <= MAX_BLOCK_IDS:
-        raise ValueError(f"A block holds 1 to {MAX_BLOCK_IDS} ids")
-    symbols, alphabets = np.zeros((len(blocks), lengths.max() + 1), np.uint16), []
-    symbol_of = np.zeros(max(ids.max() for ids in blocks) + 1, np.uint16)
-    for lane, ids in zip(symbols, blocks):
-        occurs, ids = np.zeros(len(symbol_of), bool), ids.astype(np.intp)
-        occurs[ids] = True
-        alphabets.append(np.flatnonzero(occurs))
-        symbol_of[alphabets[-1]] = np.arange(len(alphabets[-1]))
-        lane[: len(ids)] = symbol_of.take(ids)
-    codes = _encode_lanes(_Mixer(np.array([len(alphabet) for alphabet in alphabets])), symbols, lengths)
-    return list(map(_pack, blocks, alphabets, codes))
-
-
-def decode_blocks(blocks: Sequence[bytes]) -> Iterator[np.ndarray]:
-    """The packed ids of some blocks. Their bytes are checked before decoding, and the ids after it."""
-    lengths, checksums, alphabets, codes = zip(*map(_unpack, blocks))
-    symbols = _decode_lanes(_Mixer(np.array([len(alphabet) for alphabet in alphabets])), codes, np.array(lengths))
-    for lane, length, checksum, alphabet in zip(symbols, lengths, checksums, alphabets):
-        ids = alphabet.take(lane[:length])
-        if zlib.crc32(ids) != checksum:
-            raise CorruptBlock("A block of token ids decodes to other ids than were written")
-        yield ids
+    n_ids, checksum, alphabet_size = struct.unpack_from(HEADER, body)
+    bitmap, code = zlib.decompress(body[header_size:][:alphabet_size]), body[header_size + alphabet_size :]
+    alphabet = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8))).astype(TOKEN_ID)
+    n_lanes, n_steps = _lanes_and_steps(n_ids)
+    n_words, words = np.frombuffer(code, "<u2", n_lanes), np.frombuffer(code[2 * n_lanes :], "<u4")
+    ids = alphabet[_transposed(_decode_lanes(_Mixer(len(alphabet), n_lanes), n_words, words, n_steps)).ravel()[:n_ids]]
+    if zlib.crc32(ids) != checksum:
+        raise CorruptBlock("A block of token ids decodes to other ids than were written")
+    return ids

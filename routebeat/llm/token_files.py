@@ -1,14 +1,15 @@
 """A corpus as compressed token ids, in the order of doc_id.
 
-Each file holds one range of ids as a series of *frames*. A frame is a few hundred whole documents: their ids and
-lengths, and their tokens in a row, cut into the blocks of `range_coder`. Frames are stored as the rows of a Parquet
-table, so that Spark commits the files on any file system, and a reader skips frames by their first and last id.
+Each file holds one range of ids as a series of *frames*. A frame is some megabytes of whole documents: their ids
+and lengths, and their tokens as a block of `range_coder`, or as several if a document is huge. Frames are the rows of
+a Parquet table, so that Spark commits the files on any file system and a reader skips frames by their first and
+last id.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from routebeat.functions import named
 from routebeat.llm.batches import binary_array, broadcast_with_code, bytes_of, gathered, offsets_of, slabs
 from routebeat.llm.frames import TEXT_BYTES
-from routebeat.llm.range_coder import decode_blocks, encode_blocks
-from routebeat.llm.words import TOKEN_ID, WordCache
+from routebeat.llm.range_coder import decode_block, encode_block
+from routebeat.llm.words import TOKEN_ID, Encoder, WordCache
 from routebeat.sinks.tables import table_path, write_table
 
 TABLE = "token_frames"
@@ -33,14 +34,11 @@ FRAME_SCHEMA = (
 )
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, packed_ids binary"
 
-BLOCK_IDS = 1 << 13
-FRAME_IDS = 1 << 19
-# How many ids a task codes in step: more are faster, and take about 15 bytes of memory each.
-CODED_IDS = 1 << 23
-TEXT_SLAB_BYTES = 1 << 23
-WORDS_PER_CALL = 512
+FRAME_IDS = 1 << 21
+MAX_BLOCK_IDS = 1 << 22
+TEXT_SLAB_BYTES = 12 << 20
+CACHED_WORDS = 1_000_000
 
-Encoder = Callable[[pa.Array], pa.Array]
 Document = tuple[int | None, np.ndarray]
 
 
@@ -59,37 +57,28 @@ def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
     )
 
 
-class _LibraryEncoder:
-    """A tokenizer of the `tokenizers` library that takes special tokens' strings as text and never cuts a text."""
+def load_encoder(tokenizer_path: str) -> Encoder:
+    """A `tokenizer.json` of the `tokenizers` library, behind a cache of words where that changes no id.
 
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    It never cuts or pads a text, adds no special tokens, and takes their strings as ordinary text.
+    """
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def _encode(self, inputs: Iterable, **options: bool) -> list[np.ndarray]:
+    def encode(texts: pa.Array) -> pa.Array:
         # This setting is lost when a tokenizer is sent to an executor.
-        self.tokenizer.encode_special_tokens = True
-        encode = self.tokenizer.encode_batch_fast
-        return [np.array(encode([one], add_special_tokens=False, **options)[0].ids, TOKEN_ID) for one in inputs]
-
-    def encode_texts(self, texts: pa.Array) -> pa.Array:
-        return pa.array([ids.tobytes() for ids in self._encode(texts.cast(pa.string()).to_pylist())], pa.binary())
-
-    def encode_words(self, words: pa.Array) -> pa.Array:
-        """Many words go into one call, and the lengths of the tokens tell where each word's ids end."""
-        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids = np.concatenate(self._encode(itertools.batched(strings, WORDS_PER_CALL), is_pretokenized=True))
-        return binary_array(ids, offsets_of(self._token_bytes[ids]).searchsorted(bytes_of(words)[1]))
+        tokenizer.encode_special_tokens = True
+        strings = texts.cast(pa.string()).to_pylist()
+        encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in strings)
+        return pa.array([np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings], pa.binary())
 
-
-def load_encoder(tokenizer_path: str) -> Encoder:
-    """From a `tokenizer.json`, a function from texts to packed ids; with a cache of words where that is exact."""
-    library = _LibraryEncoder(tokenizer_path)
-    return WordCache(library.encode_words) if _splits_by_pattern(library.tokenizer) else library.encode_texts
+    if not _splits_by_pattern(tokenizer):
+        return encode
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return WordCache(encode, token_bytes, CACHED_WORDS)
 
 
 def _documents(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int) -> Iterator[Document]:
@@ -102,7 +91,7 @@ def _documents(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int)
 
 
 def _frames(documents: Iterable[Document]) -> Iterator[dict]:
-    """The frames of one file, with their blocks not yet coded."""
+    """The frames of one file."""
     start = 0
     for group in gathered(documents, lambda document: len(document[1]), FRAME_IDS):
         doc_ids, tokens = zip(*group)
@@ -114,19 +103,11 @@ def _frames(documents: Iterable[Document]) -> Iterator[dict]:
             "last_id": max(known, default=None),
             "doc_ids": doc_ids,
             "lengths": list(map(len, tokens)),
-            "blocks": np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS)),
+            "blocks": list(map(encode_block, np.array_split(ids, math.ceil(len(ids) / MAX_BLOCK_IDS)))),
         }
         start += len(ids)
 
 
-def _recoded(frames: Iterable[dict], code: Callable[[list], Iterable]) -> Iterator[dict]:
-    """The frames with their blocks encoded or decoded, those of many frames at once."""
-    for group in gathered(frames, lambda frame: frame["n_tokens"], CODED_IDS):
-        blocks = iter(code([block for frame in group for block in frame["blocks"]]))
-        for frame in group:
-            yield frame | {"blocks": list(itertools.islice(blocks, len(frame.pop("blocks"))))}
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Encode every text, append `end_id`, and write all ids to the table `token_frames` inside `folder`.
 
@@ -138,7 +119,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     arrow_schema = to_arrow_schema(schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in _recoded(_frames(_documents(batches, encoder.value, end_id)), encode_blocks):
+        for frame in _frames(_documents(batches, encoder.value, end_id)):
             yield pa.RecordBatch.from_pylist([frame], arrow_schema)
 
     by_id = F.asc_nulls_last("doc_id")
@@ -161,11 +142,10 @@ def read_token_files(spark: SparkSession, folder: str, id_range: tuple[int, int]
     arrow_schema = to_arrow_schema(StructType.fromDDL(DOCUMENT_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = (frame.as_py() for batch in batches for frame in batch.to_struct_array())
-        for frame in _recoded(stored, decode_blocks):
+        for frame in (stored.as_py() for batch in batches for stored in batch.to_struct_array()):
             offsets = offsets_of(frame["lengths"])
             starts = frame["file_start"] + frame["start_in_file"] + offsets[:-1]
-            ids = binary_array(np.concatenate(frame["blocks"]), offsets)
+            ids = binary_array(np.concatenate(list(map(decode_block, frame["blocks"]))), offsets)
             yield pa.record_batch([frame["doc_ids"], starts, frame["lengths"], ids], arrow_schema)
 
     documents = frames.join(F.broadcast(file_starts), "file_no").mapInArrow(read, DOCUMENT_SCHEMA)

@@ -8,53 +8,80 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from routebeat.llm.batches import binary_array, bytes_of
+from routebeat.llm.batches import binary_array, bytes_of, offsets_of
 
 # The pattern by which the GPT-2 family of byte-level vocabularies splits a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Token ids are passed around packed like this, as one binary value per word or text.
 TOKEN_ID = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
+WORDS_PER_RUN = 256
+# Latin, Greek and Cyrillic end here. Their letters have at most two bytes, and are the same in every library.
+COMMON_SCRIPTS_END = 0x500
+SPACE, OTHER, LETTER = range(3)
 
+# From texts in UTF-8 to the packed ids of each.
+Encoder = Callable[[pa.Array], pa.Array]
 
-def _space_endings() -> np.ndarray:
-    """For every two bytes, whether they can be the end of a text that ends in white space."""
-    endings = np.zeros((256, 256), bool)
-    for space in map(str.encode, filter(str.isspace, map(chr, range(sys.maxunicode + 1)))):
-        endings[space[-2] if len(space) > 1 else slice(None), space[-1]] = True
-    return endings
+
+def _endings() -> np.ndarray:
+    """By a text's last two bytes: whether it may end in white space, surely ends in a letter, or neither."""
+    endings = np.full((256, 256), OTHER, np.uint8)
+    letters = filter(str.isalpha, map(chr, range(COMMON_SCRIPTS_END)))
+    spaces = filter(str.isspace, map(chr, range(sys.maxunicode + 1)))
+    for kind, characters in ((LETTER, letters), (SPACE, spaces)):
+        for encoded in map(str.encode, characters):
+            endings[encoded[-1], encoded[-2] if len(encoded) > 1 else slice(None)] = kind
+    return endings.ravel()
 
 
 class WordCache:
-    """Encodes texts by cutting them into words, and calls `encode_words` only for those that it hasn't met lately.
+    """An `Encoder` that cuts texts into words, and passes to another one only those that it hasn't met lately.
 
-    A word starts at a space or line feed that follows something other than white space. No piece of the pattern
-    reaches across such a place or looks beyond it, so the words' ids in a row are exactly those of the text.
+    A word starts at a space or line feed that follows something other than white space, and at a comma or full stop
+    that follows a letter. No piece of the pattern reaches across such a place or looks beyond it, so the words' ids
+    in a row are exactly those of the text. `token_bytes` is each id's length.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], capacity: int = CACHED_WORDS) -> None:
-        self._encode_words, self._capacity = encode_words, capacity
-        self._space_endings = _space_endings()
+    def __init__(self, encode: Encoder, token_bytes: np.ndarray, capacity: int) -> None:
+        self._encode, self._token_bytes, self._capacity = encode, token_bytes, capacity
+        self._endings = _endings()
         self._words = self._ids = pa.array([], pa.binary())
 
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """For each place in some bytes, and for their end, whether it is safe to cut there."""
+        is_start, later = np.zeros(len(data) + 1, bool), data[2:]
+        is_mark = (later == ord(",")) | (later == ord("."))
+        is_start[2:-1] = is_mark | (later == ord(" ")) | (later == ord("\n"))
+        places = np.flatnonzero(is_start[2:])
+        before = self._endings[np.ndarray(len(later), "<u2", data, strides=(1,))[places]]
+        is_start[2:][places[(before == SPACE) | (is_mark[places] & (before != LETTER))]] = False
+        return is_start
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words are encoded in runs wherever they can't run together. The tokens' lengths tell where each ends."""
+        data, offsets = bytes_of(words)
+        is_break = ~self._word_starts(data)[offsets]
+        is_break[::WORDS_PER_RUN] = True
+        ids = bytes_of(self._encode(binary_array(data, offsets[is_break])))[0].view(TOKEN_ID)
+        return binary_array(ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets))
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and the texts' offsets among them."""
         data, offsets = bytes_of(texts)
-        is_start = np.zeros(len(data) + 1, bool)
-        np.logical_or(data[2:] == ord(" "), data[2:] == ord("\n"), out=is_start[2:-1])
-        spaces = np.flatnonzero(is_start)
-        is_start[spaces[self._space_endings[data[spaces - 2], data[spaces - 1]]]] = False
+        is_start = self._word_starts(data)
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         return binary_array(data, starts), starts.searchsorted(offsets)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text in UTF-8."""
         words, first_words = self._cut(texts)
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        known = numbered.dictionary
-        ids = pa.concat_arrays([self._ids, self._encode_words(known[n_known:])]) if len(known) > n_known else self._ids
-        self._words, self._ids = (known, ids) if len(known) <= self._capacity else (pa.array([], pa.binary()),) * 2
-        data, offsets = bytes_of(ids.take(numbered.indices[n_known:]))
+        if not len(words):
+            return texts
+        if len(self._words) > self._capacity:
+            # Common words tend to be met early, so the first half stays.
+            self._words, self._ids = self._words[: self._capacity // 2], self._ids[: self._capacity // 2]
+        numbered = pa.chunked_array([self._words, words]).dictionary_encode().chunks[-1]
+        if len(new := numbered.dictionary[len(self._words) :]):
+            self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, self._encode_words(new)])
+        data, offsets = bytes_of(self._ids.take(numbered.indices))
         return binary_array(data, offsets[first_words])

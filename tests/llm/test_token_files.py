@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from routebeat.llm import queries, token_files
-from routebeat.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
+from routebeat.llm.range_coder import ID_LIMIT, CorruptBlock, decode_block, encode_block
 from routebeat.llm.words import TOKEN_ID
 from tests.llm.corpora import ODD_TEXTS, frame, prose, texts_by_id, with_clashing_columns
 from tests.support.tables import assert_rows
@@ -25,47 +25,37 @@ def expected_documents(rows, tokenizer_name=queries.TOKENIZER_FILE):
     return [(row[0], start, len(own), np.array(own, TOKEN_ID).tobytes()) for row, start, own in zip(rows, starts, ids)]
 
 
-@pytest.fixture(scope="module")
-def blocks():
-    random = np.random.default_rng(1)
-    sizes = [1, 2, 31, 32, 33, 64, 1000, 5000]
-    drawn = [random.integers(highest, size=size) for size in sizes for highest in (1, 3, 300, 200_000)]
-    return [np.array(ids, TOKEN_ID) for ids in [*drawn, [255] * 5000, [0, 255, 510, 509] * 900, range(4000)]]
+@pytest.mark.parametrize("n_distinct", [1, 3, 300, ID_LIMIT])
+@pytest.mark.parametrize("size", [1, 2, 511, 512, 513, 5000, 300_000])
+def test_a_block_decodes_exactly(size, n_distinct):
+    ids = np.random.default_rng(size).integers(n_distinct, size=size, dtype=TOKEN_ID)
+    assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
-def test_blocks_decode_exactly(blocks):
-    assert all(map(np.array_equal, decode_blocks(encode_blocks(blocks)), blocks))
-
-
-def test_the_largest_block_may_hold_a_surprise_at_its_end():
-    blocks = [np.array([*[7] * (MAX_BLOCK_IDS - 1), 8], TOKEN_ID), np.arange(MAX_BLOCK_IDS, dtype=TOKEN_ID)]
-    assert all(map(np.array_equal, decode_blocks(encode_blocks(blocks)), blocks))
-
-
-def test_a_block_does_not_depend_on_its_neighbours(blocks):
-    together = encode_blocks(blocks)
-    for at in (0, 17, 26):
-        assert encode_blocks([blocks[at]]) == [together[at]]
-        assert np.array_equal(*decode_blocks([together[at]]), blocks[at])
+@pytest.mark.parametrize("usual", [0, 2])
+def test_a_long_run_may_end_in_a_surprise(usual):
+    ids = np.array([*[usual] * 300_000, 1], TOKEN_ID)
+    assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
 def test_each_order_of_context_saves_bits():
+    def bits_per_id(ids):
+        return 8 * len(encode_block(ids.astype(TOKEN_ID))) / len(ids)
+
     random = np.random.default_rng(2)
-    skewed = random.choice(4, 8192, p=[0.91, 0.03, 0.03, 0.03])
-    by_the_last = np.tile(random.permutation(64), 128)
+    assert bits_per_id(random.choice(4, 50_000, p=[0.91, 0.03, 0.03, 0.03])) < 1.3
+    assert bits_per_id(np.tile(random.permutation(61), 800)) < 0.4
     # Every id is followed by every other, but every two by just one.
-    by_the_last_two = np.tile([0, 0, 1, 0, 2, 0, 3, 1, 1, 2, 1, 3, 2, 2, 3, 3], 512)
-    coded = encode_blocks([ids.astype(TOKEN_ID) for ids in (skewed, by_the_last, by_the_last_two)])
-    assert np.all(np.array(list(map(len, coded))) * 8 / 8192 < [1.2, 0.3, 0.15])
+    assert bits_per_id(np.tile([0, 0, 1, 0, 2, 0, 3, 1, 1, 2, 1, 3, 2, 2, 3, 3], 3000)) < 0.3
 
 
 @pytest.mark.parametrize("at", [0, 5, 17, -1])
-def test_damage_is_noticed(blocks, at):
+def test_damage_is_noticed(at):
     # The damage is made up for the test.
-    damaged = bytearray(encode_blocks([blocks[26]])[0])
+    damaged = bytearray(encode_block(np.arange(1000, dtype=TOKEN_ID)))
     damaged[at] ^= 1
     with pytest.raises(CorruptBlock):
-        list(decode_blocks([bytes(damaged)]))
+        decode_block(bytes(damaged))
 
 
 def test_documents_come_back_with_the_librarys_ids(spark, corpus_dir, many_partitions):
@@ -75,7 +65,7 @@ def test_documents_come_back_with_the_librarys_ids(spark, corpus_dir, many_parti
 
 @pytest.mark.parametrize("tokenizer_name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_many_frames_repeated_rows_and_a_range_of_ids(spark, tmp_path, monkeypatch, many_partitions, tokenizer_name):
-    for name, size in {"BLOCK_IDS": 50, "FRAME_IDS": 200, "CODED_IDS": 700}.items():
+    for name, size in {"FRAME_IDS": 200, "MAX_BLOCK_IDS": 150}.items():
         monkeypatch.setattr(token_files, name, size)
     rows = [*enumerate(ODD_TEXTS), *((no, prose(no, no)) for no in range(20, 70)), *[(70, "twice")] * 2, (None, "last")]
     docs = with_clashing_columns(frame(spark, reversed(rows)))
