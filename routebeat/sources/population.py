@@ -22,11 +22,13 @@ def _inhabitants(value: str) -> str:
 
 def _parse(payloads: DataFrame) -> DataFrame:
     # On its own `from_json` takes a lone object for an array and ignores text after the closing bracket.
-    # As the first of two elements of an outer array, the body parses only if it is exactly one array.
-    nested = f"from_json(concat('[', body, ',[]]'), 'array<array<{TOWN_SCHEMA}>>', {STRICT_JSON})"
+    # As the first of two elements of an outer array, the body parses only if it is exactly one array. The second
+    # element holds the body's own hash, so a body can't close the outer array and supply that element itself.
+    sealed = """concat('[', body, ',[{"NN":"', sha2(body, 256), '"}]]')"""
+    is_sealed = "size(nested) = 2 AND get(get(nested, 1), 0).NN = sha2(body, 256)"
     return (
-        payloads.selectExpr("*", f"{nested} AS nested")
-        .selectExpr("*", "if(size(nested) = 2, get(nested, 0), NULL) AS elements")
+        payloads.selectExpr("*", f"from_json({sealed}, 'array<array<{TOWN_SCHEMA}>>', {STRICT_JSON}) AS nested")
+        .selectExpr("*", f"if({is_sealed}, get(nested, 0), NULL) AS elements")
         .selectExpr(
             "payload_id",
             "uf",

@@ -1,10 +1,11 @@
 """Reading archives and station files, compared with brute force."""
 
 import hashlib
+from datetime import datetime
 
 from routebeat.sources import queries
 from tests.support import by_hand
-from tests.support.tables import assert_rows, read_rows
+from tests.support.tables import assert_rows, read_rows, write_inputs
 
 
 def fingerprint(content):
@@ -54,3 +55,10 @@ def test_station_files_are_found_in_the_zips(spark, data_dir, tmp_path):
 
 def test_weather_file_headers(spark, data_dir):
     assert_rows(queries.weather_file_headers(spark, data_dir), by_hand.station_files(data_dir))
+
+
+def test_a_body_cannot_close_the_array_that_it_is_parsed_in(spark, tmp_path):
+    bodies = ['[{},{"V":"1"}]', '[{},{"V":"1"}],[]] junk', '[{},{"V":"1"}],[{"NN":""}]]', '[{},{"V":"1"}] junk']
+    payloads = [(no, "SP", datetime(2026, 5, 1), body) for no, body in enumerate(bodies)]
+    found = queries.population_payload_check(spark, write_inputs(tmp_path, population_payloads=payloads))
+    assert_rows(found.select("payload_id", "status"), enumerate(["ok", "unreadable", "unreadable", "unreadable"]))
