@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from routebeat.analytics import route_sets
-from routebeat.analytics.stops import STOP, passages
 from routebeat.functions import named
+from routebeat.models.marts import STOP, stop_passages
 from routebeat.models.supply import TRIP
 from routebeat.operators import graphs
 from routebeat.operators.joins import lookup_join
@@ -35,7 +35,7 @@ def components(stop_times: DataFrame) -> DataFrame:
 
 def boardings_from_hub(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """How many routes a rider boards to get from the feed's busiest stop to each stop; null if none lead there."""
-    stops = materialize(passages(stop_times))
+    stops = materialize(stop_passages(stop_times))
     hubs = stops.groupBy("feed_id").agg(*named(hub_stop_id="min_by(stop_id, struct(-n_passagens, stop_id))"))
     trip_routes = trips.select(*TRIP, "route_id").dropna().distinct()
     sets = route_sets.name_sets(trip_routes)

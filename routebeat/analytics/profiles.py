@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from routebeat.analytics.stops import passages
 from routebeat.functions import named
+from routebeat.models.marts import stop_passages
 from routebeat.operators.unions import union_all
 
 # 2^13 registers give a standard error of about 1.2%, and small sets are counted all but exactly.
@@ -49,4 +49,4 @@ def dominant_stops(stop_times: DataFrame, min_share: float) -> DataFrame:
     sketches of all input partitions would have to meet in a single task.
     """
     total = stop_times.selectExpr("count(stop_id)").scalar()
-    return passages(stop_times).withColumn("n_total", total).where(f"n_passagens >= n_total * {min_share}BD")
+    return stop_passages(stop_times).withColumn("n_total", total).where(f"n_passagens >= n_total * {min_share}BD")

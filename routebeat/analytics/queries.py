@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routebeat.analytics import (
     classes,
     connectivity,
+    departures,
     hours,
     markdown,
     network,
@@ -29,7 +30,7 @@ from routebeat.workspace import materialize, new_folder
 SEASON_PERIOD = Period(date(2025, 8, 15), date(2026, 3, 15))
 SERIES_PERIOD = Period(date(2026, 1, 20), date(2026, 2, 20))
 TREND_PERIOD = Period(date(2025, 10, 1), date(2026, 4, 30))
-MAP_STOPS = 1500
+SERVICE_DATE = date(2026, 3, 2)
 
 
 def top_supply_routes(
@@ -135,6 +136,19 @@ def daily_series(
     return trends.within(trends.series(warehouse.mart_supply_daily, warehouse.runs, warehouse.dim_route), period)
 
 
+def route_daily_series(
+    spark: SparkSession,
+    data_dir: str,
+    window: Period = DEFAULT_WINDOW,
+    period: Period | None = TREND_PERIOD,
+    feed_id: int | None = None,
+    route_id: str | None = None,
+) -> DataFrame:
+    """The daily supply of a period for every route, or for one chosen by id, whatever its name."""
+    days = Warehouse.from_folder(spark, data_dir, window.narrowed_to(period)).route_days
+    return trends.route_series(trends.within(days, period), feed_id, route_id)
+
+
 def network_period_trend(
     spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW, period: Period | None = TREND_PERIOD
 ) -> DataFrame:
@@ -166,13 +180,13 @@ def rain_effect_by_day_type(spark: SparkSession, data_dir: str, window: Period =
     return weather.rain_effect(Warehouse.from_folder(spark, data_dir, window).mart_supply_daily)
 
 
-def stop_activity(spark: SparkSession, data_dir: str, limit: int = MAP_STOPS) -> DataFrame:
+def stop_activity(spark: SparkSession, data_dir: str, limit: int = stops.MAP_STOPS) -> DataFrame:
     """The map layer: each feed's busiest stops with coordinates, passages and intensity."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return stops.busiest(warehouse.dim_stop, warehouse.stg_stop_times, limit)
+    return stops.busiest(warehouse.dim_stop, warehouse.stop_passages, limit)
 
 
-def map_center(spark: SparkSession, data_dir: str, limit: int = MAP_STOPS) -> DataFrame:
+def map_center(spark: SparkSession, data_dir: str, limit: int = stops.MAP_STOPS) -> DataFrame:
     """The centre of each feed's map: the median position of its busiest stops."""
     return stops.map_centres(stop_activity(spark, data_dir, limit))
 
@@ -180,7 +194,7 @@ def map_center(spark: SparkSession, data_dir: str, limit: int = MAP_STOPS) -> Da
 def stop_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map of each whole network: passages summed on a grid of 0.01 degrees."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return stops.heat_grid(warehouse.dim_stop, warehouse.stg_stop_times)
+    return stops.heat_grid(warehouse.dim_stop, warehouse.stop_passages)
 
 
 def stop_service_level(spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> DataFrame:
@@ -189,6 +203,20 @@ def stop_service_level(spark: SparkSession, data_dir: str, window: Period = DEFA
     return stops.service_level(warehouse.stg_stop_times, warehouse.patterns, warehouse.service_day_counts, window)
 
 
+def stop_waits(spark: SparkSession, data_dir: str, service_date: date = SERVICE_DATE) -> DataFrame:
+    """One day's departure times at each stop, all routes together, with the longest gap and the mean wait."""
+    day = Warehouse.from_folder(spark, data_dir, Period(service_date, service_date))
+    return departures.stop_waits(day.stg_trips, day.service_day_counts, day.stg_frequencies, day.stg_stop_times)
+
+
+def segment_supply(spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> DataFrame:
+    """The busy and the slow stretches: departures, routes, running time and speed between successive stops."""
+    warehouse = Warehouse.from_folder(spark, data_dir, window)
+    return departures.segment_supply(
+        warehouse.stg_stop_times, warehouse.patterns, warehouse.service_day_counts, warehouse.dim_stop, window
+    )
+
+
 def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts of each network that no trip connects to one another."""
     return connectivity.components(Warehouse.from_folder(spark, data_dir).stg_stop_times)

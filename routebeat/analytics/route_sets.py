@@ -6,6 +6,8 @@ A trip id should belong to one route, but a dirty feed may list it under thousan
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from routebeat.functions import named
@@ -31,15 +33,14 @@ def members(trip_routes: DataFrame, sets: DataFrame) -> DataFrame:
     return lookup_join(trip_routes, sets, TRIP).select(*ROUTE_SET, "route_id").dropna().distinct()
 
 
-def count_routes(served: DataFrame, set_members: DataFrame) -> DataFrame:
-    """From distinct pairs of stop and route set, each stop's number of different routes, as `n_linhas`.
+def count_routes(served: DataFrame, set_members: DataFrame, place: Sequence[str]) -> DataFrame:
+    """From distinct pairs of a place, such as a stop, and a route set, each place's number of routes, as `n_linhas`.
 
-    A stop's largest set counts by its size. Only its other sets are listed, for the routes that they add.
+    A place's largest set counts by its size. Only its other sets are listed, for the routes that they add.
     """
-    stop = ["feed_id", "stop_id"]
-    largest = served.groupBy(*stop).agg(*named(largest="max(struct(n_routes, route_set))"))
-    lesser = lookup_join(served, largest, stop).where("route_set != largest.route_set")
-    listed = lookup_join(lesser, set_members, ROUTE_SET).select(*stop, "largest.route_set", "route_id")
-    added = lookup_join(listed, set_members, [*ROUTE_SET, "route_id"], "left_anti").select(*stop, "route_id").distinct()
-    parts = largest.select(*stop, "largest.n_routes").union(added.selectExpr(*stop, "1"))
-    return parts.groupBy(*stop).agg(*named(n_linhas="coalesce(sum(n_routes), 0)"))
+    largest = served.groupBy(*place).agg(*named(largest="max(struct(n_routes, route_set))"))
+    lesser = lookup_join(served, largest, place).where("route_set != largest.route_set")
+    listed = lookup_join(lesser, set_members, ROUTE_SET).select(*place, "largest.route_set", "route_id")
+    added = lookup_join(listed, set_members, [*ROUTE_SET, "route_id"], "left_anti").select(*place, "route_id")
+    parts = largest.select(*place, "largest.n_routes").union(added.distinct().selectExpr(*place, "1"))
+    return parts.groupBy(*place).agg(*named(n_linhas="coalesce(sum(n_routes), 0)"))

@@ -7,32 +7,29 @@ from pyspark.sql import DataFrame
 from routebeat.analytics import route_sets
 from routebeat.functions import named, rounded
 from routebeat.models.calendars import SERVICE
+from routebeat.models.marts import STOP
 from routebeat.models.supply import TRIP
 from routebeat.operators.joins import lookup_join
-from routebeat.operators.ordering import over, top_per_group
+from routebeat.operators.ordering import over, top_per_group, with_rank
 from routebeat.period import Period
 from routebeat.workspace import materialize
 
-STOP = ("feed_id", "stop_id")
+MAP_STOPS = 1500
 CELL_MICRODEGREES = 10_000
+IS_LOCATED = "stop_lat IS NOT NULL AND stop_lon IS NOT NULL"
 
 
-def passages(stop_times: DataFrame) -> DataFrame:
-    """How many calls name each stop, as `n_passagens`."""
-    return stop_times.where("stop_id IS NOT NULL").groupBy(*STOP).agg(*named(n_passagens="count(*)"))
-
-
-def _with_passages(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
-    return lookup_join(stops.distinct(), passages(stop_times), STOP, "left").fillna(0, ["n_passagens"])
+def _with_passages(stops: DataFrame, passages: DataFrame) -> DataFrame:
+    return lookup_join(stops.distinct(), passages, STOP, "left").fillna(0, ["n_passagens"])
 
 
 def _share_of(value: str, greatest: str) -> str:
     return f"coalesce(try_divide({value}, {greatest}), 0D) AS intensidade"
 
 
-def busiest(dim_stop: DataFrame, stop_times: DataFrame, limit: int) -> DataFrame:
+def busiest(dim_stop: DataFrame, passages: DataFrame, limit: int) -> DataFrame:
     """Each feed's busiest stops that have coordinates, with their passages relative to the busiest one's."""
-    located = _with_passages(dim_stop.where("stop_lat IS NOT NULL AND stop_lon IS NOT NULL"), stop_times)
+    located = _with_passages(dim_stop.where(IS_LOCATED), passages)
     details = ("stop_id", "stop_name", "stop_lat", "stop_lon")
     order = ["n_passagens DESC", *(f"{column} NULLS LAST" for column in details)]
     return top_per_group(located, ["feed_id"], order, limit).selectExpr(
@@ -47,7 +44,21 @@ def map_centres(shown: DataFrame) -> DataFrame:
     )
 
 
-def heat_grid(dim_stop: DataFrame, stop_times: DataFrame) -> DataFrame:
+def whole_map(dim_stop: DataFrame, passages: DataFrame, limit: int) -> DataFrame:
+    """All located stops ranked in their feed, whether they are among the `limit` shown, and the centre of those.
+
+    Each stop must be listed once and have an id, as in a published warehouse.
+    """
+    located = materialize(_with_passages(dim_stop.where(IS_LOCATED), passages).selectExpr("*", "-n_passagens AS quiet"))
+    ranks = with_rank(located, ["feed_id"], ["quiet", "stop_id"], "rank_no")
+    ranked = materialize(ranks.selectExpr(*dim_stop.columns, "n_passagens", "rank_no", f"rank_no <= {limit} AS shown"))
+    peaks = ranked.where("rank_no = 1").selectExpr("feed_id", "n_passagens AS peak")
+    maps = peaks.join(map_centres(ranked.where("shown")), "feed_id", "left")
+    placed = lookup_join(ranked, maps, ["feed_id"], spread_by="stop_id")
+    return placed.selectExpr(*ranked.columns, _share_of("n_passagens", "peak"), "center_lat", "center_lon")
+
+
+def heat_grid(dim_stop: DataFrame, passages: DataFrame) -> DataFrame:
     """The passages of all stops summed in cells of 0.01 degrees, also relative to the feed's busiest cell."""
 
     def cell(degrees: str) -> str:
@@ -55,7 +66,7 @@ def heat_grid(dim_stop: DataFrame, stop_times: DataFrame) -> DataFrame:
 
     placed = dim_stop.where("stop_id IS NOT NULL AND abs(stop_lat) <= 90 AND abs(stop_lon) <= 180").drop("stop_name")
     cells = materialize(
-        _with_passages(placed, stop_times)
+        _with_passages(placed, passages)
         .groupBy("feed_id", *named(cell_lat=cell("stop_lat"), cell_lon=cell("stop_lon")))
         .agg(*named(n_stops="count(*)", peso="sum(n_passagens)"))
     )
@@ -80,5 +91,5 @@ def service_level(stop_times: DataFrame, patterns: DataFrame, service_days: Data
     )
     per_day = rounded(f"coalesce(sum(departures), 0D) / {window.n_days}", 2)
     totals = served.groupBy(*STOP).agg(*named(n_passagens="sum(n_passagens)", partidas_por_dia=per_day))
-    routes = route_sets.count_routes(served, route_sets.members(trip_routes, trips))
+    routes = route_sets.count_routes(served, route_sets.members(trip_routes, trips), STOP)
     return totals.join(routes, list(STOP)).select(*STOP, "n_passagens", "n_linhas", "partidas_por_dia")

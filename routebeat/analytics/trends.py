@@ -33,10 +33,12 @@ def series(daily_mart: DataFrame, runs: DataFrame, dim_route: DataFrame) -> Data
     return union_all([of_routes, of_networks])
 
 
-def route_series(route_days: DataFrame, feed_id: int, route_id: str, period: Period | None = None) -> DataFrame:
-    """One route's departures and headway in order of date. On a stored fact, the filters reach the scan."""
-    of_route = within(route_days, period).where(f"feed_id = {literal(feed_id)} AND route_id = {literal(route_id)}")
-    return of_route.select("data", "n_viagens", "headway_med_min").orderBy("data")
+def route_series(route_days: DataFrame, feed_id: int | None = None, route_id: str | None = None) -> DataFrame:
+    """The days of every route, or of those chosen by id, numbered in `day_no`. The choice reaches the scan."""
+    chosen = [f"{key} = {literal(value)}" for key, value in zip(ROUTE, (feed_id, route_id)) if value is not None]
+    days = route_days.where(" AND ".join(["route_id IS NOT NULL", *chosen]))
+    day_no = f"row_number() {over(ROUTE, ['data'])} AS day_no"
+    return days.selectExpr(*ROUTE, "data", day_no, "n_viagens", "headway_med_min")
 
 
 def half_period_change(days: DataFrame, keys: Sequence[str], supply: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ def _report_period(text: str) -> Period | None:
 
 
 def _trees(text: str) -> TreeSettings:
-    return TreeSettings(n_trees=int(text))
+    return TreeSettings(**dict(zip(("n_trees", "n_partitions"), map(int, text.split(",", 1)))))
 
 
 PERIOD = {"type": _period, "metavar": "START..END"}
@@ -46,7 +46,13 @@ OPTIONS = {
     "period": {**PERIOD, "type": _report_period, "help": "the days to report on; all, unless both ends are given"},
     "cut_date": {"type": date.fromisoformat, "help": "first day that is not trained on"},
     "cut_dates": {"type": date.fromisoformat, "nargs": "+", "help": "first day of each month to score"},
-    "settings": {"type": _trees, "metavar": "N_TREES", "help": "number of boosted trees"},
+    "settings": {"type": _trees, "metavar": "TREES[,PARTITIONS]", "help": "number of trees and of tasks fitting them"},
+    "weekday": {"type": int, "choices": range(1, 8), "help": "day of the week, from 1 for Monday"},
+    "month": {"type": int, "choices": range(1, 13), "help": "month of the year"},
+    "temperature": {"type": float, "help": "the day's mean temperature in °C"},
+    "service_date": {"type": date.fromisoformat, "help": "the day whose timetable is used"},
+    "feed_id": {"type": int, "help": "only this feed"},
+    "route_id": {"help": "only the route with exactly this id"},
     "limit": {"type": int, "help": "rows per feed"},
     "n_classes": {"type": int, "help": "number of classes"},
     "min_share": {"type": float, "help": "least share of all passages"},
@@ -62,35 +68,38 @@ def sql(spark: SparkSession, data_dir: str, query: str, window: Period = DEFAULT
     return spark.sql(query)
 
 
-def _commands() -> dict[str, Job]:
-    return {**all_jobs(), "sql": sql}
+COMMANDS = {**all_jobs(), "sql": sql}
+DESCRIPTION = "Build and query a warehouse of transit supply."
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A sub-command for every job, described by its docstring."""
-    parser = argparse.ArgumentParser(prog="routebeat", description="Build and query a warehouse of transit supply.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in _commands().items():
+def build_parser(
+    jobs: Mapping[str, Job] = COMMANDS, options: Mapping[str, dict] = OPTIONS, purpose: str = DESCRIPTION
+) -> argparse.ArgumentParser:
+    """A sub-command for every job, described by its docstring. `options` says how to read each parameter."""
+    parser = argparse.ArgumentParser(prog="routebeat", description=purpose)
+    commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+        command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
         for option, parameter in list(inspect.signature(job).parameters.items())[2:]:
             flag, required = f"--{option.replace('_', '-')}", parameter.default is parameter.empty
-            command.add_argument(flag, required=required, default=argparse.SUPPRESS, **OPTIONS[option])
+            command.add_argument(flag, required=required, default=argparse.SUPPRESS, **options[option])
         command.add_argument("--save", metavar="DIR", help=f"write the whole result to DIR/{name}.parquet")
         command.add_argument("--local-cores", type=int, metavar="N", help="run on this machine with N cores")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job. Its settings are validated before Spark starts."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("routebeat").setLevel(logging.INFO)
-    name, save_dir = options.pop("job"), options.pop("save")
+    name, job, data_dir, save_dir = map(options.pop, ("name", "job", "data_dir", "save"))
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    result = _commands()[name](build_session(options.pop("local_cores"), settings), **options)
+    result = job(build_session(options.pop("local_cores"), settings), data_dir, **options)
     if save_dir:
         write_table(result, save_dir, name)
     else:

@@ -1,14 +1,7 @@
-"""Gradient-boosted regression trees on the demand features.
-
-Boosting passes over its input once per level of every tree, more than a thousand times. So the training rows
-are read once and folded into weighted cells: rows whose features agree to a few significant bits, with their
-count and mean label. Trees bin their features anyway, and under squared error a cell pulls on every split
-exactly as its rows would. Every row counts, while the number of cells levels off as the data grows.
-"""
+"""Gradient-boosted regression trees, fitted by Spark ML on every training row with its features as they are."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -17,18 +10,19 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from routebeat.demand.features import FEATURES, SEED, TARGET
-from routebeat.functions import named
-from routebeat.session import shuffle_width
-from routebeat.workspace import checkpoint, materialize
+from routebeat.models.supply import ROUTE
+from routebeat.workspace import checkpoint
 
-# The resolution of the continuous features. Rounding to it usually moves demand by 1%; its noise is 5%.
-SIGNIFICANT_BITS = {"n_viagens": 6, "precipitacao_total_mm": 2, "temperatura_media_c": 4}
-CELLS_PER_TASK = 50_000
+ROW_KEY = (*ROUTE, "data")
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size of the ensemble. `subsample` is the share of the cells, and so of the rows, that each tree sees."""
+    """The size of the ensemble. `subsample` is the share of the rows that each tree sees.
+
+    Each tree draws those by their position, so the number of partitions is part of the model and not left to the
+    session. It is also the fit's parallelism: allow one partition for every few million rows.
+    """
 
     n_trees: int = 200
     max_depth: int = 6
@@ -36,6 +30,7 @@ class TreeSettings:
     subsample: float = 0.9
     max_bins: int = 256
     seed: int = SEED
+    n_partitions: int = 8
 
 
 DEFAULT_TREES = TreeSettings()
@@ -49,32 +44,22 @@ class Fit:
     n_train: int
 
 
-def _on_grid(feature: str) -> str:
-    if feature not in SIGNIFICANT_BITS:
-        return feature
-    step = f"pow(2, floor(log2(greatest(abs({feature}), 1))) - {SIGNIFICANT_BITS[feature] - 1})"
-    return f"rint({feature} / {step}) * {step}"
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
 
-def fold_into_cells(labelled: DataFrame) -> DataFrame:
-    """The rows' cells with `n_rows` and `label_tenths`, a whole-numbered sum that no order of adding changes."""
-    cells = labelled.groupBy(*named(**{feature: _on_grid(feature) for feature in FEATURES}))
-    return cells.agg(*named(n_rows="count(*)", label_tenths=f"sum(rint({TARGET} * 10))"))
+def training_examples(train: DataFrame, n_partitions: int) -> DataFrame:
+    """Every row's `features` and `label`, in a layout that depends on nothing but the rows' keys."""
+    laid_out = train.repartition(n_partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
+    return checkpoint(_assembler().transform(laid_out).selectExpr("features", f"{TARGET} AS label"))
 
 
 def fit_trees(train: DataFrame, settings: TreeSettings = DEFAULT_TREES) -> Fit | None:
     """Fit the trees to labelled rows; None if there are none. Equal rows and settings give the same model."""
-    cells = materialize(fold_into_cells(train))
-    n_cells, n_train = cells.selectExpr("count(*)", "sum(n_rows)").first()
-    if not n_cells:
+    n_train = train.count()
+    if not n_train:
         return None
-    # Each tree draws its sample by position, so the layout must depend on nothing but the cells themselves.
-    n_tasks = min(math.ceil(n_cells / CELLS_PER_TASK), shuffle_width(cells.sparkSession))
-    laid_out = cells.repartition(n_tasks, *FEATURES).sortWithinPartitions(*FEATURES)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    examples = assembler.transform(laid_out).selectExpr("features", "label_tenths / n_rows / 10 AS label", "n_rows")
     trees = GBTRegressor(
-        weightCol="n_rows",
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
@@ -82,7 +67,7 @@ def fit_trees(train: DataFrame, settings: TreeSettings = DEFAULT_TREES) -> Fit |
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    return Fit(PipelineModel([assembler, trees.fit(checkpoint(examples))]), n_train)
+    return Fit(PipelineModel([_assembler(), trees.fit(training_examples(train, settings.n_partitions))]), n_train)
 
 
 def predict(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from routebeat.models.dimensions import day_attributes
 from routebeat.models.supply import ROUTE
 from routebeat.operators.joins import lookup_join
 from routebeat.period import Period
+from routebeat.workspace import materialize
 
 # The model's inputs, in the order in which it takes them, and its label.
 FEATURES = (
@@ -71,7 +72,7 @@ def route_day_features(warehouse: Warehouse) -> DataFrame:
     """
     weather = _weather_by_weekday(warehouse.dim_weather, warehouse.feeds, warehouse.window)
     runs = warehouse.runs.selectExpr("*", "weekday(first_date) AS day_no")
-    days = runs_to_days(lookup_join(runs, weather, ["feed_id", "day_no"], "left"))
+    days = runs_to_days(lookup_join(runs, weather, ["feed_id", "day_no"], "left", spread_by="route_id"))
     return days.selectExpr("*", f"get(weeks, {_week_no(warehouse.window)}) AS weather").selectExpr(
         *ROUTE,
         "data",
@@ -107,3 +108,8 @@ def split(labelled: DataFrame, cut_date: date = CUT_DATE) -> tuple[DataFrame, Da
 def labelled_days(warehouse: Warehouse, seed: int = SEED) -> DataFrame:
     """Every fact row with its features and its label."""
     return with_label(route_day_features(warehouse), seed)
+
+
+def stored_labelled_days(warehouse: Warehouse, seed: int = SEED) -> DataFrame:
+    """`labelled_days`, computed once for the several passes of fitting and scoring."""
+    return materialize(labelled_days(warehouse, seed))

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebeat.demand import baselines, features, scenarios, training
 from routebeat.demand.boosting import DEFAULT_TREES, TreeSettings
-from routebeat.demand.features import CUT_DATE, TARGET
+from routebeat.demand.features import CUT_DATE, TARGET, USUAL_TEMPERATURE
 from routebeat.demand.training import obtain_model
 from routebeat.models import Warehouse
 from routebeat.models.supply import ROUTE
 from routebeat.period import DEFAULT_WINDOW, Period
-from routebeat.workspace import materialize, new_folder
+from routebeat.workspace import new_folder
 
 BACKTEST_CUTS = (date(2026, 1, 1), date(2026, 3, 1), date(2026, 5, 1))
 # A backtest fits one model per cut, so it takes fewer trees with larger steps.
@@ -73,7 +73,7 @@ def train_demand_model(
     settings: TreeSettings = DEFAULT_TREES,
 ) -> DataFrame:
     """Train the baseline and the boosted model, log both runs, save the boosted one and tell which is better."""
-    labelled = features.labelled_days(_reused_warehouse(spark, data_dir, window), settings.seed)
+    labelled = features.stored_labelled_days(Warehouse.from_folder(spark, data_dir, window), settings.seed)
     _, comparison = training.train_and_compare(labelled, output_dir or new_folder(spark, "model"), settings, cut_date)
     return comparison
 
@@ -86,7 +86,7 @@ def demand_backtest(
     settings: TreeSettings = BACKTEST_TREES,
 ) -> DataFrame:
     """Compare baseline and boosted model month by month, always training on earlier days only."""
-    labelled = materialize(features.labelled_days(Warehouse.from_folder(spark, data_dir, window), settings.seed))
+    labelled = features.stored_labelled_days(Warehouse.from_folder(spark, data_dir, window), settings.seed)
     return training.backtest(labelled, cut_dates, settings)
 
 
@@ -153,7 +153,27 @@ def rain_sensitivity(
     window: Period = DEFAULT_WINDOW,
     model_dir: str | None = None,
     settings: TreeSettings = DEFAULT_TREES,
+    weekday: int = 1,
+    month: int = 6,
+    temperature: float = USUAL_TEMPERATURE,
 ) -> DataFrame:
-    """Every route's predicted demand on a mild Monday in June, as the day's rain goes from 0 to 60 mm."""
+    """Every route's predicted demand as a day's rain goes from 0 to 60 mm, by default on a mild Monday in June."""
+    day = scenarios.Day(weekday, month, temperature)
     warehouse = _reused_warehouse(spark, data_dir, window)
-    return scenarios.rain_curves(warehouse.mart_supply_route, obtain_model(warehouse, model_dir, output_dir, settings))
+    model = obtain_model(warehouse, model_dir, output_dir, settings)
+    return scenarios.route_rain_curves(warehouse.mart_supply_route, model, day)
+
+
+def scenario_rain_curves(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: Period = DEFAULT_WINDOW,
+    model_dir: str | None = None,
+    settings: TreeSettings = DEFAULT_TREES,
+) -> DataFrame:
+    """For each what-if request, the demand from 0 to 60 mm of rain at its own route, weekday, month and temperature."""
+    warehouse = _reused_warehouse(spark, data_dir, window)
+    requests = warehouse.raw("demand_scenarios").dropDuplicates(["scenario_id"])
+    model = obtain_model(warehouse, model_dir, output_dir, settings)
+    return scenarios.request_rain_curves(requests, scenarios.named_routes(warehouse), model)

@@ -10,17 +10,15 @@ Every run saves under a new id. A run that stops halfway therefore never damages
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from routebeat.demand import boosting
-from routebeat.sinks import files
+from routebeat.sinks import versions
 from routebeat.sinks.tables import append_rows, table_path
 from routebeat.sources.tables import local_table
 
@@ -54,11 +52,6 @@ class SavedModel:
         return boosting.predict(self.pipeline, rows)
 
 
-def new_run_id() -> str:
-    """An id that sorts after those of earlier runs."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-
 def _model_path(folder: str, run_id: str) -> str:
     return f"{folder}/models/{run_id}"
 
@@ -78,13 +71,12 @@ def publish_model(spark: SparkSession, pipeline: PipelineModel, folder: str, met
     """Write the metadata of a saved pipeline, which makes it the folder's current model."""
     path = _model_path(folder, metadata["run_id"])
     local_table(spark, METADATA_SCHEMA, [metadata]).write.json(f"{path}/metadata")
-    files.create_marker(spark, f"{path}/_published")
+    versions.publish(spark, path)
     return SavedModel(path, pipeline, _read_metadata(spark, path))
 
 
 def _current_path(spark: SparkSession, folder: str) -> str | None:
-    paths = (_model_path(folder, run_id) for run_id in reversed(files.list_names(spark, f"{folder}/models")))
-    return next((path for path in paths if files.exists(spark, f"{path}/_published")), None)
+    return versions.current(spark, f"{folder}/models")
 
 
 def has_model(spark: SparkSession, folder: str) -> bool:

@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from routebeat.analytics.routes import ROUTE_NAME, routes_by_name, typical_supply, with_typical_supply
-from routebeat.demand.features import USUAL_TEMPERATURE, weather_features
+from routebeat.demand.features import weather_features
 from routebeat.demand.registry import SavedModel
 from routebeat.functions import finite, literal
 from routebeat.models import Warehouse
 from routebeat.models.supply import ROUTE
 from routebeat.operators.joins import lookup_join
+from routebeat.session import shuffle_width
 
 RAIN_STEPS_MM = tuple(range(0, 61, 5))
 
 
+@dataclass(frozen=True)
+class Day:
+    """The kind of day that a rain curve is drawn for: its ISO weekday, its month and its mean temperature."""
+
+    weekday: int
+    month: int
+    temperature: float
+
+    def __post_init__(self) -> None:
+        if self.weekday not in range(1, 8) or self.month not in range(1, 13) or not math.isfinite(self.temperature):
+            raise ValueError(f"{self} needs a weekday from 1 to 7, a month from 1 to 12 and a finite temperature")
+
+
 def named_routes(warehouse: Warehouse) -> DataFrame:
     """What a request can ask for: each route name with the route that it stands for and its typical supply."""
     return with_typical_supply(routes_by_name(warehouse.dim_route), warehouse.mart_supply_route)
@@ -51,21 +67,35 @@ def answers(requests: DataFrame, routes: DataFrame, model: SavedModel | None) ->
     return with_demand(request_features(requests, routes), model).select("scenario_id", *ROUTE, "n_viagens", "demanda")
 
 
-def rain_curves(
-    route_mart: DataFrame,
-    model: SavedModel | None,
-    rain_steps: Sequence[int] = RAIN_STEPS_MM,
-    weekday: int = 1,
-    month: int = 6,
-    temperature: float = USUAL_TEMPERATURE,
+def _at_each_rain(days: DataFrame, model: SavedModel | None, rain_steps: Sequence[int]) -> DataFrame:
+    """Rows with all features but the rain, once for each amount `precipitacao`, with the `demanda` there."""
+    # Scoring is most of the work, so the few bytes that it starts from are dealt out to all cores.
+    rainy = days.repartition(shuffle_width(days.sparkSession)).selectExpr(
+        "*", f"explode({literal(rain_steps)}) AS precipitacao"
+    )
+    weather = weather_features("precipitacao", "temperatura_media_c")
+    return with_demand(rainy.selectExpr("* EXCEPT (temperatura_media_c)", *weather), model)
+
+
+def route_rain_curves(
+    route_mart: DataFrame, model: SavedModel | None, day: Day, rain_steps: Sequence[int] = RAIN_STEPS_MM
 ) -> DataFrame:
     """Every route's predicted demand at each amount of daily rain, all else equal; no rows without a model."""
     routes = typical_supply(route_mart).where("route_id IS NOT NULL" if model else "false")
-    features = routes.selectExpr("*", f"explode({literal(rain_steps)}) AS precipitacao").selectExpr(
+    days = routes.selectExpr(
         *ROUTE,
-        "precipitacao",
         "oferta_tipica AS n_viagens",
-        *_day_features(literal(weekday), literal(month)),
-        *weather_features("precipitacao", f"{float(temperature)}D"),
+        *_day_features(literal(day.weekday), literal(day.month)),
+        f"{float(day.temperature)}D AS temperatura_media_c",
+    )
+    return _at_each_rain(days, model, rain_steps).select(*ROUTE, "precipitacao", "n_viagens", "demanda")
+
+
+def request_rain_curves(
+    requests: DataFrame, routes: DataFrame, model: SavedModel | None, rain_steps: Sequence[int] = RAIN_STEPS_MM
+) -> DataFrame:
+    """For each request that names a known route, the answer at each amount of rain in place of its own."""
+    days = request_features(requests, routes).where("route_id IS NOT NULL").drop("precipitacao_total_mm", "choveu")
+    return _at_each_rain(days, model, rain_steps).select(
+        "scenario_id", "precipitacao", *ROUTE, "n_viagens", "iso_dia_semana", "mes", "temperatura_media_c", "demanda"
     )
-    return with_demand(features, model).select(*ROUTE, "precipitacao", "n_viagens", "demanda")

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebeat.demand import baselines, boosting, registry
 from routebeat.demand.boosting import DEFAULT_TREES, TreeSettings
-from routebeat.demand.features import CUT_DATE, FEATURES, TARGET, labelled_days, split
+from routebeat.demand.features import CUT_DATE, FEATURES, TARGET, split, stored_labelled_days
 from routebeat.demand.registry import SavedModel
 from routebeat.demand.scores import ERRORS
 from routebeat.functions import literal, named
 from routebeat.models import Warehouse
 from routebeat.operators.tasks import map_concurrently
+from routebeat.sinks import versions
 from routebeat.sources.tables import local_table
 from routebeat.workspace import new_folder
 
@@ -44,7 +45,7 @@ def train_boosted(
     fit = boosting.fit_trees(train, settings)
     if fit is None:
         return None
-    run_id = registry.new_run_id()
+    run_id = versions.new_id()
     pipeline = registry.save_pipeline(fit.pipeline, folder, run_id)
     errors = _score(boosting.predict(pipeline, valid))
     run = {"run_id": run_id, "seed": settings.seed, "cut_date": cut_date, "n_train": fit.n_train, **errors}
@@ -68,7 +69,8 @@ def obtain_model(
     spark = warehouse.feeds.sparkSession
     if model_dir:
         return registry.load_model(spark, model_dir)
-    return train_boosted(labelled_days(warehouse, settings.seed), output_dir or new_folder(spark, "model"), settings)
+    labelled = stored_labelled_days(warehouse, settings.seed)
+    return train_boosted(labelled, output_dir or new_folder(spark, "model"), settings)
 
 
 def train_and_compare(

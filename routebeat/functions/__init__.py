@@ -6,7 +6,7 @@ Each function takes and returns Spark SQL text, so that they nest freely inside
 
 from routebeat.functions.cells import clock_seconds, compact_date, finite, integer, iso_date, number
 from routebeat.functions.dates import day_key, is_weekend, iso_weekday
-from routebeat.functions.expressions import label, literal, named, rounded
+from routebeat.functions.expressions import label, literal, named, one_of, rounded
 from routebeat.functions.text import folded, stripped
 
 __all__ = [
@@ -23,6 +23,7 @@ __all__ = [
     "literal",
     "named",
     "number",
+    "one_of",
     "rounded",
     "stripped",
 ]

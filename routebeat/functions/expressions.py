@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -27,6 +27,11 @@ def literal(value: str | int | date | Sequence | None) -> str:
     return f"array({', '.join(map(literal, value))})"
 
 
+def one_of(column: str, values: Collection) -> str:
+    """The condition that a column has one of some constants, in a form that reaches the scan."""
+    return f"{column} IN ({', '.join(map(literal, sorted(values)))})" if values else "false"
+
+
 def label(code: str, labels: Mapping, otherwise: str = "NULL") -> str:
     """The constant that `labels` gives for `code`, else the expression `otherwise`."""
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in labels.items())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +19,16 @@ from routebeat.streaming import queries as streaming
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of the `queries` modules by name. Each takes a session and a data folder."""
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of some modules by name. Each takes a session and a data folder."""
     return {
         name: job
-        for module in (sources, plans, models, quality, analytics, demand, streaming)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs of the warehouse."""
+    return jobs_in(sources, plans, models, quality, analytics, demand, streaming)

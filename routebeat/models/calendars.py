@@ -15,6 +15,7 @@ from routebeat.functions import day_key, is_weekend, iso_weekday, literal, named
 from routebeat.operators.ordering import over
 from routebeat.period import Period
 from routebeat.session import shuffle_width
+from routebeat.sinks.tables import MONTH
 from routebeat.sources.schemas import WEEKDAYS
 
 SERVICE = ("feed_id", "service_id")
@@ -65,6 +66,24 @@ def runs_to_days(runs: DataFrame) -> DataFrame:
     return weeks.selectExpr("* EXCEPT (first_date, n_days, week_no)", "date_add(first_date, 7 * week_no) AS data")
 
 
+def runs_by_month(runs: DataFrame) -> DataFrame:
+    """The runs cut at the ends of months, each piece with its month in the partition column."""
+    months = "sequence(trunc(first_date, 'month'), date_add(first_date, 7 * (n_days - 1)), INTERVAL 1 MONTH)"
+    weeks = named(
+        skipped=f"int(greatest(datediff({MONTH}, first_date) + 6, 0) div 7)",
+        reached=f"least(n_days, int(datediff(last_day({MONTH}), first_date) div 7) + 1)",
+    )
+    return (
+        runs.selectExpr("*", f"explode({months}) AS {MONTH}")
+        .select("*", *weeks)
+        .selectExpr(
+            "* EXCEPT (first_date, n_days, skipped, reached)",
+            "date_add(first_date, 7 * skipped) AS first_date",
+            "reached - skipped AS n_days",
+        )
+    )
+
+
 def service_dates(spans: DataFrame) -> DataFrame:
     """One row for each calendar row and date on which it runs."""
     # A few bytes of calendar become a year of rows, so the input's own splits would be far too few.

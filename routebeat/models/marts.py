@@ -10,6 +10,7 @@ from routebeat.models.dimensions import STATION_DAY, day_attributes
 from routebeat.models.supply import ROUTE, RUN
 from routebeat.operators.joins import lookup_join
 
+STOP = ("feed_id", "stop_id")
 DAY_WEATHER = ("precipitacao_total_mm", "temperatura_media_c", "choveu")
 ROUTE_MART_SCHEMA = (
     "feed_id bigint, route_id string, dias_operados bigint, media_viagens_dia double, media_viagens_dia_util double, "
@@ -75,3 +76,8 @@ def supply_route(runs: DataFrame) -> DataFrame:
             total_viagens_periodo="sum(n_viagens * n_days)",
         )
     )
+
+
+def stop_passages(stop_times: DataFrame) -> DataFrame:
+    """How many calls name each stop, as `n_passagens`."""
+    return stop_times.where("stop_id IS NOT NULL").groupBy(*STOP).agg(*named(n_passagens="count(*)"))

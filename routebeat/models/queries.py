@@ -99,7 +99,7 @@ def fct_route_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = DEFAULT_WINDOW
 ) -> DataFrame:
     """Write the fact table: departures, headway and stops per trip for every route and day."""
-    fact = Warehouse.from_folder(spark, data_dir, window).fct_route_day
+    fact = Warehouse.from_folder(spark, data_dir, window).monthly_fact
     return write_monthly_table(fact, output_dir or new_folder(spark, "fact"), "fct_route_day")
 
 

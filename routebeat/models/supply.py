@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from routebeat.functions import day_key, iso_weekday, named, rounded
-from routebeat.models.calendars import SERVICE, SPAN, merge_spans, runs_to_days, spans_to_runs
+from routebeat.models.calendars import SERVICE, SPAN, merge_spans, runs_by_month, runs_to_days, spans_to_runs
 from routebeat.operators.joins import lookup_join
 from routebeat.operators.ordering import over
 from routebeat.operators.unions import union_all
 from routebeat.session import shuffle_width
+from routebeat.sinks.tables import MONTH, with_month
 
 TRIP = ("feed_id", "trip_id")
 ROUTE = ("feed_id", "route_id")
@@ -129,6 +130,15 @@ def fact(detailed: DataFrame) -> DataFrame:
     return _keyed_days(detailed, "n_viagens", "headway_med_min")
 
 
+def monthly_fact(detailed: DataFrame) -> DataFrame:
+    """The fact with its partition column, laid out for writing: a task holds a range of routes of one month, or two.
+
+    That makes about one file per task, and keeps a feed in few of them. The runs are shuffled, not their dates.
+    """
+    ranges = runs_by_month(detailed).repartitionByRange(shuffle_width(detailed.sparkSession), MONTH, *ROUTE)
+    return with_month(fact(ranges)).sortWithinPartitions(MONTH, *ROUTE, "data")
+
+
 def fact_as_runs(stored_fact: DataFrame) -> DataFrame:
     """A stored fact table in the shape of runs, each a single day long."""
     return stored_fact.selectExpr(*ROUTE, "data AS first_date", "1 AS n_days", "n_viagens", "headway_med_min")

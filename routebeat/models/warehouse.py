@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from routebeat.models import calendars, dimensions, marts, staging, supply
 from routebeat.operators.joins import lookup_join
 from routebeat.period import DEFAULT_WINDOW, Period
-from routebeat.sinks import files
-from routebeat.sinks.tables import MONTH, table_path
+from routebeat.sinks import versions
+from routebeat.sinks.tables import MONTH, table_path, with_month
 from routebeat.sources import population
 from routebeat.sources.schemas import TIMETABLE_COLUMNS
-from routebeat.sources.tables import read_table
+from routebeat.sources.tables import MissingTable, has_table, read_table
 from routebeat.workspace import materialize
 
 STAGING_MODELS = (*(f"stg_{table}" for table in TIMETABLE_COLUMNS), "stg_weather", "stg_population")
 INTERMEDIATE_MODELS = ("pattern_supply", "service_dates", "int_route_day", "int_weather_day")
 # What a build publishes: tables that hold the passing feeds only, and tables that are written whole.
-FEED_TABLES = ("dim_stop", "dim_route", "fct_route_day", "mart_supply_daily", "mart_supply_route")
+FEED_TABLES = ("dim_stop", "dim_route", "fct_route_day", "mart_supply_daily", "mart_supply_route", "stop_passages")
 SHARED_TABLES = ("dim_time", "dim_weather", "dim_population", "dim_feed")
+# The sub-folder of a published warehouse that holds one version per build.
+BUILDS = "builds"
 
 
 class Warehouse:
@@ -39,11 +41,16 @@ class Warehouse:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> Warehouse:
-        """The models over a data folder's input tables or, if it has none, over what a build published there."""
-        has_inputs = files.exists(spark, table_path(data_dir, "gtfs_trips"))
-        if not has_inputs and files.exists(spark, table_path(data_dir, "fct_route_day")):
-            return PublishedWarehouse(lambda name: spark.read.parquet(table_path(data_dir, name)), window)
-        return cls(partial(read_table, spark, data_dir), window)
+        """The models over a data folder's input tables or, if it has none, over what a build published there.
+
+        Towns that an ingestion has parsed into the table `population` take the place of the service's answers.
+        """
+        if not has_table(spark, data_dir, "gtfs_trips") and versions.current(spark, f"{data_dir}/{BUILDS}"):
+            return PublishedWarehouse.from_folder(spark, data_dir, window)
+        warehouse = cls(partial(read_table, spark, data_dir), window)
+        if has_table(spark, data_dir, "population"):
+            warehouse.raw_population = spark.read.parquet(table_path(data_dir, "population"))
+        return warehouse
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame], window: Period = DEFAULT_WINDOW) -> Warehouse:
@@ -72,7 +79,8 @@ class Warehouse:
     def restricted_to(self, feeds: DataFrame) -> Warehouse:
         """This warehouse with the stops, routes and supply of some feeds only, given by their `feed_id`."""
         part = Warehouse(self.raw, self.window)
-        for model, row_id in {"stg_stops": "stop_id", "stg_routes": "route_id", "detailed_runs": "route_id"}.items():
+        for model in ("stg_stops", "stop_passages", "stg_routes", "detailed_runs"):
+            row_id = "stop_id" if "stop_id" in getattr(self, model).columns else "route_id"
             setattr(part, model, lookup_join(getattr(self, model), feeds, ["feed_id"], "left_semi", spread_by=row_id))
         part.runs = part.detailed_runs
         for name in SHARED_TABLES:
@@ -197,6 +205,14 @@ class Warehouse:
     def fct_route_day(self) -> DataFrame:
         return supply.fact(self.detailed_runs)
 
+    @cached_property
+    def monthly_fact(self) -> DataFrame:
+        return supply.monthly_fact(self.detailed_runs)
+
+    @cached_property
+    def stop_passages(self) -> DataFrame:
+        return marts.stop_passages(self.stg_stop_times)
+
     @cached_property
     def mart_supply_daily(self) -> DataFrame:
         return marts.supply_daily(self.network_days, self.feeds, self.dim_weather)
@@ -231,11 +247,32 @@ class PublishedWarehouse(Warehouse):
     route_days = _stored("fct_route_day")
     mart_supply_daily = _stored("mart_supply_daily")
     network_days = _stored("mart_supply_daily")
+    stop_passages = _stored("stop_passages")
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> Warehouse:
+        """The folder's last complete build. It stays the same for this object, also when another is published."""
+        path = versions.current(spark, f"{data_dir}/{BUILDS}")
+        if path is None:
+            raise MissingTable(f"No warehouse is published in {data_dir}; build one into that folder first")
+
+        def read(name: str) -> DataFrame:
+            if name not in cls.models:
+                raise MissingTable(f"This job needs the raw table {name}, but {data_dir} is a published warehouse")
+            if not has_table(spark, path, name):
+                raise MissingTable(f"The warehouse in {path} has lost its table {name}; build it again")
+            return spark.read.parquet(table_path(path, name))
+
+        return cls(read, window)
 
     def keep(self, *models: str) -> Warehouse:
         """Nothing needs keeping: all models are read from stored tables."""
         return self
 
+    @cached_property
+    def monthly_fact(self) -> DataFrame:
+        return with_month(self.fct_route_day)
+
     @cached_property
     def runs(self) -> DataFrame:
         return supply.fact_as_runs(self.fct_route_day)

@@ -18,7 +18,7 @@ def lookup_join(
     salt, being a join key, gives each side a shuffle of its own. That is the only shape in which adaptive
     execution splits a hot partition; a join placed directly on an aggregate is left skewed.
 
-    With `spread_by`, a column of `rows`, every key is also spread over several tasks from the start, at the
+    With `spread_by`, columns of `rows`, every key is also spread over several tasks from the start, at the
     price of as many copies of the lookup. That suits coarse keys, such as a whole feed.
     """
     salts = SALTS if spread_by else 1

@@ -7,14 +7,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from routebeat.functions import named
-from routebeat.models.warehouse import FEED_TABLES, SHARED_TABLES, Warehouse
+from routebeat.models.warehouse import BUILDS, FEED_TABLES, SHARED_TABLES, STAGING_MODELS, Warehouse
 from routebeat.operators.tasks import map_concurrently, run_concurrently
 from routebeat.operators.unions import union_all
 from routebeat.quality.gate import run_gate
 from routebeat.quality.metric import verify_supply_metric
+from routebeat.sinks import versions
 from routebeat.sinks.tables import write_monthly_table, write_table
 
 ROW_COUNTS = dict(zip(FEED_TABLES, ("n_stops", "n_routes", "n_fact_rows", "n_daily_rows", "n_route_rows")))
+# How `describe` sums up a table: the model that holds it, what tells its rows' origin, and the measure to add up.
+DESCRIBED = {
+    "dim_stop": ("dim_stop", "feed_id", "NULL"),
+    "dim_route": ("dim_route", "feed_id", "NULL"),
+    "fct_route_day": ("fct_route_day", "feed_id", "n_viagens"),
+    "mart_supply_daily": ("mart_supply_daily", "feed_id", "total_viagens"),
+    "mart_supply_route": ("mart_supply_route", "feed_id", "total_viagens_periodo"),
+    "dim_weather": ("dim_weather", "estacao", "horas_observadas"),
+    "dim_time": ("dim_time", "''", "n_feeds"),
+    "population": ("dim_population", "''", "populacao"),
+}
 
 
 @dataclass(frozen=True)
@@ -42,20 +54,41 @@ class Build:
 
 
 def build(warehouse: Warehouse, folder: str) -> Build:
-    """Replace the warehouse's tables in `folder`. What holds a feed back is in `dq_findings` there.
+    """Publish a new version of the warehouse in `folder`. What holds a feed back is in its table `dq_findings`.
 
-    The supply is computed once and serves the checks, the fact and both marts.
+    Readers see the earlier version until every table of this one is written. The supply is computed once and
+    serves the checks, the fact and both marts.
     """
-    spark = warehouse.feeds.sparkSession
+    spark, path = warehouse.feeds.sparkSession, f"{folder}/{BUILDS}/{versions.new_id()}"
+    # Opening every raw table first makes a missing one fail the build before it has written anything.
+    map_concurrently(spark, lambda model: getattr(warehouse, model), STAGING_MODELS)
     run_concurrently(
         spark, lambda: verify_supply_metric(spark), warehouse.keep_detailed_runs, lambda: warehouse.keep("dim_weather")
     )
-    verdicts = run_gate(warehouse, folder).verdicts
+    verdicts = run_gate(warehouse, path).verdicts
     passing = warehouse.restricted_to(verdicts.where("published"))
-    tables = {name: getattr(passing, name) for name in (*FEED_TABLES, *SHARED_TABLES)}
 
-    def publish(name: str) -> DataFrame:
-        write = write_monthly_table if name == "fct_route_day" else write_table
-        return write(tables[name], folder, name)
+    def write(name: str) -> DataFrame:
+        if name == "fct_route_day":
+            return write_monthly_table(passing.monthly_fact, path, name)
+        return write_table(getattr(passing, name), path, name)
 
-    return Build(verdicts, passing, dict(zip(tables, map_concurrently(spark, publish, tables))))
+    names = (*FEED_TABLES, *SHARED_TABLES)
+    tables = dict(zip(names, map_concurrently(spark, write, names)))
+    versions.publish(spark, path)
+    return Build(verdicts, passing, tables)
+
+
+def describe(warehouse: Warehouse) -> DataFrame:
+    """For each table and each feed or station in it: its rows, its first and last date, and its main measure's sum."""
+
+    def figures(name: str, model: str, origin: str, measure: str) -> DataFrame:
+        rows = getattr(warehouse, model)
+        day = "data" if "data" in rows.columns else "date(NULL)"
+        columns = named(table_name=f"'{name}'", origin=f"string({origin})", day=day, value=f"bigint({measure})")
+        return rows.select(*columns)
+
+    rows = union_all(figures(name, *how) for name, how in DESCRIBED.items())
+    return rows.groupBy("table_name", "origin").agg(
+        *named(n_rows="count(*)", first_date="min(day)", last_date="max(day)", total="sum(value)")
+    )

@@ -85,12 +85,15 @@ def run_nightly(
         logger.info("Starting the %s", name)
         return _retried(name, action, retry_waits[name])
 
-    raw = stage("ingestion", lambda: ingestion.ingest_all(downloads, f"{folder}/raw", window))
+    raw = stage("ingestion", lambda: ingestion.ingest_all(downloads, f"{folder}/raw", window, feeds))
     tables = {**raw.tables, "feeds": feeds}
     built = stage("build", lambda: build.build(Warehouse.from_tables(tables, window), f"{folder}/warehouse"))
-    labelled = features.labelled_days(built.published, settings.seed)
-    model, _ = stage("training", lambda: training.train_and_compare(labelled, f"{folder}/demand", settings, cut_date))
 
+    def train() -> tuple[DataFrame, SavedModel | None]:
+        days = features.stored_labelled_days(built.published, settings.seed)
+        return days, training.train_and_compare(days, f"{folder}/demand", settings, cut_date)[0]
+
+    labelled, model = stage("training", train)
     _, valid = features.split(labelled, cut_date)
     predicted = model.predict(valid) if model else valid.selectExpr("*", "double(NULL) AS prediction")
     raw_counts = write_table(ingestion.origin_counts(raw.tables), folder, "raw_counts")

@@ -11,18 +11,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routebeat.analytics import stops
 from routebeat.demand.boosting import DEFAULT_TREES, TreeSettings
 from routebeat.demand.features import CUT_DATE
 from routebeat.models import Warehouse, staging
 from routebeat.models.supply import ROUTE
+from routebeat.models.warehouse import PublishedWarehouse
 from routebeat.operators.joins import lookup_join
 from routebeat.operators.tasks import run_concurrently
 from routebeat.operators.unions import union_all
 from routebeat.period import DEFAULT_WINDOW, Period
 from routebeat.plans import build, editions, ingestion, nightly, readings, rolling
+from routebeat.sinks import files
+from routebeat.sinks.loads import bind_to_window
 from routebeat.sinks.tables import table_path, write_table
 from routebeat.sources import landing, timetables
-from routebeat.sources.tables import read_table
+from routebeat.sources.tables import has_table, read_table
 from routebeat.workspace import materialize, new_folder
 
 DOWNLOAD_TABLES = ("feed_archives", "weather_files", "population_payloads")
@@ -76,10 +80,14 @@ def ingest_all_sources(
 ) -> DataFrame:
     """Ingest timetables, weather and population into eight catalog tables, and count their rows and origins.
 
-    The downloads are the files under `landing_dir` if that is given, else the data folder's download tables.
+    The downloads are the files under `landing_dir` if that is given, else the data folder's download tables. The
+    data folder's register of feeds is copied along, so that `build_warehouse` can run on the output alone.
     """
     window = Period.required(window)
-    raw = ingestion.ingest_all(_downloads(spark, data_dir, landing_dir), output_dir or new_folder(spark, "raw"), window)
+    folder = output_dir or new_folder(spark, "raw")
+    is_elsewhere = files.qualified(spark, folder) != files.qualified(spark, data_dir)
+    feeds = read_table(spark, data_dir, "feeds") if is_elsewhere and has_table(spark, data_dir, "feeds") else None
+    raw = ingestion.ingest_all(_downloads(spark, data_dir, landing_dir), folder, window, feeds)
     return ingestion.origin_counts(raw.tables)
 
 
@@ -97,6 +105,39 @@ def build_warehouse(
     return build.build(warehouse, output_dir or new_folder(spark, "warehouse")).summary()
 
 
+def build_from_ingested(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: Period = DEFAULT_WINDOW,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Ingest into `raw`, build `warehouse` from that folder alone, and describe each published table as read back."""
+    folder = output_dir or new_folder(spark, "ingested")
+    ingest_all_sources(spark, data_dir, f"{folder}/raw", window, landing_dir)
+    build_warehouse(spark, f"{folder}/raw", f"{folder}/warehouse", window)
+    return build.describe(PublishedWarehouse.from_folder(spark, f"{folder}/warehouse", window))
+
+
+def published_stop_map(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: Period = DEFAULT_WINDOW,
+    limit: int = stops.MAP_STOPS,
+) -> DataFrame:
+    """Every located stop of a published warehouse with its passages, rank and intensity, and its map's centre.
+
+    If the data folder holds raw timetables rather than a warehouse, one is first built from them into `output_dir`.
+    """
+    folder = data_dir
+    if has_table(spark, data_dir, "gtfs_trips"):
+        folder = output_dir or new_folder(spark, "warehouse")
+        build_warehouse(spark, data_dir, folder, window)
+    published = PublishedWarehouse.from_folder(spark, folder, window)
+    return stops.whole_map(published.dim_stop, published.stop_passages, limit)
+
+
 def nightly_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -118,30 +159,35 @@ def merge_feed_updates(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_dir or new_folder(spark, "merged")
     store, archives = editions.timetable_store(spark, folder), read_table(spark, data_dir, "feed_archives")
     current = _timetables(spark, data_dir, timetables.TABLES)
-    checks, _ = run_concurrently(
+    unpacked, _ = run_concurrently(
         spark, lambda: ingestion.validate_archives(archives, folder), lambda: editions.fill_once(store, lambda: current)
     )
-    editions.apply_editions(store, archives, checks)
+    editions.apply_editions(store, unpacked)
     return editions.merge_report(store)
 
 
 def refresh_changed_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, window: Period = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Store the fact and the route mart, recompute only the feeds that have a new edition, and return the mart."""
+    """Store the fact and the route mart, recompute only the feeds that have a new edition, and return the mart.
+
+    The folder stays with the window of its first run; another window is an error.
+    """
     folder = output_dir or new_folder(spark, "refreshed")
+    bind_to_window(spark, folder, window)
     store, archives = editions.supply_store(spark, folder), read_table(spark, data_dir, "feed_archives")
 
     def supply_of(raw: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
         return editions.supply_tables(Warehouse.from_tables(raw, window))
 
-    checks, _ = run_concurrently(
+    unpacked, _ = run_concurrently(
         spark,
-        lambda: ingestion.validate_archives(archives, folder),
+        lambda: ingestion.validate_archives(archives, folder, editions.SUPPLY_INPUTS),
         lambda: editions.fill_once(store, lambda: supply_of(_timetables(spark, data_dir, editions.SUPPLY_INPUTS))),
     )
-    editions.apply_editions(store, archives, checks, supply_of, editions.SUPPLY_INPUTS)
-    mart = lookup_join(store.read("mart_supply_route"), store.read(editions.EDITIONS), ["feed_id"], "left")
+    editions.apply_editions(store, unpacked, supply_of)
+    used = store.read(editions.EDITIONS)
+    mart = lookup_join(store.read("mart_supply_route"), used, ["feed_id"], "left", spread_by="route_id")
     figures = ("dias_operados", "media_viagens_dia", "headway_med_min", "total_viagens_periodo")
     return mart.select(*ROUTE, "archive_id", *figures)
 
@@ -153,12 +199,16 @@ def roll_fact_window(
     window: Period = DEFAULT_WINDOW,
     new_window: Period | None = None,
 ) -> DataFrame:
-    """Store the fact for `window`, move it to `new_window`, by default a month on, and count each month's rows."""
+    """Store the fact for `window`, move it to `new_window`, by default a month on, and count each month's rows.
+
+    A fact that is already stored is moved from the window that it has, and the counts compare with that.
+    """
     store = rolling.fact_store(spark, output_dir or new_folder(spark, "rolled"))
     if not store.live_loads():
         rolling.cover_window(store, Warehouse.from_folder(spark, data_dir, window))
+    before = store.read(rolling.FACT)
     rolling.cover_window(store, Warehouse.from_folder(spark, data_dir, new_window or window.rolled()))
-    return rolling.move_report(store)
+    return rolling.move_report(before, store.read(rolling.FACT))
 
 
 def upsert_weather_hours(
@@ -181,20 +231,19 @@ def upsert_weather_hours(
     run_concurrently(
         spark, lambda: readings.upsert(store, downloaded), lambda: write_table(unkeyed, folder, "unkeyed_readings")
     )
-    return readings.upsert_report(store.read(readings.READINGS).where(window.holds()), earlier, downloaded)
+    return readings.upsert_report(store.read(readings.READINGS, where=window.holds()), earlier, downloaded)
 
 
 def route_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the history of each route's names and type, with the editions in which each version held."""
-    archives = read_table(spark, data_dir, "feed_archives")
-    history = editions.route_versions(archives, materialize(timetables.check_archives(archives)))
+    history = editions.route_versions(timetables.unpack(read_table(spark, data_dir, "feed_archives"), ["routes"]))
     return write_table(history, output_dir or new_folder(spark, "history"), "route_history")
 
 
 def feed_version_changes(spark: SparkSession, data_dir: str, window: Period = DEFAULT_WINDOW) -> DataFrame:
     """Show, before publishing, which routes gain or lose departures under each feed's new edition."""
-    archives = read_table(spark, data_dir, "feed_archives")
-    chosen = materialize(timetables.newest_editions(timetables.check_archives(archives)))
-    new = timetables.unpack_editions(archives, chosen, ["trips", "calendar", "frequencies"]).tables
-    old = {name: lookup_join(read_table(spark, data_dir, name), chosen, ["feed_id"], "left_semi") for name in new}
+    unpacked = timetables.unpack(read_table(spark, data_dir, "feed_archives"), ["trips", "calendar", "frequencies"])
+    chosen = materialize(timetables.newest_editions(unpacked.checks))
+    new = timetables.read_editions(unpacked, chosen).tables
+    old = {name: lookup_join(read_table(spark, data_dir, name), chosen, ["feed_id"], "left_semi", "*") for name in new}
     return editions.supply_changes(Warehouse.from_tables(old, window).runs, Warehouse.from_tables(new, window).runs)

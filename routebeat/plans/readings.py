@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routebeat.functions import named
+from routebeat.models.dimensions import STATION_DAY
 from routebeat.operators.unions import union_all
 from routebeat.sinks.loads import IncrementalTables
+from routebeat.sinks.tables import MONTH, by_month, on_days_of
+from routebeat.workspace import materialize
 
 READINGS = "weather_readings"
 READING_SCHEMA = (
@@ -20,8 +23,9 @@ READING = "struct(received_at, precipitacao_mm, temperatura_c)"
 
 
 def reading_store(spark: SparkSession, folder: str) -> IncrementalTables:
-    """The standing readings, in which a load replaces single hours."""
-    return IncrementalTables(spark, folder, {READINGS: READING_SCHEMA}, READING_KEY, READINGS)
+    """The standing readings by month, in which a load replaces single hours."""
+    schemas = {READINGS: f"{READING_SCHEMA}, {MONTH} date"}
+    return IncrementalTables(spark, folder, schemas, (*READING_KEY, MONTH), READINGS, {READINGS: [MONTH]})
 
 
 def standing(candidates: DataFrame) -> DataFrame:
@@ -30,11 +34,21 @@ def standing(candidates: DataFrame) -> DataFrame:
     return winners.select(*READING_KEY, "winner.*")
 
 
+def winners(store: IncrementalTables, challengers: DataFrame) -> DataFrame:
+    """The challengers that are new or beat the stored reading. Only their months and station-days are looked at."""
+    days = materialize(challengers.select(*STATION_DAY).distinct())
+    rivals = store.read(READINGS, where=on_days_of(days)).join(days, list(STATION_DAY), "left_semi")
+    paired = challengers.join(rivals.selectExpr(*READING_KEY, f"{READING} AS stored"), list(READING_KEY), "left")
+    return paired.where(f"stored IS NULL OR {READING} > stored").drop("stored")
+
+
 def upsert(store: IncrementalTables, candidates: DataFrame) -> None:
-    """Store the candidates that are new or beat the stored reading. Repeating this changes nothing."""
-    stored = store.read(READINGS).selectExpr(*READING_KEY, f"{READING} AS stored")
-    challengers = standing(candidates).join(stored, list(READING_KEY), "left")
-    store.load({READINGS: challengers.where(f"stored IS NULL OR {READING} > stored")})
+    """Store the candidates that win. If none does, as when this is repeated, no load is added."""
+    changes = materialize(standing(candidates))
+    if store.live_loads():
+        changes = materialize(winners(store, changes))
+    if not changes.isEmpty():
+        store.load({READINGS: by_month(changes)})
 
 
 def upsert_report(stored: DataFrame, earlier: DataFrame, downloaded: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebeat.functions import literal, named
+from routebeat.functions import named, one_of
 from routebeat.models import Warehouse
 from routebeat.models.supply import FACT_SCHEMA
 from routebeat.operators.unions import union_all
 from routebeat.period import Period
+from routebeat.sinks import files
 from routebeat.sinks.loads import FIRST_LOAD, IncrementalTables
-from routebeat.sinks.tables import MONTH, with_month
+from routebeat.sinks.tables import MONTH
 from routebeat.sources.tables import local_table
 
 FACT = "fct_route_day"
@@ -19,9 +20,40 @@ COVERAGE = "fact_months"
 SCHEMAS = {FACT: f"{FACT_SCHEMA}, {MONTH} date", COVERAGE: f"{MONTH} date, first_day date, last_day date"}
 
 
-def fact_store(spark: SparkSession, folder: str) -> IncrementalTables:
-    """The fact, in which a load adds, replaces or retires whole months."""
-    return IncrementalTables(spark, folder, SCHEMAS, [MONTH], COVERAGE, {FACT: [MONTH]})
+class MonthlyFact(IncrementalTables):
+    """The fact, in which a load adds, replaces or retires whole months.
+
+    Each month of a load is a folder of its own. So readers open the live months only, a retired one can be removed
+    by itself, and loads never need merging.
+    """
+
+    def _month_paths(self, loads: list[int]) -> dict[str, bool]:
+        """Every stored month's folder in these loads, and whether it is still in force after them."""
+        latest = self._scan(COVERAGE, loads).groupBy(MONTH).max("load_no").collect() if loads else []
+        live = {f"{self._path(FACT, load)}/{MONTH}={month}" for month, load in latest}
+        folders = (self._path(FACT, load) for load in loads)
+        stored = (f"{folder}/{name}" for folder in folders for name in files.list_names(self.spark, folder))
+        return {path: path in live for path in stored if f"/{MONTH}=" in path}
+
+    def read(self, name: str, as_of: int | None = None, since: int = FIRST_LOAD, where: str = "true") -> DataFrame:
+        if name != FACT:
+            return super().read(name, as_of, since, where)
+        months = self._month_paths([load for load in self.live_loads(as_of) if load >= since])
+        if live := [path for path, is_live in months.items() if is_live]:
+            return self._read_paths(FACT, live).where(where).drop("load_no")
+        return local_table(self.spark, SCHEMAS[FACT])
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders of retired and replaced months, for a retention job to remove."""
+        return [path for path, is_live in self._month_paths(self.live_loads()).items() if not is_live]
+
+    def _loads_to_merge(self) -> list[int]:
+        return []
+
+
+def fact_store(spark: SparkSession, folder: str) -> MonthlyFact:
+    """The rolling fact inside a folder."""
+    return MonthlyFact(spark, folder, SCHEMAS, [MONTH], COVERAGE, {FACT: [MONTH]})
 
 
 def cover_window(store: IncrementalTables, warehouse: Warehouse) -> None:
@@ -36,16 +68,14 @@ def cover_window(store: IncrementalTables, warehouse: Warehouse) -> None:
     rows = local_table(store.spark, SCHEMAS[FACT])
     if added:
         needed = Warehouse(warehouse.raw, Period(added[min(added)].start, added[max(added)].end))
-        rows = with_month(needed.fct_route_day).where(f"array_contains({literal(list(added))}, {MONTH})")
+        rows = needed.monthly_fact.where(one_of(MONTH, added))
     store.load({FACT: rows, COVERAGE: local_table(store.spark, SCHEMAS[COVERAGE], changes)})
 
 
-def move_report(store: IncrementalTables) -> DataFrame:
-    """Per feed and month, the stored fact's rows at first and now, and its departures now."""
-    before = store.read(FACT, FIRST_LOAD).selectExpr("feed_id", MONTH, "1 AS was_stored")
-    after = store.read(FACT).select("feed_id", MONTH, "n_viagens")
+def move_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per feed and month, the stored fact's rows before and after a move, and its departures after it."""
     return (
-        union_all([before, after])
+        union_all([before.selectExpr("feed_id", MONTH, "1 AS was_stored"), after.select("feed_id", MONTH, "n_viagens")])
         .groupBy("feed_id", MONTH)
         .agg(
             *named(

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from routebeat.functions import one_of
 from routebeat.operators.tasks import map_concurrently
 from routebeat.sinks import files
 
@@ -51,12 +52,24 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"trunc(data, 'month') AS {MONTH}")
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Add the partition column, and lay the rows out so that a month becomes few files, each sorted by date."""
+    return with_month(rows).hint("rebalance", MONTH).sortWithinPartitions(MONTH, "data")
+
+
+def on_days_of(rows: DataFrame) -> str:
+    """The condition that a row of a monthly table has one of the dates in `rows`; it prunes the other months."""
+    days = [row.data for row in rows.select("data").distinct().collect()]
+    months = {day.replace(day=1) for day in days}
+    return f"{one_of(MONTH, months)} AND {one_of('data', days)}"
+
+
 def write_monthly_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a dated table with one partition per month, so that a filter on `data` skips whole files."""
-    stored = write_table(with_month(rows), folder, name, [MONTH])
+    """Write rows that have the partition column with one partition per month; return them without it."""
+    stored = write_table(rows, folder, name, [MONTH])
     if not any(entry.startswith(MONTH) for entry in files.list_names(rows.sparkSession, table_path(folder, name))):
         # Without rows there is no partition, and so no file from which a reader could learn the columns.
-        stored = write_table(with_month(rows).limit(0), folder, name)
+        stored = write_table(rows.limit(0), folder, name)
     return stored.drop(MONTH)
 
 

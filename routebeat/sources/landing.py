@@ -13,17 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routebeat.functions import literal, named
+from routebeat.operators.joins import lookup_join
 from routebeat.operators.unions import union_all
+from routebeat.sources.csv_blocks import cut_files
 from routebeat.sources.timetables import TABLES
 
+PATH_PARTS = {"parent": "element_at(split(path, '/'), -2)", "file_name": "substring_index(path, '/', -1)"}
+
 
 def _landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select(
         *named(
             file_id="xxhash64(path)",
-            parent="element_at(split(path, '/'), -2)",
-            file_name="substring_index(path, '/', -1)",
+            **PATH_PARTS,
             fetched_at="convert_timezone('UTC', cast(modificationTime AS timestamp_ntz))",
         ),
         "content",
@@ -31,15 +34,19 @@ def _landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def _loose_editions(spark: SparkSession, folder: str) -> DataFrame:
-    """Six rows for each sub-folder of loose files, all with one id and time; an absent file has no content."""
-    files = _landed_files(spark, folder, "{" + ",".join(TABLES) + "}.txt")
-    return (
+    """The blocks of each sub-folder's six loose files, all with one id and time; an absent file has no content."""
+    pattern = "{" + ",".join(TABLES) + "}.txt"
+    files = _landed_files(spark, folder, pattern).drop("content")
+    expected = (
         files.groupBy("parent")
         .agg(*named(file_id="min(file_id)", fetched_at="max(fetched_at)"))
         .selectExpr("*", f"explode({literal(TABLES)}) AS loose_table")
         .selectExpr("*", "concat(loose_table, '.txt') AS file_name")
-        .join(files.select("parent", "file_name", "content"), ["parent", "file_name"], "left")
     )
+    blocks = cut_files(spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True))
+    named_blocks = blocks.select("block_no", *named(**PATH_PARTS, content="text"))
+    absent = expected.join(named_blocks.select(*PATH_PARTS).distinct(), list(PATH_PARTS), "left_anti")
+    return union_all([lookup_join(named_blocks, expected, PATH_PARTS, spread_by="block_no"), absent])
 
 
 def feed_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +54,7 @@ def feed_archives(spark: SparkSession, folder: str) -> DataFrame:
     zipped = _landed_files(spark, f"{folder}/*", "*.[zZ][iI][pP]")
     feed_id = "coalesce(try_cast(parent AS bigint), raise_error(concat('Not a feed id: folder ', parent)))"
     return union_all([zipped, _loose_editions(spark, f"{folder}/*")]).selectExpr(
-        "file_id AS archive_id", f"{feed_id} AS feed_id", "fetched_at", "content", "loose_table"
+        "file_id AS archive_id", f"{feed_id} AS feed_id", "fetched_at", "content", "loose_table", "block_no"
     )
 
 

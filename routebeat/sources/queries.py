@@ -24,8 +24,8 @@ def archive_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_archive_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stops of every feed archive in which they are usable, with all cells as text."""
-    blocks = timetables.read_blocks(read_table(spark, data_dir, "feed_archives"), ["stops"])
-    return timetables.table_rows(blocks, "stops", [*TIMETABLE_COLUMNS["stops"], "stop_desc"]).drop("extra_columns")
+    unpacked = timetables.unpack(read_table(spark, data_dir, "feed_archives"), ["stops"])
+    return timetables.numbered_rows(unpacked, "stops", [*TIMETABLE_COLUMNS["stops"], "stop_desc"])
 
 
 def extract_station_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,14 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from routebeat.sinks import files
 from routebeat.sinks.tables import table_path
 from routebeat.sources.schemas import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 10_000
 
 
+class MissingTable(FileNotFoundError):
+    """A folder lacks a table that the job needs."""
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds a table of that name."""
+    return files.exists(spark, table_path(folder, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
+    if not has_table(spark, data_dir, name):
+        raise MissingTable(f"This job needs the raw table {name}, and there is none in {data_dir}")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

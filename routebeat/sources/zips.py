@@ -9,6 +9,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
@@ -29,14 +30,19 @@ ZIP_FAULTS = (
 READ_BYTES = 1 << 20
 
 
+def read_to_end(member: BinaryIO) -> None:
+    """Read what is left of an open member, which has its checksum verified."""
+    while member.read(READ_BYTES):
+        pass
+
+
 def open_sound_zip(content: bytes | None) -> zipfile.ZipFile | None:
     """The archive, or None unless it is complete and every member unpacks to its checksum."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         for member in archive.infolist():
             with archive.open(member) as unpacked:
-                while unpacked.read(READ_BYTES):
-                    pass
+                read_to_end(unpacked)
     except ZIP_FAULTS:
         return None
     return archive

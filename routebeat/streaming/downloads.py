@@ -11,7 +11,7 @@ from routebeat.plans import editions
 from routebeat.sinks.loads import IncrementalTables
 from routebeat.sources import timetables, weather
 from routebeat.sources.schemas import TABLE_SCHEMAS
-from routebeat.streaming.runner import catch_up
+from routebeat.streaming.runner import catch_up, each_batch
 from routebeat.workspace import materialize
 
 CHECKS = "archive_checks"
@@ -37,11 +37,11 @@ def keep_newest_editions(archives: DataFrame, folder: str) -> DataFrame:
     store, log = editions.timetable_store(spark, folder), archive_log(spark, folder)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        checks = materialize(timetables.check_archives(batch))
-        log.load({CHECKS: checks}, batch_id)
-        editions.apply_editions(store, batch, checks)
+        unpacked = timetables.unpack(batch)
+        log.load({CHECKS: unpacked.checks}, batch_id)
+        editions.apply_editions(store, unpacked)
 
-    catch_up(folder, archives=archives.writeStream.foreachBatch(ingest))
+    catch_up(folder, archives=each_batch(archives, ingest))
     verdicts = log.read(CHECKS).groupBy("feed_id", "archive_id").agg(*named(refused="bool_or(status != 'ok')"))
     rows = [store.read(f"gtfs_{table}").selectExpr("feed_id", f"1 AS {table}") for table in COUNTED_TABLES]
     figures = named(
@@ -68,7 +68,7 @@ def append_readings(downloads: DataFrame, folder: str, window: Period) -> DataFr
         readings, refused = weather.readings(parsed, window), weather.refused_files(parsed)
         store.load({"weather_hours": readings, "refused_weather_files": refused}, batch_id)
 
-    catch_up(folder, weather_files=downloads.writeStream.foreachBatch(ingest))
+    catch_up(folder, weather_files=each_batch(downloads, ingest))
     return store.read("weather_hours")
 
 

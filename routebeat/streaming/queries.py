@@ -13,6 +13,7 @@ from routebeat.demand.boosting import DEFAULT_TREES, TreeSettings
 from routebeat.demand.queries import obtain_model
 from routebeat.models import Warehouse, staging
 from routebeat.period import DEFAULT_WINDOW, Period
+from routebeat.sinks.loads import bind_to_window
 from routebeat.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from routebeat.streaming import downloads, requests, stops, weather
 from routebeat.workspace import materialize, new_folder
@@ -22,6 +23,13 @@ def _readings(spark: SparkSession, data_dir: str, window: Period, files_per_batc
     return staging.timed_weather(stream_table(spark, data_dir, "weather_hours", files_per_batch), window)
 
 
+def _folder_for(spark: SparkSession, output_dir: str | None, window: Period) -> str:
+    """A stream never reads a file again, so its folder stays with the window of its first run."""
+    folder = output_dir or new_folder(spark, "stream")
+    bind_to_window(spark, folder, window)
+    return folder
+
+
 def stream_feed_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -39,7 +47,7 @@ def stream_weather_files(
 ) -> DataFrame:
     """Append the readings of each weather download exactly once, and tell what each has contributed."""
     files = stream_table(spark, data_dir, "weather_files", files_per_batch)
-    return downloads.file_contents(downloads.append_readings(files, output_dir or new_folder(spark, "stream"), window))
+    return downloads.file_contents(downloads.append_readings(files, _folder_for(spark, output_dir, window), window))
 
 
 def stream_weather_daily(
@@ -51,7 +59,7 @@ def stream_weather_daily(
 ) -> DataFrame:
     """Keep each station's daily weather current, with corrections replacing what they correct."""
     readings = _readings(spark, data_dir, window, files_per_batch)
-    return weather.keep_corrected_days(readings, output_dir or new_folder(spark, "stream"))
+    return weather.keep_corrected_days(readings, _folder_for(spark, output_dir, window))
 
 
 def stream_weather_cutoff(
@@ -63,7 +71,7 @@ def stream_weather_cutoff(
 ) -> DataFrame:
     """Close each station's day at the next 04:00 run, and show what that run would have missed."""
     readings = _readings(spark, data_dir, window, files_per_batch)
-    return weather.close_days(readings, output_dir or new_folder(spark, "stream"))
+    return weather.close_days(readings, _folder_for(spark, output_dir, window))
 
 
 def stream_supply_weather(
@@ -76,7 +84,7 @@ def stream_supply_weather(
     """Keep the weather of the stored daily supply current as readings arrive, without rebuilding the supply."""
     readings = _readings(spark, data_dir, window, files_per_batch)
     warehouse = Warehouse.from_folder(spark, data_dir, window)
-    return weather.keep_supply_weather(readings, warehouse, output_dir or new_folder(spark, "stream"))
+    return weather.keep_supply_weather(readings, warehouse, _folder_for(spark, output_dir, window))
 
 
 def stream_stop_passages(

@@ -8,7 +8,7 @@ from routebeat.demand import scenarios
 from routebeat.demand.registry import SavedModel
 from routebeat.functions import literal
 from routebeat.sinks.loads import IncrementalTables
-from routebeat.streaming.runner import catch_up
+from routebeat.streaming.runner import catch_up, each_batch
 
 ANSWERS = "scenario_answers"
 ANSWER_SCHEMA = "scenario_id bigint, feed_id bigint, route_id string, n_viagens double, demanda double"
@@ -29,5 +29,5 @@ def answer_requests(requests: DataFrame, routes: DataFrame, model: SavedModel |
             new = new.join(answered, "scenario_id", "left_anti")
         store.load({ANSWERS: scenarios.answers(new, routes, model)}, batch_id)
 
-    catch_up(folder, requests=requests.writeStream.foreachBatch(answer))
+    catch_up(folder, requests=each_batch(requests, answer))
     return store.read(ANSWERS)

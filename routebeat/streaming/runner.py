@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from routebeat.sinks.loads import FIRST_LOAD, IncrementalTables
 from routebeat.sinks.tables import table_path
-from routebeat.workspace import new_folder
+from routebeat.workspace import new_folder, scratch
 
 
 def catch_up(folder: str, **writers: DataStreamWriter) -> None:
@@ -35,6 +35,16 @@ def appending(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", table_path(folder, name))
 
 
+def each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls `process` with each batch and its id, and then releases the batch's intermediate results."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch(rows.sparkSession):
+            process(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(run)
+
+
 def upserting(
     totals: DataFrame,
     store: IncrementalTables,
@@ -54,4 +64,4 @@ def upserting(
         rows = complete(store.spark.read.schema(changed.schema).parquet(path))
         store.load({store.index: rows}, first_load + batch_id)
 
-    return totals.writeStream.outputMode("update").foreachBatch(write)
+    return each_batch(totals, write).outputMode("update")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from routebeat.analytics.stops import STOP
-from routebeat.functions import named
+from routebeat.functions import literal, named, one_of
+from routebeat.models.marts import STOP
 from routebeat.sinks.loads import IncrementalTables
 from routebeat.streaming.runner import catch_up, upserting
 
@@ -13,16 +15,32 @@ PASSAGES = "stop_passages"
 PASSAGE_SCHEMA = (
     "feed_id bigint, stop_id string, n_passagens bigint, n_untimed bigint, is_listed boolean, stop_name string"
 )
+LISTED = "listed_stops"
+LISTED_SCHEMA = "feed_id bigint, stop_id string, is_listed boolean, stop_name string, feed_bucket int"
+FEED_BUCKET = "int(pmod(feed_id, 16))"
+
+
+def listed_stops(stops: DataFrame, folder: str) -> DataFrame:
+    """Each listed stop once, with its name. This is stored on the first run, in buckets of feeds and sorted by feed."""
+    layout = {LISTED: ["feed_bucket"]}
+    store = IncrementalTables(stops.sparkSession, folder, {LISTED: LISTED_SCHEMA}, partition_by=layout)
+    if not store.live_loads():
+        listed = stops.groupBy(*STOP).agg(*named(is_listed="true", stop_name="min(stop_name)", feed_bucket=FEED_BUCKET))
+        store.load({LISTED: listed.hint("rebalance", "feed_bucket").sortWithinPartitions("feed_bucket", *STOP)})
+    return store.read(LISTED)
+
+
+def described(listed: DataFrame, changed: DataFrame) -> DataFrame:
+    """The `changed` counts with what `listed` says of their stops; it is read only where their feeds can be."""
+    buckets, first, last = changed.selectExpr(f"collect_set({FEED_BUCKET})", "min(feed_id)", "max(feed_id)").first()
+    nearby = listed.where(f"{one_of('feed_bucket', buckets)} AND feed_id BETWEEN {literal(first)} AND {literal(last)}")
+    return changed.join(nearby, list(STOP), "left").fillna(False, ["is_listed"])
 
 
 def count_passages(stop_times: DataFrame, stops: DataFrame, folder: str) -> DataFrame:
     """Keep each stop's running count, with its name and whether `stops` lists it; return the stored counts."""
     store = IncrementalTables(stops.sparkSession, folder, {PASSAGES: PASSAGE_SCHEMA}, STOP, PASSAGES)
-    listed = stops.groupBy(*STOP).agg(*named(is_listed="true", stop_name="min(stop_name)"))
-
-    def describe(changed: DataFrame) -> DataFrame:
-        return changed.join(listed, list(STOP), "left").fillna(False, ["is_listed"])
-
+    describe = partial(described, listed_stops(stops, f"{folder}/lookup"))
     counts = named(n_passagens="count(*)", n_untimed="count_if(arrival_time IS NULL AND departure_time IS NULL)")
     totals = stop_times.where("stop_id IS NOT NULL").groupBy(*STOP).agg(*counts)
     catch_up(folder, stop_times=upserting(totals, store, describe))

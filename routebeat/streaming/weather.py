@@ -6,7 +6,9 @@ those of the window, and a station's day is a handful of counters however many r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from routebeat.functions import literal, named
 from routebeat.models import Warehouse
@@ -15,7 +17,8 @@ from routebeat.models.marts import with_station
 from routebeat.operators.joins import lookup_join
 from routebeat.plans.readings import HAS_KEY, READING_SCHEMA, READINGS, standing
 from routebeat.sinks.loads import FIRST_LOAD, IncrementalTables
-from routebeat.streaming.runner import appending, catch_up, upserting
+from routebeat.sinks.tables import MONTH, by_month, on_days_of
+from routebeat.streaming.runner import appending, catch_up, each_batch, upserting
 from routebeat.workspace import materialize
 
 DAYS = "weather_days"
@@ -31,8 +34,9 @@ CLOSED_DAY_SCHEMA = (
 SUPPLY = "supply_weather"
 SUPPLY_SCHEMA = (
     "feed_id bigint, data date, estacao string, total_viagens bigint, n_readings bigint, "
-    "precipitacao_total_mm double, temperatura_media_c double, choveu boolean"
+    f"precipitacao_total_mm double, temperatura_media_c double, choveu boolean, {MONTH} date"
 )
+SUPPLY_COLUMNS = ("feed_id", "data", "estacao", "total_viagens")
 RUN_HOUR_UTC = 4
 
 
@@ -52,7 +56,7 @@ def keep_corrected_days(readings: DataFrame, folder: str) -> DataFrame:
             hours = materialize(standing(hours.unionByName(stored.join(hours, list(STATION_DAY), "left_semi"))))
         store.load({READINGS: hours, DAYS: with_rain_flag(weather_days(hours))}, batch_id)
 
-    catch_up(folder, readings=readings.where(HAS_KEY).writeStream.foreachBatch(merge))
+    catch_up(folder, readings=each_batch(readings.where(HAS_KEY), merge))
     return store.read(DAYS)
 
 
@@ -78,21 +82,28 @@ def close_days(readings: DataFrame, folder: str, run_hour: int = RUN_HOUR_UTC) -
     return store.read(CLOSED_DAYS)
 
 
+def supply_store(spark: SparkSession, folder: str) -> IncrementalTables:
+    """Each feed's days by month, with their supply and weather."""
+    key = ["feed_id", "data", MONTH]
+    return IncrementalTables(spark, folder, {SUPPLY: SUPPLY_SCHEMA}, key, SUPPLY, {SUPPLY: [MONTH]})
+
+
+def affected_supply(store: IncrementalTables, changed: DataFrame) -> DataFrame:
+    """The rows of the `changed` station-days with their new weather. Only the months of these days are read."""
+    supply = store.read(SUPPLY, FIRST_LOAD, where=on_days_of(changed)).select(*SUPPLY_COLUMNS)
+    return by_month(with_rain_flag(lookup_join(supply, changed, STATION_DAY, spread_by="feed_id")))
+
+
 def keep_supply_weather(readings: DataFrame, warehouse: Warehouse, folder: str) -> DataFrame:
     """Keep the weather of each feed's stored days current; return the stored table.
 
     The supply is computed on the first run only. A batch rewrites the rows of the station-days that it touches.
     """
-    store = IncrementalTables(readings.sparkSession, folder, {SUPPLY: SUPPLY_SCHEMA}, ["feed_id", "data"], SUPPLY)
-    supply = ("feed_id", "data", "estacao", "total_viagens")
+    store = supply_store(readings.sparkSession, folder)
     if not store.live_loads():
         no_weather = named(n_readings="0L", precipitacao_total_mm="double(NULL)", temperatura_media_c="double(NULL)")
-        days = with_station(warehouse.network_days, warehouse.feeds).select(*supply, *no_weather)
-        store.load({SUPPLY: with_rain_flag(days)})
-
-    def affected_rows(changed: DataFrame) -> DataFrame:
-        return with_rain_flag(lookup_join(store.read(SUPPLY, FIRST_LOAD).select(*supply), changed, STATION_DAY))
-
+        days = with_station(warehouse.network_days, warehouse.feeds).select(*SUPPLY_COLUMNS, *no_weather)
+        store.load({SUPPLY: by_month(with_rain_flag(days))})
     totals = readings.groupBy(*STATION_DAY).agg(
         *named(
             n_readings="count(*)",
@@ -100,5 +111,5 @@ def keep_supply_weather(readings: DataFrame, warehouse: Warehouse, folder: str)
             temperatura_media_c="avg(temperatura_c)",
         )
     )
-    catch_up(folder, readings=upserting(totals, store, affected_rows, FIRST_LOAD + 1))
+    catch_up(folder, readings=upserting(totals, store, partial(affected_supply, store), FIRST_LOAD + 1))
     return store.read(SUPPLY).drop("estacao")

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from routebeat.demand.boosting import TreeSettings
+from routebeat.demand.boosting import DEFAULT_TREES
 from routebeat.demand.queries import train_demand_model
 from routebeat.session import build_session
 from tests.support import dirty
@@ -45,6 +45,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -73,7 +75,7 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def trained(spark, sample_dir, tmp_path_factory):
-    """The `folder` and `settings` of a small model trained on the sample, and its `comparison` with the baseline."""
-    folder, settings = str(tmp_path_factory.mktemp("model")), TreeSettings(n_trees=15, learning_rate=0.3)
+    """The `folder` and `settings` of the full model for the sample, and its `comparison` with the baseline."""
+    folder, settings = str(tmp_path_factory.mktemp("model")), DEFAULT_TREES
     comparison = train_demand_model(spark, sample_dir, folder, settings=settings).collect()
     return SimpleNamespace(folder=folder, settings=settings, comparison=comparison)

@@ -4,27 +4,68 @@ from collections import Counter
 
 import pytest
 
+from routebeat.analytics.queries import stop_activity
 from routebeat.demand import registry, training
 from routebeat.demand.boosting import TreeSettings
 from routebeat.demand.features import CUT_DATE
-from routebeat.models import supply
-from routebeat.models.warehouse import FEED_TABLES, SHARED_TABLES
+from routebeat.models import Warehouse, supply
+from routebeat.models.warehouse import BUILDS, FEED_TABLES, SHARED_TABLES
 from routebeat.plans import build, ingestion, nightly, queries
 from routebeat.quality.metric import MetricError
-from routebeat.sinks.tables import MONTH
-from routebeat.sources.tables import read_table
+from routebeat.sinks import versions
+from routebeat.sources.schemas import TABLE_SCHEMAS
+from routebeat.sources.tables import MissingTable, read_table
 from tests.support import by_hand
-from tests.support.tables import assert_rows, read_rows, stated
+from tests.support.tables import assert_rows, land, read_rows, stated
 
 
-def test_only_feeds_that_pass_are_published(spark, data_dir, tmp_path):
+def test_feeds_that_pass_are_published_and_outlast_a_failed_rebuild(spark, data_dir, empty_dir, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise OSError("disk full")
+
     verdicts = {row.feed_id: row.published for row in queries.build_warehouse(spark, data_dir, str(tmp_path)).collect()}
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="disk full"):
+        patched.setattr(build, "write_monthly_table", fail)
+        queries.build_warehouse(spark, empty_dir, str(tmp_path))
     for name in (*FEED_TABLES, *SHARED_TABLES):
         expected = [row for row in stated(name, data_dir) if name in SHARED_TABLES or verdicts[row["feed_id"]]]
-        assert_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet").drop(MONTH), expected)
-    explained = {row["feed_id"] for row in read_rows(tmp_path, "dq_findings") if row["failures"]}
+        assert_rows(getattr(Warehouse.from_folder(spark, str(tmp_path)), name), expected)
+    findings = read_rows(versions.current(spark, f"{tmp_path}/{BUILDS}"), "dq_findings")
+    explained = {row["feed_id"] for row in findings if row["failures"]}
     assert {feed for feed, published in verdicts.items() if not published} <= explained
 
+    queries.build_warehouse(spark, empty_dir, str(tmp_path))
+    assert Warehouse.from_folder(spark, str(tmp_path)).fct_route_day.isEmpty()
+    assert len(versions.obsolete_paths(spark, f"{tmp_path}/{BUILDS}")) == 2
+
+
+def test_ingestion_build_and_map_each_run_on_the_output_before(spark, data_dir, tmp_path):
+    ingested = {**by_hand.edition_tables(data_dir), "weather_hours": by_hand.ingested_readings(data_dir)}
+    published = {row["feed_id"] for row in stated("build_warehouse", data_dir, **ingested) if row["published"]}
+
+    def rows_of(name):
+        rows = stated(name, data_dir, **ingested)
+        return [row for row in rows if "feed_id" not in row or row["feed_id"] in published]
+
+    expected = []
+    for name, (model, origin, measure) in build.DESCRIBED.items():
+        table = rows_of(model)
+        for value in {row.get(origin, "") for row in table}:
+            rows = [row for row in table if row.get(origin, "") == value]
+            days, values = ([row[key] for row in rows if row.get(key) is not None] for key in ("data", measure))
+            ends = min(days, default=None), max(days, default=None)
+            expected.append((name, str(value), len(rows), *ends, sum(values) if values else None))
+    assert_rows(queries.build_from_ingested(spark, data_dir, str(tmp_path)), expected)
+    assert_rows(stop_activity(spark, f"{tmp_path}/warehouse"), rows_of("stop_activity"))
+
+
+def test_a_missing_raw_table_stops_the_build_before_it_writes(spark, tmp_path):
+    for name in set(TABLE_SCHEMAS) - {"population_payloads"}:
+        land(tmp_path / "in", name, [])
+    with pytest.raises(MissingTable, match="population_payloads"):
+        queries.build_warehouse(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
 
 def test_a_broken_metric_publishes_nothing(spark, empty_dir, tmp_path, monkeypatch):
     def doubled(trips, frequencies, departures=supply.pattern_departures):

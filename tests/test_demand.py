@@ -6,12 +6,16 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 
 from routebeat.demand import baselines, boosting, features, queries, registry
 from routebeat.demand.boosting import DEFAULT_TREES, TreeSettings
 from routebeat.demand.features import CUT_DATE, FEATURES, TARGET
 from routebeat.models import Warehouse
-from tests.support.tables import assert_rows, rows_of, stated
+from routebeat.sinks import versions
+from routebeat.sources.schemas import TABLE_SCHEMAS
+from tests.support.tables import assert_rows, configured, read_rows, rows_of, stated, write_inputs
 
 
 def errors(predicted, labels):
@@ -44,10 +48,18 @@ def test_noise_depends_on_the_seed_but_not_on_partitioning(labelled):
     assert features.with_label(rows, seed=7).exceptAll(labelled).count() > labelled.count() / 2
 
 
-def test_cells_keep_every_row_and_label(labelled, dataset):
-    totals = boosting.fold_into_cells(labelled).selectExpr("count(*)", "sum(n_rows)", "sum(label_tenths)").first()
-    assert totals[0] < totals[1] == len(dataset)
-    assert totals[2] == sum(round(10 * row[TARGET]) for row in dataset)
+def test_the_fit_gets_every_training_row_unchanged(labelled, dataset, monkeypatch):
+    given = []
+
+    def record(trees, examples, fit=GBTRegressor.fit):
+        given.append(examples)
+        return fit(trees, examples)
+
+    monkeypatch.setattr(GBTRegressor, "fit", record)
+    boosting.fit_trees(features.split(labelled)[0], TreeSettings(n_trees=1))
+    expected = [(*map(row.get, FEATURES), row[TARGET]) for row in dataset if row["dataset_split"] == "train"]
+    values = [vector_to_array("features")[place] for place in range(len(FEATURES))]
+    assert_rows(given[0].select(*values, "label"), [tuple(map(float, row)) for row in expected])
 
 
 def test_boosted_model_beats_the_baseline_on_later_days(trained, sample_dir, dataset):
@@ -78,7 +90,7 @@ def test_model_and_runs_are_recorded(spark, trained):
 
 
 def test_a_half_saved_model_is_never_loaded(spark, tmp_path):
-    (tmp_path / "models" / registry.new_run_id() / "pipeline").mkdir(parents=True)
+    (tmp_path / "models" / versions.new_id() / "pipeline").mkdir(parents=True)
     with pytest.raises(registry.ModelNotFound, match="train one"):
         registry.load_model(spark, str(tmp_path))
 
@@ -109,14 +121,42 @@ def test_rain_raises_predicted_demand(spark, trained, sample_dir):
     assert 1.1 < totals[10] / totals[0] < 1.5
 
 
-def test_neither_later_days_nor_row_order_influence_the_fit(labelled):
+def test_a_curve_can_be_drawn_for_any_kind_of_day(spark, trained, sample_dir):
+    curves = queries.scenario_rain_curves(spark, sample_dir, model_dir=trained.folder).collect()
+    chosen = next(row for row in curves if row.iso_dia_semana == 7 and row.mes != 6 and row.n_viagens > 20)
+    day = {"weekday": 7, "month": chosen.mes, "temperature": chosen.temperatura_media_c}
+    found = queries.rain_sensitivity(spark, sample_dir, model_dir=trained.folder, **day)
+    of_route = found.where((found.feed_id == chosen.feed_id) & (found.route_id == chosen.route_id))
+    assert_rows(of_route, [row.asDict() for row in curves if row.scenario_id == chosen.scenario_id])
+    with pytest.raises(ValueError, match="weekday from 1 to 7"):
+        queries.rain_sensitivity(spark, sample_dir, weekday=0)
+
+
+def test_each_point_of_a_requests_curve_is_the_answer_at_that_rain(spark, trained, sample_dir, tmp_path):
+    curves = queries.scenario_rain_curves(spark, sample_dir, model_dir=trained.folder).toPandas()
+    n_known = sum(row["route_id"] is not None for row in stated("scenario_features", sample_dir))
+    assert curves.groupby("precipitacao").size().to_dict() == dict.fromkeys(range(0, 61, 5), n_known)
+    totals = curves.groupby("precipitacao").demanda.sum()
+    assert 1.1 < totals[10] / totals[0] < 1.5
+    rainy = curves.assign(precipitacao_total_mm=curves.precipitacao, choveu=curves.precipitacao > 0)
+    busy = rainy.query("n_viagens >= 20")
+    assert (busy.demanda / noiseless_demand(busy) - 1).abs().median() < 0.15
+
+    tables = {name: read_rows(sample_dir, name) for name in TABLE_SCHEMAS}
+    tables["demand_scenarios"] = [{**row, "precipitacao": 35.0} for row in tables["demand_scenarios"]]
+    answers = queries.score_demand_scenarios(spark, write_inputs(tmp_path, **tables), model_dir=trained.folder)
+    points = curves.query("precipitacao == 35").to_dict("records")
+    assert_rows(answers.dropna().select("scenario_id", "demanda"), points)
+
+
+def test_neither_later_days_nor_row_order_nor_the_sessions_width_influence_the_fit(spark, labelled):
+    def trees(rows, width):
+        with configured(spark, {"spark.sql.shuffle.partitions": width}):
+            fit = boosting.fit_trees(features.split(rows)[0], TreeSettings(n_trees=2))
+        return fit.pipeline.stages[1].toDebugString.partition("\n")[2]
+
     spoilt = labelled.selectExpr(f"* EXCEPT ({TARGET})", f"if(data < '{CUT_DATE}', {TARGET}, 1e6) AS {TARGET}")
-    fits = [
-        boosting.fit_trees(features.split(rows)[0], TreeSettings(n_trees=2))
-        for rows in (labelled, spoilt.repartition(7))
-    ]
-    first, second = (fit.pipeline.stages[1].toDebugString.partition("\n")[2] for fit in fits)
-    assert first == second
+    assert trees(labelled, 2) == trees(spoilt.repartition(7), 4)
 
 
 def test_backtest_scores_each_month_that_has_both_sides(spark, sample_dir, dataset):

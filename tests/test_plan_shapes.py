@@ -7,6 +7,9 @@ import pytest
 from routebeat.demand.features import labelled_days
 from routebeat.jobs import all_jobs
 from routebeat.models import Warehouse
+from routebeat.sources import timetables
+from routebeat.sources.tables import read_table
+from tests.support.tables import configured
 
 
 @pytest.fixture
@@ -46,3 +49,20 @@ def test_scans_take_only_the_rows_and_columns_needed(warehouse, plan_of):
 
 def test_top_routes_are_trimmed_before_they_are_shuffled(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(all_jobs()["top_supply_routes"](spark, sample_dir))
+
+
+def test_zip_bytes_are_never_shuffled(spark, sample_dir, plan_of, monkeypatch):
+    plans = []
+
+    def record(rows, partition_by=(), store=timetables.materialize):
+        plans.append(plan_of(rows))
+        return store(rows, partition_by)
+
+    monkeypatch.setattr(timetables, "materialize", record)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        unpacked = timetables.unpack(read_table(spark, sample_dir, "feed_archives"))
+        tables = timetables.read_editions(unpacked, timetables.newest_editions(unpacked.checks)).tables
+        plans += map(plan_of, tables.values())
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any("content#" in columns for columns in shuffled)
+    assert sum("feed_archives" in plan for plan in plans) == 1

@@ -1,12 +1,15 @@
 """Tables that change in loads, and the shared folder for intermediate results."""
 
 import random
+import re
 import shutil
 from types import SimpleNamespace
 
 import pytest
 
 from routebeat import workspace
+from routebeat.operators.tasks import run_concurrently
+from routebeat.sinks import files
 from routebeat.sinks.loads import IncrementalTables
 from routebeat.sinks.tables import write_table
 from routebeat.sources.tables import local_table
@@ -44,6 +47,31 @@ def test_without_an_index_loads_add_up_and_a_repeated_one_is_skipped(spark, tmp_
     assert_rows(store.read("items", as_of=0), [(7, 1)])
 
 
+def test_loads_that_add_up_are_merged_with_those_of_their_size(spark, tmp_path):
+    store, live = IncrementalTables(spark, str(tmp_path), {"items": SCHEMAS["items"]}, max_loads_to_read=2), []
+    for item in range(8):
+        store.load(load_of(spark, {7: [item]}))
+        live.append(store.live_loads())
+    assert live == [[0], [0, 1], [2], [2, 3], [2, 3, 4], [2, 5], [6], [6, 7]]
+    assert_rows(store.read("items"), [(7, item) for item in range(8)])
+
+
+def test_the_rows_of_a_coarse_key_are_spread_over_tasks(spark, tmp_path, capsys):
+    store = IncrementalTables(spark, str(tmp_path), SCHEMAS, ["key"], "keys")
+    for _ in range(2):
+        store.load(load_of(spark, {7: [1, 2]}))
+    store.read("items").explain()
+    assert re.search(r"pmod\(xxhash64\(item#.*\), 8\)", capsys.readouterr().out)
+
+
+def test_scratch_results_go_at_the_end_of_their_block_and_no_others(spark):
+    lasting = workspace.materialize(spark.range(3))
+    with workspace.scratch(spark):
+        (passing,) = run_concurrently(spark, lambda: workspace.materialize(spark.range(3)).inputFiles())
+        assert all(files.exists(spark, path) for path in passing)
+    assert not any(files.exists(spark, path) for path in passing) and lasting.count() == 3
+
+
 def test_a_table_is_never_written_without_a_folder(spark):
     with pytest.raises(ValueError, match="needs a folder"):
         write_table(spark.range(1), "", "numbers")

@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the order, the batches and the stops on the way."""
 
 import random
+import re
 import shutil
 from collections import defaultdict
 from statistics import fmean
@@ -8,11 +9,12 @@ from statistics import fmean
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from routebeat import Period
 from routebeat.demand.queries import score_demand_scenarios
 from routebeat.plans import editions
 from routebeat.sinks import files
 from routebeat.sources.schemas import TABLE_SCHEMAS
-from routebeat.streaming import queries
+from routebeat.streaming import queries, stops, weather
 from tests.support import by_hand
 from tests.support.tables import assert_rows, land, read_rows, stated
 
@@ -87,14 +89,26 @@ def test_days_closed_at_the_morning_run(spark, replay, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/late_readings.parquet").count() == sum(day["n_late"] for day in expected)
 
 
-def test_weather_of_the_stored_supply(replay, data_dir):
+def test_weather_of_the_stored_supply(spark, replay, data_dir, tmp_path, capsys):
     assert_rows(replay(queries.stream_supply_weather, "weather_hours"), stated("stream_supply_weather", data_dir))
+    one_day = spark.sql("SELECT 'A1' AS estacao, DATE '2025-07-09' AS data, 0D AS precipitacao_total_mm")
+    weather.affected_supply(weather.supply_store(spark, f"{tmp_path}/out"), one_day).explain("formatted")
+    assert re.search(r"month_start#\d+ = 2025-07-01", capsys.readouterr().out)
+    with pytest.raises(ValueError, match="kept for the window"):
+        queries.stream_supply_weather(spark, data_dir, f"{tmp_path}/out", Period("2025-07-01", "2025-07-31"))
 
 
 def test_stop_passages(replay, data_dir):
     assert_rows(replay(queries.stream_stop_passages, "gtfs_stop_times"), stated("stream_stop_passages", data_dir))
 
 
+def test_a_batch_reads_the_stops_of_its_feeds_only(spark, sample_dir, tmp_path, capsys):
+    listed = stops.listed_stops(spark.read.parquet(f"{sample_dir}/gtfs_stops.parquet"), str(tmp_path))
+    stops.described(listed, spark.sql("SELECT 3L AS feed_id, 'S' AS stop_id")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*feed_bucket#\d+ = 3", plan) and "gtfs_stops" not in plan
+
+
 def test_requests_get_the_answers_of_batch_scoring(spark, replay, data_dir, trained):
     expected = score_demand_scenarios(spark, data_dir, model_dir=trained.folder).drop("target_is_simulated").collect()
     assert_rows(replay(queries.stream_scenario_scoring, "demand_scenarios", model_dir=trained.folder), expected)

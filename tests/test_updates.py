@@ -2,14 +2,15 @@
 
 import itertools
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pytest
 
-from routebeat import DEFAULT_WINDOW
+from routebeat import DEFAULT_WINDOW, Period
 from routebeat.models import Warehouse
-from routebeat.plans import editions, queries, rolling
+from routebeat.plans import editions, queries, readings, rolling
 from routebeat.sinks import files
 from routebeat.sinks.tables import MONTH
 from tests.support import by_hand
@@ -77,6 +78,8 @@ def test_refreshing_changed_feeds_equals_a_full_rebuild(spark, data_dir, tmp_pat
     assert_rows(fact, stated("fct_route_day", data_dir, **merged))
     written = data_files(tmp_path)
     queries.refresh_changed_feeds(spark, data_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="kept for the window 2025-06-01..2026-05-31"):
+        queries.refresh_changed_feeds(spark, data_dir, str(tmp_path), Period("2025-07-01", "2025-07-31"))
     assert data_files(tmp_path) == written
 
 
@@ -90,6 +93,24 @@ def test_rolling_the_window_writes_one_month_and_equals_a_fresh_build(spark, sam
     assert_rows(store.read(rolling.FACT).drop(MONTH), fresh.collect())
 
 
+def test_a_second_move_compares_with_the_first_and_reads_no_retired_month(spark, tmp_path):
+    daily = write_inputs(
+        tmp_path / "in",
+        gtfs_calendar=[(1, "C", *"1111111", "20250101", "20261231")],
+        gtfs_trips=[(1, "R", "C", "T")],
+        gtfs_frequencies=[(1, "T", "06:00:00", "07:00:00", "1800")],
+    )
+    window = Period("2025-06-01", "2025-07-31")
+    queries.roll_fact_window(spark, daily, f"{tmp_path}/out", window)
+    assert_rows(
+        queries.roll_fact_window(spark, daily, f"{tmp_path}/out", window.rolled()),
+        [(1, 2025, 7, "removed", 31, 0, 0), (1, 2025, 8, "kept", 31, 31, 62), (1, 2025, 9, "added", 0, 30, 60)],
+    )
+    store = rolling.fact_store(spark, f"{tmp_path}/out")
+    assert {path.split("/")[-2][-10:] for path in store.read(rolling.FACT).inputFiles()} == {"2025-08-01", "2025-09-01"}
+    assert [path[-10:] for path in store.obsolete_paths()] == ["2025-06-01", "2025-07-01"]
+
+
 def test_upserting_leaves_the_latest_reading_of_each_hour(spark, data_dir, tmp_path):
     def winner(candidates):
         ranked = ((row["received_at"], row["precipitacao_mm"], row["temperatura_c"]) for row in candidates)
@@ -110,6 +131,22 @@ def test_upserting_leaves_the_latest_reading_of_each_hour(spark, data_dir, tmp_p
     for _ in range(2):
         assert_rows(queries.upsert_weather_hours(spark, data_dir, str(tmp_path)), expected)
         assert len(read_rows(tmp_path, "unkeyed_readings")) == n_unkeyed
+    assert len(readings.reading_store(spark, str(tmp_path)).live_loads()) <= 2
+
+
+def test_a_one_day_correction_reads_one_month(spark, tmp_path, capsys):
+    def hours(*rows):
+        return spark.createDataFrame([("A1", day, "0000 UTC", *rest, 9.0) for day, *rest in rows], readings.READING_SCHEMA)
+
+    store, june, july = readings.reading_store(spark, str(tmp_path)), date(2025, 6, 9), date(2025, 7, 9)
+    readings.upsert(store, hours((june, datetime(2025, 8, 1), 1.0), (july, datetime(2025, 8, 1), 1.0)))
+    correction = hours((july, datetime(2025, 8, 2), 2.0))
+    readings.winners(store, correction).explain("formatted")
+    assert re.search(rf"PartitionFilters: .*{MONTH}#\d+ = 2025-07-01", capsys.readouterr().out)
+    for _ in range(2):
+        readings.upsert(store, correction)
+    assert store.live_loads() == [0, 1]
+    assert_rows(store.read(readings.READINGS).select("data", "precipitacao_mm"), [(june, 1.0), (july, 2.0)])
 
 
 def test_a_later_upsert_keeps_the_hours_that_it_doesnt_mention(spark, empty_dir, tmp_path):
