@@ -26,7 +26,8 @@ def heavy_hitters(rows: DataFrame, key: str, counters: int | None = None, **tota
 
     `rows` is read twice and should be stored. Keys must not be null.
     """
-    counters = counters or min(MAX_COUNTERS, max(MIN_COUNTERS, COUNTERS_PER_PARTITION * shuffle_width(rows.sparkSession)))
+    if counters is None:
+        counters = min(MAX_COUNTERS, max(MIN_COUNTERS, COUNTERS_PER_PARTITION * shuffle_width(rows.sparkSession)))
     marked = rows.selectExpr("*", f"xxhash64({key}) AS mark")
     candidates = marked.stat.freqItems(["mark"], 1 / counters).selectExpr("explode(mark_freqItems) AS mark")
     counted = marked.join(F.broadcast(candidates), "mark", "left_semi").groupBy(key)

@@ -87,7 +87,7 @@ def training_sample(labelled: DataFrame, settings: LanguageSettings) -> DataFram
 
 
 def train_language_model(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
-    """Learn from `text` and `lang`, leaving out rows without a label or a letter. With no rows, it knows no language."""
+    """Learn from `text` and `lang`, leaving out rows without a label or a letter. No rows teach no language."""
     sample, random = training_sample(labelled, settings).collect(), np.random.default_rng(settings.seed)
     languages, classes = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
     network = recurrent.new_network(len(languages), settings.embedding_size, settings.hidden_size, random)

@@ -43,7 +43,9 @@ def _confirmed_components(
     return connected_components(link_within_groups(members.drop("payload"), payloads, similarity.confirm, block_weight))
 
 
-def label_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES) -> DataFrame:
+def label_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """For every row: doc_id, n_shingles, `component_id` (the smallest id that chains of near copies reach) and kept.
 
     A text without words is linked with nothing. Rows that share an id are one document, linked wherever one of

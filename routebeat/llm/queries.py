@@ -6,28 +6,30 @@ modules that they call give the texts, ids and files themselves.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routebeat.functions import named
-from routebeat.llm import bpe, exact_dedup, language, line_dedup, mixing, near_dedup, sharding, token_files, warc, web_archive
+from routebeat.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    sharding,
+    token_files,
+    vocabularies,
+    warc,
+    web_archive,
+)
 from routebeat.llm.frames import SIZE, TEXT, read_corpus
 from routebeat.llm.sketches import Similarity
 from routebeat.workspace import materialize, new_folder
 
 SHARD_DIMENSIONS = ("n_chars", "lang", "source")
 IS_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
-TOKENIZER_FILE, RANKS_FILE = "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"
-
-
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """The path of a vocabulary in `tokenizer_dir`, or else in the folder that `TOKENIZER_DIR` names."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Pass tokenizer_dir or set TOKENIZER_DIR to the folder that holds {name}")
-    return os.path.join(folder, name)
 
 
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
@@ -52,7 +54,7 @@ def stored_token_ids(
 ) -> DataFrame:
     """Write the corpus as compressed token ids, and report each document's place and checksum as read back."""
     folder = output_dir or new_folder(spark, "tokens")
-    tokenizer = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
+    tokenizer = vocabularies.path_of(vocabularies.TOKENIZER_FILE, tokenizer_dir)
     token_files.write_token_files(read_corpus(spark, data_dir), folder, tokenizer, end_id)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", *named(ids_crc32="crc32(packed_ids)"))
@@ -99,7 +101,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with the multilingual vocabulary and decode it again; report the digests of both."""
-    vocabulary = bpe.Vocabulary.from_file(tokenizer_file(RANKS_FILE, tokenizer_dir))
+    vocabulary = bpe.Vocabulary.from_file(vocabularies.path_of(vocabularies.RANKS_FILE, tokenizer_dir))
     encoded = bpe.with_token_ids(read_corpus(spark, data_dir).select("doc_id", "text"), vocabulary)
     return bpe.with_decoded(encoded.drop("text"), vocabulary).select(
         "doc_id",

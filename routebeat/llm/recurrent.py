@@ -127,7 +127,8 @@ def fit(network: Network, windows: np.ndarray, classes: np.ndarray, batches: np.
     for step, batch in enumerate(batches, 1):
         slopes = gradients(network, windows[batch], classes[batch])
         excess = max(1, np.sqrt(sum((slope**2).sum() for slope in slopes)) / MAX_GRADIENT_NORM)
-        rate = learning_rate * (1 - (step - 1) / len(batches)) * (1 - square_decay**step) ** 0.5 / (1 - mean_decay**step)
+        bias_correction = (1 - square_decay**step) ** 0.5 / (1 - mean_decay**step)
+        rate = learning_rate * (1 - (step - 1) / len(batches)) * bias_correction
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += (1 - mean_decay) * (slope / excess - mean)
             square += (1 - square_decay) * ((slope / excess) ** 2 - square)

@@ -25,7 +25,7 @@ from routebeat.workspace import materialize
 BINS = 1024
 # A cell is named for the first of the shards that it will be split into.
 SEARCH_SCHEMA = "shard int, axis int, wanted bigint, low double, high double, tie_low double, tie_high double"
-CUT_SCHEMA = "shard int, axis int, median double, median_tie double, median_goes_up boolean, upper_shard int"
+CUT_SCHEMA = "shard int, axis int, median double, median_tie double, goes_up boolean, upper_shard int"
 # Rows that are equal in a dimension are told apart by this, so that even one hot value is split evenly.
 TIE = "double(xxhash64(doc_id))"
 
@@ -86,7 +86,7 @@ def _weighted_medians(points: DataFrame, searches: Sequence[dict]) -> list[dict]
         for found in narrowed:
             if (found["low"], found["tie_low"]) == (found["high"], found["tie_high"]):
                 goes_up = 2 * found["wanted"] < found["weight"]
-                medians.append(found | {"median": found["low"], "median_tie": found["tie_low"], "median_goes_up": goes_up})
+                medians.append(found | {"median": found["low"], "median_tie": found["tie_low"], "goes_up": goes_up})
             else:
                 searches.append(found)
     return medians
@@ -94,7 +94,7 @@ def _weighted_medians(points: DataFrame, searches: Sequence[dict]) -> list[dict]
 
 def _descend(points: DataFrame, cuts: Sequence[dict]) -> DataFrame:
     is_upper = """CASE WHEN get(point, axis) != median THEN get(point, axis) > median
-        WHEN tie != median_tie THEN tie > median_tie ELSE median_goes_up END"""
+        WHEN tie != median_tie THEN tie > median_tie ELSE goes_up END"""
     joined = points.join(F.broadcast(local_table(points.sparkSession, CUT_SCHEMA, cuts)), "shard", "left")
     return joined.withColumn("shard", F.expr(f"if({is_upper}, upper_shard, shard)")).select(*points.columns)
 
@@ -149,13 +149,15 @@ def with_slot(sharded: DataFrame) -> DataFrame:
     """
     order = ["shard", F.asc_nulls_last("doc_id")]
     ranges = packed(sharded, shard="shard", doc_id="doc_id").repartitionByRange(*order).sortWithinPartitions(*order)
-    slices = materialize(ranges.select("*", *named(slice="spark_partition_id()", serial="monotonically_increasing_id()")))
+    numbers = named(slice="spark_partition_id()", serial="monotonically_increasing_id()")
+    slices = materialize(ranges.select("*", *numbers))
     shifts = (
         slices.groupBy("shard", "slice")
         .agg(*named(n_rows="count(*)", first_serial="min(serial)"))
         .select("shard", "slice", *named(shift=f"sum(n_rows) {over(['shard'], ['slice'])} - n_rows - first_serial"))
     )
-    return unpacked(slices.join(F.broadcast(shifts), ["shard", "slice"]).selectExpr("row", "serial + shift AS slot"), "slot")
+    shifted = slices.join(F.broadcast(shifts), ["shard", "slice"])
+    return unpacked(shifted.selectExpr("row", "serial + shift AS slot"), "slot")
 
 
 def write_shards(rows: DataFrame, tree: KdTree, folder: str, name: str = "shards") -> DataFrame:

@@ -8,7 +8,6 @@ precise at high similarities as the kilobyte of samples that they were folded fr
 from __future__ import annotations
 
 import itertools
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -127,12 +126,12 @@ class Sketcher:
 
     def summarize(self, texts: pa.Array) -> pa.Array:
         """For each text in UTF-8 a struct of `SUMMARY_TYPE`. Texts with equal sets have equal summaries."""
-        summaries = []
+        summaries, n_bits = [], self._similarity.sketch_bits
         for text in texts.to_pylist():
             hashes = self._shingle_hashes(text)
             samples = _mixed(self._minima(hashes) ^ self._sample_salts)
             bands = samples[: self._n_bands * self._band_rows].reshape(self._n_bands, -1).sum(axis=1)
-            flips = np.bincount(samples.view(np.int64) % self._similarity.sketch_bits, None, self._similarity.sketch_bits)
+            flips = np.bincount(samples.view(np.int64) % n_bits, minlength=n_bits)
             sketch = np.packbits(flips & 1).tobytes()
             summaries.append((len(hashes), xxhash.xxh3_128_digest(hashes), bands.view(np.int64), sketch))
         columns = [pa.array(column) for column in zip(*summaries)]

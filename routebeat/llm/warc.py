@@ -25,7 +25,8 @@ GZIP_MAGIC = b"\x1f\x8b"
 def payload_digest(payload: str) -> str:
     """The SHA-1 of some bytes in base 32, as WARC files customarily give it."""
     groups = ", ".join(f"lpad(conv(substr(digits, {start}, 10), 16, 32), 8, '0')" for start in range(1, 40, 10))
-    return f"translate(transform(array(sha1({payload})), digits -> concat({groups}))[0], '{CONV_DIGITS}', '{BASE_32_DIGITS}')"
+    converted = f"transform(array(sha1({payload})), digits -> concat({groups}))[0]"
+    return f"translate({converted}, '{CONV_DIGITS}', '{BASE_32_DIGITS}')"
 
 
 def field_block(first_line: str, fields: Mapping[str, str]) -> str:

@@ -32,6 +32,7 @@ HEAD_COLUMNS = ("address", "n_records", "head", "holds_payload", "tail")
 # The records of a payload that has more than this many are rebuilt in several tasks.
 RECORDS_PER_TASK = 256
 
+PAGE_TYPE = "text/html; charset=utf-8"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Fields of our own, which WARC allows: a record's page, and that of the record which a revisit refers to.
 PAGE_FIELD, REFERRED_PAGE_FIELD = "Page-ID", "Refers-To-Page-ID"
@@ -93,7 +94,7 @@ def archive_pages(pages: DataFrame, folder: str, fetched_at: datetime | None = N
     captures = pages.select("page_id", *named(target=target, payload="binary(coalesce(html, ''))"))
     digests = named(address=ADDRESS, n_bytes="length(payload)", digest=warc.payload_digest("payload"))
     described = materialize(captures.select("page_id", "target", *digests))
-    http = warc.field_block("HTTP/1.1 200 OK", {"Content-Type": "'text/html; charset=utf-8'", "Content-Length": "n_bytes"})
+    http = warc.field_block("HTTP/1.1 200 OK", {"Content-Type": literal(PAGE_TYPE), "Content-Length": "n_bytes"})
     fields = {
         "WARC-Type": "if(holds_payload, 'response', 'revisit')",
         "WARC-Record-ID": _record_id("page_id"),
@@ -132,7 +133,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     heads, payloads = spark.read.parquet(table_path(folder, "heads")), _payloads(spark, folder)
     is_hot, n_tasks = f"n_records > {RECORDS_PER_TASK}", f"ceil(n_records / {RECORDS_PER_TASK})"
     hot_heads = heads.where(is_hot).selectExpr("*", f"pmod(xxhash64(head), {n_tasks}) AS salt")
-    hot_payloads = payloads.where(is_hot).selectExpr("address", "payload", f"explode(sequence(0, {n_tasks} - 1)) AS salt")
+    salts = f"explode(sequence(0, {n_tasks} - 1)) AS salt"
+    hot_payloads = payloads.where(is_hot).selectExpr("address", "payload", salts)
     others = heads.where(f"NOT {is_hot}").join(payloads.drop("n_records"), "address", "left")
     joined = others.unionByName(hot_heads.join(hot_payloads, ["address", "salt"], "left").drop("salt"))
     verified = f"if({ADDRESS} = address, payload, raise_error(concat('Payload ', hex(address), ' is lost or damaged')))"

@@ -94,7 +94,7 @@ def as_text(fingerprint: str) -> str:
 
 
 def compare_texts(rows: DataFrame, others: Sequence[str] = (), method: Winnowing = Winnowing()) -> DataFrame:
-    """Add the `fingerprint` of `text` and, for each further text column X, `X_fingerprint` and its likeness `near_X`."""
+    """Add the `fingerprint` of `text` and, for each text column X of `others`, `X_fingerprint` and `near_X`."""
     prints = {"fingerprint": "text"} | {f"{name}_fingerprint": name for name in others}
     nearness = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in others}
     printed = packed(rows, **{name: method.fingerprint(text) for name, text in prints.items()})

@@ -6,10 +6,12 @@ from collections import Counter
 
 import pytest
 
+from routebeat import cli
 from routebeat.llm import queries
+from routebeat.llm.__main__ import PARSER
 from routebeat.llm.mixing import poisson_quantile, repetition_rates, replicate
 from tests.llm.corpora import assert_carried, assert_native, frame, texts_by_id, with_clashing_columns
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, read_rows
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -70,3 +72,9 @@ def test_the_job_returns_whole_documents(spark, corpus_dir):
     assert_native(mix)
     rows = mix.collect()
     assert bool(rows) == bool(texts) and all((row.text or "") == texts[row.doc_id] for row in rows)
+
+
+def test_weights_can_be_given_on_the_command_line(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda local_cores, settings: spark)
+    cli.main(["source_mix", odd_dir, "--weights", '{"books": 1}', "--save", str(tmp_path)], PARSER)
+    assert {row["source"] for row in read_rows(tmp_path, "source_mix")} == {"books"}

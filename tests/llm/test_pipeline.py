@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from routebeat.llm import bpe, queries
+from routebeat.llm import bpe, vocabularies
 from tests.llm.corpora import assert_carried, frame, odd_documents, prose, with_clashing_columns, write_documents
 from tests.support.tables import read_rows
 
@@ -30,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(ids["near_dedup"]) == [*clean]
     assert set(ids["source_mix"]) < set(clean) and sum(no < 4 for no in ids["source_mix"]) > 8
     assert Counter(ids["bpe_encoding"]) == Counter(ids["source_mix"])
-    decoded = bpe.with_decoded(result, bpe.Vocabulary.from_file(queries.tokenizer_file(queries.RANKS_FILE)))
+    decoded = bpe.with_decoded(result, bpe.Vocabulary.from_file(vocabularies.path_of(vocabularies.RANKS_FILE)))
     assert all(row.decoded.decode() == texts[row.doc_id][0] for row in decoded.collect())
 
 

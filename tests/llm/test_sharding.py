@@ -42,7 +42,8 @@ def test_every_document_gets_a_slot(spark, corpus_dir, many_partitions):
 
 
 def test_a_cut_lies_at_the_exact_weighted_median(points):
-    rows = sharding.with_shard(points, sharding.build_tree(points, ["x"], n_shards=2, size="size")).orderBy("x").collect()
+    tree = sharding.build_tree(points, ["x"], n_shards=2, size="size")
+    rows = sharding.with_shard(points, tree).orderBy("x").collect()
     running = list(itertools.accumulate(row["size"] for row in rows))
     n_lower = 1 + min(range(len(rows)), key=lambda at: abs(running[at] - running[-1] // 2))
     assert [row.shard for row in rows] == [0] * n_lower + [1] * (len(rows) - n_lower)

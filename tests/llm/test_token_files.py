@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from routebeat.llm import queries, token_files
+from routebeat.llm import queries, token_files, vocabularies
 from routebeat.llm.range_coder import ID_LIMIT, CorruptBlock, decode_block, encode_block
 from routebeat.llm.words import TOKEN_ID
 from tests.llm.corpora import ODD_TEXTS, frame, prose, texts_by_id, with_clashing_columns
@@ -16,9 +16,9 @@ from tests.support.tables import assert_rows
 END_ID = 2
 
 
-def expected_documents(rows, tokenizer_name=queries.TOKENIZER_FILE):
+def expected_documents(rows, tokenizer_name=vocabularies.TOKENIZER_FILE):
     """doc_id, start, n_tokens and packed ids of rows that are in order."""
-    tokenizer = Tokenizer.from_file(queries.tokenizer_file(tokenizer_name))
+    tokenizer = Tokenizer.from_file(vocabularies.path_of(tokenizer_name))
     tokenizer.encode_special_tokens = True
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID] for _, text in rows]
     starts = itertools.accumulate(map(len, ids), initial=0)
@@ -63,13 +63,13 @@ def test_documents_come_back_with_the_librarys_ids(spark, corpus_dir, many_parti
     assert_rows(queries.stored_token_ids(spark, corpus_dir), [(*row[:3], zlib.crc32(row[3])) for row in expected])
 
 
-@pytest.mark.parametrize("tokenizer_name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
+@pytest.mark.parametrize("tokenizer_name", [vocabularies.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_many_frames_repeated_rows_and_a_range_of_ids(spark, tmp_path, monkeypatch, many_partitions, tokenizer_name):
     for name, size in {"FRAME_IDS": 200, "MAX_BLOCK_IDS": 150}.items():
         monkeypatch.setattr(token_files, name, size)
     rows = [*enumerate(ODD_TEXTS), *((no, prose(no, no)) for no in range(20, 70)), *[(70, "twice")] * 2, (None, "last")]
     docs = with_clashing_columns(frame(spark, reversed(rows)))
-    token_files.write_token_files(docs, str(tmp_path), queries.tokenizer_file(tokenizer_name), END_ID)
+    token_files.write_token_files(docs, str(tmp_path), vocabularies.path_of(tokenizer_name), END_ID)
     expected = expected_documents(rows, tokenizer_name)
     assert_rows(token_files.read_token_files(spark, str(tmp_path)), expected)
     some = [row for row in expected if row[0] in range(30, 41)]

@@ -53,8 +53,8 @@ def test_a_passage_of_the_guaranteed_length_is_always_located(spark):
 
 
 def test_likeness_runs_from_nothing_shared_to_equal(spark):
-    text = prose(1, 400)
-    pairs = [(1, text, text.upper()), (2, text, prose(2, 400)), (3, None, ""), (4, text, None), (5, text, prose(1, 200))]
+    text, half = prose(1, 400), prose(1, 200)
+    pairs = [(1, text, text.upper()), (2, text, prose(2, 400)), (3, None, ""), (4, text, None), (5, text, half)]
     docs = with_clashing_columns(frame(spark, pairs, "doc_id int, text string, other string"))
     rows = compare_texts(docs, ["other"]).orderBy("doc_id").collect()
     assert [row.near_other for row in rows] == [1, 0, 1, 0, pytest.approx(0.5, abs=0.1)]
