@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebeat.llm import bpe, exact_dedup, language, mixing, near_dedup
+from routebeat import cli
+from routebeat.llm import bpe, exact_dedup, language, mixing, near_dedup, vocabularies
 from routebeat.llm.frames import read_corpus, spread
-from routebeat.llm.queries import RANKS_FILE, tokenizer_file
 from routebeat.sinks.tables import write_table
 from routebeat.workspace import new_folder
 
@@ -44,7 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its `token_ids`, which are none for a null or empty one."""
-    return bpe.with_token_ids(docs, bpe.Vocabulary.from_file(tokenizer_file(RANKS_FILE))).drop("text")
+    vocabulary = bpe.Vocabulary.from_file(vocabularies.path_of(vocabularies.RANKS_FILE))
+    return bpe.with_token_ids(docs, vocabulary).drop("text")
 
 
 STAGES = [
@@ -64,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         # From the mix on, the order of the rows is part of the result.
         docs = stored if stage is mix_sources else spread(stored)
     return stored
+
+
+if __name__ == "__main__":
+    cli.main(parser=cli.build_parser({"run": run}, purpose=__doc__))
