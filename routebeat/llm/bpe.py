@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from routebeat.llm.batches import binary_array, broadcast_with_code, bytes_of, map_slabs, offsets_of
-from routebeat.llm.frames import TEXT_BYTES
+from routebeat.llm.frames import TEXT_BYTES, packed, unpacked
 from routebeat.llm.words import SPLIT_PATTERN, TOKEN_ID, WordCache
 
 # Pads rows of ids, and is the rank of a pair that forms no token.
@@ -67,6 +67,8 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = dict(ranks)
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         pairs = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -144,32 +146,43 @@ class Vocabulary:
 
     def cached_encoder(self, capacity: int = CACHED_WORDS) -> WordCache:
         """`encode` behind a cache of about so many words."""
-        token_bytes = np.zeros(max(self.ranks.values()) + 1, np.int32)
-        token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
-        return WordCache(self.encode, token_bytes, capacity)
+        return WordCache(self.encode, np.diff(bytes_of(self._tokens)[1]), capacity)
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        parts = self._tokens.take(lists.flatten())
+        if parts.null_count:
+            raise ValueError("A token id is null or not in the vocabulary")
+        data, offsets = bytes_of(parts)
+        return binary_array(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `token_ids`, which are none for a null or empty text. Bytes that aren't UTF-8 are encoded as U+FFFD."""
-    cache = broadcast_with_code(docs.sparkSession, vocabulary.cached_encoder())
 
-    def encode(texts: pa.Array) -> pa.Array:
-        data, offsets = bytes_of(cache.value(texts))
-        return pa.ListArray.from_arrays(offsets // TOKEN_ID.itemsize, data.view("<i4"))
+def _as_lists(packed_ids: pa.Array) -> pa.Array:
+    data, offsets = bytes_of(packed_ids)
+    return pa.ListArray.from_arrays(offsets // TOKEN_ID.itemsize, data.view("<i4"))
 
-    return docs.withColumn("token_ids", map_slabs(encode, TEXT_BYTES, "array<int>"))
+
+def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `token_ids`, which are none for a null or empty text. Bytes that aren't UTF-8 are encoded as U+FFFD."""
+    encoder = broadcast_with_code(docs.sparkSession, vocabulary.cached_encoder())
+    token_ids = map_slabs(lambda texts: _as_lists(encoder.value(texts)), TEXT_BYTES, "array<int>")
+    return docs.withColumn("token_ids", token_ids)
 
 
 def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for: none for a null list. An unknown id is an error."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = rows.sparkSession.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()))
+    shared = broadcast_with_code(rows.sparkSession, vocabulary)
+    return rows.withColumn("decoded", map_slabs(lambda lists: shared.value.decode(lists), "token_ids", "binary"))
 
-    def decode(lists: pa.Array) -> pa.Array:
-        parts = tokens.value.take(lists.flatten())
-        if parts.null_count:
-            raise ValueError("A token id is null or not in the vocabulary")
-        data, offsets = bytes_of(parts)
-        return binary_array(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
 
-    return rows.withColumn("decoded", map_slabs(decode, "token_ids", "binary"))
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`with_token_ids` and then `with_decoded`, in one Python worker per task instead of two."""
+    shared = broadcast_with_code(docs.sparkSession, (vocabulary.cached_encoder(), vocabulary.decode))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encode, decode = shared.value
+        lists = _as_lists(encode(texts))
+        return pa.StructArray.from_arrays([lists, decode(lists)], ["token_ids", "decoded"])
+
+    both = map_slabs(there_and_back, TEXT_BYTES, "struct<token_ids: array<int>, decoded: binary>").alias("both")
+    return unpacked(packed(docs, both).select("row", "both.*"), "token_ids", "decoded")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebeat.functions import named
@@ -32,9 +32,9 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored
 
 
-def packed(rows: DataFrame, **columns: str) -> DataFrame:
+def packed(rows: DataFrame, *columns: Column, **expressions: str) -> DataFrame:
     """Every row as the one struct `row`, beside working columns that therefore can't clash with its own."""
-    return rows.select(F.struct("*").alias("row"), *named(**columns))
+    return rows.select(F.struct("*").alias("row"), *columns, *named(**expressions))
 
 
 def unpacked(rows: DataFrame, *results: str) -> DataFrame:

@@ -102,8 +102,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with the multilingual vocabulary and decode it again; report the digests of both."""
     vocabulary = bpe.Vocabulary.from_file(vocabularies.path_of(vocabularies.RANKS_FILE, tokenizer_dir))
-    encoded = bpe.with_token_ids(read_corpus(spark, data_dir).select("doc_id", "text"), vocabulary)
-    return bpe.with_decoded(encoded.drop("text"), vocabulary).select(
+    return bpe.with_round_trip(read_corpus(spark, data_dir).select("doc_id", "text"), vocabulary).select(
         "doc_id",
         *named(
             n_tokens="bigint(size(token_ids))",
