@@ -112,4 +112,4 @@ def keep_supply_weather(readings: DataFrame, warehouse: Warehouse, folder: str)
         )
     )
     catch_up(folder, readings=upserting(totals, store, partial(affected_supply, store), FIRST_LOAD + 1))
-    return store.read(SUPPLY).drop("estacao")
+    return store.read(SUPPLY).drop("estacao", MONTH)
