@@ -19,7 +19,7 @@ from routebeat.llm.hot_keys import with_group_totals
 from routebeat.llm.linking import link_within_groups
 from routebeat.llm.sketches import SUMMARY_TYPE, Similarity, Sketcher
 from routebeat.operators.graphs import connected_components
-from routebeat.operators.joins import lookup_join
+from routebeat.operators.unions import union_all
 from routebeat.workspace import materialize
 
 BLOCK_NODES = 512
@@ -63,10 +63,11 @@ def label_near_copies(
     clusters = _candidate_clusters(nodes, sketcher, block_nodes)
     components = _confirmed_components(docs, nodes, clusters, similarity, block_nodes)
 
-    sets = with_group_totals(summaries.select("doc_id", "n_shingles", "set_digest"), "set_digest", first_id="min(doc_id)")
-    owners = sets.select("doc_id", "n_shingles", *named(node="if(n_shingles > 0, first_id, doc_id)"))
-    labelled = lookup_join(owners, components, ["node"], "left", spread_by="doc_id")
-    labels = labelled.select("doc_id", "n_shingles", *named(component_id="coalesce(component, node)"))
+    # A linked set's component takes part as one more of its rows, and so is the smallest id that all of them see.
+    linked = nodes.join(components, "node").selectExpr("set_digest", "component AS doc_id")
+    rows = union_all([summaries.select("set_digest", "doc_id", "n_shingles"), materialize(linked)])
+    sets = with_group_totals(rows, "set_digest", first_id="min(doc_id)").where("n_shingles IS NOT NULL")
+    labels = sets.select("doc_id", "n_shingles", *named(component_id="if(n_shingles > 0, first_id, doc_id)"))
     return labels.select("*", *named(kept="doc_id <=> component_id"))
 
 
