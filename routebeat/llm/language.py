@@ -18,7 +18,8 @@ from routebeat.functions import literal, named
 from routebeat.llm import recurrent
 from routebeat.llm.batches import map_slabs
 from routebeat.llm.frames import TEXT, TEXT_BYTES, packed, unpacked
-from routebeat.operators.ordering import top_per_group
+from routebeat.operators.joins import lookup_join
+from routebeat.workspace import materialize
 
 UNDETERMINED = "und"
 HAS_LETTER = rf"{TEXT} RLIKE '\\p{{L}}'"
@@ -29,7 +30,7 @@ WINDOWS_PER_PASS = 512
 class LanguageSettings:
     """The network's size and its training.
 
-    The sample has one excerpt of at most `excerpt_bytes` from each of at most `docs_per_language` documents per
+    The sample has one excerpt of at most `excerpt_bytes` from each of about `docs_per_language` documents per
     language, and from at most `max_docs` in all. The default sizes suit a handful of languages.
     """
 
@@ -77,13 +78,20 @@ def _windows(texts: Sequence[bytes], size: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def training_sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
-    """Rows of lang and excerpt. They are drawn by a hash of the text, so neither ids nor the layout matter."""
-    usable = labelled.where(f"lang IS NOT NULL AND {HAS_LETTER}")
-    drawn = usable.select(*named(lang="string(lang)", bytes=TEXT_BYTES, draw=f"xxhash64({settings.seed}L, text)"))
+    """Distinct rows of lang and excerpt. They are drawn by a hash of the text, so neither ids nor the layout matter.
+
+    The hash, scaled to the size of a document's language, is its expected place in a shuffle of that language. So
+    the sample is cut in the scan, and no language's documents are ever brought together.
+    """
+    known = labelled.where("lang IS NOT NULL").select(*named(lang="string(lang)"), "text")
+    sizes = materialize(known.groupBy("lang").agg(*named(n_docs="count(*)")))
+    drawn = known.where(HAS_LETTER).select("lang", *named(bytes=TEXT_BYTES, draw=f"xxhash64({settings.seed}L, text)"))
     start = f"int(pmod(draw, greatest(length(bytes) - {settings.excerpt_bytes}, 0) + 1))"
     excerpts = drawn.select("lang", "draw", *named(excerpt=f"substring(bytes, {start} + 1, {settings.excerpt_bytes})"))
-    balanced = top_per_group(excerpts, ["lang"], ["draw"], settings.docs_per_language)
-    return balanced.orderBy("rank_no", "lang").limit(settings.max_docs).select("lang", "excerpt")
+    place = named(place=f"(draw / {2**64}D + 0.5D) * n_docs")
+    placed = lookup_join(excerpts, sizes, ["lang"], spread_by="draw").select(*place, "lang", "excerpt")
+    chosen = placed.where(f"place <= {settings.docs_per_language}").distinct()
+    return chosen.orderBy(*chosen.columns).limit(settings.max_docs).drop("place")
 
 
 def train_language_model(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
@@ -99,9 +107,9 @@ def train_language_model(labelled: DataFrame, settings: LanguageSettings = Langu
 
 
 def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    rows = packed(docs, bytes=f"if({HAS_LETTER}, {TEXT_BYTES}, X'')")
-    verdict = map_slabs(model.predict, "bytes", "struct<lang_pred: string, score: double>")
-    return rows.select("row", verdict.alias("verdict")).select("row", "verdict.*")
+    lettered = f"if({HAS_LETTER}, {TEXT_BYTES}, X'')"
+    verdict = map_slabs(model.predict, lettered, "struct<lang_pred: string, score: double>")
+    return packed(docs, verdict.alias("verdict")).select("row", "verdict.*")
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

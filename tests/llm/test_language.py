@@ -66,11 +66,14 @@ def test_every_byte_counts_and_nothing_but_the_text(spark, model):
     assert_carried(rows)
 
 
-def test_the_sample_is_bounded_and_independent_of_the_layout(labelled):
-    settings = LanguageSettings(excerpt_bytes=50, docs_per_language=4, max_docs=7)
-    sample = language.training_sample(labelled, settings).collect()
-    assert [(row.lang, len(row.excerpt)) for row in sample] == ([("aa", 50), ("bb", 50)] * 4)[:7]
-    assert sample == language.training_sample(labelled.repartition(5).drop("doc_id"), settings).collect()
+def test_the_sample_is_bounded_balanced_and_independent_of_the_layout(spark):
+    texts = [(prose(no, 30), "aa") for no in range(3000)] + [(prose(no, 30, "bb"), "bb") for no in range(150)]
+    skewed = frame(spark, [(no, *text) for no, text in enumerate(texts + texts[:1] * 500)], SCHEMA)
+    settings = LanguageSettings(excerpt_bytes=50, docs_per_language=100, max_docs=150)
+    sample = language.training_sample(skewed, settings).collect()
+    assert len(set(sample)) == len(sample) == 150 and {len(row.excerpt) for row in sample} == {50}
+    assert 55 < sum(row.lang == "bb" for row in sample) < 100
+    assert sample == language.training_sample(skewed.repartition(5).drop("doc_id"), settings).collect()
 
 
 def test_the_filter_rejects_the_unknown_the_unsure_and_the_unwanted(spark, model):
