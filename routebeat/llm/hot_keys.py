@@ -26,9 +26,10 @@ def heavy_hitters(rows: DataFrame, key: str, counters: int | None = None, **tota
 
     `rows` is read twice and should be stored. Keys must not be null.
     """
-    if counters is None:
-        counters = min(MAX_COUNTERS, max(MIN_COUNTERS, COUNTERS_PER_PARTITION * shuffle_width(rows.sparkSession)))
-    marked = rows.selectExpr("*", f"xxhash64({key}) AS mark")
+    width = shuffle_width(rows.sparkSession)
+    counters = counters or min(MAX_COUNTERS, max(MIN_COUNTERS, COUNTERS_PER_PARTITION * width))
+    # One task merges the summaries, so their number is tied to the cluster and not to the size of the input.
+    marked = rows.selectExpr("*", f"xxhash64({key}) AS mark").coalesce(width)
     candidates = marked.stat.freqItems(["mark"], 1 / counters).selectExpr("explode(mark_freqItems) AS mark")
     counted = marked.join(F.broadcast(candidates), "mark", "left_semi").groupBy(key)
     verified = counted.agg(*named(group_size="count(*)", **totals))

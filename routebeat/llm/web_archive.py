@@ -2,7 +2,8 @@
 
 It is three tables in a folder. `payloads` has the bytes under their `address`, the SHA-256. `heads` has every
 record's exact header bytes and its payload's address. `manifest` says into how many buckets the payloads are
-hashed: thanks to those, records are put together again by a join that shuffles only the heads.
+hashed: thanks to those, records are put together again by a join that shuffles only the heads. The manifest is
+written last, so an interrupted archive can be written again and a complete one is never touched.
 
 Addresses are verified both ways: payloads that share one are compared byte for byte before they are stored as one,
 and a payload is hashed again whenever it is read.
@@ -64,7 +65,8 @@ def _store(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
     )
     with _catalog_entry(spark) as name:
         path = files.qualified(spark, table_path(folder, "payloads"))
-        distinct.write.bucketBy(n_buckets, "address").saveAsTable(name, "parquet", path=path, compression="zstd")
+        writer = distinct.write.bucketBy(n_buckets, "address")
+        writer.saveAsTable(name, "parquet", "overwrite", path=path, compression="zstd")
     write_table(heads.select(*HEAD_COLUMNS), folder, "heads")
     write_table(local_table(spark, "n_buckets int", [{"n_buckets": n_buckets}]), folder, "manifest")
 

@@ -4,7 +4,7 @@ import pytest
 
 from routebeat.llm import queries, statements
 from routebeat.llm.line_dedup import apply_bitmaps, keep_bitmaps
-from tests.llm.corpora import assert_carried, assert_native, frame, stated, with_clashing_columns
+from tests.llm.corpora import assert_carried, assert_native, frame, plan_of, stated, with_clashing_columns
 from tests.support.tables import assert_rows
 
 
@@ -46,6 +46,7 @@ def test_a_bitmap_lists_only_the_words_that_lose_lines(spark):
     docs = with_clashing_columns(frame(spark, rows))
     bitmaps = keep_bitmaps(docs)
     assert_native(bitmaps)
+    assert "rangepartitioning(line_hash" in plan_of(bitmaps) and "hashpartitioning(line_hash" not in plan_of(bitmaps)
     assert_rows(bitmaps.selectExpr("inline(keep_bitmap)"), [(0, 2**63 - 2), (1, ~1), (3, ~(1 << 8)), (4, 2**63 - 1)])
     result = apply_bitmaps(docs, bitmaps).orderBy("doc_id").collect()
     assert result[1].text.split("\n") == [line for no, line in enumerate(lines) if no not in dropped]
