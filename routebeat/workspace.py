@@ -65,7 +65,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, keeping their partitions and the order within each."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(new_folder(rows.sparkSession, "checkpoints"))
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{_own_folder(spark, shared_folder(spark))}/checkpoints")
     return rows.checkpoint()

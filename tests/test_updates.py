@@ -136,7 +136,8 @@ def test_upserting_leaves_the_latest_reading_of_each_hour(spark, data_dir, tmp_p
 
 def test_a_one_day_correction_reads_one_month(spark, tmp_path, capsys):
     def hours(*rows):
-        return spark.createDataFrame([("A1", day, "0000 UTC", *rest, 9.0) for day, *rest in rows], readings.READING_SCHEMA)
+        whole = [("A1", day, "0000 UTC", *rest, 9.0) for day, *rest in rows]
+        return spark.createDataFrame(whole, readings.READING_SCHEMA)
 
     store, june, july = readings.reading_store(spark, str(tmp_path)), date(2025, 6, 9), date(2025, 7, 9)
     readings.upsert(store, hours((june, datetime(2025, 8, 1), 1.0), (july, datetime(2025, 8, 1), 1.0)))
