@@ -20,14 +20,12 @@ from pyspark.sql import DataFrame
 
 from routebeat.llm.batches import binary_array, broadcast_with_code, bytes_of, map_slabs, offsets_of
 from routebeat.llm.frames import TEXT_BYTES, packed, unpacked
-from routebeat.llm.words import SPLIT_PATTERN, TOKEN_ID, WordCache
+from routebeat.llm.words import GOLDEN_RATIO, SPLIT_PATTERN, TOKEN_ID, WordCache
 
 # Pads rows of ids, and is the rank of a pair that forms no token.
 NONE = np.iinfo(np.int32).max
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 CACHED_WORDS = 300_000
-# The 64-bit golden ratio, by which Fibonacci hashing multiplies.
-GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PairTable:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from routebeat.llm.batches import binary_array, bytes_of, offsets_of
 
@@ -15,6 +16,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Token ids are passed around packed like this, as one binary value per word or text.
 TOKEN_ID = np.dtype("<u4")
 WORDS_PER_RUN = 256
+# Scripts without spaces make long words, so a cache is also full when its ids take this much per word of capacity.
+ID_BYTES_PER_WORD = 32
+WORDS_PER_LOOKUP = 1 << 15
+# The 64-bit golden ratio, by which Fibonacci hashing multiplies.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # Latin, Greek and Cyrillic end here. Their letters have at most two bytes, and are the same in every library.
 COMMON_SCRIPTS_END = 0x500
 SPACE, OTHER, LETTER = range(3)
@@ -34,18 +40,51 @@ def _endings() -> np.ndarray:
     return endings.ravel()
 
 
+class _Shelf:
+    """Binary values that are appended in place, so that adding some doesn't copy all the others."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets, self.size = np.empty(0, np.uint8), np.zeros(1, np.int32), 0
+
+    @staticmethod
+    def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+        if start + len(values) > len(buffer):
+            kept, buffer = buffer[:start], np.empty(4 * (start + len(values)), buffer.dtype)
+            buffer[:start] = kept
+        buffer[start : start + len(values)] = values
+        return buffer
+
+    @property
+    def n_bytes(self) -> int:
+        return int(self._offsets[self.size])
+
+    def extend(self, values: pa.Array) -> None:
+        (data, offsets), end = bytes_of(values), self.n_bytes
+        self._data = self._written(self._data, end, data)
+        self._offsets = self._written(self._offsets, self.size, end + offsets)
+        self.size += len(values)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.size, buffers).take(numbers)
+
+
 class WordCache:
     """An `Encoder` that cuts texts into words, and passes to another one only those that it hasn't met lately.
 
     A word starts at a space or line feed that follows something other than white space, and at a comma or full stop
     that follows a letter. No piece of the pattern reaches across such a place or looks beyond it, so the words' ids
     in a row are exactly those of the text. `token_bytes` is each id's length.
+
+    Known words are found through a table of slots, each of which names the last word that hashed to it. A hit is
+    verified byte for byte, so words that share a slot cost only another encoding.
     """
 
     def __init__(self, encode: Encoder, token_bytes: np.ndarray, capacity: int) -> None:
         self._encode, self._token_bytes, self._capacity = encode, token_bytes, capacity
         self._endings = _endings()
-        self._words = self._ids = pa.array([], pa.binary())
+        self._slot_bits = (4 * capacity).bit_length()
+        self._words, self._ids, self._numbers = _Shelf(), _Shelf(), None
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """For each place in some bytes, and for their end, whether it is safe to cut there."""
@@ -73,15 +112,49 @@ class WordCache:
         starts = np.flatnonzero(is_start)
         return binary_array(data, starts), starts.searchsorted(offsets)
 
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        """A hash of each word's length and of its first and last eight bytes."""
+        data, offsets = bytes_of(words)
+        eights = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=(1,))
+        lengths = np.diff(offsets).astype(np.uint64)
+        spare_bits = 64 - 8 * np.minimum(lengths, 8)
+        heads, tails = eights[8:][offsets[:-1]] << spare_bits, eights[offsets[1:]] >> spare_bits
+        mixed = (heads ^ (heads >> 32)) * GOLDEN_RATIO + (tails ^ (tails >> 32)) + lengths
+        return (mixed * GOLDEN_RATIO >> (64 - self._slot_bits)).view(np.int64)
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """Each word's number among the known ones, or 0."""
+        numbers = self._numbers.take(self._slots(words))
+        return numbers * pc.equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode and remember unknown words, which may repeat; return their numbers."""
+        numbered, first = words.dictionary_encode(), self._words.size
+        new = numbered.dictionary
+        self._ids.extend(self._encode_words(new))
+        self._words.extend(new)
+        self._numbers[self._slots(new)] = np.arange(first, self._words.size)
+        return first + numbered.indices.to_numpy()
+
+    def _make_room(self) -> None:
+        """Start the table, in the worker that uses it and with every slot naming the empty word, or thin it out."""
+        if self._numbers is None:
+            self._numbers = np.zeros(1 << self._slot_bits, np.int32)
+            for shelf in (self._words, self._ids):
+                shelf.extend(pa.array([b""]))
+        while self._words.size > self._capacity or self._ids.n_bytes > self._capacity * ID_BYTES_PER_WORD:
+            # Common words tend to be met early, so the first half stays.
+            self._words.size = self._ids.size = (self._words.size + 1) // 2
+            self._numbers[self._numbers >= self._words.size] = 0
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, first_words = self._cut(texts)
         if not len(words):
             return texts
-        if len(self._words) > self._capacity:
-            # Common words tend to be met early, so the first half stays.
-            self._words, self._ids = self._words[: self._capacity // 2], self._ids[: self._capacity // 2]
-        numbered = pa.chunked_array([self._words, words]).dictionary_encode().chunks[-1]
-        if len(new := numbered.dictionary[len(self._words) :]):
-            self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, self._encode_words(new)])
-        data, offsets = bytes_of(self._ids.take(numbered.indices))
+        self._make_room()
+        parts = (words[start : start + WORDS_PER_LOOKUP] for start in range(0, len(words), WORDS_PER_LOOKUP))
+        numbers = np.concatenate(list(map(self._look_up, parts)))
+        if len(unknown := np.flatnonzero(numbers == 0)):
+            numbers[unknown] = self._learn(words.take(unknown))
+        data, offsets = bytes_of(self._ids.take(numbers))
         return binary_array(data, offsets[first_words])
