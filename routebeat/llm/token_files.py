@@ -9,10 +9,12 @@ last id.
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +27,7 @@ from routebeat.llm.batches import binary_array, broadcast_with_code, bytes_of, g
 from routebeat.llm.frames import TEXT_BYTES
 from routebeat.llm.range_coder import decode_block, encode_block
 from routebeat.llm.words import TOKEN_ID, Encoder, WordCache
+from routebeat.session import shuffle_width
 from routebeat.sinks.tables import table_path, write_table
 
 TABLE = "token_frames"
@@ -36,8 +39,7 @@ DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, packed_ids bina
 
 FRAME_IDS = 1 << 21
 MAX_BLOCK_IDS = 1 << 22
-TEXT_SLAB_BYTES = 12 << 20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 
 Document = tuple[int | None, np.ndarray]
 
@@ -67,7 +69,8 @@ def load_encoder(tokenizer_path: str) -> Encoder:
     tokenizer.no_padding()
 
     def encode(texts: pa.Array) -> pa.Array:
-        # This setting is lost when a tokenizer is sent to an executor.
+        # Neither setting travels with a tokenizer to an executor, where a task has just one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.encode_special_tokens = True
         strings = texts.cast(pa.string()).to_pylist()
         encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in strings)
@@ -84,7 +87,7 @@ def load_encoder(tokenizer_path: str) -> Encoder:
 def _documents(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int) -> Iterator[Document]:
     end = np.array([end_id], TOKEN_ID)
     for batch in batches:
-        for slab in slabs(batch["bytes"], TEXT_SLAB_BYTES):
+        for slab in slabs(batch["bytes"]):
             data, offsets = bytes_of(encode(batch["bytes"][slab]))
             for doc_id, ids in zip(batch["doc_id"][slab].to_pylist(), np.split(data, offsets[1:-1])):
                 yield doc_id, np.concatenate([ids.view(TOKEN_ID), end])
@@ -108,6 +111,16 @@ def _frames(documents: Iterable[Document]) -> Iterator[dict]:
         start += len(ids)
 
 
+def _in_id_ranges(docs: DataFrame) -> DataFrame:
+    """doc_id and text in even, ascending ranges of ids. `repartitionByRange` would read all texts to find them."""
+    width = shuffle_width(docs.sparkSession)
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "coalesce(double(doc_id), 1e300D) AS place")
+    shares = [part / width for part in range(width)]
+    bounds = sorted(set(rows.approxQuantile("place", shares, 0.02 / width))) or [0]
+    numbered = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="place", outputCol="part").transform(rows)
+    return numbered.repartitionById(len(bounds), F.expr("greatest(int(part) - 1, 0)")).select("doc_id", "text")
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Encode every text, append `end_id`, and write all ids to the table `token_frames` inside `folder`.
 
@@ -122,9 +135,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         for frame in _frames(_documents(batches, encoder.value, end_id)):
             yield pa.RecordBatch.from_pylist([frame], arrow_schema)
 
-    by_id = F.asc_nulls_last("doc_id")
-    ranges = docs.selectExpr("bigint(doc_id) AS doc_id", "text").repartitionByRange(by_id)
-    ordered = ranges.sortWithinPartitions(by_id, "text").select("doc_id", *named(bytes=TEXT_BYTES))
+    ranges = _in_id_ranges(docs).sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+    ordered = ranges.select("doc_id", *named(bytes=TEXT_BYTES))
     write_table(ordered.mapInArrow(write, schema).selectExpr("spark_partition_id() AS file_no", "*"), folder, TABLE)
 
 
