@@ -7,6 +7,9 @@ In a larger group, each block is first compared along with a few anchors, drawn
 that thereby reach the group's most popular root are connected, and need not meet each other. Only the strays that
 remain are tiled against every block. So a huge group of near copies costs as much as its size, and no connection
 is lost in any group.
+
+A group with very many strays is a *crowd*, whose tiles would grow with the square of its size. The caller may know
+finer groups for the members of crowds, which then take their place.
 """
 
 from __future__ import annotations
@@ -27,10 +30,13 @@ from routebeat.workspace import materialize
 
 # A group's anchors weigh about this part of a block.
 ANCHOR_PART = 16
+# Beyond this many blocks of strays, a group is a crowd.
+CROWD_BLOCKS = 16
 ROOT_COLUMNS = ["group", "node", "weight", "n_blocks", "root"]
 ROWS_PER_BATCH = 4096
 
 Compare = Callable[[Sequence[bytes]], np.ndarray]
+Regroup = Callable[[DataFrame], DataFrame]
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -69,10 +75,9 @@ def _compare_tiles(placed: DataFrame, tiles: str, payloads: DataFrame, compare:
     )
 
 
-def _stray_roots(roots: DataFrame, payloads: DataFrame, compare: Compare, block_weight: int) -> DataFrame:
-    """Put a group's strays into its first blocks, and compare each of those with every block."""
-    members = roots.groupBy("group", "node").agg(*named(weight="max(weight)", root="min(root)"))
-    groups = (
+def _groups_with_strays(members: DataFrame, block_weight: int) -> DataFrame:
+    """Each group's `main_root`, and how many blocks the members fill that have it (n_settled) or not (n_strays)."""
+    return (
         members.groupBy("group", "root")
         .agg(*named(weight="sum(weight)"))
         .groupBy("group")
@@ -85,6 +90,10 @@ def _stray_roots(roots: DataFrame, payloads: DataFrame, compare: Compare, block_
         )
         .where("n_strays > 0")
     )
+
+
+def _stray_roots(members: DataFrame, groups: DataFrame, payloads: DataFrame, compare: Compare) -> DataFrame:
+    """Put the strays of each of `groups` into its first blocks, and compare each of those with every block."""
     block = "if(root = main_root, n_strays + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_strays))"
     placed = lookup_join(members, groups, ["group"], spread_by="node").select(
         "*", *named(block=block, n_blocks="n_strays + n_settled", is_follower="true")
@@ -94,11 +103,14 @@ def _stray_roots(roots: DataFrame, payloads: DataFrame, compare: Compare, block_
     return _compare_tiles(placed, tiles, payloads, compare)
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, compare: Compare, block_weight: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, payloads: DataFrame, compare: Compare, block_weight: int, regroup: Regroup | None = None
+) -> DataFrame:
     """Edges (node, other) that connect exactly the nodes that chains of similar members of a group connect.
 
     `members` has the whole numbers group, node and weight, and `payloads` has node and the binary payload; both
     are read more than once and should be stored. `compare` tells for a list of payloads which are similar to which.
+    `regroup` turns a table of nodes into rows of group and node, in which all similar ones share a group.
     """
     groups = with_group_totals(members, "group", total_weight="sum(weight)", first_node="min(node)")
     placed = (
@@ -114,7 +126,19 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, compare: Compare
     )
     tiles = "if(is_follower, array(pmod(xxhash64(node), n_blocks)), sequence(0L, n_blocks - 1))"
     roots = materialize(_compare_tiles(placed, tiles, payloads, compare).where("node != root OR n_blocks > 1"))
-    in_blocks = roots.where("n_blocks > 1")
-    if not in_blocks.isEmpty():
-        roots = roots.union(_stray_roots(in_blocks, payloads, compare, block_weight))
-    return roots.selectExpr("node", "root AS other")
+    edges, in_blocks = roots.selectExpr("node", "root AS other"), roots.where("n_blocks > 1")
+    if in_blocks.isEmpty():
+        return edges
+
+    rooted = in_blocks.groupBy("group", "node").agg(*named(weight="max(weight)", root="min(root)"))
+    unsettled = materialize(_groups_with_strays(rooted, block_weight))
+    is_crowd = f"n_strays > {CROWD_BLOCKS}" if regroup else "false"
+    tiled, crowds = unsettled.where(f"NOT {is_crowd}"), unsettled.where(is_crowd)
+    if not tiled.isEmpty():
+        edges = edges.union(_stray_roots(rooted, tiled, payloads, compare).select("node", "root"))
+    if not crowds.isEmpty():
+        crowded = lookup_join(in_blocks, crowds, ["group"], "left_semi", spread_by="node")
+        weights = materialize(crowded.groupBy("node").agg(*named(weight="max(weight)")))
+        regrouped = materialize(regroup(weights.select("node")).join(weights, "node"))
+        edges = edges.union(link_within_groups(regrouped, payloads, compare, block_weight))
+    return edges

@@ -5,7 +5,8 @@
 3. The texts of each cluster are compared by their full sets, and the confirmed links form the components.
 
 Buckets and clusters have no size limit; `linking` splits large ones. A text travels to its one cluster, not to
-each of its buckets or partners.
+each of its buckets or partners. Where boilerplate crowds unlike texts into one bucket or cluster, `rare_shingles`
+takes them apart again, and loses no link in doing so.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from routebeat.functions import named
 from routebeat.llm.batches import map_slabs
 from routebeat.llm.frames import TEXT_BYTES, packed, unpacked
 from routebeat.llm.hot_keys import with_group_totals
-from routebeat.llm.linking import link_within_groups
+from routebeat.llm.linking import Regroup, link_within_groups
+from routebeat.llm.rare_shingles import rare_shingle_groups
 from routebeat.llm.sketches import SUMMARY_TYPE, Similarity, Sketcher
 from routebeat.operators.graphs import connected_components
 from routebeat.operators.unions import union_all
@@ -27,20 +29,20 @@ BLOCK_NODES = 512
 NODE_SHINGLES = 384
 
 
-def _candidate_clusters(nodes: DataFrame, sketcher: Sketcher, block_nodes: int) -> DataFrame:
+def _candidate_clusters(nodes: DataFrame, sketcher: Sketcher, block_nodes: int, regroup: Regroup) -> DataFrame:
     buckets = nodes.selectExpr("explode(bands) AS group", "node", "1L AS weight")
     sketches = nodes.selectExpr("node", "sketch AS payload")
-    return connected_components(link_within_groups(buckets, sketches, sketcher.verify, block_nodes))
+    return connected_components(link_within_groups(buckets, sketches, sketcher.verify, block_nodes, regroup))
 
 
 def _confirmed_components(
-    docs: DataFrame, nodes: DataFrame, clusters: DataFrame, similarity: Similarity, block_nodes: int
+    texts: DataFrame, nodes: DataFrame, clusters: DataFrame, similarity: Similarity, block_nodes: int, regroup: Regroup
 ) -> DataFrame:
     weights = nodes.groupBy("node").agg(*named(weight=f"greatest(max(n_shingles), {NODE_SHINGLES})"))
-    texts = docs.select(*named(node="bigint(doc_id)", payload=TEXT_BYTES))
     members = materialize(texts.join(clusters.toDF("node", "group").join(weights, "node"), "node").distinct())
     payloads, block_weight = members.select("node", "payload"), block_nodes * NODE_SHINGLES
-    return connected_components(link_within_groups(members.drop("payload"), payloads, similarity.confirm, block_weight))
+    links = link_within_groups(members.drop("payload"), payloads, similarity.confirm, block_weight, regroup)
+    return connected_components(links)
 
 
 def label_near_copies(
@@ -60,8 +62,13 @@ def label_near_copies(
         .groupBy("set_digest")
         .agg(*named(node="min(doc_id)", n_shingles="max(n_shingles)", bands="first(bands)", sketch="first(sketch)"))
     )
-    clusters = _candidate_clusters(nodes, sketcher, block_nodes)
-    components = _confirmed_components(docs, nodes, clusters, similarity, block_nodes)
+    texts = docs.select(*named(node="bigint(doc_id)", payload=TEXT_BYTES))
+
+    def regroup(crowded: DataFrame) -> DataFrame:
+        return rare_shingle_groups(texts.join(crowded, "node", "left_semi"), similarity)
+
+    clusters = _candidate_clusters(nodes, sketcher, block_nodes, regroup)
+    components = _confirmed_components(texts, nodes, clusters, similarity, block_nodes, regroup)
 
     # A linked set's component takes part as one more of its rows, and so is the smallest id that all of them see.
     linked = nodes.join(components, "node").selectExpr("set_digest", "component AS doc_id")

@@ -118,6 +118,11 @@ class Sketcher:
         hashes = np.sort(_mixed(hashes))
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """For each text in UTF-8, the list of its distinct shingles' hashes."""
+        hashes = [self._shingle_hashes(text).view(np.int64) for text in texts.to_pylist()]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
     def _minima(self, hashes: np.ndarray) -> np.ndarray:
         values, minima = hashes.astype(np.uint32), np.full(len(self._permutations), 2**32 - 1, np.uint32)
         for start in range(0, len(values), SHINGLES_PER_PASS):

@@ -2,6 +2,8 @@
 
 import itertools
 import random
+from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 
 from routebeat.llm import near_dedup, queries, statements
 from routebeat.llm.linking import link_within_groups
+from routebeat.llm.rare_shingles import rare_shingle_groups
 from routebeat.llm.sketches import Similarity, Sketcher
 from tests.llm.corpora import assert_carried, frame, prose, stated, with_clashing_columns
 from tests.support.tables import assert_rows
@@ -56,6 +59,30 @@ def test_groups_far_larger_than_a_block_lose_no_link(spark):
     assert_rows(found, by_all_pairs(texts, Similarity()))
 
 
+def test_crowds_that_share_boilerplate_are_regrouped_and_lose_no_link(spark):
+    pick, similarity = random.Random(2), Similarity(1, 85)
+    own_words = [range(100 * no, 100 * no + pick.choice([9, 25, 30, 30])) for no in range(1, 300)]
+    own_words += [words[pick.randint(1, 19) :] for words in own_words[:60] if len(words) == 30]
+    texts = {no: numbered_words([*range(80), *words]) for no, words in enumerate(own_words)}
+    with mock.patch.object(near_dedup, "rare_shingle_groups", wraps=rare_shingle_groups) as regrouping:
+        found = near_dedup.label_near_copies(frame(spark, texts.items()), similarity, block_nodes=2)
+    assert regrouping.call_count == 2
+    expected = by_all_pairs(texts, similarity)
+    assert 10 < sum(not kept for *_, kept in expected) < 60
+    assert_rows(found, expected)
+
+
+def test_rare_shingles_join_pairs_at_the_threshold_and_ignore_boilerplate(spark):
+    crowd = [(no, [*range(70), *range(100 * no, 100 * no + 30)]) for no in range(1, 50)]
+    at_threshold, below_it = (50, crowd[0][1][:85]), (51, crowd[1][1][:84])
+    rows = [*crowd, crowd[2], at_threshold, below_it, (4, crowd[4][1][:99]), (52, [])]
+    texts = frame(spark, [(no, numbered_words(words).encode()) for no, words in rows], "node bigint, payload binary")
+    groups = defaultdict(set)
+    for group, node in rare_shingle_groups(texts, Similarity(1, 85)).collect():
+        groups[group].add(node)
+    assert sorted(map(sorted, groups.values())) == [[1, 50], [4, 5]]
+
+
 def test_the_threshold_itself_links_and_nothing_below_it(spark):
     texts = [numbered_words(numbers) for numbers in (range(100), range(85), range(200, 300), range(200, 284))]
     found = near_dedup.label_near_copies(frame(spark, enumerate(texts)), Similarity(1, 85))
