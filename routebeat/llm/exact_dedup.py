@@ -14,9 +14,9 @@ from routebeat.llm.hot_keys import heavy_hitters, with_group_totals
 from routebeat.operators.ordering import top_per_group
 from routebeat.workspace import materialize
 
-# Every run of white space but a lone space, which is by far the most common and needs no replacing.
-OTHER_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
-DIGEST = f"unhex(sha2(regexp_replace({TEXT}, {literal(OTHER_SPACING)}, ' '), 256))"
+# In Spark's patterns this class is ASCII only: the space, and the five characters from tab to carriage return.
+SPACING = r"\s+"
+DIGEST = f"unhex(sha2(regexp_replace({TEXT}, {literal(SPACING)}, ' '), 256))"
 
 
 def _digests(docs: DataFrame) -> DataFrame:

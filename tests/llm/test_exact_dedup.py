@@ -34,6 +34,12 @@ def test_only_runs_of_white_space_are_ignored(spark, counters):
     )
 
 
+def test_white_space_is_just_the_six_ascii_characters(spark):
+    rows = [(code, f"a{chr(code) * 2}b") for code in range(0x3001)]
+    copies = exact_dedup.label_copies(frame(spark, rows)).where("group_size > 1").select("doc_id", "keep_id")
+    assert_rows(copies, [(ord(space), ord("\t")) for space in " \t\n\x0b\x0c\r"])
+
+
 def test_heavy_hitters_are_exactly_the_frequent_keys(spark):
     keys = [no % 3 if no % 2 else 7 if no % 50 == 0 else no for no in range(6000)]
     expected = [(key, count) for key, count in Counter(keys).items() if count > len(keys) / 20]
