@@ -12,7 +12,7 @@ from routebeat import cli
 from routebeat.llm import bpe, exact_dedup, language, mixing, near_dedup, vocabularies
 from routebeat.llm.frames import read_corpus, spread
 from routebeat.sinks.tables import write_table
-from routebeat.workspace import new_folder
+from routebeat.workspace import new_folder, scratch
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`, writing a table named for each; return the last one's rows."""
+    """Apply the stages to the table `documents`, writing a table named for each; return the last one's rows.
+
+    A stage's intermediate tables are released as soon as its result is stored.
+    """
     folder, docs = output_dir or new_folder(spark, "corpus"), read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        stored = write_table(stage(spark, docs, sf_dir), folder, name)
+        with scratch(spark):
+            stored = write_table(stage(spark, docs, sf_dir), folder, name)
         # From the mix on, the order of the rows is part of the result.
         docs = stored if stage is mix_sources else spread(stored)
     return stored
