@@ -1,17 +1,23 @@
 """The corpus pipeline, as a whole and stage by stage."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from routebeat.llm import bpe, vocabularies
+from routebeat.workspace import shared_folder
 from tests.llm.corpora import assert_carried, frame, odd_documents, prose, with_clashing_columns, write_documents
 from tests.support.tables import read_rows
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
+def intermediate_tables(spark):
+    return set(Path(shared_folder(spark)).rglob("*.parquet"))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {no: (prose(no, 120, lang), lang) for no, lang in enumerate(["aa", "bb"] * 40)}
     planted = {
@@ -22,7 +28,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     }
     texts = clean | planted
     write_documents(tmp_path, [(no, *own, "rare" if no < 4 else "common", None) for no, own in texts.items()])
+    earlier_tables = intermediate_tables(spark)
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
+    assert intermediate_tables(spark) == earlier_tables
 
     ids = {name: [row["doc_id"] for row in read_rows(tmp_path, name)] for name, _ in corpus_pipeline.STAGES}
     assert sorted(ids["language_id"]) == [*clean, 102, 103]
