@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from routebeat.functions import is_weekend, named
 from routebeat.models.calendars import SERVICE
 from routebeat.models.supply import ROUTE, TRIP
-from routebeat.operators.joins import lookup_join
+from routebeat.operators.joins import shuffled_join
 
 ROUTE_DAY_KIND = [*ROUTE, "fim_de_semana"]
 HAS_DEPARTURES = "headway_secs > 0 AND end_secs > start_secs"
@@ -16,7 +16,7 @@ HAS_DEPARTURES = "headway_secs > 0 AND end_secs > start_secs"
 def _trip_days(trips: DataFrame, service_days: DataFrame) -> DataFrame:
     """Each trip's number of `dates` on working days and at weekends, where it has any."""
     return (
-        lookup_join(trips.where("route_id IS NOT NULL"), service_days, SERVICE, spread_by="trip_id")
+        shuffled_join(trips.where("route_id IS NOT NULL"), service_days, SERVICE, spread_by="trip_id")
         .selectExpr(*ROUTE, "trip_id", "stack(2, false, working_days, true, weekend_days) AS (fim_de_semana, dates)")
         .where("dates > 0")
     )
@@ -43,12 +43,12 @@ def _trip_hours(frequencies: DataFrame) -> DataFrame:
 def hourly_supply(trips: DataFrame, frequencies: DataFrame, service_days: DataFrame, runs: DataFrame) -> DataFrame:
     """Each route's mean departures per hour of the day, on working days and at weekends."""
     totals = (
-        lookup_join(_trip_days(trips, service_days), _trip_hours(frequencies), TRIP)
+        shuffled_join(_trip_days(trips, service_days), _trip_hours(frequencies), TRIP)
         .groupBy(*ROUTE_DAY_KIND, "hora")
         .agg(*named(departures="sum(dates * departures)"))
     )
     days = runs.groupBy(*ROUTE, *named(fim_de_semana=is_weekend("first_date"))).agg(*named(n_dias="sum(n_days)"))
-    return totals.join(days, ROUTE_DAY_KIND).selectExpr(
+    return totals.join(days.hint("merge"), ROUTE_DAY_KIND).selectExpr(
         "* EXCEPT (departures)", "departures / n_dias AS partidas_media"
     )
 
@@ -65,7 +65,7 @@ def service_span(trips: DataFrame, frequencies: DataFrame, service_days: DataFra
         *named(**{name: f"{pick}(if({HAS_DEPARTURES}, {value}, NULL))" for name, (pick, value) in extremes.items()})
     )
     return (
-        lookup_join(_trip_days(trips, service_days), of_trips.where("first_secs IS NOT NULL"), TRIP)
+        shuffled_join(_trip_days(trips, service_days), of_trips.where("first_secs IS NOT NULL"), TRIP)
         .groupBy(*ROUTE_DAY_KIND)
         .agg(*named(**{name: f"{pick}({name})" for name, (pick, _) in extremes.items()}))
         .selectExpr("*", "(last_secs - first_secs) / 3600 AS span_hours")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from routebeat import workspace
 from routebeat.demand.features import labelled_days
 from routebeat.jobs import all_jobs
 from routebeat.models import Warehouse
@@ -66,3 +67,25 @@ def test_zip_bytes_are_never_shuffled(spark, sample_dir, plan_of, monkeypatch):
     shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
     assert shuffled and not any("content#" in columns for columns in shuffled)
     assert sum("feed_archives" in plan for plan in plans) == 1
+
+
+@pytest.fixture
+def plans_of_job(spark, sample_dir, plan_of, monkeypatch):
+    """The plans of a job's result and of every table that it stores on the way."""
+
+    def run(name):
+        plans = []
+
+        def record(rows, *where, store=workspace.write_table):
+            plans.append(plan_of(rows))
+            return store(rows, *where)
+
+        monkeypatch.setattr(workspace, "write_table", record)
+        plans.append(plan_of(all_jobs()[name](spark, sample_dir)))
+        return "".join(plans)
+
+    return run
+
+
+def test_hourly_supply_broadcasts_neither_trips_nor_their_hours(plans_of_job):
+    assert "BroadcastExchange" not in plans_of_job("route_hourly_supply")
