@@ -9,7 +9,7 @@ from routebeat.functions import clock_seconds, named
 from routebeat.models.calendars import SERVICE
 from routebeat.models.marts import STOP
 from routebeat.models.supply import TRIP
-from routebeat.operators.joins import lookup_join
+from routebeat.operators.joins import lookup_join, shuffled_join
 from routebeat.operators.ordering import over, with_next
 from routebeat.period import Period
 from routebeat.session import shuffle_width
@@ -19,19 +19,21 @@ SEGMENT = ("feed_id", "from_stop_id", "to_stop_id")
 LONGEST_SERVICE_DAY_SECS = 48 * 3600
 # A stop's day is worked on in slices of this length, so a task never holds more times of one stop than this.
 SLICE_SECS = 4 * 3600
+# So many windows are written out at once, before their times are merged into those of the slice.
+WINDOWS_PER_MERGE = 64
 EARTH_RADIUS_M = 6_371_000
 
 
 def _stop_windows(trips: DataFrame, services: DataFrame, frequencies: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The frequency windows as each stop sees them: departures every `headway_secs` from `first` up to `last`."""
-    running = lookup_join(trips, services, SERVICE, "left_semi", spread_by="trip_id").select(*TRIP).distinct()
+    running = shuffled_join(trips, services, SERVICE, "left_semi", spread_by="trip_id").select(*TRIP).distinct()
     is_usable = f"headway_secs > 0 AND start_secs BETWEEN 0 AND end_secs - 1 AND end_secs <= {LONGEST_SERVICE_DAY_SECS}"
     windows = frequencies.where(is_usable).select(*TRIP, "start_secs", "end_secs", "headway_secs").distinct()
-    called = lookup_join(stop_times.where("stop_id IS NOT NULL"), running, TRIP, "left_semi", spread_by="stop_id")
-    calls = materialize(called.select(*TRIP, "stop_id", *named(secs=clock_seconds("departure_time")))).dropna()
-    timed = lookup_join(windows, calls.groupBy(*TRIP).agg(*named(earliest="min(secs)")), TRIP)
+    calls = materialize(stop_times.select(*TRIP, "stop_id", *named(secs=clock_seconds("departure_time")))).dropna()
+    starts = shuffled_join(calls.groupBy(*TRIP).agg(*named(earliest="min(secs)")), running, TRIP)
+    timed = shuffled_join(windows, starts, TRIP)
     shifted = named(first="start_secs + secs - earliest", last="end_secs - 1 + secs - earliest")
-    return lookup_join(calls.distinct(), timed, TRIP).select(*STOP, "headway_secs", *shifted).distinct()
+    return shuffled_join(calls.distinct(), timed, TRIP).select(*STOP, "headway_secs", *shifted)
 
 
 def stop_waits(trips: DataFrame, services: DataFrame, frequencies: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -39,25 +41,33 @@ def stop_waits(trips: DataFrame, services: DataFrame, frequencies: DataFrame, st
 
     A trip starts at every headway of its windows, and its calls keep their distance from its earliest one. The
     mean wait is that of a rider who comes at a random time between the first and the last departure. Windows
-    are shuffled to their stops before they are written out, so single departures never are.
+    are shuffled to their stops and written out there as arrays, so a single departure is never a row.
     """
     slices = _stop_windows(trips, services, frequencies, stop_times).selectExpr(
         "*", f"explode(sequence(first - first % {SLICE_SECS}, last, {SLICE_SECS}L)) AS slice"
     )
     start, end = "greatest(first, slice + pmod(first - slice, headway_secs))", f"least(last, slice + {SLICE_SECS - 1})"
+    in_slice = named(start=f"int({start} - slice)", end=f"int({end} - slice)")
+    written_out = f"transform(slice(windows, at, {WINDOWS_PER_MERGE}), w -> sequence(w.start, w.end, w.headway_secs))"
+    merged = f"""aggregate(
+        sequence(1, size(windows), {WINDOWS_PER_MERGE}),
+        cast(array() AS array<int>),
+        (times, at) -> array_union(times, flatten({written_out})))"""
     times = (
-        slices.repartition(shuffle_width(slices.sparkSession), *STOP, "slice")
-        .selectExpr("*", f"explode(if({start} <= {end}, sequence({start}, {end}, bigint(headway_secs)), NULL)) AS secs")
+        slices.select(*STOP, "slice", "headway_secs", *in_slice)
+        .where("start <= end")
+        .repartition(shuffle_width(slices.sparkSession), *STOP, "slice")
         .groupBy(*STOP, "slice")
-        .agg(*named(times="sort_array(collect_set(secs))"))
+        .agg(*named(windows="collect_set(struct(start, end, headway_secs))"))
+        .select(*STOP, "slice", *named(times=f"sort_array({merged})"))
     )
     inner = times.selectExpr("*", "transform(slice(times, 2, size(times)), (secs, at) -> secs - times[at]) AS gaps")
     summaries = inner.select(
         *STOP,
         *named(
             n_times="size(times)",
-            first="times[0]",
-            last="element_at(times, -1)",
+            first="slice + times[0]",
+            last="slice + element_at(times, -1)",
             longest="array_max(gaps)",
             squares="aggregate(gaps, 0L, (total, gap) -> total + gap * gap)",
         ),

@@ -89,3 +89,9 @@ def plans_of_job(spark, sample_dir, plan_of, monkeypatch):
 
 def test_hourly_supply_broadcasts_neither_trips_nor_their_hours(plans_of_job):
     assert "BroadcastExchange" not in plans_of_job("route_hourly_supply")
+
+
+def test_waits_need_no_broadcast_and_no_row_per_departure(plans_of_job):
+    plans = plans_of_job("stop_waits")
+    assert "BroadcastExchange" not in plans
+    assert not re.search(r"explode\(.*, \[secs#\d+L?\]", plans)
