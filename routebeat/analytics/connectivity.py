@@ -9,7 +9,7 @@ from routebeat.functions import named
 from routebeat.models.marts import STOP, stop_passages
 from routebeat.models.supply import TRIP
 from routebeat.operators import graphs
-from routebeat.operators.joins import lookup_join
+from routebeat.operators.joins import lookup_join, shuffled_join
 from routebeat.operators.ordering import with_next
 from routebeat.workspace import materialize
 
@@ -39,12 +39,13 @@ def boardings_from_hub(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     hubs = stops.groupBy("feed_id").agg(*named(hub_stop_id="min_by(stop_id, struct(-n_passagens, stop_id))"))
     trip_routes = trips.select(*TRIP, "route_id").dropna().distinct()
     sets = route_sets.name_sets(trip_routes)
-    served = lookup_join(stop_times, sets, TRIP, spread_by="stop_id").select(*STOP, "route_set").dropna().distinct()
+    served = shuffled_join(stop_times, sets, TRIP).select(*STOP, "route_set").dropna().distinct()
     origins = hubs.toDF(*graphs.NODE)
     holdings = materialize(served.toDF(*graphs.NODE, "part"))
     links = materialize(route_sets.members(trip_routes, sets).toDF("graph", "part", "link"))
     reached = _as_stops(graphs.link_distances(origins, holdings, links))
-    return lookup_join(stops.join(reached, list(STOP), "left"), hubs, ["feed_id"], spread_by="stop_id").selectExpr(
+    measured = stops.join(reached.hint("merge"), list(STOP), "left")
+    return shuffled_join(measured, hubs, ["feed_id"], spread_by="stop_id").selectExpr(
         *STOP, "hub_stop_id", "if(stop_id = hub_stop_id, 0, distance) AS boardings"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from routebeat.functions import named
 from routebeat.models.supply import TRIP
-from routebeat.operators.joins import lookup_join
+from routebeat.operators.joins import shuffled_join
 
 ROUTE_SET = ("feed_id", "route_set")
 
@@ -30,7 +30,7 @@ def name_sets(trip_routes: DataFrame, **measures: str) -> DataFrame:
 
 def members(trip_routes: DataFrame, sets: DataFrame) -> DataFrame:
     """The routes of each of the named `sets`."""
-    return lookup_join(trip_routes, sets, TRIP).select(*ROUTE_SET, "route_id").dropna().distinct()
+    return shuffled_join(trip_routes, sets, TRIP).select(*ROUTE_SET, "route_id").dropna().distinct()
 
 
 def count_routes(served: DataFrame, set_members: DataFrame, place: Sequence[str]) -> DataFrame:
@@ -39,8 +39,8 @@ def count_routes(served: DataFrame, set_members: DataFrame, place: Sequence[str]
     A place's largest set counts by its size. Only its other sets are listed, for the routes that they add.
     """
     largest = served.groupBy(*place).agg(*named(largest="max(struct(n_routes, route_set))"))
-    lesser = lookup_join(served, largest, place).where("route_set != largest.route_set")
-    listed = lookup_join(lesser, set_members, ROUTE_SET).select(*place, "largest.route_set", "route_id")
-    added = lookup_join(listed, set_members, [*ROUTE_SET, "route_id"], "left_anti").select(*place, "route_id")
+    lesser = shuffled_join(served, largest, place).where("route_set != largest.route_set")
+    listed = shuffled_join(lesser, set_members, ROUTE_SET).select(*place, "largest.route_set", "route_id")
+    added = shuffled_join(listed, set_members, [*ROUTE_SET, "route_id"], "left_anti").select(*place, "route_id")
     parts = largest.select(*place, "largest.n_routes").union(added.distinct().selectExpr(*place, "1"))
     return parts.groupBy(*place).agg(*named(n_linhas="coalesce(sum(n_routes), 0)"))

@@ -9,7 +9,7 @@ from routebeat.functions import named, rounded
 from routebeat.models.calendars import SERVICE
 from routebeat.models.marts import STOP
 from routebeat.models.supply import TRIP
-from routebeat.operators.joins import lookup_join
+from routebeat.operators.joins import lookup_join, shuffled_join
 from routebeat.operators.ordering import over, top_per_group, with_rank
 from routebeat.period import Period
 from routebeat.workspace import materialize
@@ -78,14 +78,14 @@ def heat_grid(dim_stop: DataFrame, passages: DataFrame) -> DataFrame:
 def service_level(stop_times: DataFrame, patterns: DataFrame, service_days: DataFrame, window: Period) -> DataFrame:
     """How many departures call at each stop on an average day of the window, and of how many routes."""
     trip_routes = materialize(
-        lookup_join(patterns, service_days, SERVICE, spread_by="trip_id")
+        shuffled_join(patterns, service_days, SERVICE, spread_by="trip_id")
         .selectExpr("*", "partidas_dia * (working_days + weekend_days) AS departures")
         .groupBy(*TRIP, *named(route_id="if(round(departures, 6) > 0, route_id, NULL)"))
         .agg(*named(of_route="sum(departures)"))
     )
     trips = route_sets.name_sets(trip_routes, departures="sum(of_route)")
     served = materialize(
-        lookup_join(stop_times.where("stop_id IS NOT NULL"), trips, TRIP, "left", spread_by="stop_id")
+        shuffled_join(stop_times.where("stop_id IS NOT NULL"), trips, TRIP, "left", spread_by="stop_id")
         .groupBy(*STOP, "route_set", "n_routes")
         .agg(*named(n_passagens="count(*)", departures="sum(departures)"))
     )

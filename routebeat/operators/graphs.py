@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from routebeat.functions import named
-from routebeat.operators.joins import lookup_join
+from routebeat.operators.joins import lookup_join, shuffled_join
 from routebeat.operators.unions import union_all
 from routebeat.workspace import materialize
 
 NODE = ["graph", "node"]
 LINK = ["graph", "link"]
 STEPS_PER_STORE = 5
+# Ids compress so well that the size of their files doesn't tell whether they are few enough for a broadcast.
+MAX_BROADCAST_ROWS = 100_000
 
 
 def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -60,13 +62,21 @@ def link_distances(origins: DataFrame, holdings: DataFrame, links: DataFrame) ->
     only those of the last two levels can come up again.
     """
 
-    def across(table: DataFrame, reached: DataFrame, target: str) -> DataFrame:
-        return lookup_join(table, reached, reached.columns, "left_semi").select("graph", target).distinct()
+    def across(table: DataFrame, reached: DataFrame, n_reached: int, target: str) -> DataFrame:
+        join = lookup_join if n_reached <= MAX_BROADCAST_ROWS else shuffled_join
+        return join(table, reached, reached.columns, "left_semi").select("graph", target).distinct()
 
+    n_links = links.count()
     levels = [materialize(origins.select(*NODE).distinct())]
-    while not levels[-1].isEmpty():
-        parts = across(links, across(links, across(holdings, levels[-1], "part"), "link"), "part")
-        levels.append(materialize(across(holdings, parts, "node").join(union_all(levels[-2:]), NODE, "left_anti")))
+    while n_nodes := levels[-1].count():
+        boarded = across(links, across(holdings, levels[-1], n_nodes, "part"), n_links, "link")
+        parts, n_parts = across(links, boarded, n_links, "part"), n_links
+        if n_parts > MAX_BROADCAST_ROWS:
+            # Most levels reach few of the parts, and counting them spares a shuffle of the holdings.
+            parts = materialize(parts)
+            n_parts = parts.count()
+        known = union_all(levels[-2:]).hint("merge")
+        levels.append(materialize(across(holdings, parts, n_parts, "node").join(known, NODE, "left_anti")))
     return union_all(level.selectExpr(*NODE, f"{distance} AS distance") for distance, level in enumerate(levels))
 
 

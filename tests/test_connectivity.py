@@ -128,3 +128,8 @@ def tangled_dir(tmp_path_factory):
 def test_trips_listed_under_many_routes(spark, tangled_dir):
     assert_rows(queries.transfers_from_hub(spark, tangled_dir), expected_boardings(tangled_dir))
     assert_rows(queries.stop_service_level(spark, tangled_dir), stated("stop_service_level", tangled_dir))
+
+
+def test_boardings_where_levels_are_too_large_for_a_broadcast(spark, tangled_dir, monkeypatch):
+    monkeypatch.setattr("routebeat.operators.graphs.MAX_BROADCAST_ROWS", 2)
+    assert_rows(queries.transfers_from_hub(spark, tangled_dir), expected_boardings(tangled_dir))

@@ -95,3 +95,8 @@ def test_waits_need_no_broadcast_and_no_row_per_departure(plans_of_job):
     plans = plans_of_job("stop_waits")
     assert "BroadcastExchange" not in plans
     assert not re.search(r"explode\(.*, \[secs#\d+L?\]", plans)
+
+
+def test_the_search_from_the_hub_broadcasts_only_what_it_has_counted(plans_of_job, monkeypatch):
+    monkeypatch.setattr("routebeat.operators.graphs.MAX_BROADCAST_ROWS", 0)
+    assert "BroadcastExchange" not in plans_of_job("transfers_from_hub")
