@@ -1,6 +1,7 @@
 """The demand model: its label, its held-out accuracy, its records and its answers."""
 
 import statistics
+import time
 from collections import Counter
 from datetime import date
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 
-from routebeat.demand import baselines, boosting, features, queries, registry
+from routebeat.demand import baselines, boosting, features, queries, registry, training
 from routebeat.demand.boosting import DEFAULT_TREES, TreeSettings
 from routebeat.demand.features import CUT_DATE, FEATURES, TARGET
 from routebeat.models import Warehouse
@@ -167,6 +168,20 @@ def test_backtest_scores_each_month_that_has_both_sides(spark, sample_dir, datas
     assert row.boosted_mae < row.baseline_mae <= row.baseline_rmse
 
 
+def test_a_backtest_holds_the_rows_of_one_fit_at_a_time(labelled, monkeypatch):
+    events = []
+
+    def fit(train, settings):
+        events.append("start")
+        time.sleep(0.2)
+        events.append("end")
+
+    monkeypatch.setattr(boosting, "fit_trees", fit)
+    monkeypatch.setattr(training, "_score_route_means", lambda train, valid: {"n_valid": 1})
+    training.backtest(labelled, queries.BACKTEST_CUTS, queries.BACKTEST_TREES)
+    assert events == ["start", "end"] * 3
+
+
 def test_line_is_the_least_squares_fit(spark, data_dir):
     rows, splits = stated("demand_dataset", data_dir), {}
     for name in {row["dataset_split"] for row in rows}:
