@@ -63,6 +63,15 @@ def test_the_fit_gets_every_training_row_unchanged(labelled, dataset, monkeypatc
     assert_rows(given[0].select(*values, "label"), [tuple(map(float, row)) for row in expected])
 
 
+def test_the_fits_partitions_grow_with_its_rows(labelled, monkeypatch):
+    widths = []
+    monkeypatch.setattr(GBTRegressor, "fit", lambda trees, examples: widths.append(examples.rdd.getNumPartitions()))
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 10)
+    for n_rows in (30, 125):
+        boosting.fit_trees(labelled.limit(n_rows))
+    assert widths == [8, 13]
+
+
 def test_boosted_model_beats_the_baseline_on_later_days(trained, sample_dir, dataset):
     baseline, boosted = trained.comparison
     overall = next(row for row in stated("baseline_errors", sample_dir) if row["feed_id"] is None)
