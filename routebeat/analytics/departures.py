@@ -9,7 +9,7 @@ from routebeat.functions import clock_seconds, named
 from routebeat.models.calendars import SERVICE
 from routebeat.models.marts import STOP
 from routebeat.models.supply import TRIP
-from routebeat.operators.joins import lookup_join, shuffled_join
+from routebeat.operators.joins import shuffled_join
 from routebeat.operators.ordering import over, with_next
 from routebeat.period import Period
 from routebeat.session import shuffle_width
@@ -89,26 +89,17 @@ def stop_waits(trips: DataFrame, services: DataFrame, frequencies: DataFrame, st
 
 def _hops(stop_times: DataFrame) -> DataFrame:
     """Each two successive calls of a trip at different stops, with the seconds between them if those make sense."""
-    nulls_last = ", ".join(f"{time} IS NULL, coalesce({time}, '')" for time in ("arrival_time", "departure_time"))
-    calls = stop_times.drop("stop_time_id").dropna(subset=["trip_id", "stop_id", "stop_sequence"]).distinct()
-    timed = calls.select(
-        *TRIP,
-        "stop_sequence",
-        "stop_id",
-        *named(
-            times=f"struct({nulls_last})",
-            leaves=clock_seconds("departure_time"),
-            call=f"struct(stop_id, {clock_seconds('arrival_time')} AS arrives)",
-        ),
+    # A leading mark sorts missing times last. The texts are read after the shuffle, which keeps it narrow.
+    marked = {time: f"coalesce(concat('0', {time}_time), '1')" for time in ("arrival", "departure")}
+    calls = stop_times.dropna(subset=["trip_id", "stop_id", "stop_sequence"]).select(
+        *TRIP, "stop_sequence", "stop_id", *named(**marked)
     )
-    paired = with_next(timed, TRIP, ["stop_sequence", "stop_id", "times"], "call", "following")
-    return paired.where("following.stop_id != stop_id").select(
-        *TRIP,
-        *named(
-            from_stop_id="stop_id",
-            to_stop_id="following.stop_id",
-            secs="if(following.arrives >= leaves, following.arrives - leaves, NULL)",
-        ),
+    paired = with_next(calls, TRIP, ["stop_sequence", "stop_id", *marked], "struct(stop_id, arrival)", "following")
+    return (
+        paired.where("following.stop_id != stop_id")
+        .selectExpr("*", "substr(departure, 2) AS leaves", "substr(following.arrival, 2) AS arrives")
+        .selectExpr("*", f"{clock_seconds('arrives')} - {clock_seconds('leaves')} AS secs")
+        .select(*TRIP, *named(from_stop_id="stop_id", to_stop_id="following.stop_id", secs="if(secs >= 0, secs, NULL)"))
     )
 
 
@@ -123,7 +114,7 @@ def _with_distance(segments: DataFrame, dim_stop: DataFrame) -> DataFrame:
         .agg(*named(place=f"if(count(*) = 1, {position}, NULL)"))
     )
     for end, place in (("from_stop_id", "a"), ("to_stop_id", "b")):
-        segments = lookup_join(segments, places.toDF("feed_id", end, place), ["feed_id", end], "left")
+        segments = shuffled_join(segments, places.toDF("feed_id", end, place), ["feed_id", end], "left")
     haversine = "pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)"
     return segments.selectExpr("*", f"{haversine} AS h").selectExpr(
         "* EXCEPT (a, b, h)", f"{2 * EARTH_RADIUS_M} * asin(sqrt(if(h > 1, 1, h))) AS distance_m"
@@ -138,20 +129,32 @@ def segment_supply(
     Each hop weighs as much as its trip's departures in the window, and trips without any are left out.
     """
     trip_routes = materialize(
-        lookup_join(patterns, service_days, SERVICE, "left", spread_by="trip_id")
+        shuffled_join(patterns, service_days, SERVICE, "left", spread_by="trip_id")
         .groupBy(*TRIP, "route_id")
         .agg(*named(of_route="sum(partidas_dia * (working_days + weekend_days))"))
     )
-    trips = route_sets.name_sets(trip_routes, departures="sum(of_route)").where("round(departures, 6) > 0")
+    sets = route_sets.name_sets(trip_routes, departures="sum(of_route)")
+    trips = materialize(sets.where("round(departures, 6) > 0"))
     sums = named(
         departures="sum(departures)", timed="sum(if(secs IS NULL, 0, departures))", secs="sum(secs * departures)"
     )
-    hops = lookup_join(_hops(stop_times), trips, TRIP, spread_by="from_stop_id")
+    # The hops already lie by trip, so a join without a salt doesn't shuffle them again.
+    hops = _hops(stop_times).join(trips.hint("merge"), list(TRIP))
     served = materialize(hops.groupBy(*SEGMENT, "route_set", "n_routes").agg(*sums))
     totals = served.groupBy(*SEGMENT).agg(
-        *named(partidas_por_dia=f"sum(departures) / {window.n_days}", run_secs="try_divide(sum(secs), sum(timed))")
+        *named(
+            n_listed="sum(n_routes)",
+            partidas_por_dia=f"sum(departures) / {window.n_days}",
+            run_secs="try_divide(sum(secs), sum(timed))",
+        )
+    )
+    # Different sets can share a route only where one of them has several.
+    shared = served.where("n_routes > 1").select(*SEGMENT).distinct()
+    overlapping = materialize(shuffled_join(served.select(*SEGMENT, "route_set", "n_routes"), shared, SEGMENT))
+    routes = route_sets.count_routes(overlapping, route_sets.members(trip_routes, trips), SEGMENT)
+    counted = totals.join(routes.hint("merge"), list(SEGMENT), "left").selectExpr(
+        "* EXCEPT (n_linhas, n_listed)", "coalesce(n_linhas, n_listed) AS n_linhas"
     )
-    routes = route_sets.count_routes(served, route_sets.members(trip_routes, trips), SEGMENT)
     speed = "try_divide(3.6D * distance_m, run_secs) AS speed_kmh"
-    measured = _with_distance(totals.join(routes, list(SEGMENT)), dim_stop)
+    measured = _with_distance(counted, dim_stop)
     return measured.selectExpr(*SEGMENT, "n_linhas", "partidas_por_dia", "run_secs", "distance_m", speed)

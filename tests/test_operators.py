@@ -62,6 +62,13 @@ def test_the_next_row_is_found_across_slices(skewed, many_partitions):
     assert_rows(with_next(skewed, ["key"], ["no"], "value", "following"), plain.collect())
 
 
+@pytest.mark.parametrize("max_group_rows", [0, 1000, 10_000])
+def test_copies_count_as_one_row_in_groups_of_any_size(skewed, many_partitions, monkeypatch, max_group_rows):
+    monkeypatch.setattr("routebeat.operators.ordering.MAX_GROUP_ROWS", max_group_rows)
+    plain = skewed.selectExpr("*", f"lead(value) {over(['key'], ['no'])}")
+    assert_rows(with_next(skewed.union(skewed), ["key"], ["no"], "value", "following"), plain.collect())
+
+
 def test_a_union_needs_a_table():
     with pytest.raises(ValueError):
         union_all([])

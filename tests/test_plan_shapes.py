@@ -100,3 +100,8 @@ def test_waits_need_no_broadcast_and_no_row_per_departure(plans_of_job):
 def test_the_search_from_the_hub_broadcasts_only_what_it_has_counted(plans_of_job, monkeypatch):
     monkeypatch.setattr("routebeat.operators.graphs.MAX_BROADCAST_ROWS", 0)
     assert "BroadcastExchange" not in plans_of_job("transfers_from_hub")
+
+
+def test_segments_shuffle_the_calls_once(plans_of_job):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans_of_job("segment_supply"))
+    assert sum("trip_id#" in columns and "stop_id#" in columns for columns in shuffled) == 1
