@@ -50,13 +50,14 @@ def faulty_frequency_windows(frequencies: DataFrame) -> DataFrame:
 def faulty_calls(stop_times: DataFrame, stops: DataFrame, trips: DataFrame) -> DataFrame:
     """Per feed, the calls that name an unlisted stop or trip, have an unreadable time, or leave before they arrive.
 
-    Ids are counted before they are looked up, so no call is shuffled for a join.
+    Calls and listed ids meet in an aggregation, so no call is shuffled and no task holds a copy of a whole listing.
     """
 
     def unlisted(column: str, listing: DataFrame, name: str) -> DataFrame:
         key = ["feed_id", column]
-        used = stop_times.where(f"{column} IS NOT NULL").groupBy(*key).agg(*named(**{name: "count(*)"}))
-        return used.join(listing.select(*key).distinct(), key, "left_anti").drop(column)
+        ids = union_all([stop_times.selectExpr(*key, "false AS listed"), listing.selectExpr(*key, "true AS listed")])
+        counted = ids.where(f"{column} IS NOT NULL").groupBy(*key).agg(*named(listed="any(listed)", n_rows="count(*)"))
+        return counted.where("NOT listed").selectExpr("feed_id", f"n_rows AS {name}")
 
     unreadable = "arrival_time IS NOT NULL AND arrival IS NULL OR departure_time IS NOT NULL AND departure IS NULL"
     times = (

@@ -105,3 +105,7 @@ def test_the_search_from_the_hub_broadcasts_only_what_it_has_counted(plans_of_jo
 def test_segments_shuffle_the_calls_once(plans_of_job):
     shuffled = re.findall(r"\) Exchange\nInput .*", plans_of_job("segment_supply"))
     assert sum("trip_id#" in columns and "stop_id#" in columns for columns in shuffled) == 1
+
+
+def test_unlisted_stops_and_trips_are_found_without_a_join(plans_of_job):
+    assert "Join" not in plans_of_job("stop_time_faults")
