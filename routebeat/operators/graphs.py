@@ -81,21 +81,24 @@ def link_distances(origins: DataFrame, holdings: DataFrame, links: DataFrame) ->
 
 
 def _walks(nodes: DataFrame, moves: DataFrame, n_steps: int) -> DataFrame:
-    """For each node and `step` from 0, the `flow` that is there if every node starts with 1 and passes it on.
+    """For each node, the `flows` that are there from step `first_step` on, if all start with 1 and pass it on.
 
-    A move passes on the `share` of its node's flow. Each node has a move to itself with the share 0, along which
-    the flows of the steps since the last stored table travel.
+    A move passes the `share` of the flow at `node_no` on to `target_no`. A step shuffles nothing but these amounts:
+    their sums arrive where the next step's moves lie, and where the node's earlier flows are.
     """
-    state = nodes.selectExpr(*NODE, "1D AS flow_0")
-    found = [state.selectExpr(*NODE, "0 AS step", "flow_0 AS flow")]
+    stored = nodes.selectExpr("graph", "node_no", "0 AS first_step", "array(1D) AS flows")
+    found = [stored]
     for steps in itertools.batched(range(1, n_steps + 1), STEPS_PER_STORE):
+        state = stored.selectExpr("node_no", f"element_at(flows, -1) AS flow_{steps[0] - 1}")
+        walked = nodes.select("graph", "node_no")
         for step in steps:
-            flows = {f"flow_{past}": f"sum(if(node = target, flow_{past}, 0D))" for past in range(steps[0], step)}
-            flows[f"flow_{step}"] = f"sum(share * flow_{step - 1})"
-            state = lookup_join(moves, state, NODE).groupBy("graph", "target").agg(*named(**flows)).toDF(*NODE, *flows)
-        state = materialize(state)
-        stacked = ", ".join(f"{step}, flow_{step}" for step in steps)
-        found.append(state.selectExpr(*NODE, f"stack({len(steps)}, {stacked}) AS (step, flow)"))
+            sent = moves.join(state.hint("merge"), "node_no").groupBy(*named(node_no="target_no"))
+            state = sent.agg(*named(**{f"flow_{step}": f"sum(share * flow_{step - 1})"}))
+            walked = walked.join(state.hint("merge"), "node_no", "left")
+        flows = ", ".join(f"coalesce(flow_{step}, 0D)" for step in steps)
+        columns = named(first_step=str(steps[0]), flows=f"array({flows})")
+        stored = materialize(walked.select("graph", "node_no", *columns))
+        found.append(stored)
     return union_all(found)
 
 
@@ -111,22 +114,30 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     between, and the even amounts are worked out at the end from each step's total flow.
     """
     edges = materialize(edges)
-    nodes = materialize(edges.groupBy(*NODE).agg(*named(out_weight="sum(if(target IS NULL, 0, weight))")))
-    shares = lookup_join(edges.where("target IS NOT NULL"), nodes, NODE).selectExpr(
-        *NODE, "target", f"{damping}D * weight / out_weight AS share"
+    weights = edges.groupBy(*NODE).agg(*named(out_weight="sum(if(target IS NULL, 0, weight))"))
+    # Numbers stand in for the nodes' names, which would be most of every step's shuffle.
+    nodes = materialize(weights.selectExpr("*", "monotonically_increasing_id() AS node_no"))
+    shares = shuffled_join(edges.where("target IS NOT NULL"), nodes, NODE).selectExpr(
+        "graph", "target", "node_no", f"{damping}D * weight / out_weight AS share"
     )
-    walks = _walks(nodes, materialize(shares.union(nodes.selectExpr(*NODE, "node", "0D"))), iterations)
+    targets = nodes.selectExpr("graph", "node AS target", "node_no AS target_no")
+    moves = materialize(shuffled_join(shares, targets, ["graph", "target"]).select("node_no", "target_no", "share"))
+    # Stating that nothing is null gives all steps the same scan of the moves, and so one shuffle to share.
+    walks = _walks(nodes, moves.where("node_no IS NOT NULL AND target_no IS NOT NULL"), iterations)
     # The even amounts, latest first, so that each stands at the number of steps that it has walked.
     evenly = f"""aggregate(sequence(0, {iterations}), cast(array() AS array<double>), (amounts, _) -> array_prepend(
         amounts,
         aggregate(transform(amounts, (amount, at) -> amount * totals[at + 1]), 1D, (rest, held) -> rest - held)
             / totals[0]))"""
     graphs = (
-        walks.groupBy("graph", "step")
+        walks.selectExpr("graph", "first_step", "posexplode(flows) AS (at, flow)")
+        .groupBy("graph", *named(step="first_step + at"))
         .agg(*named(total="sum(flow)"))
         .groupBy("graph")
         .agg(*named(totals="sort_array(collect_list(struct(step, total))).total"))
         .select("graph", *named(evenly=evenly))
     )
-    weighted = lookup_join(walks, graphs, ["graph"], spread_by="node")
-    return nodes.join(weighted.groupBy(*NODE).agg(*named(score="sum(flow * evenly[step])")), NODE)
+    score = "aggregate(transform(flows, (flow, at) -> flow * evenly[first_step + at]), 0D, (sum, part) -> sum + part)"
+    weighted = shuffled_join(walks, graphs, ["graph"], spread_by="node_no").selectExpr("node_no", f"{score} AS score")
+    scores = weighted.groupBy("node_no").agg(*named(score="sum(score)"))
+    return nodes.join(scores.hint("merge"), "node_no").drop("node_no")

@@ -109,3 +109,9 @@ def test_segments_shuffle_the_calls_once(plans_of_job):
 
 def test_unlisted_stops_and_trips_are_found_without_a_join(plans_of_job):
     assert "Join" not in plans_of_job("stop_time_faults")
+
+
+def test_a_step_of_page_rank_shuffles_one_amount_and_no_names(plans_of_job):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans_of_job("stop_importance"))
+    assert max(columns.count("sum#") for columns in shuffled) == 1
+    assert not any(" node#" in columns and "flow" in columns for columns in shuffled)
