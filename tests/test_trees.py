@@ -1,5 +1,6 @@
 """The boosted trees' fit: the same trees as Spark ML grows, from a few bytes per row."""
 
+import gc
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -98,3 +99,43 @@ def test_a_fit_leaves_no_checkpoints(spark, days):
     before = set(folder.iterdir())
     boosting.fit_trees(days, TreeSettings(n_trees=12, max_depth=1, n_partitions=2))
     assert set(folder.iterdir()) == before
+
+
+def test_a_pass_leaves_few_objects_for_the_workers_garbage_collection(days, monkeypatch):
+    n_crowded = days.sparkSession.sparkContext.accumulator(0)
+
+    def watched(*arguments, totals=trees.box_totals):
+        n_crowded.add(len(gc.get_objects()) > 20_000)
+        return totals(*arguments)
+
+    monkeypatch.setattr(trees, "box_totals", watched)
+    boosting.fit_trees(days, TreeSettings(n_trees=1, max_depth=3, n_partitions=2))
+    assert n_crowded.value == 0
+
+
+def test_rows_of_a_large_leaf_are_not_looked_up_one_by_one(days, monkeypatch):
+    n_looked_up = days.sparkSession.sparkContext.accumulator(0)
+
+    def watched(codes, mask, box_bits=bins._box_bits):
+        n_looked_up.add(codes.shape[1])
+        return box_bits(codes, mask)
+
+    monkeypatch.setattr(bins, "_box_bits", watched)
+    peaks = days.selectExpr(f"* EXCEPT ({TARGET})", f"if(n_viagens > 580, 1000D, 0D) AS {TARGET}")
+    boosting.fit_trees(peaks, TreeSettings(n_trees=2, max_depth=2, n_partitions=2))
+    assert 0 < n_looked_up.value < N_ROWS
+
+
+@pytest.mark.parametrize("sizes", [(256, 7, 9, 2, 2), (16, 1, 16, 300), (2, 128, 1, 5)])
+def test_comparing_with_a_box_finds_exactly_its_rows(sizes):
+    random = np.random.default_rng(1)
+    coding = bins.Coding([np.arange(size - 1) + 0.5 for size in sizes])
+    values = random.integers(sizes, size=(N_ROWS, len(sizes)))
+    codes = coding.encode(values)
+    for _ in range(200):
+        first, last = np.sort(random.integers(sizes, size=(2, len(sizes))), axis=0)
+        open_below, open_above = random.random((2, len(sizes))) < 0.6
+        first, last = np.where(open_below, 0, first), np.where(open_above, np.subtract(sizes, 1), last)
+        box = tuple(map(range, first, last + 1))
+        expected = ((first <= values) & (values <= last)).all(axis=1)
+        assert np.array_equal(bins._inside(codes, coding.bounds(box)), expected)
