@@ -1,6 +1,7 @@
 """The boosted trees' fit: the same trees as Spark ML grows, from a few bytes per row."""
 
 import gc
+import itertools
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -139,3 +140,71 @@ def test_comparing_with_a_box_finds_exactly_its_rows(sizes):
         box = tuple(map(range, first, last + 1))
         expected = ((first <= values) & (values <= last)).all(axis=1)
         assert np.array_equal(bins._inside(codes, coding.bounds(box)), expected)
+
+
+@pytest.fixture(scope="module")
+def shared_days(days):
+    """Made-up route-days of which 50 each share their calendar and weather, and some also their supply."""
+    rows = days.selectExpr(
+        f"* EXCEPT (precipitacao_total_mm, temperatura_media_c, choveu, {TARGET})",
+        "if(feed_id % 3 = 0, feed_id % 84 / 2, 0D) AS precipitacao_total_mm",
+        "feed_id % 84 * 37 % 41 - 5D AS temperatura_media_c",
+        "int(feed_id % 3 = 0) AS choveu",
+    )
+    return with_label(rows.where("feed_id < 84 * 50")).checkpoint()
+
+
+def described(rows, settings):
+    return boosting.fit_trees(rows, settings).pipeline.stages[1].toDebugString.partition("\n")[2]
+
+
+def test_a_level_passes_over_cells_instead_of_rows(shared_days, monkeypatch):
+    n_passed = shared_days.sparkSession.sparkContext.accumulator(0)
+
+    def watched(samples, *arguments, totals=trees.box_totals):
+        samples = list(samples)
+        n_passed.add(sum(len(errors) for *_, errors, _ in samples))
+        return totals(samples, *arguments)
+
+    monkeypatch.setattr(trees, "box_totals", watched)
+    few_supplies = shared_days.selectExpr("* EXCEPT (n_viagens)", "n_viagens div 200 AS n_viagens")
+    fit = boosting.fit_trees(few_supplies, TreeSettings(n_trees=1, max_depth=2, n_partitions=2))
+    assert 0 < n_passed.value < fit.n_train / 5
+
+
+@pytest.mark.parametrize(("max_depth", "max_bins"), [(9, 300), (3, 2)])
+def test_cells_give_the_same_trees_as_single_rows(shared_days, monkeypatch, max_depth, max_bins):
+    settings = TreeSettings(n_trees=2, max_depth=max_depth, max_bins=max_bins, n_partitions=2)
+    monkeypatch.setattr(bins, "SLICES_PER_POOL", 2)
+    from_cells = described(shared_days, settings)
+    monkeypatch.setattr(bins, "grouped", np.copy)
+    assert from_cells == described(shared_days, settings)
+
+
+def test_every_row_keeps_the_draws_of_its_place_among_the_examples(shared_days, blocks_by_tree, monkeypatch):
+    sizes = {"BLOCK_ROWS": 300, "SLICES_PER_POOL": 4, "PARTITIONS_PER_POOL": 2}
+    for name, size in sizes.items():
+        monkeypatch.setattr(bins, name, size)
+    monkeypatch.setattr(trees, "TREES_PER_DRAW", 2)
+    monkeypatch.setattr(trees, "corrected", lambda codes, errors, *correction: errors)
+    numbered = shared_days.selectExpr(f"* EXCEPT ({TARGET})", f"double(feed_id) AS {TARGET}")
+    boosting.fit_trees(numbered, TreeSettings(n_trees=3, max_depth=1, n_partitions=3))
+    partitions = boosting.training_examples(numbered, 3).select("label").rdd.glom().collect()
+    assert len(blocks_by_tree) == 3
+    for tree_no, blocks in enumerate(blocks_by_tree):
+        expected, found = [], []
+        for partition_no, rows in enumerate(partitions):
+            for block_no, block in enumerate(itertools.batched(rows, sizes["BLOCK_ROWS"])):
+                chances = np.random.default_rng([42, tree_no, partition_no, block_no]).random(len(block), np.float32)
+                expected += zip((row.label for row in block), chances < 0.9)
+        for _, _, labels, drawn in blocks:
+            found += zip(labels, np.unpackbits(drawn[0]))
+        assert sorted(found) == sorted(expected)
+
+
+def test_rows_with_equal_features_are_spread_over_the_tasks(shared_days):
+    alike = shared_days.selectExpr(*boosting.ROW_KEY, TARGET, *(f"0 AS {feature}" for feature in FEATURES))
+    layout = bins.Layout(boosting.training_examples(alike, 2), bins.Coding([[]] * len(FEATURES)))
+    n_rows = layout.blocks.mapPartitions(lambda blocks: [sum(len(errors) for _, _, errors, _ in blocks)]).collect()
+    layout.release()
+    assert n_rows == pytest.approx([alike.count() / len(n_rows)] * len(n_rows), rel=0.05)
