stop_waits: pair calls and windows in their feed's task

Symptom: stop_waits wrote and read 529 MB of shuffle for 37 MB of timetables.
Evidence: 14.7 million pieces of call-window pairs were sent to their stops (240 MB) and their summaries sent again (68 MB); the calls moved twice, to be deduplicated (78 MB) and joined (97 MB).
Fix: send a feed's calls and windows to one task, once, and pair and sum them there; the sets per stop already drop repeated calls. Feeds above a task's even share are still spread by stop and time slice. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1651 -> 1261 s, shuffle 6.62 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.04 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 7546 -> 5278 s, shuffle 40.85 -> 8.62 GB, spill 4.67 -> 2.74 GB, read 4.23 -> 6.27 GB, longest task 65 -> 42 s, peak JVM execution memory of a task 1476 -> 1611 MB; with hot keys, at 1 GB of input CPU 1108 -> 925 s, shuffle 4.61 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.50 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from routebeat.analytics import route_sets
-from routebeat.functions import clock_seconds, named
+from routebeat.functions import clock_seconds, named, one_of
 from routebeat.models.calendars import SERVICE
 from routebeat.models.marts import STOP
 from routebeat.models.supply import TRIP
-from routebeat.operators.joins import shuffled_join
+from routebeat.operators.joins import TASK, grouped_join, oversized_groups, shuffled_join
 from routebeat.operators.ordering import over, with_next
+from routebeat.operators.unions import union_all
 from routebeat.period import Period
 from routebeat.session import shuffle_width
 from routebeat.workspace import materialize
@@ -24,46 +27,48 @@ WINDOWS_PER_MERGE = 64
 EARTH_RADIUS_M = 6_371_000
 
 
-def _stop_windows(trips: DataFrame, services: DataFrame, frequencies: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """The frequency windows as each stop sees them: departures every `headway_secs` from `first` up to `last`."""
+def _trip_windows(trips: DataFrame, services: DataFrame, frequencies: DataFrame, calls: DataFrame) -> DataFrame:
+    """The usable frequency windows of the trips that run, each with its trip's `earliest` call and `n_calls`."""
     running = shuffled_join(trips, services, SERVICE, "left_semi", spread_by="trip_id").select(*TRIP).distinct()
     is_usable = f"headway_secs > 0 AND start_secs BETWEEN 0 AND end_secs - 1 AND end_secs <= {LONGEST_SERVICE_DAY_SECS}"
-    windows = frequencies.where(is_usable).select(*TRIP, "start_secs", "end_secs", "headway_secs").distinct()
-    calls = materialize(stop_times.select(*TRIP, "stop_id", *named(secs=clock_seconds("departure_time")))).dropna()
-    starts = shuffled_join(calls.groupBy(*TRIP).agg(*named(earliest="min(secs)")), running, TRIP)
-    timed = shuffled_join(windows, starts, TRIP)
-    shifted = named(first="start_secs + secs - earliest", last="end_secs - 1 + secs - earliest")
-    return shuffled_join(calls.distinct(), timed, TRIP).select(*STOP, "headway_secs", *shifted)
+    windows = frequencies.where(is_usable).select(*TRIP, "start_secs", "end_secs", "headway_secs")
+    starts = shuffled_join(calls.groupBy(*TRIP).agg(*named(earliest="min(secs)", n_calls="count(*)")), running, TRIP)
+    return shuffled_join(windows, starts, TRIP).distinct()
 
 
-def stop_waits(trips: DataFrame, services: DataFrame, frequencies: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """The distinct departure times at each stop on a day on which just `services` run, and the gaps between them.
+def _large_feeds(calls: DataFrame, windows: DataFrame) -> list[int]:
+    """The feeds that are too much for one task, by their calls and the pairs that these form with windows."""
+    rows = union_all([calls.selectExpr("feed_id", "1L AS n_calls"), windows.select("feed_id", "n_calls")])
+    sizes = materialize(rows.groupBy("feed_id").agg(*named(n_rows="sum(n_calls)")))
+    return oversized_groups(sizes, "feed_id", "n_rows")
 
-    A trip starts at every headway of its windows, and its calls keep their distance from its earliest one. The
-    mean wait is that of a rider who comes at a random time between the first and the last departure. Windows
-    are shuffled to their stops and written out there as arrays, so a single departure is never a row.
-    """
-    slices = _stop_windows(trips, services, frequencies, stop_times).selectExpr(
+
+def _stop_windows(pairs: DataFrame, stop: Sequence[str]) -> DataFrame:
+    """Calls paired with windows as a stop sees them: every `headway_secs` from `start` to `end` within a `slice`."""
+    shifted = named(first="start_secs + secs - earliest", last="end_secs - 1 + secs - earliest")
+    slices = pairs.select(*stop, "headway_secs", *shifted).selectExpr(
         "*", f"explode(sequence(first - first % {SLICE_SECS}, last, {SLICE_SECS}L)) AS slice"
     )
     start, end = "greatest(first, slice + pmod(first - slice, headway_secs))", f"least(last, slice + {SLICE_SECS - 1})"
     in_slice = named(start=f"int({start} - slice)", end=f"int({end} - slice)")
+    return slices.select(*stop, "slice", "headway_secs", *in_slice).where("start <= end")
+
+
+def _waits(stop_windows: DataFrame, stop: Sequence[str]) -> DataFrame:
+    """Each stop's times and gaps. Its windows are written out as arrays, so a single departure is never a row."""
     written_out = f"transform(slice(windows, at, {WINDOWS_PER_MERGE}), w -> sequence(w.start, w.end, w.headway_secs))"
     merged = f"""aggregate(
         sequence(1, size(windows), {WINDOWS_PER_MERGE}),
         cast(array() AS array<int>),
         (times, at) -> array_union(times, flatten({written_out})))"""
     times = (
-        slices.select(*STOP, "slice", "headway_secs", *in_slice)
-        .where("start <= end")
-        .repartition(shuffle_width(slices.sparkSession), *STOP, "slice")
-        .groupBy(*STOP, "slice")
+        stop_windows.groupBy(*stop, "slice")
         .agg(*named(windows="collect_set(struct(start, end, headway_secs))"))
-        .select(*STOP, "slice", *named(times=f"sort_array({merged})"))
+        .select(*stop, "slice", *named(times=f"sort_array({merged})"))
     )
     inner = times.selectExpr("*", "transform(slice(times, 2, size(times)), (secs, at) -> secs - times[at]) AS gaps")
     summaries = inner.select(
-        *STOP,
+        *stop,
         *named(
             n_times="size(times)",
             first="slice + times[0]",
@@ -73,8 +78,8 @@ def stop_waits(trips: DataFrame, services: DataFrame, frequencies: DataFrame, st
         ),
     )
     return (
-        summaries.selectExpr("*", f"first - lag(last) {over(STOP, ['first'])} AS gap")
-        .groupBy(*STOP)
+        summaries.selectExpr("*", f"first - lag(last) {over(stop, ['first'])} AS gap")
+        .groupBy(*stop)
         .agg(
             *named(
                 n_times="sum(n_times)",
@@ -87,6 +92,25 @@ def stop_waits(trips: DataFrame, services: DataFrame, frequencies: DataFrame, st
     )
 
 
+def stop_waits(trips: DataFrame, services: DataFrame, frequencies: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The distinct departure times at each stop on a day on which just `services` run, and the gaps between them.
+
+    A trip starts at every headway of its windows, and its calls keep their distance from its earliest one. The
+    mean wait is that of a rider who comes at a random time between the first and the last departure.
+
+    Calls and windows form far more pairs than there are of either. A feed's are therefore made and summed up in
+    one task, and only those of a feed too large for that are shuffled to their stops and slices.
+    """
+    calls = materialize(stop_times.select(*TRIP, "stop_id", *named(secs=clock_seconds("departure_time")))).dropna()
+    windows = materialize(_trip_windows(trips, services, frequencies, calls))
+    is_large = one_of("feed_id", _large_feeds(calls, windows))
+    of_small = grouped_join(calls.where(f"NOT {is_large}"), windows.where(f"NOT {is_large}"), TRIP, "feed_id")
+    of_large = shuffled_join(calls.where(is_large), windows.where(is_large), TRIP)
+    in_place = _stop_windows(of_small, [TASK, *STOP])
+    spread = _stop_windows(of_large, STOP).repartition(shuffle_width(calls.sparkSession), *STOP, "slice")
+    return union_all([_waits(in_place, [TASK, *STOP]).drop(TASK), _waits(spread, STOP)])
+
+
 def _hops(stop_times: DataFrame) -> DataFrame:
     """Each two successive calls of a trip at different stops, with the seconds between them if those make sense."""
     # A leading mark sorts missing times last. The texts are read after the shuffle, which keeps it narrow.

@@ -6,7 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from routebeat.session import shuffle_width
+
 SALTS = 8
+# The column in which `grouped_join` gives each row's task.
+TASK = "_task"
+# Tasks that hold whole groups are less even and do the work of several stages, so there are more of them.
+TASKS_PER_PARTITION = 4
 
 
 def lookup_join(
@@ -36,3 +42,32 @@ def shuffled_join(
     salted copies among them. It would thus gather tables in one process that are a hundred times its estimate.
     """
     return lookup_join(rows, lookup.hint("merge"), keys, how, spread_by)
+
+
+def _group_tasks(rows: DataFrame) -> int:
+    return TASKS_PER_PARTITION * shuffle_width(rows.sparkSession)
+
+
+def oversized_groups(sizes: DataFrame, group: str, size: str) -> list:
+    """The groups that are too large for `grouped_join`, out of a stored table with the `size` of each.
+
+    They exceed a task's even share of the total, so there are fewer of them than tasks, however large the data.
+    """
+    total = sizes.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
+    return [row[group] for row in sizes.where(f"{size} > {total // _group_tasks(sizes)}").collect()]
+
+
+def grouped_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], group: str) -> DataFrame:
+    """An inner join in tasks that each hold whole groups. `group` is one of the `keys`, and none may be oversized.
+
+    The result has the further column `TASK`. Aggregates and windows that add it to their keys need no shuffle, so
+    the rows that the join multiplies never leave their task. A plain `repartition` by the group would not do, as
+    Spark shuffles again for a join that has more keys.
+    """
+    n_tasks = _group_tasks(rows)
+
+    def placed(table: DataFrame) -> DataFrame:
+        numbered = table.selectExpr("*", f"int(pmod(xxhash64({group}), {n_tasks})) AS {TASK}")
+        return numbered.repartitionById(n_tasks, TASK)
+
+    return placed(rows).join(placed(lookup).hint("merge"), [TASK, *keys])

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from routebeat.operators.joins import lookup_join
+from routebeat.operators.joins import TASK, grouped_join, lookup_join, oversized_groups
 from routebeat.operators.ordering import over, top_per_group, with_next, with_rank
 from routebeat.operators.unions import union_all
 from tests.support.tables import assert_rows, configured
@@ -45,6 +45,20 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_grouped_join_equals_a_plain_one(spark, skewed):
+    rows = skewed.union(spark.sql("VALUES (NULL, 1, 0), (1, NULL, 0)"))
+    lookup = spark.sql("VALUES (1, 1), (1, 1), (2, 5), (9, 1), (NULL, 1), (1, NULL) AS t(key, value)")
+    keys = ["key", "value"]
+    assert_rows(grouped_join(rows, lookup, keys, "key").drop(TASK), rows.join(lookup, keys).collect())
+
+
+@pytest.mark.parametrize("scale", [1, 1_000_000])
+def test_groups_are_oversized_by_their_share_of_all_rows(spark, scale):
+    sizes = spark.range(100).selectExpr("id", f"{scale}L * if(id = 7, 25, 1) AS size")
+    assert oversized_groups(sizes, "id", "size") == [7]
+    assert oversized_groups(sizes.limit(0), "id", "size") == []
+
+
 @pytest.mark.parametrize("limit", [3, 1100])
 def test_top_rows_of_each_group(skewed, limit):
     order = ["value DESC", "no"]
