@@ -20,6 +20,8 @@ READING_KEY = ("estacao", "data", "hora_utc")
 HAS_KEY = "(hora_utc IS NOT NULL AND estacao != '')"
 # Of a key's readings the greatest stands: the latest, then the wettest, then the warmest. Null is least.
 READING = "struct(received_at, precipitacao_mm, temperatura_c)"
+# Up to so many station-days are few enough for Spark to broadcast them.
+FEW_STATION_DAYS = 100_000
 
 
 def reading_store(spark: SparkSession, folder: str) -> IncrementalTables:
@@ -35,44 +37,43 @@ def standing(candidates: DataFrame) -> DataFrame:
 
 
 def winners(store: IncrementalTables, challengers: DataFrame) -> DataFrame:
-    """The challengers that are new or beat the stored reading. Only their months and station-days are looked at."""
+    """The challengers that are new or beat the stored reading. Only their months and dates are looked at.
+
+    A small correction also narrows the stored readings to its station-days. For a large one, that would shuffle
+    them once more than the comparison itself does.
+    """
     days = materialize(challengers.select(*STATION_DAY).distinct())
-    rivals = store.read(READINGS, where=on_days_of(days)).join(days, list(STATION_DAY), "left_semi")
+    rivals = store.read(READINGS, where=on_days_of(days))
+    if days.count() <= FEW_STATION_DAYS:
+        rivals = rivals.join(days, list(STATION_DAY), "left_semi")
     paired = challengers.join(rivals.selectExpr(*READING_KEY, f"{READING} AS stored"), list(READING_KEY), "left")
     return paired.where(f"stored IS NULL OR {READING} > stored").drop("stored")
 
 
 def upsert(store: IncrementalTables, candidates: DataFrame) -> None:
     """Store the candidates that win. If none does, as when this is repeated, no load is added."""
-    changes = materialize(standing(candidates))
-    if store.live_loads():
-        changes = materialize(winners(store, changes))
+    # The challengers come out of their aggregate by key, so the comparison doesn't shuffle them again.
+    challengers = standing(candidates)
+    changes = materialize(winners(store, challengers) if store.live_loads() else challengers)
     if not changes.isEmpty():
         store.load({READINGS: by_month(changes)})
 
 
 def upsert_report(stored: DataFrame, earlier: DataFrame, downloaded: DataFrame) -> DataFrame:
     """Each stored reading with its number of candidates, and what the `downloaded` ones did to the `earlier`."""
-    rows = [
-        stored.selectExpr(*READING_KEY, f"{READING} AS after"),
-        earlier.selectExpr(*READING_KEY, f"{READING} AS before"),
-        downloaded.select(*READING_KEY),
-    ]
-    same = "before.precipitacao_mm <=> after.precipitacao_mm AND before.temperatura_c <=> after.temperatura_c"
-    return (
-        union_all(rows)
-        .groupBy(*READING_KEY)
-        .agg(*named(before="max(before)", after="max(after)", n_versions="count_if(after IS NULL)"))
-        .selectExpr(
-            *READING_KEY,
-            "after.precipitacao_mm",
-            "after.temperatura_c",
-            "n_versions",
-            f"""CASE
-                WHEN n_versions = 0 THEN 'kept'
-                WHEN before IS NULL THEN 'inserted'
-                WHEN {same} THEN 'kept'
-                ELSE 'updated'
-            END AS change_type""",
-        )
+    rows = [earlier.selectExpr(*READING_KEY, f"{READING} AS before"), downloaded.select(*READING_KEY)]
+    versions = union_all(rows).groupBy(*READING_KEY).agg(*named(before="max(before)", n_candidates="count(*)"))
+    same = "before.precipitacao_mm <=> precipitacao_mm AND before.temperatura_c <=> temperatura_c"
+    # A key has just one stored reading, so these need neither an aggregate nor their time of arrival.
+    return stored.join(versions, list(READING_KEY), "full").selectExpr(
+        *READING_KEY,
+        "precipitacao_mm",
+        "temperatura_c",
+        "coalesce(n_candidates, 0) AS n_versions",
+        f"""CASE
+            WHEN n_candidates IS NULL THEN 'kept'
+            WHEN before IS NULL THEN 'inserted'
+            WHEN {same} THEN 'kept'
+            ELSE 'updated'
+        END AS change_type""",
     )

@@ -97,6 +97,16 @@ def test_waits_need_no_broadcast_and_no_row_per_departure(plans_of_job):
     assert not re.search(r"explode\(.*, \[secs#\d+L?\]", plans)
 
 
+def test_a_bulk_upsert_compares_readings_in_one_shuffle(spark, plans_of_job, monkeypatch):
+    monkeypatch.setattr("routebeat.plans.readings.FEW_STATION_DAYS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = re.findall(r"\) Exchange\nInput .*", plans_of_job("upsert_weather_hours"))
+    hourly = [columns for columns in shuffled if "hora_utc#" in columns]
+    # Both sources and the stored rivals; the first load and the keys that replace some of it; the report's two sides.
+    assert len(hourly) == 7
+    assert not any("received_at#" in columns for columns in hourly)
+
+
 def test_the_search_from_the_hub_broadcasts_only_what_it_has_counted(plans_of_job, monkeypatch):
     monkeypatch.setattr("routebeat.operators.graphs.MAX_BROADCAST_ROWS", 0)
     assert "BroadcastExchange" not in plans_of_job("transfers_from_hub")

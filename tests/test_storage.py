@@ -64,6 +64,17 @@ def test_the_rows_of_a_coarse_key_are_spread_over_tasks(spark, tmp_path, capsys)
     assert re.search(r"pmod\(xxhash64\(item#.*\), 8\)", capsys.readouterr().out)
 
 
+def test_only_the_loads_before_the_last_are_looked_up(spark, tmp_path, capsys):
+    store = IncrementalTables(spark, str(tmp_path), SCHEMAS, ["key"], "keys")
+    store.load(load_of(spark, {1: [1, 1], 2: [2], 3: [3], None: [4]}))
+    store.load(load_of(spark, {2: [5, 5], 3: [], None: [6]}))
+    items = store.read("items")
+    items.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*load_no#\d+L < 1", plan) and "Aggregate" not in plan
+    assert_rows(items, [(1, 1), (1, 1), (2, 5), (2, 5), (None, 4), (None, 6)])
+
+
 def test_scratch_results_go_at_the_end_of_their_block_and_no_others(spark):
     lasting = workspace.materialize(spark.range(3))
     with workspace.scratch(spark):

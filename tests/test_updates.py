@@ -150,6 +150,32 @@ def test_a_one_day_correction_reads_one_month(spark, tmp_path, capsys):
     assert_rows(store.read(readings.READINGS).select("data", "precipitacao_mm"), [(june, 1.0), (july, 2.0)])
 
 
+@pytest.mark.parametrize("few_station_days", [0, 100])
+def test_large_and_small_corrections_treat_repeats_and_nulls_alike(spark, tmp_path, monkeypatch, few_station_days):
+    def hours(*rows):
+        return spark.createDataFrame([("A1", date(2025, 6, 9), *row) for row in rows], readings.READING_SCHEMA)
+
+    monkeypatch.setattr(readings, "FEW_STATION_DAYS", few_station_days)
+    store, early, late = readings.reading_store(spark, str(tmp_path)), datetime(2025, 7, 1), datetime(2025, 7, 2)
+    repeated = [("01", early, 1.0, None)] * 2
+    earlier = hours(*repeated, ("02", early, 1.0, 9.0), ("03", late, 1.0, 9.0), ("04", early, None, 9.0))
+    corrections = [("02", late, None, None), ("03", early, 5.0, 9.0), ("04", early, 0.0, 8.0)]
+    downloaded = hours(*repeated, *corrections, ("", late, None, None))
+    for candidates in (hours(), earlier, downloaded, downloaded, hours()):
+        readings.upsert(store, candidates)
+    assert store.live_loads() == [0, 1]
+    assert_rows(
+        readings.upsert_report(store.read(readings.READINGS), earlier, downloaded).drop("estacao", "data"),
+        [
+            ("01", 1.0, None, 4, "kept"),
+            ("02", None, None, 2, "updated"),
+            ("03", 1.0, 9.0, 2, "kept"),
+            ("04", 0.0, 8.0, 2, "updated"),
+            ("", None, None, 1, "inserted"),
+        ],
+    )
+
+
 def test_a_later_upsert_keeps_the_hours_that_it_doesnt_mention(spark, empty_dir, tmp_path):
     day = date(2025, 6, 1)
     first = write_inputs(tmp_path / "in", weather_hours=[(day, "0000 UTC", "A1", "SP", 0.2, 9.0, datetime(2025, 6, 2))])
