@@ -20,7 +20,7 @@ IS_LOCATED = "stop_lat IS NOT NULL AND stop_lon IS NOT NULL"
 
 
 def _with_passages(stops: DataFrame, passages: DataFrame) -> DataFrame:
-    return lookup_join(stops.distinct(), passages, STOP, "left").fillna(0, ["n_passagens"])
+    return lookup_join(stops, passages, STOP, "left").fillna(0, ["n_passagens"])
 
 
 def _share_of(value: str, greatest: str) -> str:
@@ -29,7 +29,7 @@ def _share_of(value: str, greatest: str) -> str:
 
 def busiest(dim_stop: DataFrame, passages: DataFrame, limit: int) -> DataFrame:
     """Each feed's busiest stops that have coordinates, with their passages relative to the busiest one's."""
-    located = _with_passages(dim_stop.where(IS_LOCATED), passages)
+    located = _with_passages(dim_stop.where(IS_LOCATED).distinct(), passages)
     details = ("stop_id", "stop_name", "stop_lat", "stop_lon")
     order = ["n_passagens DESC", *(f"{column} NULLS LAST" for column in details)]
     return top_per_group(located, ["feed_id"], order, limit).selectExpr(
@@ -66,7 +66,7 @@ def heat_grid(dim_stop: DataFrame, passages: DataFrame) -> DataFrame:
 
     placed = dim_stop.where("stop_id IS NOT NULL AND abs(stop_lat) <= 90 AND abs(stop_lon) <= 180").drop("stop_name")
     cells = materialize(
-        _with_passages(placed, passages)
+        _with_passages(placed.distinct(), passages)
         .groupBy("feed_id", *named(cell_lat=cell("stop_lat"), cell_lon=cell("stop_lon")))
         .agg(*named(n_stops="count(*)", peso="sum(n_passagens)"))
     )

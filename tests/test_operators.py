@@ -66,11 +66,21 @@ def test_top_rows_of_each_group(skewed, limit):
     assert_rows(top_per_group(skewed, ["key"], order, limit), plain.collect())
 
 
-def test_ranks_run_on_across_slices(skewed, many_partitions):
+@pytest.mark.parametrize("max_group_rows", [0, 1000, 10_000])
+def test_ranks_run_on_across_slices(skewed, many_partitions, monkeypatch, max_group_rows):
+    monkeypatch.setattr("routebeat.operators.ordering.MAX_GROUP_ROWS", max_group_rows)
     plain = skewed.selectExpr("*", f"rank() {over(['key'], ['value'])}")
     assert_rows(with_rank(skewed, ["key"], ["value"], "place"), plain.collect())
 
 
+@pytest.mark.parametrize("max_group_rows", [0, 10])
+def test_ranks_count_copies_and_nulls_but_return_no_nulls(spark, monkeypatch, max_group_rows):
+    monkeypatch.setattr("routebeat.operators.ordering.MAX_GROUP_ROWS", max_group_rows)
+    rows = spark.sql("VALUES (1, NULL), (1, 5), (1, 5), (1, 6), (NULL, 1) AS t(key, value)")
+    assert_rows(with_rank(rows, ["key"], ["value"], "place"), [(1, 5, 2), (1, 5, 2), (1, 6, 4)])
+    assert_rows(with_rank(rows.limit(0), ["key"], ["value"], "place"), [])
+
+
 def test_the_next_row_is_found_across_slices(skewed, many_partitions):
     plain = skewed.selectExpr("*", f"lead(value) {over(['key'], ['no'])}")
     assert_rows(with_next(skewed, ["key"], ["no"], "value", "following"), plain.collect())

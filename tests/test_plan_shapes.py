@@ -107,6 +107,14 @@ def test_a_bulk_upsert_compares_readings_in_one_shuffle(spark, plans_of_job, mon
     assert not any("received_at#" in columns for columns in hourly)
 
 
+def test_the_published_map_ranks_its_stops_in_one_shuffle(spark, plans_of_job):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = re.findall(r"\) Exchange\nInput .*", plans_of_job("published_stop_map"))
+    assert sum("quiet#" in columns for columns in shuffled) == 1
+    # To their passages, to their rank, and to their map's centre.
+    assert sum("stop_name#" in columns for columns in shuffled) == 3
+
+
 def test_the_search_from_the_hub_broadcasts_only_what_it_has_counted(plans_of_job, monkeypatch):
     monkeypatch.setattr("routebeat.operators.graphs.MAX_BROADCAST_ROWS", 0)
     assert "BroadcastExchange" not in plans_of_job("transfers_from_hub")
